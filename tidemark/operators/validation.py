@@ -91,7 +91,7 @@ def route_valid(judged: DataFrame) -> DataFrame:
 
 def route_invalid(judged: DataFrame, on_unknown: OnUnknown = "quarantine") -> DataFrame:
     """The rows that failed. Those with a null verdict go with them, or with ``"drop"`` are routed nowhere."""
-    conditions = {"quarantine": "is_valid IS NOT TRUE", "drop": "NOT is_valid"}
+    conditions = {"quarantine": "is_valid IS NOT TRUE", "drop": "is_valid IS FALSE"}
     if on_unknown not in conditions:
         raise ValueError(f"on_unknown must be one of {', '.join(conditions)}.")
     return judged.where(conditions[on_unknown]).drop("is_valid")

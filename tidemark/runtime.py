@@ -8,6 +8,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -71,8 +72,12 @@ def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *a
     """
     inputs = [f"_input_{number}" for number in range(len(arguments))]
     prepared = df.selectExpr("*", f"inline(array(struct({', '.join(arguments)}))) AS ({', '.join(inputs)})")
-    function = F.arrow_udf(kernel, result_type, F.ArrowUDFType.SCALAR)
-    return evaluate_once(prepared, name, function(*inputs)).drop(*inputs)
+
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        return kernel(*columns)
+
+    on_batch.__name__ = kernel.__name__
+    return evaluate_once(prepared, name, F.arrow_udf(on_batch, result_type)(*inputs)).drop(*inputs)
 
 
 def as_column(expression: str | Column) -> Column:
