@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tidemark.analysis.districts import counts_by_placement, counts_with_geometry, placement_by_geometry
 from tidemark.analysis.history import latest_facts, merge_facts, register_entries
 from tidemark.functions.geometry import shape_key
-from tidemark.functions.times import week_start
+from tidemark.functions.times import timestamp_literal, week_start
 from tidemark.operators.columns import narrow_counts
 from tidemark.operators.rollup import aggregate, sums_of
 from tidemark.presets.reports import COUNTS, valid_reports
@@ -28,11 +29,19 @@ SKETCH_BITS = 14
 _MAX_WEEKS = 10_000
 
 
-def weekly_loads(reports: DataFrame, moment: str = "received_at") -> Iterator[tuple[date, DataFrame]]:
-    """Each Monday that starts a week with reports, in order, with that week's reports as a prunable range scan."""
-    for (monday,) in sorted(collect_bounded(reports.selectExpr(week_start(moment)).distinct(), _MAX_WEEKS, "weeks")):
-        start, end = (f"TIMESTAMP_NTZ '{day}'" for day in (monday, monday + timedelta(weeks=1)))
-        yield monday, reports.where(f"{moment} >= {start} AND {moment} < {end}")
+class Week(NamedTuple):
+    """The reports of one Monday-to-Sunday week, and the time of the last of them."""
+
+    monday: date
+    until: datetime
+    reports: DataFrame
+
+
+def weeks_of(reports: DataFrame, moment: str = "received_at") -> Iterator[Week]:
+    """Each week that has reports, in order. Its rows are a range of ``moment``, which a scan can skip to."""
+    spans = aggregate(reports, [f"{week_start(moment)} AS monday"], until=f"max({moment})")
+    for monday, until in sorted(collect_bounded(spans, _MAX_WEEKS, "weeks")):
+        yield Week(monday, until, reports.where(f"{moment} BETWEEN TIMESTAMP_NTZ '{monday}' AND {timestamp_literal(until)}"))
 
 
 def update_register(store: Store, valid: DataFrame) -> None:
@@ -47,24 +56,29 @@ def merge_building_state(store: Store, valid: DataFrame, load_id: str) -> None:
 
 
 def refresh_district_counts(store: Store, reports: DataFrame, footprints: DataFrame, districts: DataFrame, path: str):
-    """Store a version of the district counts for each week that has none yet, and publish the latest at ``path``.
+    """Add the reports received since the last refresh to the district counts, and publish these at ``path``.
 
-    A version is the one before plus one week's reports, so ``reports`` should hold only weeks that are over.
-    Returns all versions.
+    Each week has its own version of the counts. A change is named by the time of the last report in it, so the counts
+    and the memory of how far they go are stored in one step. Returns all versions.
     """
     table = store[DISTRICT_COUNT_VERSIONS]
     schema = f"week_start date, shape_key bigint, {', '.join(f'{name} int' for name in COUNTS)}"
     placement = materialize(placement_by_geometry(footprints, districts))
-    counted_until = max(map(date.fromisoformat, table.change_ids()), default=date.min)
+    counted_until = max(map(datetime.fromisoformat, table.change_ids()), default=datetime.min)
 
     def latest_version() -> DataFrame:
-        return table.read_or_empty(schema).where(f"week_start = DATE '{counted_until}'").drop("week_start")
+        monday = counted_until.date() - timedelta(counted_until.weekday())
+        return table.read_or_empty(schema).where(f"week_start = DATE '{monday}'").drop("week_start")
 
-    for monday, received in weekly_loads(reports.where(f"received_at >= TIMESTAMP_NTZ '{counted_until + timedelta(weeks=1)}'")):
-        added = counts_by_placement(valid_reports(received), placement)
+    for week in weeks_of(reports.where(f"received_at > {timestamp_literal(counted_until)}")):
+        added = counts_by_placement(valid_reports(week.reports), placement)
         totals = aggregate(latest_version().unionByName(added), ["shape_key"], **sums_of(*COUNTS))
-        table.append(narrow_counts(totals, *COUNTS).selectExpr(f"DATE '{monday}' AS week_start", "*"), monday.isoformat())
-        counted_until = monday
+        version = narrow_counts(totals, *COUNTS).selectExpr(f"DATE '{week.monday}' AS week_start", "*")
+        if week.monday <= counted_until.date():
+            table.upsert(materialize(version), ["week_start"], week.until.isoformat())
+        else:
+            table.append(version, week.until.isoformat())
+        counted_until = week.until
 
     features = materialize(counts_with_geometry(latest_version(), districts))
     write_collection(features, path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tidemark.kernels.graphs import roots
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, materialize_as_table
 
 # Once contraction has left no more links than this, a single task finishes them.
 MAX_LINKS_IN_TASK = 500_000
@@ -45,7 +45,7 @@ def component_roots(links: DataFrame) -> DataFrame:
         passes.append(joined)
         renamed = links.join(joined.toDF("a", "new_a"), "a").join(joined.toDF("b", "new_b"), "b")
         remaining = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").where("a <> b")
-        links = materialize(remaining.distinct())
+        links = (materialize_as_table if seed % 2 else materialize)(remaining.distinct())
         n_links = links.count()
         if n_links <= MAX_LINKS_IN_TASK:
             break

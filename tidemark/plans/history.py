@@ -19,7 +19,7 @@ def upsert_building_register(spark: SparkSession, data_dir: str) -> DataFrame:
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "register")
     batches = aggregate(data.reports(), ["batch_id"], batch_received_at="min(received_at)")
     valid = materialize(lookup_join(data.valid().select("batch_id", "bin", "received_at", *FLAGS), batches, ["batch_id"]))
-    loads = [load for _, load in incremental.weekly_loads(valid, "batch_received_at")]
+    loads = [week.reports for week in incremental.weeks_of(valid, "batch_received_at")]
     for load in loads + loads[-1:]:
         incremental.update_register(store, load)
     return store[incremental.REGISTER].read_or_empty(history.register_entries(valid).schema)
@@ -28,8 +28,8 @@ def upsert_building_register(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_current_building_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's latest known condition, merged one week's reports at a time."""
     reports, store = Inputs(spark, data_dir).reports(), Store.scratch(spark, "state")
-    for monday, load in incremental.weekly_loads(reports):
-        incremental.merge_building_state(store, valid_reports(load), f"week-{monday}")
+    for week in incremental.weeks_of(reports):
+        incremental.merge_building_state(store, valid_reports(week.reports), f"week-{week.monday}")
     return history.current_state(store[incremental.BUILDING_STATE].read_or_empty(history.latest_facts(reports).schema))
 
 

@@ -13,6 +13,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_ALWAYS = "spark_partition_id() >= 0"
+
 
 def build_session(app_name: str = "tidemark", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Sizing is left to the cluster's own settings, or to ``settings``."""
@@ -45,6 +47,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """:func:`materialize` for loops. A checkpoint inherits its plan's size estimate, which each pass would multiply."""
+    path = scratch_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is costly per row. A scan with enough splits is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -56,13 +65,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def evaluate_once(df: DataFrame, name: str, value: str | Column) -> DataFrame:
-    """Add a costly column that later filters read.
+    """Add a costly column that later filters or several expressions read.
 
-    Catalyst copies a projected expression into every filter that it pushes past the projection. It does not
-    push filters past a generator, so the value goes through a one-element ``explode``.
+    Catalyst copies a projected expression into every filter that it pushes past the projection, unless it takes the
+    expression for nondeterministic. A condition on the partition number, which always holds, has that effect.
     """
-    single = F.expr(f"explode(array({value}))") if isinstance(value, str) else F.explode(F.array(value))
-    return df.withColumn(name, single)
+    return df.withColumn(name, F.when(F.expr(_ALWAYS), as_column(value)))
 
 
 def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *arguments: str) -> DataFrame:
@@ -71,7 +79,7 @@ def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *a
     The arguments become columns first, as Spark cannot plan a Python function over a higher-order function.
     """
     inputs = [f"_input_{number}" for number in range(len(arguments))]
-    prepared = df.selectExpr("*", f"inline(array(struct({', '.join(arguments)}))) AS ({', '.join(inputs)})")
+    prepared = df.selectExpr("*", *(f"IF({_ALWAYS}, {value}, NULL) AS {alias}" for value, alias in zip(arguments, inputs)))
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return kernel(*columns)

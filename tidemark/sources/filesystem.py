@@ -41,7 +41,7 @@ class FileSystem:
         if not self.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if "=" in name or not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
@@ -87,7 +87,7 @@ class FileSystem:
             self.write_text(whole, start + end)
         elif self._mounted:
             self._copy_in_parallel(whole, start, pieces, endings)
-        elif self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat"):
+        elif self._can_relink(folder):
             self._relink(whole, start, pieces, endings)
         else:
             self._stream(whole, start, pieces, endings)
@@ -109,12 +109,17 @@ class FileSystem:
 
         self._spark.sparkContext.parallelize(list(zip(sources, endings, offsets)), len(pieces)).foreach(copy)
 
+    def _can_relink(self, folder: str) -> bool:
+        return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
+
     def _relink(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:
-        self.write_text(whole, start)
-        sequence = self._spark.sparkContext._gateway.new_array(self._path, 2 * len(pieces))
-        for index, (piece, ending) in enumerate(zip(pieces, endings)):
-            self.write_text(f"{whole}-{index}", ending)
-            sequence[2 * index], sequence[2 * index + 1] = piece.getPath(), self._path(f"{whole}-{index}")
+        sequence = self._spark.sparkContext._gateway.new_array(self._path, 2 * len(pieces) + 1)
+        for index, text in enumerate([start, *endings]):
+            self.write_text(f"{whole}-{index}", text)
+            sequence[2 * index] = self._path(f"{whole}-{index}")
+        for index, piece in enumerate(pieces):
+            sequence[2 * index + 1] = piece.getPath()
+        self.write_text(whole, "")
         self._fs.concat(self._path(whole), sequence)
 
     def _stream(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:

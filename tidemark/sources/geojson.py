@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from tidemark.functions.geometry import COORDINATES_TYPE
+from tidemark.functions.geometry import COORDINATES_TYPE, GEOM_TYPE
 from tidemark.functions.text import identifier, literal
 from tidemark.functions.values import is_finite, json_as, json_kind, parse_object
 from tidemark.operators.columns import free_name
@@ -168,5 +168,5 @@ def _unpack(features: DataFrame, *carried: str) -> DataFrame:
         *carried,
         f"{feature_id} AS feature_id",
         "try_variant_get(feature, '$.properties', 'map<string, variant>') AS properties",
-        f"{geom} AS geom",
+        f"CAST({geom} AS {GEOM_TYPE}) AS geom",
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,10 +29,11 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: StructType = field(default_factory=StructType)
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     change_ids: list[str] = field(default_factory=list)
 
@@ -43,6 +44,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, files: FileSystem):
         self.spark = spark
         self.path = path
+        self._data = f"{path}/data"
         self._files = files
 
     def exists(self) -> bool:
@@ -56,20 +58,20 @@ class Table:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self._scan(version.folders, version.schema)
+        return self._scan(version.folders, version.schema).drop("_folder")
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         return self.read() if self.exists() else empty_frame(self.spark, schema)
 
     def reset(self, schema: str) -> None:
         """Make this an empty table with the given columns and no memory of earlier changes."""
-        self._commit(_Version(self._current().number), StructType.fromDDL(schema), [], None)
+        self._commit(_Version(self._current().number, StructType.fromDDL(schema)), None)
 
     def replace(self, rows: DataFrame, change_id: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Swap the contents for ``rows``, which may be derived from the table itself."""
         version = self._current()
         if change_id not in version.change_ids:
-            self._commit(version, rows.schema, [self._write(rows, partition_by)], change_id)
+            self._add(replace(version, schema=StructType(), partition_by=list(partition_by), folders=[]), rows, change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None, by_position: bool = False) -> None:
         """Add rows, creating the table if needed.
@@ -78,68 +80,57 @@ class Table:
         names and types instead, and must be as many.
         """
         version = self._current()
-        if change_id in version.change_ids:
-            return
         if by_position and version.number:
             rows = rows.toDF(*version.schema.names).to(version.schema)
-        schema = _extended(version.schema, rows.schema)
-        self._commit(version, schema, [*version.folders, self._write(rows)], change_id)
+        if change_id not in version.change_ids:
+            self._add(version, rows, change_id)
 
     def upsert(self, rows: DataFrame, keys: list[str], change_id: str | None = None) -> None:
         """Add rows in place of the stored ones with the same, non-null, keys. ``rows`` is read more than once."""
         self.exchange(rows.select(keys), rows, change_id)
 
-    def exchange(self, outgoing_keys: DataFrame, incoming: DataFrame | None = None, change_id: str | None = None):
-        """Take out the rows that match ``outgoing_keys`` in all its columns and add ``incoming``, as one change.
+    def exchange(self, outgoing: DataFrame, incoming: DataFrame | None = None, change_id: str | None = None) -> None:
+        """Take out the rows that match ``outgoing`` in all its columns and add ``incoming``, as one change.
 
         Only the folders that hold such a row are rewritten.
         """
         version = self._current()
         if change_id in version.change_ids:
             return
-        touched = self._folders_holding(version, outgoing_keys)
-        if not touched and incoming is None:
-            return
-        rows = incoming
-        if touched:
-            kept = self._scan(touched, version.schema).join(outgoing_keys, outgoing_keys.columns, "left_anti")
-            rows = kept if incoming is None else kept.unionByName(incoming, allowMissingColumns=True)
-        schema = _extended(version.schema, rows.schema)
-        untouched = [folder for folder in version.folders if folder not in touched]
-        self._commit(version, schema, [*untouched, self._write(rows)], change_id)
+        if touched := self._folders_holding(version, outgoing):
+            kept = self._scan(touched, version.schema).drop("_folder").join(outgoing, outgoing.columns, "left_anti")
+            incoming = kept if incoming is None else kept.unionByName(incoming, allowMissingColumns=True)
+        if incoming is not None:
+            self._add(replace(version, folders=[name for name in version.folders if name not in touched]), incoming, change_id)
 
     def compact(self) -> None:
         """Rewrite many small appends as well-sized files."""
-        self.replace(self.read().hint("rebalance"))
+        partition_by = self._current().partition_by
+        self.replace(self.read().hint("rebalance", *partition_by), partition_by=partition_by)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of changes that never finished."""
         in_use = set(self._current().folders)
-        return [self._data(name) for name in self._files.names_in(self._data("")) if name not in in_use]
-
-    def _data(self, folder: str) -> str:
-        return f"{self.path}/data/{folder}"
+        return [f"{self._data}/{name}" for name in self._files.names_in(self._data) if name not in in_use]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        """The rows of some folders. Spark reads the folder names as one more partition column, ``_folder``."""
         if not folders:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(schema).parquet(*map(self._data, folders))
-        return rows.selectExpr(*map(identifier, schema.names))
+        reader = self.spark.read.schema(StructType([*schema]).add("_folder", "string")).option("basePath", self._data)
+        rows = reader.parquet(*(f"{self._data}/{name}" for name in folders))
+        return rows.selectExpr(*map(identifier, schema.names), "_folder")
 
     def _folders_holding(self, version: _Version, keys: DataFrame) -> list[str]:
         if not version.folders:
             return []
-        folder = "element_at(split(_metadata.file_path, '/data/'), -1)"
-        stored = self._scan(version.folders, version.schema).selectExpr(
-            *keys.columns, f"substring_index({folder}, '/', 1) AS _folder"
-        )
-        found = stored.join(keys, keys.columns, "left_semi").select("_folder").distinct()
-        return [row["_folder"] for row in found.collect()]
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = uuid.uuid4().hex
-        rows.write.parquet(self._data(folder), partitionBy=list(partition_by) or None)
-        return folder
+        matches = self._scan(version.folders, version.schema).join(keys, keys.columns, "left_semi")
+        return [f"_folder={name}" for (name,) in matches.select("_folder").distinct().collect()]
+
+    def _add(self, version: _Version, rows: DataFrame, change_id: str | None) -> None:
+        schema, folder = _extended(version.schema, rows.schema), f"_folder={uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._data}/{folder}", partitionBy=version.partition_by or None)
+        self._commit(replace(version, schema=schema, folders=[*version.folders, folder]), change_id)
 
     def _current(self) -> _Version:
         names = self._files.names_in(f"{self.path}/versions")
@@ -148,12 +139,11 @@ class Table:
         stored = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}"))
         return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
-    def _commit(self, previous: _Version, schema: StructType, folders: list[str], change_id: str | None) -> None:
-        stored = {
-            "number": previous.number + 1,
-            "schema": schema.toNullable().jsonValue(),
-            "folders": folders,
-            "change_ids": previous.change_ids + ([change_id] if change_id else []),
+    def _commit(self, changed: _Version, change_id: str | None) -> None:
+        stored = vars(changed) | {
+            "number": changed.number + 1,
+            "schema": changed.schema.toNullable().jsonValue(),
+            "change_ids": changed.change_ids + ([change_id] if change_id else []),
         }
         self._files.write_text(f"{self.path}/versions/{stored['number']:012d}.json", json.dumps(stored))
 
