@@ -1,7 +1,8 @@
 """Compare results as bags of rows."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,15 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    """Run with other session settings, and then with the defaults again."""
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changes:
+            spark.conf.unset(name)

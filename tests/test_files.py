@@ -2,17 +2,17 @@
 
 import json
 import math
+import random
 from datetime import datetime
 
 import pytest
 
-from tests.support.compare import assert_rows, frame, rows_of
+from tests.support.compare import assert_rows, frame, rows_of, settings
 from tests.support.plane import multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, on_map
 from tidemark.functions.geometry import GEOM_TYPE
-from tidemark.sources import geojson
+from tidemark.sources import filesystem, geojson, landing
 from tidemark.sources.csv import CsvFormat
-from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.landing import land_texts, list_files, read_files
 
 PROPERTIES = "id int, note string, height double, seen timestamp_ntz"
@@ -54,12 +54,25 @@ def test_a_huge_csv_field_is_read_whole(spark):
     assert parsed(spark, 'h\n"' + note.replace('"', '""') + '",t,1') == [(note, True, 1.0)]
 
 
+def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, monkeypatch):
+    rng = random.Random(5)
+    pieces = ['a,t,1\n', '"b\n\n""c",f,2\r\n', '"",,\n'] * 4 + ['"', ",", "\n", "\r\n", 'x"', '",', "ß"]
+    for number in range(4):
+        text = "\ufeff" + "".join(rng.choices(pieces, k=300 if number else 3))
+        (tmp_path / f"made up [{number}].csv").write_bytes(text.encode() + b"\xff,t,1" * (number == 1))
+    csv, moment = CsvFormat("name string, flag boolean, size double"), datetime(2025, 1, 1)
+    expected = rows_of(csv.read(spark, str(tmp_path), moment))
+    monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert_rows(csv.read(spark, str(tmp_path), moment), expected)
+
+
 def test_landed_files_keep_their_id_time_and_text(spark, tmp_path):
     rows = [(-3, datetime(2024, 9, 29, 2, 30, 0, 1), "ß\r\n"), (4, datetime(2024, 1, 1), "")]
     folder = land_texts(frame(spark, rows, "id bigint, at timestamp_ntz, text string"), str(tmp_path / "a b+c%20"), "csv")
-    (tmp_path / "a b+c%20" / "other name.csv").write_bytes(b"\xff")
+    (tmp_path / "a b+c%20" / "other name.csv").write_text("\ufeffx", "utf-8")
     files = read_files(spark, folder, load_time=datetime(2025, 1, 1))
-    assert_rows(files.select("received_at", "text"), [rows[0][1:], (datetime(2025, 1, 1), None)])
+    assert_rows(files.select("received_at", "text"), [rows[0][1:], (datetime(2025, 1, 1), "x")])
     assert_rows(list_files(spark, folder).where("file_id <> 4"), rows_of(files.select("file_id", "path")))
 
 
@@ -112,10 +125,11 @@ def test_feature_lines_round_trip_with_inferred_types(spark, tmp_path, features)
     assert_rows(table.select(features.columns), FEATURES, tolerance=0)
 
 
-@pytest.mark.parametrize("can_relink", [True, False])
-def test_pieces_are_joined_where_executors_cannot_place_them(spark, tmp_path, can_relink):
+@pytest.mark.parametrize(("mounted", "can_relink"), [(True, False), (False, True), (False, False)])
+def test_pieces_are_joined_on_every_kind_of_file_system(spark, tmp_path, monkeypatch, mounted, can_relink):
+    monkeypatch.setattr(filesystem, "_BUFFER_BYTES", 1)
     for name, text in {"part-0": "", "part-1": "1", "part-2": "ß"}.items():
         (tmp_path / name).write_text(text, "utf-8")
-    files = FileSystem(spark, str(tmp_path))
-    files._mounted, files._can_relink = False, lambda folder: can_relink
+    files = filesystem.FileSystem(spark, str(tmp_path))
+    files._mounted, files._can_relink = mounted, lambda folder: can_relink
     assert files.read_text(files.join_pieces(str(tmp_path), "[", ",", "]")) == "[1,ß]"

@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_rows, frame, plan_of, rows_of
+from tests.support.compare import assert_rows, frame, plan_of, rows_of, settings
 from tests.support.storm import components, grouped
 from tidemark.operators import components as graphs
 from tidemark.operators import clustering, diffusion, joins, sequences, similarity
@@ -23,9 +23,8 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(sequences, "TOO_MANY_ROWS", 0)
     monkeypatch.setattr(similarity, "MAX_BLOCK_TEXTS", 0)
     monkeypatch.setattr(graphs, "MAX_LINKS_IN_TASK", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -53,9 +52,8 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, how):
     joined = joins.lookup_join(facts, lookup, ["key"], how)
     assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
 
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    tasks = {task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 7}
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = {task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 7}
     assert len(tasks) >= 4
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.geometry import has_shape, shape_key
 from tidemark.operators.columns import narrow_counts
-from tidemark.operators.joins import lookup_join
 from tidemark.operators.overlay import overlap_join
 from tidemark.operators.rollup import aggregate, count_flags, sum_by_geometry, sums_of, top_per_group
 from tidemark.operators.spatial import shapes_of, with_point, within_join
@@ -90,12 +89,13 @@ def counts_by_point_and_footprint(valid: DataFrame, footprints: DataFrame, distr
 def damage_rates(valid: DataFrame, footprints: DataFrame, districts: DataFrame) -> DataFrame:
     """Per district row, its buildings and how many of them have reported, are damaged, and are so without insurance."""
     per_bin = aggregate(valid, ["bin"], reported="true", damaged=f"max({HAS_DAMAGE})", insured="max(insurance)")
-    buildings = lookup_join(footprints_in_districts(footprints, districts), per_bin, ["bin"], "left").selectExpr(
+    stock = aggregate(footprints_in_districts(footprints, districts), ["district_id", "bin"], n="count(*)")
+    buildings = stock.join(per_bin, "bin", "left").selectExpr(
         "district_id",
-        "1 AS n_buildings",
-        "int(reported) AS n_reported",
-        "int(damaged) AS n_damaged",
-        "int(damaged AND NOT insured) AS n_uninsured",
+        "n AS n_buildings",
+        "IF(reported, n, 0) AS n_reported",
+        "IF(damaged, n, 0) AS n_damaged",
+        "IF(damaged AND NOT insured, n, 0) AS n_uninsured",
     )
     totals = _for_every_district(buildings, districts, *buildings.columns[1:])
     return totals.selectExpr("*", "try_divide(n_damaged, n_buildings) AS damage_rate")
@@ -160,8 +160,13 @@ def redrawing_impact(valid: DataFrame, footprints: DataFrame, old: DataFrame, ne
         old_code=f"coalesce(min(old_code), {NO_DISTRICT})",
         new_code=f"coalesce(min(new_code), {NO_DISTRICT})",
     )
-    with_reports = lookup_join(moves, aggregate(valid, ["bin"], n_reports="count(*)"), ["bin"], "left")
-    return aggregate(with_reports, ["old_code", "new_code"], n_footprints="count(*)", **sums_of("n_reports"))
+    per_bin = aggregate(moves, ["bin", "old_code", "new_code"], n="count(*)")
+    return aggregate(
+        per_bin.join(aggregate(valid, ["bin"], on_bin="count(*)"), "bin", "left"),
+        ["old_code", "new_code"],
+        n_footprints="sum(n)",
+        n_reports="sum(n * coalesce(on_bin, 0))",
+    )
 
 
 def _for_every_district(counts: DataFrame, districts: DataFrame, *columns: str) -> DataFrame:

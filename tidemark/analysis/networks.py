@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.analysis.geocoding import with_address_key
-from tidemark.functions.geometry import has_shape
+from tidemark.functions.geometry import shape_key
 from tidemark.operators.components import with_component, with_component_totals
 from tidemark.operators.grid import with_box
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.spatial import meeting_join, shapes_of
+from tidemark.operators.spatial import distinct_shapes, meeting_join, shapes_of
 from tidemark.presets.reports import HAS_REAL_BIN
 from tidemark.runtime import materialize
 
@@ -18,27 +18,20 @@ from tidemark.runtime import materialize
 def attached_blocks(valid: DataFrame, footprints: DataFrame) -> DataFrame:
     """Each footprint's block of touching buildings, with its size and how many of them reported a flooded basement."""
     flooded = aggregate(valid.where("basement_flooded"), ["bin"], is_flooded="true")
-    drawn = footprints.where(has_shape()).select("footprint_id", "bin", "geom")
-    # Copies of a shape are one node, so they never produce pairs among themselves.
-    shapes = aggregate(
-        lookup_join(drawn, flooded, ["bin"], "left"),
-        ["geom"],
-        node="min(footprint_id)",
-        n_copies="count(*)",
-        n_wet="count_if(is_flooded)",
-    )
-    shapes = materialize(with_box(shapes))
+    drawn = materialize(lookup_join(with_box(shapes_of(footprints, "footprint_id", "bin")), flooded, ["bin"], "left"))
+    shapes = materialize(distinct_shapes(drawn, node="min(footprint_id)", n_copies="count(*)", n_wet="count_if(is_flooded)"))
     links = meeting_join(shapes_of(shapes, "node AS a"), shapes_of(shapes, "node AS b"), "a < b")
     blocks = with_component_totals(
-        shapes.drop("box"), "node", links, block_id="min(node)", block_size="sum(n_copies)", n_flooded="sum(n_wet)"
+        shapes.drop("geom"), "node", links, block_id="min(node)", block_size="sum(n_copies)", n_flooded="sum(n_wet)"
     )
-    return lookup_join(drawn, blocks, ["geom"]).select("footprint_id", "block_id", "block_size", "n_flooded")
+    copies = drawn.selectExpr("footprint_id", f"{shape_key()} AS shape_key", "box")
+    return lookup_join(copies, blocks, ["shape_key", "box"]).select("footprint_id", "block_id", "block_size", "n_flooded")
 
 
 def water_bodies(extents: DataFrame, footprints: DataFrame) -> DataFrame:
     """Each survey's extents merged into connected zones, with the footprints that each zone reaches."""
-    shapes = aggregate(extents, ["survey_id", "geom"], node="min(extent_id)", n_copies="count(*)", depth_ft="max(depth_ft)")
-    shapes = materialize(with_box(shapes))
+    shapes = distinct_shapes(extents, "survey_id", node="min(extent_id)", n_copies="count(*)", depth_ft="max(depth_ft)")
+    shapes = materialize(shapes)
     links = meeting_join(
         shapes_of(shapes, "node AS a", "survey_id AS survey_a"),
         shapes_of(shapes, "node AS b", "survey_id AS survey_b"),

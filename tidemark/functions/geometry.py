@@ -48,16 +48,11 @@ def make_box(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
 
 
 def box_of(geom: str = "geom") -> str:
-    """The bounds of all positions, in one pass. Null without a position, or with one that is not finite."""
-    nothing = make_box(*["CAST(NULL AS DOUBLE)"] * 4)
-    grown = make_box(
-        "least(b.min_lon, get(p, 0))",
-        "least(b.min_lat, get(p, 1))",
-        "greatest(b.max_lon, get(p, 0))",
-        "greatest(b.max_lat, get(p, 1))",
-    )
+    """The bounds of all positions. Null without a position, or with one that is not finite."""
+    lons, lats = (f"array(transform({positions(geom)}, p -> get(p, {axis})))" for axis in (0, 1))
+    bounds = make_box("array_min(x)", "array_min(y)", "array_max(x)", "array_max(y)")
     usable = is_finite("b.max_lon - b.min_lon + b.max_lat - b.min_lat")
-    return f"aggregate({positions(geom)}, {nothing}, (b, p) -> {grown}, b -> IF({usable}, b, NULL))"
+    return f"get(filter(zip_with({lons}, {lats}, (x, y) -> {bounds}), b -> {usable}), 0)"
 
 
 def point_box(lon: str, lat: str) -> str:
@@ -103,8 +98,13 @@ def edges_of(geom: str = "geom") -> str:
 
 def edges_beside(edges: str, box: str) -> str:
     """The edges that a ray going west from within the box can cross: all it takes to know the shape there."""
-    return f"""filter({edges}, e -> greatest(e.y1, e.y2) >= {box}.min_lat AND least(e.y1, e.y2) <= {box}.max_lat
-        AND least(e.x1, e.x2) <= {box}.max_lon)"""
+    level = edge_reaches(f"{box}.min_lat", f"{box}.max_lat")
+    return f"filter({edges}, e -> {level} AND (e.x1 <= {box}.max_lon OR e.x2 <= {box}.max_lon))"
+
+
+def edge_reaches(south: str, north: str) -> str:
+    """Whether the edge ``e`` has a point between two latitudes."""
+    return f"(e.y1 >= {south} OR e.y2 >= {south}) AND (e.y1 <= {north} OR e.y2 <= {north})"
 
 
 def box_is_covered(beside: str, box: str) -> str:
@@ -116,7 +116,7 @@ def box_is_covered(beside: str, box: str) -> str:
     ring = "e.part * 4294967296L + e.ring"
     toggled = f"IF(array_contains(odd, {ring}), array_remove(odd, {ring}), concat(odd, array({ring})))"
     outline_without_hole = "r % 4294967296L = 0 AND NOT exists(odd, hole -> hole > r AND hole < r + 4294967296L)"
-    return f"""CASE WHEN forall({beside}, e -> greatest(e.x1, e.x2) < {box}.min_lon) THEN
+    return f"""CASE WHEN forall({beside}, e -> e.x1 < {box}.min_lon AND e.x2 < {box}.min_lon) THEN
         aggregate({beside}, CAST(array() AS array<bigint>), (odd, e) -> IF({crosses}, {toggled}, odd),
             odd -> exists(odd, r -> {outline_without_hole})) END"""
 
@@ -127,6 +127,13 @@ def squared_metres(d_lon: str, d_lat: str) -> str:
     return f"({east} * {east} + {north} * {north})"
 
 
+def squared_gap(a: str, b: str) -> str:
+    """The squared metres between two boxes, which no two points in them can undercut."""
+    return squared_metres(
+        *(f"greatest({a}.min_{axis} - {b}.max_{axis}, {b}.min_{axis} - {a}.max_{axis}, 0)" for axis in ("lon", "lat"))
+    )
+
+
 def ring_area(ring: str) -> str:
     """Signed area, counter-clockwise positive. Measuring from the first position keeps the products small."""
     x, y = f"{ring}[0][0]", f"{ring}[0][1]"

@@ -14,7 +14,8 @@ def in_range(column: str, bounds: Range) -> str:
 
 
 def non_empty(column: str) -> str:
-    return f"({column} <> '')"
+    """The text has a character other than a Unicode space separator, so something is left after trimming."""
+    return rf"({column} RLIKE r'\P{{Zs}}')"
 
 
 def min_digits(column: str, count: int) -> str:

@@ -28,9 +28,9 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {whole})"
 
 
-def trim_spaces(text: str) -> str:
-    """Strip Unicode space separators from both ends."""
-    return f"btrim({text}, '{SPACE_SEPARATORS}')"
+def normalized(text: str) -> str:
+    """The text in :func:`upper_case`, without the Unicode space separators at its ends."""
+    return f"IF({_is_ascii(text)}, upper(trim({text})), btrim({upper_case(text)}, '{SPACE_SEPARATORS}'))"
 
 
 def upper_case(text: str) -> str:
@@ -42,7 +42,7 @@ def upper_case(text: str) -> str:
     iota_capitals = "".join(letter.title() for letter in _IOTA_LETTERS)
     letter = f"IF(length(upper(c)) = 1, upper(c), translate(c, '{_IOTA_LETTERS}', '{iota_capitals}'))"
     return f"""CASE
-        WHEN octet_length({text}) = length({text}) THEN upper({text})
+        WHEN {_is_ascii(text)} THEN upper({text})
         WHEN length(upper({prepared})) = length({text}) THEN upper({prepared})
         ELSE array_join(transform(split({prepared}, ''), c -> {letter}), '') END"""
 
@@ -50,3 +50,7 @@ def upper_case(text: str) -> str:
 def sanitized_name(name: str) -> str:
     """A column name held in a value, lower-cased and with underscores for spaces."""
     return f"replace(lower({name}), ' ', '_')"
+
+
+def _is_ascii(text: str) -> str:
+    return f"octet_length({text}) = length({text})"

@@ -13,6 +13,15 @@ FALSE_WORDS = ("false", "f", "no", "n", "0")
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 
+# How a JSON value can be written, and the types that Spark then gives it. Integers beyond 64 bits are decimals.
+JSON_KINDS = {
+    "null": "VOID",
+    "boolean": "BOOLEAN",
+    "string": "STRING",
+    "integer": r"BIGINT|DECIMAL\((?:19|[23][0-9]),0\)",
+    "number": "BIGINT|DECIMAL.*|DOUBLE",
+}
+
 
 def is_finite(number: str) -> str:
     """False for NaN, which Spark sorts above infinity, and for both infinities."""
@@ -48,17 +57,16 @@ def parse_object(text: str, members: str) -> str:
     return f"transform(array({listed}), items -> IF(size(items) = 2 AND get(items, 1)._end, get(items, 0), NULL))[0]"
 
 
-def json_kind(variant: str) -> str:
-    """How a JSON value was written: ``null``, ``boolean``, ``integer``, ``number``, ``string`` or ``nested``."""
-    stored_as = f"schema_of_variant({variant})"
-    beyond_64_bits = matches(stored_as, r"DECIMAL\((19|[23][0-9]),0\)")
-    return f"""CASE substring({stored_as}, 1, 4)
-        WHEN 'STRI' THEN 'string' WHEN 'BIGI' THEN 'integer' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
-        WHEN 'DECI' THEN IF({beyond_64_bits}, 'integer', 'number') WHEN 'DOUB' THEN 'number'
-        WHEN 'ARRA' THEN 'nested' WHEN 'OBJE' THEN 'nested' END"""
+def json_type(variant: str) -> str:
+    """The name of the type that Spark gave a JSON value, without the members of an object or array."""
+    return f"substring_index(schema_of_variant({variant}), '<', 1)"
+
+
+def is_json_kind(type_name: str, *kinds: str) -> str:
+    """Whether a value of this :func:`json_type` was written as one of the ``JSON_KINDS``."""
+    return matches(type_name, "|".join(JSON_KINDS[kind] for kind in kinds))
 
 
 def json_as(variant: str, data_type: str, *kinds: str) -> str:
     """A JSON value as ``data_type``, provided that it was written as one of ``kinds``."""
-    accepted = ", ".join(f"'{kind}'" for kind in kinds)
-    return f"CASE WHEN {json_kind(variant)} IN ({accepted}) THEN try_cast({variant} AS {data_type}) END"
+    return f"IF({is_json_kind(json_type(variant), *kinds)}, try_cast({variant} AS {data_type}), NULL)"

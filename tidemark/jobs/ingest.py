@@ -17,7 +17,7 @@ from tidemark.presets.inspections import INSPECTION_INTAKE
 from tidemark.presets.reports import REPORT_CSV, REPORT_INTAKE, STORED_SCHEMA, as_stored
 from tidemark.runtime import concurrently, materialize
 from tidemark.sources.csv import BAD_VALUE, CsvFormat, faulty_files, records_of_sound_files
-from tidemark.sources.landing import Paths, list_files, read_files
+from tidemark.sources.landing import Paths, as_pattern, list_files
 from tidemark.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ class Ingest:
 
     def load_files(self, paths: Paths, load_time: datetime | None = None) -> LoadReport:
         """Load CSV files, again if they were loaded before. A malformed file is refused whole and recorded."""
-        judged, refused = self.judge_files(read_files(self.store.spark, paths, load_time))
+        judged, refused = self.judge_records(self.csv.read(self.store.spark, paths, load_time))
         self.append(judged, refused)
         verdicts = judged.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)", "count_if(is_valid IS NULL)")
         added, n_refused, totals = concurrently(
@@ -90,12 +90,8 @@ class Ingest:
         """Load reports that are already a table, from any source."""
         self.append(self.intake.judge(reports), change_id=change_id)
 
-    def judge_files(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The judged records of the sound files, and the files that are refused. Nothing is stored yet."""
-        return self.judge_records(materialize(self.csv.records(files)))
-
     def judge_records(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """:meth:`judge_files` for files that are already split into records."""
+        """The judged CSV records of the sound files, and the files that are refused. Nothing is stored yet."""
         return self.intake.judge(records_of_sound_files(records)), faulty_files(records)
 
     def append(self, judged: DataFrame, refused: DataFrame | None = None, change_id: str | None = None) -> None:
@@ -138,11 +134,11 @@ class ResumableIngest(Ingest):
         pending = aggregate(list_files(spark, paths), ["file_id"], path="min(path)")
         if finished.change_ids():
             pending = materialize(pending.join(finished.read(), "file_id", "left_anti"))
-            paths = [row.path for row in pending.collect()]
+            paths = [as_pattern(row.path) for row in pending.collect()]
             if not paths:
                 return
 
-        judged, refused = self.judge_files(read_files(spark, paths).join(pending, ["file_id", "path"], "left_semi"))
+        judged, refused = self.judge_records(self.csv.read(spark, paths).join(pending, ["file_id", "path"], "left_semi"))
         unknown = aggregate(judged, ["file_id"], n_unknown="count_if(is_valid IS NULL)")
         outcomes = pending.join(refused.drop("path"), "file_id", "left").join(unknown, "file_id", "left")
         file_log = outcomes.selectExpr(
@@ -196,7 +192,7 @@ def salvage_files(store: Store, paths: Paths, csv: CsvFormat = REPORT_CSV) -> Da
 
     Returns what to tell each file's sender: its records by outcome, and the number of the first bad one.
     """
-    records = materialize(csv.records(read_files(store.spark, paths)))
+    records = csv.read(store.spark, paths)
     readable = sanitize_columns(records.where("fault IS NULL").drop("path", "record", "fault"))
     unreadable = records.where("fault IS NOT NULL").select("file_id", "path", "record_no", "fault", "record")
     concurrently(

@@ -71,15 +71,18 @@ def load_layer(
     refresh: bool = False,
     max_records: int | None = None,
     property_types: Mapping[str, str] | None = None,
+    feature_per_line: bool = False,
 ) -> int:
     """Store GeoJSON files as a layer and return its row count. An existing layer is kept unless ``refresh`` is set.
 
     The properties become columns of the declared ``property_types``, or of those inferred from all features.
+    A file is parsed by one task, unless it has a ``feature_per_line``, which lets Spark split it.
     """
     table = store[name]
     if refresh or not table.exists():
         id_column, code = IDENTIFIERS.get(name, ("feature_id", None))
-        features = read_pages(store, name, paths).withColumnRenamed("feature_id", id_column)
+        features = geojson.read_feature_lines(store.spark, paths) if feature_per_line else read_pages(store, name, paths)
+        features = features.withColumnRenamed("feature_id", id_column)
         layer = geojson.with_property_columns(features, property_types or geojson.infer_property_types(features), code)
         if max_records is not None:
             layer = lowest_rows(layer, [f"{id_column} IS NULL", id_column, "document_id", "feature_no"], max_records)
@@ -151,7 +154,7 @@ def _latest_versions(features: DataFrame) -> DataFrame:
     """Per feature id, the version edited last; then the one in the highest page; then the last in that page."""
 
     def text(name: str) -> str:
-        return json_as(geojson.property_value(name), "string", "string", "integer", "number")
+        return json_as(geojson.property_value(name), "string", "string", "number")
 
     numbers = {"built_year": "int", "roof_height_ft": "double", "ground_elev_ft": "double"}
     texts = features.where("feature_id IS NOT NULL").selectExpr(

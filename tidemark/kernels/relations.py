@@ -68,7 +68,7 @@ def _meet(a: Edges, b: Edges, box: pa.Array) -> np.ndarray:
         points = points.take(~met[row] & (west[row] <= x) & (x <= east[row]) & (south[row] <= y) & (y <= north[row]))
         shape = shape.take(any_in_row(points.row, len(box))[shape.row])
         met[points.row[locate(points, shape) >= 0]] = True
-    a = a.take(~met[a.row]).with_length()
+    a = a.take((~met & (west <= east))[a.row]).with_length()
     met[contacts(a, b.take(any_in_row(a.row, len(box))[b.row]))[0].row] = True
     return met
 

@@ -7,7 +7,7 @@ from itertools import chain, count
 
 from pyspark.sql import DataFrame
 
-from tidemark.functions.text import identifier, literal, trim_spaces, upper_case
+from tidemark.functions.text import identifier, literal, normalized
 
 _INT32_RANGE = f"{-(2**31)} AND {2**31 - 1}"
 
@@ -37,7 +37,7 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
 
 def normalize_text(df: DataFrame, *columns: str) -> DataFrame:
     """Upper-case the columns and strip the spaces around them. Inner spaces, tabs and nulls stay."""
-    return with_columns(df, **{name: trim_spaces(upper_case(identifier(name))) for name in columns})
+    return with_columns(df, **{name: normalized(identifier(name)) for name in columns})
 
 
 def narrow_counts(df: DataFrame, *columns: str) -> DataFrame:

@@ -16,8 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import box_of, box_within, boxes_meet, edges_of, position_count
-from tidemark.functions.text import identifier
+from tidemark.functions.geometry import box_of, box_within, boxes_meet, edge_reaches, edges_of, position_count
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once
 
@@ -31,7 +30,6 @@ _SMALLEST_EXPONENT = -20
 _EDGES_PER_ROW = 16
 _EDGE_BYTES = 64
 _ROW_BYTES = 256
-_FEW_ROWS = range(5_000, 2_000_000)
 
 
 def with_box(layer: DataFrame) -> DataFrame:
@@ -100,9 +98,8 @@ class _Grid:
         return worst_case <= MAX_BROADCAST_BYTES
 
     def left_cells(self, left: DataFrame, corner_only: bool) -> DataFrame:
-        if self.can_broadcast and sum(row.rows for row in self.left) in _FEW_ROWS:
-            # A table this small may be a single split, and nothing else would spread its pairs over the cores.
-            left = left.repartition(left.sparkSession.sparkContext.defaultParallelism)
+        if self.can_broadcast:
+            left = _spread(left, sum(row.rows for row in self.left))
         tiered = left.selectExpr(
             "*",
             f"{_tier_of_box(self.left, self._left_limit)} AS _left_tier",
@@ -115,7 +112,7 @@ class _Grid:
     def right_cells(self, right: DataFrame) -> DataFrame:
         has_edges = "geom" in right.columns
         if has_edges:
-            right = evaluate_once(right, "_edges", edges_of()).drop("geom")
+            right = evaluate_once(_spread(right, sum(row.edges for row in self.right)), "_edges", edges_of()).drop("geom")
         tiered = right.selectExpr(
             "*",
             f"{_tier_of_box(self.right, self._right_limit)} AS _right_tier",
@@ -125,10 +122,9 @@ class _Grid:
         if has_edges:
             sizes = _largest_by_tier(self.left, self._left_limit).items()
             tallest = f"CASE _left_tier {' '.join(f'WHEN {tier} THEN {2.0**size!r}D' for tier, size in sizes)} END"
-            at_row = f"""filter(_edges, e -> greatest(e.y1, e.y2) >= _row * _height
-                AND least(e.y1, e.y2) <= (_row + 1) * _height + {tallest})"""
-            others = (identifier(name) for name in rows.columns if name != "_edges")
-            rows = rows.selectExpr(*others, f"{at_row} AS right_edges")
+            banded = evaluate_once(rows, "_band", f"array(_row * _height, (_row + 1) * _height + {tallest})")
+            at_row = f"filter(_edges, e -> {edge_reaches('_band[0]', '_band[1]')})"
+            rows = banded.selectExpr("* EXCEPT (_edges, _band)", f"{at_row} AS right_edges")
         return rows.selectExpr("*", _columns_up_to("max")).withColumnRenamed("box", "right_box")
 
     @property
@@ -147,6 +143,11 @@ class _Grid:
         )
 
 
+def _spread(side: DataFrame, work: int) -> DataFrame:
+    """Share a side out over the cores if it has rows or edges enough to need them, but may be a single split."""
+    return side.repartition(side.sparkSession.sparkContext.defaultParallelism) if 10_000 < work < 2_000_000 else side
+
+
 def _size_class(box: str) -> str:
     """The exponent of a power of two that is safely larger than both sides of the box."""
     side = f"greatest({box}.max_lon - {box}.min_lon, {box}.max_lat - {box}.min_lat)"

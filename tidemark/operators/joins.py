@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.text import identifier
 from tidemark.operators.columns import free_name
-from tidemark.runtime import shuffle_partitions
+from tidemark.runtime import estimated_bytes, shuffle_partitions
 
 # A key is hot when it holds this share of the rows, so there are at most its inverse many.
 HOT_SHARE = 0.005
@@ -21,7 +21,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     execution cannot be relied on to split them, as it does not when the lookup comes from an aggregation.
     """
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _estimated_bytes(facts) <= SMALL_TABLE_BYTES or _estimated_bytes(lookup) <= threshold:
+    if estimated_bytes(facts) <= SMALL_TABLE_BYTES or estimated_bytes(lookup) <= threshold:
         return facts.join(lookup, keys, how)
     return salted_join(facts, lookup, keys, how)
 
@@ -62,7 +62,3 @@ def enrich_left(facts: DataFrame, layer: DataFrame, key: str) -> DataFrame:
 
 def _as_text(key: str) -> str:
     return f"CAST({identifier(key)} AS STRING) AS _key"
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -46,10 +46,7 @@ def _search(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     lowest, highest = shapes.selectExpr("coalesce(min(place), 0)", "coalesce(max(place), 0)").first()
     top = -(-(lowest ^ highest).bit_length() // _BITS_PER_LEVEL) * _BITS_PER_LEVEL
     bounds = geo.make_box("min(box.min_lon)", "min(box.min_lat)", "max(box.max_lon)", "max(box.max_lat)")
-    at_least = geo.squared_metres(
-        "greatest(box.min_lon - longitude, longitude - box.max_lon, 0)",
-        "greatest(box.min_lat - latitude, latitude - box.max_lat, 0)",
-    )
+    at_least = geo.squared_gap("box", geo.point_box(*_POINT))
     at_most = geo.squared_metres("corner[0] - longitude", "corner[1] - latitude")
 
     candidates = points.selectExpr("*", f"{lowest >> top}L AS parent")

@@ -147,7 +147,7 @@ def next_match(left: DataFrame, right: DataFrame, keys: list[str], time: str, id
     both = left.selectExpr("*", "false AS _is_right").unionByName(
         right.selectExpr(*shared, "true AS _is_right", "struct(*) AS _right"), allowMissingColumns=True
     )
-    scanned = Sequences.of(both, keys, [time, "_is_right", identity]).scan(match=following("_right"))
+    scanned = Sequences.of(materialize(both), keys, [time, "_is_right", identity]).scan(match=following("_right"))
     return scanned.rows.where("NOT _is_right").drop("_is_right", "_right")
 
 

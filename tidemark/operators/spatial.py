@@ -31,6 +31,14 @@ def shapes_of(layer: DataFrame, *columns: str) -> DataFrame:
     return layer.selectExpr(*columns, *(name for name in ("geom", "box") if name in layer.columns))
 
 
+def distinct_shapes(layer: DataFrame, /, *keys: str, **measures: str) -> DataFrame:
+    """One row per shape and ``keys``, with ``measures`` over its copies, so that these never multiply pairs.
+
+    A shape is known by its ``shape_key`` and ``box`` together, which is as good as by its coordinates and far cheaper.
+    """
+    return aggregate(with_box(layer), [f"{geo.shape_key()} AS shape_key", "box", *keys], geom="first(geom)", **measures)
+
+
 def with_point(df: DataFrame, lon: str = "longitude", lat: str = "latitude") -> DataFrame:
     """Make a layer of rows with finite coordinates. A point is within a shape only if it is off the border."""
     geom = f"named_struct('type', 'Point', 'coordinates', array(array(array(array({lon}, {lat})))))"
@@ -66,20 +74,20 @@ def meeting_join(left: DataFrame, right: DataFrame, condition: str = "true") ->
 
 def distance_join(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
     """The pairs of shapes at most ``metres`` apart, with their ``distance_m``."""
-    reaching = with_box(left).withColumn("box", F.expr(geo.padded_box("box", metres)))
-    pairs = box_pairs(reaching, with_box(right))
-    measured = with_distance(pairs, geo.edges_of("left_geom"), geo.edges_beside("right_edges", "left_box"), "left_box")
+    own = with_box(left).selectExpr("* EXCEPT (geom, box)", "box AS _own_box", f"{geo.edges_of()} AS _own_edges")
+    reaching = own.selectExpr("*", f"{geo.padded_box('_own_box', metres)} AS box")
+    pairs = box_pairs(reaching, with_box(right)).where(f"sqrt({geo.squared_gap('_own_box', 'right_box')}) <= {metres}")
+    may_meet = f"IF({geo.boxes_meet('_own_box', 'right_box')}, _own_box, NULL)"
+    measured = with_distance(pairs, "_own_edges", "right_edges", may_meet).drop("_own_box", "_own_edges")
     return measured.where(f"distance_m <= {metres}").drop(*_WORKING_COLUMNS)
 
 
 def nearest_join(left: DataFrame, right: DataFrame, metres: float, left_keys: list[str], right_key: str) -> DataFrame:
     """For each left row that has one, its nearest right shape within ``metres``. The lowest key wins a tie."""
-    carried = ", ".join(name for name in right.columns if name not in ("geom", "box", right_key))
-    row = f"struct({right_key}, {carried})" if carried else f"struct({right_key})"
-    without_copies = aggregate(right, ["geom"], first=f"min({row})").select("first.*", "geom")
+    without_copies = distinct_shapes(right, **{name: f"min_by({name}, {right_key})" for name in right.drop("geom", "box").columns})
     per_left = f"OVER (PARTITION BY {', '.join(left_keys)})"
     return (
-        distance_join(left, without_copies, metres)
+        distance_join(left, without_copies.drop("shape_key"), metres)
         .selectExpr("*", f"distance_m <= min(distance_m) {per_left} + {TIE_METRES}D AS _is_tied")
         .selectExpr("*", f"min(IF(_is_tied, {right_key}, NULL)) {per_left} AS _winner")
         .where(f"{right_key} = _winner")
@@ -88,7 +96,10 @@ def nearest_join(left: DataFrame, right: DataFrame, metres: float, left_keys: li
 
 
 def with_distance(df: DataFrame, a_edges: str, b_edges: str, box: str) -> DataFrame:
-    """Add ``distance_m`` between two shapes, the first of which lies in ``box``. It is 0 exactly if they meet."""
+    """Add ``distance_m`` between two shapes, which is 0 exactly if they meet.
+
+    ``box`` holds the first shape. It may be null where the two are known not to meet, which saves that test.
+    """
     scales = geo.METRES_PER_LON, geo.METRES_PER_LAT
 
     def distance_in_metres(a: pa.Array, b: pa.Array, window: pa.Array) -> pa.Array:

@@ -49,7 +49,7 @@ class Inputs:
         return self.table("inspections")
 
     def inspections(self) -> DataFrame:
-        return accepted_inspections(self.messages())
+        return accepted_inspections(spread(self.messages()))
 
     def deliveries(self) -> DataFrame:
         """The archived CSV files as ``file_id``, ``received_at`` and ``text``."""

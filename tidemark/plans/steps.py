@@ -16,7 +16,7 @@ from tidemark.plans.layers import GEOM_SUMMARY
 from tidemark.plans.loading import both_report_tables
 from tidemark.presets import reports as preset
 from tidemark.presets.slips import REPAIRS
-from tidemark.runtime import materialize, scratch_folder, spread
+from tidemark.runtime import scratch_folder, spread
 from tidemark.sources import geojson
 from tidemark.sources.csv import records_of_sound_files
 from tidemark.sources.landing import read_files
@@ -30,8 +30,7 @@ ADDRESS_POINT_RULES = validation.RuleSet(
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, uncleaned records of every delivered file that can be read whole."""
-    records = materialize(preset.REPORT_CSV.records(read_files(spark, Inputs(spark, data_dir).land_deliveries())))
-    return records_of_sound_files(records)
+    return records_of_sound_files(preset.REPORT_CSV.read(spark, Inputs(spark, data_dir).land_deliveries()))
 
 
 def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tidemark.runtime import evaluate_once
 PLACARDS = ("green", "yellow", "red")
 WATER_DEPTH_INCHES = (0, 240)
 
-# The members of the findings: their column type, then the kinds of JSON value that they take.
-FINDINGS = {**{flag: ("boolean", "boolean") for flag in DAMAGE_FLAGS}, "water_depth_in": ("double", "integer", "number")}
+# The members of the findings: their column type, and the kind of JSON value that they take.
+FINDINGS = {**{flag: ("boolean", "boolean") for flag in DAMAGE_FLAGS}, "water_depth_in": ("double", "number")}
 
 RULES = RuleSet(
     row_rules={

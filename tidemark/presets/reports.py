@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.functions.rules import exact_digits, in_range, min_digits, non_empty, ranges_for_prefix
-from tidemark.functions.text import trim_spaces
 from tidemark.operators.columns import normalize_text, sanitize_columns
 from tidemark.operators.validation import Intake, RuleSet
 from tidemark.sources.csv import CsvFormat
@@ -42,7 +41,7 @@ PLACEHOLDER_BIN = "3000000"
 RULES = RuleSet(
     column_rules={
         **{name: in_range(name, bounds) for name, bounds in REGION.items()},
-        "address": non_empty(trim_spaces("address")),
+        "address": non_empty("address"),
         "bin": min_digits("bin", BIN_DIGITS),
         "zip_code": exact_digits("zip_code", ZIP_DIGITS),
     },

@@ -13,13 +13,27 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark drops a checkpoint once nothing refers to it, which matters to a stream that runs for weeks.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs that repeat a plan, such as streams, would otherwise compile it again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Spark does not cut files into smaller splits than this.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
 _ALWAYS = "spark_partition_id() >= 0"
 
 
 def build_session(app_name: str = "tidemark", master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session. Sizing is left to the cluster's own settings, or to ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -54,10 +68,15 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``df``. It is close for a scan, and far too high after a join."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is costly per row. A scan with enough splits is not shuffled."""
+    """Give every core a share of a small scan that is costly per row. A larger one has splits enough as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * SMALLEST_SPLIT_BYTES else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.text import identifier, literal, matches
 from tidemark.functions.values import parse_text
-from tidemark.runtime import evaluate_once
+from tidemark.operators.rollup import aggregate
+from tidemark.operators.sequences import Sequences, previous, sum_before
+from tidemark.runtime import evaluate_once, materialize
+from tidemark.sources import landing
+from tidemark.sources.landing import Paths
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
-BAD_ENCODING = "bad_encoding"
+
+# In a large file, a quote that stays open for more lines than this is taken to be broken.
+MAX_RECORD_LINES = 1_000_000
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 
@@ -32,44 +39,89 @@ class CsvFormat:
     separator: str = ","
     header: bool = True
 
+    def read(self, spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
+        """The :meth:`records` of landed files of any size, parsed once and checkpointed."""
+        files = landing.read_files(spark, paths, load_time, whole_up_to=landing.MAX_WHOLE_FILE_BYTES)
+        return self.with_large_files(materialize(self.records(files)))
+
     def records(self, files: DataFrame) -> DataFrame:
         """One row per data record of each file's ``text``.
 
         The file's other columns come first, then ``record_no`` from 1, the raw ``record``, the typed fields and
         ``fault``. Record and fault are null if it is readable. Empty lines are skipped and empty fields are null.
+        A file that was too large to open has one row without a number, for :meth:`with_large_files` to replace.
         """
-        carried = [name for name in files.columns if name != "text"]
-        first = 1 if self.header else 0
-        undecodable = f"array_repeat(CAST(NULL AS STRING), {first + 1})"
-        records = files.selectExpr(*carried, f"posexplode(coalesce({self._split('text')}, {undecodable})) AS (_at, record)")
-        records = evaluate_once(records.where(f"_at >= {first}"), "_fields", self._fields("record"))
-
-        typed, unconverted = [], ["false"]
-        for place, column in enumerate(StructType.fromDDL(self.schema)):
-            name, raw = identifier(column.name), f"nullif(get(_fields, {place}), '')"
-            typed.append(f"{parse_text(raw, column.dataType.simpleString())} AS {name}")
-            unconverted.append(f"({name} IS NULL AND {raw} IS NOT NULL)")
-        fault = f"""CASE WHEN record IS NULL THEN '{BAD_ENCODING}'
-            WHEN size(_fields) <> {len(typed)} OR NOT {self._well_quoted("record")} THEN '{WRONG_WIDTH}'
-            WHEN {" OR ".join(unconverted)} THEN '{BAD_VALUE}' END"""
-        converted = records.selectExpr(*carried, f"_at + {1 - first}L AS record_no", "record", *typed, "_fields")
-        judged = evaluate_once(converted, "fault", fault).drop("_fields")
-        return judged.withColumn("record", F.expr("IF(fault IS NULL, NULL, record)"))
+        carried = files.drop("text").columns
+        split = files.selectExpr(*carried, "text IS NULL AS _is_large", f"posexplode_outer({self._split('text')}) AS (_at, record)")
+        return self._converted(split.where(f"_is_large OR _at >= {self.header:d}"), carried)
+
+    def with_large_files(self, records: DataFrame) -> DataFrame:
+        """Complete checkpointed :meth:`records` with those of the files that were too large for one task."""
+        carried = records.columns[: records.columns.index("record_no")]
+        large = records.where("record_no IS NULL").select(carried)
+        if not large.count():
+            return records
+        numbered = self._join_lines(landing.read_lines(large), carried).where(f"_at >= {self.header:d}")
+        return records.where("record_no IS NOT NULL").union(materialize(self._converted(numbered, carried)))
 
     def header_fields(self, files: DataFrame) -> DataFrame:
         """One row per field of each file's first record: the file's other columns, ``field_no`` and ``name``."""
-        carried = [name for name in files.columns if name != "text"]
+        carried = files.drop("text").columns
         first_record = literal(rf"\A\x{{FEFF}}?(?:\r?\n)*+{self._record_pattern}")
         headers = evaluate_once(files, "_header", f"regexp_extract(text, {first_record}, 1)").where("_header <> ''")
         fields = headers.selectExpr(*carried, f"posexplode({self._fields('_header')}) AS (_at, name)")
         return fields.selectExpr(*carried, "_at + 1 AS field_no", "name")
 
+    def _join_lines(self, lines: DataFrame, carried: list[str]) -> DataFrame:
+        """Number the records of files that are spread over many tasks, and rejoin those with quoted line breaks.
+
+        A line either keeps the quoting state that it starts in, or swaps it, or settles it whatever it was. The state
+        before any line thus follows from the last line that settled it and from the number of swaps since.
+        """
+        ends_quoted = f"(?:{self._field_pattern}{re.escape(self.separator)})*+{_QUOTED_TEXT}"
+        effects = lines.selectExpr(
+            "*",
+            f"""contains(line, '"') AND {matches("line", ends_quoted)} AS opens""",
+            f"""NOT contains(line, '"') OR {matches("concat(char(34), line)", ends_quoted)} AS stays_open""",
+        )
+        numbered = (
+            Sequences.sliced(effects, ["path"], ["place"])
+            .scan(swaps=sum_before("int(opens AND NOT stays_open)"), line_no=sum_before())
+            .scan(settled=previous("IF(opens = stays_open, int(opens) - swaps, NULL)"))
+            .with_columns(continues="(coalesce(settled, 0) + swaps) % 2 = 1")
+            .where(r"continues OR line NOT IN ('', '\r')")
+            .scan(started=sum_before("int(NOT continues)"), first_line_no=previous("IF(continues, NULL, line_no)"))
+            .with_columns(_at="started - int(continues)")
+        )
+        numbered = materialize(numbered.where(f"NOT continues OR line_no - first_line_no < {MAX_RECORD_LINES}").rows)
+        in_order = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
+        rejoined = aggregate(numbered.where("continues OR opens"), [*carried, "_at"], line=in_order)
+        whole = numbered.where("NOT (continues OR opens)").select(rejoined.columns).union(rejoined)
+        return whole.selectExpr(*carried, "_at", r"regexp_replace(line, r'\r\z', '') AS record")
+
+    def _converted(self, raw: DataFrame, carried: list[str]) -> DataFrame:
+        records = evaluate_once(raw, "_fields", self._fields("record"))
+        typed, unconverted = [], ["false"]
+        for place, column in enumerate(StructType.fromDDL(self.schema)):
+            name, text = identifier(column.name), f"nullif(get(_fields, {place}), '')"
+            typed.append(f"{parse_text(text, column.dataType.simpleString())} AS {name}")
+            unconverted.append(f"({name} IS NULL AND {text} IS NOT NULL)")
+        fault = f"""CASE WHEN NOT is_valid_utf8(record) THEN '{BAD_VALUE}'
+            WHEN size(_fields) <> {len(typed)} OR NOT {self._well_quoted("record")} THEN '{WRONG_WIDTH}'
+            WHEN {" OR ".join(unconverted)} THEN '{BAD_VALUE}' END"""
+        converted = records.selectExpr(*carried, f"_at + {1 - self.header}L AS record_no", "record", *typed, "_fields")
+        judged = evaluate_once(converted, "fault", fault).drop("_fields")
+        return judged.withColumn("record", F.expr("IF(fault IS NULL, NULL, make_valid_utf8(record))"))
+
     @property
-    def _record_pattern(self) -> str:
+    def _field_pattern(self) -> str:
         """A quote counts only at the start of a field, so a stray one cannot swallow the records after it."""
-        separator = re.escape(self.separator)
-        field = rf'(?:{_QUOTED_TEXT}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n|\z))*+'
-        return rf"({field}(?:{separator}{field})*+)\r?(?:\n|\z)"
+        return rf'(?:{_QUOTED_TEXT}"?+)?+(?:[^{re.escape(self.separator)}\r\n]++|\r(?!\n|\z))*+'
+
+    @property
+    def _record_pattern(self) -> str:
+        fields = f"{self._field_pattern}(?:{re.escape(self.separator)}{self._field_pattern})*+"
+        return rf"(?:\A\x{{FEFF}})?+({fields})\r?(?:\n|\z)"
 
     def _split(self, text: str) -> str:
         return f"array_remove(regexp_extract_all({text}, {literal(self._record_pattern)}, 1), '')"
@@ -90,14 +142,12 @@ class CsvFormat:
 
 def faulty_files(records: DataFrame) -> DataFrame:
     """The files with an unreadable record: ``file_id``, ``path``, ``first_bad_record`` and its ``fault``."""
-    return (
-        records.where("fault IS NOT NULL")
-        .groupBy("file_id", "path")
-        .agg(F.expr("min(record_no) AS first_bad_record"), F.expr("min_by(fault, record_no) AS fault"))
-    )
+    unreadable = records.where("fault IS NOT NULL")
+    return aggregate(unreadable, ["file_id", "path"], first_bad_record="min(record_no)", fault="min_by(fault, record_no)")
 
 
 def records_of_sound_files(records: DataFrame) -> DataFrame:
     """The typed records of the files that have no unreadable one."""
     refused = records.where("fault IS NOT NULL").select("file_id").distinct()
-    return records.drop("path", "record_no", "record", "fault").join(refused, "file_id", "left_anti")
+    # At most one number per file, which is less than the listing of those files that Spark already holds.
+    return records.drop("path", "record_no", "record", "fault").join(F.broadcast(refused), "file_id", "left_anti")

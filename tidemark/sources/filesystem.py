@@ -8,9 +8,9 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from itertools import accumulate
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
-_BUFFER_BYTES = 1 << 20
+_BUFFER_BYTES = 4 << 20
 
 
 class FileSystem:
@@ -77,7 +77,7 @@ class FileSystem:
         """Join a folder's non-empty files into a new one in that folder, framed by the given texts.
 
         On a mounted file system the executors copy each piece to its offset, and HDFS relinks the blocks without
-        moving a byte. Only a store that can do neither has the pieces streamed through a fixed buffer.
+        moving a byte. They are streamed through a buffer only if they fit it, or if the store can do neither.
         """
         statuses = (self._fs.getFileStatus(self._path(folder, name)) for name in self.names_in(folder))
         pieces = [status for status in statuses if status.getLen()]
@@ -85,6 +85,8 @@ class FileSystem:
         whole = f"{folder}/whole"
         if not pieces:
             self.write_text(whole, start + end)
+        elif sum(piece.getLen() for piece in pieces) <= _BUFFER_BYTES:
+            self._stream(whole, start, pieces, endings)
         elif self._mounted:
             self._copy_in_parallel(whole, start, pieces, endings)
         elif self._can_relink(folder):
@@ -99,15 +101,16 @@ class FileSystem:
         sources = [piece.getPath().toUri().getPath() for piece in pieces]
         sizes = (piece.getLen() + len(ending.encode()) for piece, ending in zip(pieces, endings))
         offsets = accumulate(sizes, initial=len(start.encode()))
+        placements = list(zip(sources, endings, offsets))
 
-        def copy(placement: tuple[str, str, int]) -> None:
-            source, ending, offset = placement
+        def copy(task: Row) -> None:
+            source, ending, offset = placements[task.id]
             with open(source, "rb") as reader, open(target, "r+b") as writer:
                 writer.seek(offset)
                 shutil.copyfileobj(reader, writer, _BUFFER_BYTES)
                 writer.write(ending.encode())
 
-        self._spark.sparkContext.parallelize(list(zip(sources, endings, offsets)), len(pieces)).foreach(copy)
+        self._spark.range(len(pieces), numPartitions=len(pieces)).foreach(copy)
 
     def _can_relink(self, folder: str) -> bool:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")

@@ -10,15 +10,18 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from tidemark.functions.geometry import COORDINATES_TYPE, GEOM_TYPE
 from tidemark.functions.text import identifier, literal
-from tidemark.functions.values import is_finite, json_as, json_kind, parse_object
+from tidemark.functions.values import is_finite, is_json_kind, json_as, json_type, parse_object
 from tidemark.operators.columns import free_name
+from tidemark.operators.rollup import aggregate
 from tidemark.runtime import collect_bounded, evaluate_once
 from tidemark.sources.filesystem import FileSystem
-from tidemark.sources.landing import Paths
+from tidemark.sources.landing import Paths, file_id
 
 MAX_PROPERTIES = 5_000
 
 _POLYGON_TYPE = "array<array<array<double>>>"
+# The low bits of monotonically_increasing_id, up to this, count the rows of one task.
+_ROWS_PER_TASK = 2**33
 _COLLECTION_START = '{"type":"FeatureCollection","features":[\n'
 _COLLECTION_END = "]}\n"
 _WRITE_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
@@ -39,24 +42,34 @@ def features_of(pages: DataFrame) -> DataFrame:
 
 
 def read_feature_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """:func:`features_of` files with one feature per line. Spark splits such files, so they can have any size."""
-    return _unpack(_feature_texts(spark, paths).selectExpr("parse_json(value) AS feature"))
+    """:func:`features_of` files with one feature per line, whether or not a collection is written around them.
+
+    Spark splits such files, so they can have any size. ``feature_no`` rises through a file, but with gaps. A line
+    that is cut off is an error.
+    """
+    features = _feature_texts(spark, paths).selectExpr(
+        f"{file_id('_metadata.file_path')} AS document_id",
+        f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS feature_no",
+        "value",
+    )
+    return _unpack(evaluate_once(features, "feature", "parse_json(value)"), "document_id", "feature_no")
 
 
 def profile_properties(features: DataFrame, *group: str) -> DataFrame:
     """Per ``property`` name: ``n_present``, ``n_null`` and the narrowest ``inferred_type`` that fits all values."""
     members = features.selectExpr(*group, "explode(properties) AS (property, value)")
-    inferred_type = """CASE WHEN kinds = array('boolean') THEN 'boolean' WHEN kinds = array('integer') THEN 'bigint'
-        WHEN array_remove(kinds, 'integer') = array('number') THEN 'double' ELSE 'string' END"""
-    return (
-        members.selectExpr(*group, "property", f"coalesce({json_kind('value')}, 'null') AS kind")
-        .groupBy(*group, "property")
-        .agg(
-            F.expr("count(*) AS n_present"),
-            F.expr("count_if(kind = 'null') AS n_null"),
-            F.expr("array_remove(collect_set(kind), 'null') AS kinds"),
-        )
-        .selectExpr(*group, "property", "n_present", "n_null", f"{inferred_type} AS inferred_type")
+    by_type = aggregate(members, [*group, "property", f"coalesce({json_type('value')}, 'VOID') AS type"], n="count(*)")
+
+    def all_are(*kinds: str) -> str:
+        return f"every({is_json_kind('type', 'null', *kinds)})"
+
+    return aggregate(
+        by_type,
+        [*group, "property"],
+        n_present="sum(n)",
+        n_null=f"sum(IF({is_json_kind('type', 'null')}, n, 0))",
+        inferred_type=f"""CASE WHEN {all_are()} THEN 'string' WHEN {all_are("boolean")} THEN 'boolean'
+            WHEN {all_are("integer")} THEN 'bigint' WHEN {all_are("number")} THEN 'double' ELSE 'string' END""",
     )
 
 
@@ -126,7 +139,7 @@ def write_collection(table: DataFrame, path: str) -> None:
     feature has a line of its own, so the readers here can split the file.
     """
     files = FileSystem(table.sparkSession, path)
-    first_of_task = f"monotonically_increasing_id() % {2**33} = 0"
+    first_of_task = f"monotonically_increasing_id() % {_ROWS_PER_TASK} = 0"
     lines = table.selectExpr(f"concat(IF({first_of_task}, '', ','), {feature_json(table)}) AS value")
     with files.workshop(beside=path) as folder:
         lines.write.options(compression="none", maxRecordsPerFile=0).text(folder)
@@ -135,23 +148,23 @@ def write_collection(table: DataFrame, path: str) -> None:
 
 def read_written(spark: SparkSession, paths: Paths, properties: StructType | str, folder_columns: str = "") -> DataFrame:
     """Read what either writer wrote: the declared ``folder_columns`` and ``properties``, and ``geom``."""
-    texts = _feature_texts(spark, paths, folder_columns)
-    carried = texts.drop("value").columns
-    schema = StructType.fromDDL("geometry struct<type: string, coordinates: string>")
-    schema.add("properties", StructType.fromDDL(properties) if isinstance(properties, str) else properties)
-    features = evaluate_once(texts, "feature", F.from_json("value", schema)).selectExpr(*carried, "feature.*")
-    nested = """IF(geometry.type = 'Polygon' AND geometry.coordinates <> '[]',
-        concat('[', geometry.coordinates, ']'), geometry.coordinates)"""
-    geom = f"named_struct('type', geometry.type, 'coordinates', from_json({nested}, '{COORDINATES_TYPE}'))"
-    return features.selectExpr(*carried, "properties.*", f"IF(geometry IS NULL, NULL, {geom}) AS geom")
+    lines = _feature_texts(spark, paths, folder_columns)
+    declared = StructType.fromDDL(properties) if isinstance(properties, str) else properties
+    schema = StructType.fromDDL(f"geometry {GEOM_TYPE}").add("properties", declared)
+    # The writers put the geometry last, so a Polygon gets the nesting of a geom from two more brackets.
+    marker = literal('"geometry":{"type":"Polygon","coordinates":[[')
+    deepened = f"concat(rtrim('}}', replace(value, {marker}, concat({marker}, '['))), ']}}}}')"
+    feature = F.from_json(F.expr(f"IF(contains(value, {marker}), {deepened}, value)"), schema)
+    return evaluate_once(lines, "feature", feature).selectExpr(
+        *lines.drop("value").columns, "feature.properties.*", "feature.geometry AS geom"
+    )
 
 
 def _feature_texts(spark: SparkSession, paths: Paths, folder_columns: str = "") -> DataFrame:
+    """The lines that hold a feature, without the commas between them. The other lines only frame a collection."""
     reader = spark.read.schema(f"value string, {folder_columns}".rstrip(", "))
-    lines = reader.text(paths if isinstance(paths, str) else list(paths))
-    framing = ("", _COLLECTION_START.strip(), _COLLECTION_END.strip())
-    features = lines.where(f"value NOT IN ({', '.join(map(literal, framing))})")
-    return features.withColumn("value", F.expr("trim(LEADING ',' FROM value)"))
+    lines = reader.text(paths if isinstance(paths, str) else list(paths)).where("""contains(value, '"Feature"')""")
+    return lines.withColumn("value", F.expr("IF(startswith(value, '{'), value, substring(value, instr(value, '{')))"))
 
 
 def _unpack(features: DataFrame, *carried: str) -> DataFrame:

@@ -6,6 +6,7 @@ receipt. Any other file is known by a hash of its path and takes the time of the
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -14,37 +15,64 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import timestamp_literal
+from tidemark.runtime import estimated_bytes
 from tidemark.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
 
+# A larger CSV file is not given to one task, but is read line by line in splits.
+MAX_WHOLE_FILE_BYTES = 64 << 20
+
+_BYTES_PER_TASK = 64 << 20
 _FILE_NAME = r"/(-?[0-9]+)_([0-9]{8}T[0-9]{12})\.[a-z]+\z"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
+def read_files(spark: SparkSession, paths: Paths, load_time: datetime | None = None, whole_up_to: int = 2**31) -> DataFrame:
     """One row per file that has any content: ``file_id``, ``path``, ``received_at`` and ``text``.
 
-    Paths may be files, folders or globs; one that does not exist is an error. ``text`` is null unless it is UTF-8.
+    Paths may be files, folders or globs; one that does not exist is an error. A file of more than ``whole_up_to``
+    bytes is not opened, and its ``text`` is null.
     """
-    return _decode(_scan(spark, paths), _time_of_run(load_time))
+    files = _scan(spark, paths)
+    # Spark would start a task for every few dozen files, however tiny they are.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
+    return _decode(files, _time_of_run(load_time), whole_up_to).coalesce(tasks)
 
 
-def stream_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, whole_up_to: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """:func:`read_files` for the files that keep landing in a folder or in its subfolders."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     in_utc = "convert_timezone(current_timezone(), 'UTC', CAST(modificationTime AS TIMESTAMP_NTZ))"
-    return _decode(reader.load(folder), in_utc)
+    return _decode(reader.load(folder), in_utc, whole_up_to)
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The lines of large files, read in splits: the columns of ``files``, ``line`` and its sortable ``place``."""
+    paths = [as_pattern(row.path) for row in files.select("path").collect()]
+    lines = files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+        f"{_path_of('_metadata.file_path')} AS path",
+        "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS place",
+        "value AS line",
+    )
+    # There is one row per path, and the paths have just been collected.
+    return lines.join(files.hint("broadcast"), "path")
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``file_id`` and ``path`` of every file, empty ones included, without opening any."""
     uris = spark.createDataFrame(pa.table({"uri": pa.array(_scan(spark, paths).inputFiles(), pa.string())}))
-    path = r"url_decode(replace(regexp_replace(uri, r'\Afile:/+', 'file:/'), '+', '%2B'))"
-    return uris.selectExpr(f"{path} AS path").selectExpr(f"{_file_id('path')} AS file_id", "path")
+    return uris.selectExpr(f"{_path_of('uri')} AS path").selectExpr(f"{file_id('path')} AS file_id", "path")
+
+
+def as_pattern(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def file_id(path: str) -> str:
+    return f"coalesce(try_cast(regexp_extract({path}, r'{_FILE_NAME}', 1) AS BIGINT), xxhash64({path}))"
 
 
 def land_texts(archive: DataFrame, folder: str, extension: str) -> str:
@@ -86,15 +114,19 @@ def _time_of_run(load_time: datetime | None) -> str:
     return timestamp_literal(load_time or datetime.now(UTC).replace(tzinfo=None))
 
 
-def _file_id(path: str) -> str:
-    return f"coalesce(try_cast(regexp_extract({path}, r'{_FILE_NAME}', 1) AS BIGINT), xxhash64({path}))"
+def _path_of(uri: str) -> str:
+    return rf"url_decode(replace(regexp_replace({uri}, r'\Afile:/+', 'file:/'), '+', '%2B'))"
 
 
-def _decode(files: DataFrame, default_time: str) -> DataFrame:
+def _decode(files: DataFrame, default_time: str, whole_up_to: int) -> DataFrame:
     stamp = f"nullif(regexp_extract(path, r'{_FILE_NAME}', 2), '')"
-    return files.selectExpr(
-        f"{_file_id('path')} AS file_id",
+    identity = (
+        f"{file_id('path')} AS file_id",
         "path",
         f"""coalesce(to_timestamp_ntz({stamp}, "{_TIME_FORMAT}"), {default_time}) AS received_at""",
-        "try_validate_utf8(CAST(IF(startswith(content, X'EFBBBF'), substring(content, 4), content) AS STRING)) AS text",
     )
+    without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
+    opened = files.where(f"length <= {whole_up_to}").selectExpr(*identity, f"string({without_byte_order_mark}) AS text")
+    if not files.isStreaming and estimated_bytes(files) <= whole_up_to:
+        return opened
+    return opened.union(files.where(f"length > {whole_up_to}").selectExpr(*identity, "NULL"))

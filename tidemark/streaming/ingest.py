@@ -19,7 +19,7 @@ def file_ingest(ingest: Ingest, files: DataFrame) -> DataStreamWriter:
     """Load each file of ``sources.landing.stream_files`` once. A malformed one is recorded and stops nothing."""
 
     def load(records: DataFrame, change_id: str) -> None:
-        ingest.append(*ingest.judge_records(records), change_id)
+        ingest.append(*ingest.judge_records(ingest.csv.with_large_files(records)), change_id)
 
     return into_store(ingest.csv.records(files), ingest.store, "file_ingest", load)
 

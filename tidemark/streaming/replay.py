@@ -8,13 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.runtime import scratch_folder
+from tidemark.runtime import estimated_bytes, scratch_folder
 from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.landing import land_texts, stream_files
 from tidemark.streaming.sink import catch_up
 
 WAVES = 3
 
+_FILE_BYTES = 8 << 20
+
 
 class Replay:
     """Files that are held back in a scratch folder, and a ``stream`` that sees each wave of them once it is released."""
@@ -31,7 +33,7 @@ class Replay:
     @classmethod
     def of_table(cls, table: DataFrame, *order: str) -> Replay:
         """A table's rows in equal waves that follow each other by ``order``."""
-        in_order = table.repartitionByRange(WAVES * max(table.rdd.getNumPartitions(), 1), *order)
+        in_order = table.repartitionByRange(WAVES * (1 + estimated_bytes(table) // (WAVES * _FILE_BYTES)), *order)
         return cls(table.sparkSession, in_order.write.parquet, table.sparkSession.readStream.schema(table.schema).parquet)
 
     @classmethod
