@@ -54,10 +54,8 @@ def test_similar_batches_are_found_and_measured(spark, storm):
     rows = grouped((r.batch_id, repr([getattr(r, name) for name in ("reported_at", *FIELDS)])) for r in storm.reports)
     sets = {batch: set(contents) for batch, contents in rows.items()}
     true = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
-    result = rows_of(quality.approx_similar_batches(spark, storm.folder))
-    found = {row[:2] for row in result}
-    assert {pair for pair, share in true.items() if share >= 0.8} <= found
-    assert_rows(result, [(*pair, true[pair]) for pair in found if true[pair] >= 0.7])
+    expected = [(*pair, share) for pair, share in true.items() if share >= 0.7]
+    assert_rows(quality.approx_similar_batches(spark, storm.folder), expected)
 
 
 def test_review_sample_is_stratified_and_repeatable(spark, storm):

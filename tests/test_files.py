@@ -125,6 +125,18 @@ def test_feature_lines_round_trip_with_inferred_types(spark, tmp_path, features)
     assert_rows(table.select(features.columns), FEATURES, tolerance=0)
 
 
+def test_points_and_lines_keep_their_nesting(spark, tmp_path):
+    line = [[1.0, 2.0], [3.0, 4.0]]
+    shapes = [("Point", line[0]), ("MultiPoint", line), ("LineString", line), ("MultiLineString", [line]), ("Point", [])]
+    given = [{"type": "Feature", "geometry": {"type": name, "coordinates": nested}} for name, nested in shapes]
+    (tmp_path / "in").write_text('{"features": [\n  ' + ",\n".join(map(json.dumps, given)) + "\n]}")
+    table = geojson.read_feature_lines(spark, str(tmp_path / "in"), geojson.DEPTHS).select("feature_no", "geom")
+    geojson.write_collection(table, str(tmp_path / "out"))
+    written = json.loads((tmp_path / "out").read_text())["features"]
+    assert [feature["geometry"] for feature in written] == [feature["geometry"] for feature in given]
+    assert_rows(geojson.read_written(spark, str(tmp_path / "out"), "feature_no bigint"), rows_of(table))
+
+
 @pytest.mark.parametrize(("mounted", "can_relink"), [(True, False), (False, True), (False, False)])
 def test_pieces_are_joined_on_every_kind_of_file_system(spark, tmp_path, monkeypatch, mounted, can_relink):
     monkeypatch.setattr(filesystem, "_BUFFER_BYTES", 1)

@@ -67,6 +67,19 @@ def test_joins_find_each_pair_once_whatever_the_sizes(spark, monkeypatch, limit,
     assert_rows(within, [(i, j) for i, j, a, b in pairs if a.is_within(b)])
 
 
+def test_crowded_cells_on_either_side_are_salted(spark, monkeypatch):
+    monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(grid, "FEW_SHAPES", 0)
+    left, right = [0] * 40 + [100] * 30 + [200, 300], [0] * 20 + [100] + [200] * 30
+    a, b = (
+        layer(spark, key, [polygon(rectangle(x + 0.1, 0.1, 0.6)) for x in places]).repartition(8)
+        for key, places in (("a", left), ("b", right))
+    )
+    pairs = spatial.meeting_join(a, b)
+    assert "_salt" in plan_of(pairs)
+    assert_rows(pairs, [(i, j) for i, x in enumerate(left) for j, other in enumerate(right) if x == other])
+
+
 def test_joins_with_an_empty_side(spark):
     some, none = layer(spark, "a", [RING]), layer(spark, "b", [None, multi(), polygon([(float("nan"), 1), (2, 3)])])
     assert spatial.within_join(some, none).isEmpty() and spatial.meeting_join(none, some).isEmpty()

@@ -12,7 +12,7 @@ from tidemark.operators.rollup import aggregate, top_per_group
 from tidemark.operators.sequences import Sequences, sum_before
 from tidemark.operators.similarity import similar_sets
 from tidemark.presets.reports import FIELDS, IN_REGION, IS_VALID, RULES, clean_reports
-from tidemark.runtime import evaluate_once
+from tidemark.runtime import evaluate_once, materialize
 
 # Two rows say the same thing when they agree in these columns.
 CONTENT = ("reported_at", *FIELDS)
@@ -83,6 +83,7 @@ def duplicate_reports(valid: DataFrame) -> DataFrame:
     hashed = valid.selectExpr(
         "report_id", "batch_id", "received_at", f"{row_hash(CONTENT, 1)} AS high", f"{row_hash(CONTENT, 2)} AS low"
     )
+    hashed = materialize(hashed)
     sets = aggregate(hashed, ["high", "low"], original="min(struct(received_at, report_id, batch_id))", n_copies="count(*)")
     return (
         lookup_join(hashed, sets.where("n_copies > 1"), ["high", "low"])

@@ -83,7 +83,7 @@ _OPTIONS = {
     "folder": {"required": True, "help": "the folder in which CSV files land"},
     "output": {"required": True, "metavar": "FOLDER", "help": "where the two GeoJSON files go"},
     "on-unknown": {"choices": ["quarantine", "drop"], "default": "quarantine", "help": "for rows with a null verdict"},
-    "max-records": {"type": int, "help": "load only this many footprints, those with the lowest ids"},
+    "max-records": {"type": int, "default": layers.DEFAULT_MAX_RECORDS, "help": "the most footprints to load"},
     "refresh": {"action": "store_true", "help": "replace layers that are already stored"},
     "once": {"action": "store_true", "help": "skip files loaded this way before, and finish an interrupted load"},
     "every": {"metavar": "INTERVAL", "help": "keep watching, e.g. '1 minute'; otherwise stop when caught up"},

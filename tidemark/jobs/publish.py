@@ -69,7 +69,9 @@ def write_reports_by_district(store: Store, valid: DataFrame, footprints: DataFr
     in_folders = with_columns(features, district_id=f"coalesce(district_id, {by_district.NO_DISTRICT})")
     geojson.write_feature_lines(in_folders, edition, "district_id")
 
-    written = geojson.read_written(store.spark, edition, "report_id bigint", folder_columns="district_id bigint")
+    written = geojson.read_written(store.spark, edition, "report_id bigint")
+    # An edition without features has no folders to take the column from.
+    written = with_columns(written, district_id=f"bigint({'district_id' if 'district_id' in written.columns else 'NULL'})")
     bounds = {f"{end}_{axis}": f"{end}(box.{end}_{axis})" for end in ("min", "max") for axis in ("lon", "lat")}
     manifest = aggregate(
         evaluate_once(written, "box", box_of()),

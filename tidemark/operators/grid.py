@@ -3,6 +3,7 @@
 One pass measures both sides, and the cell size follows from the sizes of their shapes. Unusually large shapes
 go to coarser tiers of the grid, so that no row is copied to more than a bounded number of cells. A pair is kept
 only in the cell that holds the south-west corner of what its boxes share, so it never has to be deduplicated.
+A cell that is crowded on either side is salted.
 
 A right-hand shape brings to each cell only the edges at that cell's latitudes. A building next to a border of
 thousands of positions is thus compared with a few dozen of them.
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import box_of, box_within, boxes_meet, edge_reaches, edges_of, position_count
+from tidemark.operators.joins import balanced_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once
 
 # The right side is broadcast only if its cells stay below this size even when no edge can be left out of any.
 MAX_BROADCAST_BYTES = 192 << 20
+# Beyond this many rows in all, crowded cells are looked for and salted.
+FEW_SHAPES = 50_000
 
 # Sizes are powers of two and are handled by their exponents. Each tier's cells are 2**3 times larger.
 _TIER_STEP = 3
@@ -30,6 +34,7 @@ _SMALLEST_EXPONENT = -20
 _EDGES_PER_ROW = 16
 _EDGE_BYTES = 64
 _ROW_BYTES = 256
+_CELL = ["_left_tier", "_right_tier", "_width", "_height", "_row", "_column"]
 
 
 def with_box(layer: DataFrame) -> DataFrame:
@@ -46,17 +51,19 @@ def box_pairs(left: DataFrame, right: DataFrame, contained: bool = False) -> Dat
     """
     grid = _Grid.fit(left, right)
     left_cells, right_cells = grid.left_cells(left, contained), grid.right_cells(right)
-    pairs = left_cells.join(
-        F.broadcast(right_cells) if grid.can_broadcast else right_cells.hint("merge"),
-        ["_left_tier", "_right_tier", "_width", "_height", "_row", "_column"],
-    )
+    if grid.can_broadcast:
+        pairs = left_cells.join(F.broadcast(right_cells), _CELL)
+    elif grid.is_small:
+        pairs = left_cells.join(right_cells.hint("merge"), _CELL)
+    else:
+        pairs = balanced_join(left_cells, right_cells, _CELL)
     if contained:
         condition = box_within("left_box", "right_box")
     else:
         condition = f"""{boxes_meet("left_box", "right_box")}
             AND floor(greatest(left_box.min_lon, right_box.min_lon) / _width) = _column
             AND floor(greatest(left_box.min_lat, right_box.min_lat) / _height) = _row"""
-    return pairs.where(condition).drop("_left_tier", "_right_tier", "_width", "_height", "_row", "_column")
+    return pairs.where(condition).drop(*_CELL)
 
 
 @dataclass(frozen=True)
@@ -97,8 +104,12 @@ class _Grid:
         )
         return worst_case <= MAX_BROADCAST_BYTES
 
+    @property
+    def is_small(self) -> bool:
+        return sum(row.rows for row in self.left + self.right) <= FEW_SHAPES
+
     def left_cells(self, left: DataFrame, corner_only: bool) -> DataFrame:
-        if self.can_broadcast:
+        if self.can_broadcast or not self.is_small:
             left = _spread(left, sum(row.rows for row in self.left))
         tiered = left.selectExpr(
             "*",
@@ -112,7 +123,7 @@ class _Grid:
     def right_cells(self, right: DataFrame) -> DataFrame:
         has_edges = "geom" in right.columns
         if has_edges:
-            right = evaluate_once(_spread(right, sum(row.edges for row in self.right)), "_edges", edges_of()).drop("geom")
+            right = evaluate_once(_spread(right, sum(row.edges for row in self.right) // 5), "_edges", edges_of()).drop("geom")
         tiered = right.selectExpr(
             "*",
             f"{_tier_of_box(self.right, self._right_limit)} AS _right_tier",

@@ -2,44 +2,46 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.text import identifier
 from tidemark.operators.columns import free_name
-from tidemark.runtime import estimated_bytes, shuffle_partitions
+from tidemark.runtime import concurrently, estimated_bytes, shuffle_partitions
 
-# A key is hot when it holds this share of the rows, so there are at most its inverse many.
-HOT_SHARE = 0.005
+# At most this many keys of a side are salted. Any others hold too small a share to stand out.
+MAX_HOT_KEYS = 500
 # A table below this size fits one task whole, whatever its keys are.
 SMALL_TABLE_BYTES = 32 << 20
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on equally named keys, where ``facts`` may have hot keys.
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", condition: str | None = None
+) -> DataFrame:
+    """An inner or left join on equally named keys and a further ``condition``, where ``facts`` may have hot keys.
 
     Spark broadcasts a lookup whose size is under its threshold. Beyond that the hot keys are salted: adaptive
     execution cannot be relied on to split them, as it does not when the lookup comes from an aggregation.
     """
+    if how not in ("inner", "left"):
+        raise ValueError("Lookup rows may be copied, so the join cannot preserve them.")
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(facts) <= SMALL_TABLE_BYTES or estimated_bytes(lookup) <= threshold:
-        return facts.join(lookup, keys, how)
-    return salted_join(facts, lookup, keys, how)
-
+    if estimated_bytes(facts) > SMALL_TABLE_BYTES and estimated_bytes(lookup) > threshold:
+        facts, lookup, keys = _salted(facts, lookup, keys, _hot_keys(facts, keys), {})
+    if condition is None:
+        return facts.join(lookup, keys, how).drop("_salt")
+    twins = {key: f"_lookup_{key}" for key in keys}
+    matching = " AND ".join([*(f"{key} = {twin}" for key, twin in twins.items()), f"({condition})"])
+    return facts.join(lookup.withColumnsRenamed(twins), F.expr(matching), how).drop("_salt", *twins.values())
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Deal the rows of each hot key over all tasks, and give each of those a copy of that key's lookup rows.
 
-    The salt is the number of the input partition, so a task that is run again deals its rows the same way.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("Only inner and left joins can be salted.")
-    key_hash = f"xxhash64({', '.join(map(identifier, keys))})"
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})" if hot_hashes else "false"
-    salts = shuffle_partitions(facts.sparkSession)
-    dealt = facts.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+def balanced_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join of two large tables, either of which may have hot keys."""
+    hot = concurrently(left.sparkSession, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
+    left, right, keys = _salted(left, right, keys, *hot)
+    return left.join(right.hint("merge"), keys).drop("_salt")
 
 
 def attach_geometry(facts: DataFrame, layer: DataFrame, key: str) -> DataFrame:
@@ -62,3 +64,41 @@ def enrich_left(facts: DataFrame, layer: DataFrame, key: str) -> DataFrame:
 
 def _as_text(key: str) -> str:
     return f"CAST({identifier(key)} AS STRING) AS _key"
+
+
+def _key_hash(keys: list[str]) -> str:
+    return f"xxhash64({', '.join(map(identifier, keys))})"
+
+
+def _hot_keys(df: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hash of each key that would fill a shuffle partition alone, with the number of tasks to deal it over.
+
+    It takes one pass and a frequent-items sketch of fixed size, but no shuffle.
+    """
+    partitions = shuffle_partitions(df.sparkSession)
+    sketch = f"approx_top_k({_key_hash(keys)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
+    total, frequent = df.selectExpr("count(*)", sketch).first()
+    return {key: math.ceil(4 * partitions * rows / total) for key, rows in frequent if rows * partitions > total}
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, keys: list[str], left_hot: dict[int, int], right_hot: dict[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their keys, with each side's hot keys dealt over salts and their partners copied to all of these.
+
+    The salt is the number of the input partition, so a task that is run again deals its rows the same way.
+    """
+    if not left_hot and not right_hot:
+        return left, right, keys
+    right_hot = {key: salts for key, salts in right_hot.items() if key not in left_hot}
+
+    def salts_of(hot: dict[int, int]) -> str:
+        hashes, entries = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
+        return f"IF({_key_hash(keys)} IN ({hashes}), map({entries})[{_key_hash(keys)}], 1)" if hot else "1"
+
+    def with_salt(side: DataFrame, dealt: dict[int, int], copied: dict[int, int]) -> DataFrame:
+        each_copy = f"explode(sequence(0, {salts_of(copied)} - 1))" if copied else "0"
+        copies = side.selectExpr("*", f"{each_copy} AS _salt")
+        return copies.withColumn("_salt", F.expr(f"_salt + spark_partition_id() % {salts_of(dealt)}"))
+
+    return with_salt(left, left_hot, right_hot), with_salt(right, right_hot, left_hot), [*keys, "_salt"]

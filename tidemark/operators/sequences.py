@@ -134,6 +134,8 @@ def lowest_rows(df: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     """
     if limit <= FEW_ROWS:
         return df.orderBy(*map(F.expr, order)).limit(limit)
+    if df.count() <= limit:
+        return df
     ranked = Sequences.of(df.selectExpr("*", f"struct({', '.join(order)}) AS _order"), [], ["_order"])
     return ranked.scan(n_lower=sum_before()).where(f"n_lower < {limit}").rows.drop("_order", "n_lower")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
+from tidemark.operators.sequences import Sequences, sum_after
 from tidemark.runtime import materialize
 
 # A text is compared with all texts of its block only if no block has more than this.
@@ -13,10 +14,6 @@ MAX_BLOCK_TEXTS = 256
 # Longer texts have too many shortened forms to list. They are rare, and are matched by their length instead.
 MAX_SHORTENED_LENGTH = 40
 
-# With 20 bands of 5 hashes, sets at a similarity of 0.8 become candidates with probability 0.9996.
-BANDS = 20
-HASHES_PER_BAND = 5
-
 
 def edit_distance_join(left: DataFrame, right: DataFrame, block: list[str], texts: tuple[str, str], max_edits: int):
     """The pairs of one ``block`` whose ``texts``, a left and a right column, are at most ``max_edits`` apart.
@@ -47,8 +44,9 @@ def _with_form(df: DataFrame, text: str, max_edits: int) -> DataFrame:
 def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """For rows of (set, element): the pairs ``set_a`` < ``set_b`` whose Jaccard ``similarity`` reaches ``threshold``.
 
-    MinHash banding (Broder 1997) proposes the pairs, and each is then measured exactly. Equal sets are always
-    found, and only one of each kind takes part in the search.
+    The result is exact. With each set's elements in order of rarity, two sets that similar must share one of their
+    first few (Chaudhuri, Ganti and Kaushik 2006), so only those propose pairs and a common element proposes none.
+    Of several equal sets only one takes part in the search.
     """
     members = materialize(members.toDF("id", "element").distinct())
     digest = [f"sum(CAST(xxhash64(element, {seed}) AS DECIMAL(38)))" for seed in (1, 2)]
@@ -56,19 +54,21 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     sets = materialize(lookup_join(sets, aggregate(sets, ["content"], original="min(id)"), ["content"]).drop("content"))
     originals = sets.where("id = original").select("id", "size")
 
-    banded = members.selectExpr("*", f"explode(sequence(1, {BANDS})) AS band")
-    least_hashes = ", ".join(f"min(xxhash64(element, band, {row}))" for row in range(HASHES_PER_BAND))
-    buckets = aggregate(banded, ["id", "band"], bucket=f"xxhash64({least_hashes})").join(originals, "id")
-    buckets = materialize(buckets.select("bucket", "id", "size"))
+    # Elements of a single set come first in its order and match nothing, so only the others need a rank.
+    repeated = aggregate(members, ["element"], n_sets="count(*)").where("n_sets > 1")
+    shared = materialize(lookup_join(lookup_join(members, repeated, ["element"]), originals, ["id"]))
+    ranked = Sequences.of(shared, ["id"], ["n_sets", "element"]).scan(n_commoner=sum_after())
+    rarest = ranked.where(f"n_commoner + 1 >= {threshold} * size").rows.select("element", "id", "size")
     candidates = (
-        buckets.toDF("bucket", "a", "size_a")
-        .join(buckets.toDF("bucket", "b", "size_b"), "bucket")
+        rarest.toDF("element", "a", "size_a")
+        .join(rarest.toDF("element", "b", "size_b"), "element")
         .where(f"a < b AND least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)")
-        .drop("bucket")
+        .drop("element")
         .distinct()
     )
-    shared = lookup_join(members.toDF("a", "element"), candidates, ["a"]).join(members.toDF("b", "element"), ["b", "element"])
-    measured = aggregate(shared, ["a", "b"], similarity="count(*) / (first(size_a + size_b) - count(*))")
+    in_a, in_b = (shared.selectExpr(f"id AS {side}", "element") for side in "ab")
+    common = lookup_join(in_a, candidates, ["a"]).join(in_b, ["b", "element"])
+    measured = aggregate(common, ["a", "b"], similarity="count(*) / (first(size_a + size_b) - count(*))")
 
     kinds = measured.where(f"similarity >= {threshold}").union(originals.selectExpr("id", "id", "1D"))
     copies = sets.select("original", "id")

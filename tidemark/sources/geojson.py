@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from tidemark.functions.geometry import COORDINATES_TYPE, GEOM_TYPE
+from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.functions.text import identifier, literal
 from tidemark.functions.values import is_finite, is_json_kind, json_as, json_type, parse_object
 from tidemark.operators.columns import free_name
@@ -19,7 +19,10 @@ from tidemark.sources.landing import Paths, file_id
 
 MAX_PROPERTIES = 5_000
 
-_POLYGON_TYPE = "array<array<array<double>>>"
+# How deeply each geometry type nests its numbers. A geom always has four levels, so the shallower ones are wrapped.
+DEPTHS = {"MultiPolygon": 4, "Polygon": 3, "MultiLineString": 3, "LineString": 2, "MultiPoint": 2, "Point": 1}
+AREA_TYPES = ("MultiPolygon", "Polygon")
+
 # The low bits of monotonically_increasing_id, up to this, count the rows of one task.
 _ROWS_PER_TASK = 2**33
 _COLLECTION_START = '{"type":"FeatureCollection","features":[\n'
@@ -32,16 +35,17 @@ def parse_pages(files: DataFrame) -> DataFrame:
     return evaluate_once(files, "features", f"{parse_object('text', 'features: array<variant>')}.features")
 
 
-def features_of(pages: DataFrame) -> DataFrame:
+def features_of(pages: DataFrame, types: Iterable[str] = AREA_TYPES) -> DataFrame:
     """One row per feature of :func:`parse_pages`.
 
     The columns are ``document_id``, ``feature_no`` within it, ``feature_id``, the ``properties`` map and ``geom``.
+    The geom is null unless it is of one of the ``types``. The spatial joins expect only areas and points.
     """
     features = pages.selectExpr("file_id AS document_id", "posexplode(features) AS (_at, feature)")
-    return _unpack(features, "document_id", "_at + 1 AS feature_no")
+    return _unpack(features, types, "document_id", "_at + 1 AS feature_no")
 
 
-def read_feature_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+def read_feature_lines(spark: SparkSession, paths: Paths, types: Iterable[str] = AREA_TYPES) -> DataFrame:
     """:func:`features_of` files with one feature per line, whether or not a collection is written around them.
 
     Spark splits such files, so they can have any size. ``feature_no`` rises through a file, but with gaps. A line
@@ -52,7 +56,7 @@ def read_feature_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS feature_no",
         "value",
     )
-    return _unpack(evaluate_once(features, "feature", "parse_json(value)"), "document_id", "feature_no")
+    return _unpack(evaluate_once(features, "feature", "parse_json(value)"), types, "document_id", "feature_no")
 
 
 def profile_properties(features: DataFrame, *group: str) -> DataFrame:
@@ -103,7 +107,10 @@ def with_property_columns(features: DataFrame, types: Mapping[str, str], code: s
 
 def geometry_json(geom: str = "geom") -> str:
     """A geom as GeoJSON text, nested as its type requires."""
-    coordinates = f"IF({geom}.type = 'Polygon', to_json(get({geom}.coordinates, 0)), to_json({geom}.coordinates))"
+    unwrapped = {4: f"{geom}.coordinates"}
+    for depth in (3, 2, 1):
+        unwrapped[depth] = f"get({unwrapped[depth + 1]}, 0)"
+    coordinates = _by_type(f"{geom}.type", {name: f"to_json({unwrapped[depth]})" for name, depth in DEPTHS.items()})
     return f"""concat('{{"type":"', {geom}.type, '","coordinates":', coalesce({coordinates}, '[]'), '}}')"""
 
 
@@ -146,36 +153,43 @@ def write_collection(table: DataFrame, path: str) -> None:
         files.publish(files.join_pieces(folder, _COLLECTION_START, ",", _COLLECTION_END), path)
 
 
-def read_written(spark: SparkSession, paths: Paths, properties: StructType | str, folder_columns: str = "") -> DataFrame:
-    """Read what either writer wrote: the declared ``folder_columns`` and ``properties``, and ``geom``."""
-    lines = _feature_texts(spark, paths, folder_columns)
+def read_written(spark: SparkSession, paths: Paths, properties: StructType | str) -> DataFrame:
+    """Read what either writer wrote: any columns that folder names give, the declared ``properties``, and ``geom``."""
+    lines = _feature_texts(spark, paths)
     declared = StructType.fromDDL(properties) if isinstance(properties, str) else properties
     schema = StructType.fromDDL(f"geometry {GEOM_TYPE}").add("properties", declared)
-    # The writers put the geometry last, so a Polygon gets the nesting of a geom from two more brackets.
-    marker = literal('"geometry":{"type":"Polygon","coordinates":[[')
-    deepened = f"concat(rtrim('}}', replace(value, {marker}, concat({marker}, '['))), ']}}}}')"
-    feature = F.from_json(F.expr(f"IF(contains(value, {marker}), {deepened}, value)"), schema)
+    # The writers put the geometry last, so a few more brackets give any type the nesting of a geom.
+    deepened = {}
+    for name, depth in DEPTHS.items():
+        start = f'"geometry":{{"type":"{name}","coordinates":'
+        opened = f"replace(value, '{start}', '{start}{'[' * (4 - depth)}')"
+        deepened[name] = f"concat(left({opened}, length(value) + {2 - depth}), '{']' * (4 - depth)}}}}}')"
+    written_type = """substring_index(substring_index(value, '"geometry":{"type":"', -1), '"', 1)"""
+    text = f"IF(endswith(value, ']]]]}}}}') OR endswith(value, ':[]}}}}'), NULL, {_by_type(written_type, deepened)})"
+    feature = F.from_json(F.expr(f"coalesce({text}, value)"), schema)
     return evaluate_once(lines, "feature", feature).selectExpr(
         *lines.drop("value").columns, "feature.properties.*", "feature.geometry AS geom"
     )
 
 
-def _feature_texts(spark: SparkSession, paths: Paths, folder_columns: str = "") -> DataFrame:
+def _feature_texts(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines that hold a feature, without the commas between them. The other lines only frame a collection."""
-    reader = spark.read.schema(f"value string, {folder_columns}".rstrip(", "))
-    lines = reader.text(paths if isinstance(paths, str) else list(paths)).where("""contains(value, '"Feature"')""")
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).where("""contains(value, '"Feature"')""")
     return lines.withColumn("value", F.expr("IF(startswith(value, '{'), value, substring(value, instr(value, '{')))"))
 
 
-def _unpack(features: DataFrame, *carried: str) -> DataFrame:
-    def coordinates(data_type: str) -> str:
-        return f"try_variant_get(feature, '$.geometry.coordinates', '{data_type}')"
+def _by_type(type_name: str, values: Mapping[str, str]) -> str:
+    return f"CASE {type_name} {' '.join(f'WHEN {literal(name)} THEN {value}' for name, value in values.items())} END"
+
+
+def _unpack(features: DataFrame, types: Iterable[str], *carried: str) -> DataFrame:
+    def as_geom(name: str) -> str:
+        nested = f"try_variant_get(feature, '$.geometry.coordinates', '{'array<' * DEPTHS[name]}double{'>' * DEPTHS[name]}')"
+        for _ in range(4 - DEPTHS[name]):
+            nested = f"filter(array({nested}), members -> size(members) > 0)"
+        return f"named_struct('type', '{name}', 'coordinates', coalesce({nested}, array()))"
 
-    geom = f"""CASE try_variant_get(feature, '$.geometry.type', 'string')
-        WHEN 'Polygon' THEN named_struct('type', 'Polygon',
-            'coordinates', filter(array({coordinates(_POLYGON_TYPE)}), rings -> size(rings) > 0))
-        WHEN 'MultiPolygon' THEN named_struct('type', 'MultiPolygon',
-            'coordinates', coalesce({coordinates(COORDINATES_TYPE)}, array())) END"""
+    geom = _by_type("try_variant_get(feature, '$.geometry.type', 'string')", {name: as_geom(name) for name in types})
     feature_id = json_as("try_variant_get(feature, '$.id')", "bigint", "integer")
     return features.selectExpr(
         *carried,

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidemark.analysis.floods import reached_footprints
 from tidemark.analysis.history import FOLLOW_UP_HOURS
 from tidemark.functions.times import seconds_between, slot_number
 from tidemark.operators.grid import with_box
+from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, max_before
 from tidemark.operators.spatial import shapes_of
@@ -127,9 +127,9 @@ def inspection_follow_ups(store: Store, reports: DataFrame, messages: DataFrame)
         waiting = store[ROOF_REPORTS].read().join(touched, place, "left_semi")
         nearby = store[VISITS].read().join(touched, place, "left_semi").distinct()
         in_time = f"inspected_at BETWEEN reported_at AND reported_at + INTERVAL {FOLLOW_UP_HOURS} HOURS"
-        pairs = waiting.alias("r").join(nearby.alias("v"), F.expr(f"r.bin = v.bin AND r.slot = v.slot AND {in_time}"), "left")
+        pairs = lookup_join(waiting, nearby, place, "left", in_time)
         wait = f"bigint(floor({seconds_between('reported_at', 'inspected_at')}))"
-        rows = pairs.selectExpr("report_id", "inspection_id", "r.bin", "placard", f"{wait} AS wait_seconds")
+        rows = pairs.selectExpr("report_id", "inspection_id", "bin", "placard", f"{wait} AS wait_seconds")
         store[FOLLOW_UPS].upsert(materialize(rows), ["report_id"], change_id)
 
     return into_store(claims.unionByName(visits, allowMissingColumns=True), store, FOLLOW_UPS, match)

@@ -12,7 +12,7 @@ from tidemark.functions.times import slot_number
 from tidemark.operators.columns import narrow_counts
 from tidemark.operators.rollup import aggregate, sums_of
 from tidemark.presets.reports import COUNTS, DAMAGE_COUNTS, FLAGS, HAS_DAMAGE, valid_reports
-from tidemark.runtime import concurrently, materialize
+from tidemark.runtime import materialize
 from tidemark.sources.store import Store
 from tidemark.streaming.sink import into_store
 
@@ -36,7 +36,7 @@ def district_counts(store: Store, reports: DataFrame, footprints: DataFrame, dis
         totals = aggregate(table.read_or_empty(added.schema).unionByName(added), ["district_id"], **sums_of(*COUNTS))
         table.replace(narrow_counts(totals, *COUNTS), change_id)
 
-    return into_store(valid_reports(reports).select("bin", *FLAGS), store, LIVE_DISTRICT_COUNTS, add)
+    return into_store(valid_reports(reports).select("bin", *FLAGS), store, LIVE_DISTRICT_COUNTS, add, lazily=True)
 
 
 def damage_windows(store: Store, reports: DataFrame, length: str = "6 hours", slide: str = "3 hours") -> DataStreamWriter:
@@ -58,7 +58,7 @@ def damage_windows(store: Store, reports: DataFrame, length: str = "6 hours", sl
 
 def late_reports(store: Store, reports: DataFrame) -> DataStreamWriter:
     """Keep the reports that :func:`damage_windows` counts as late."""
-    return into_store(_observed(reports).where(IS_LATE), store, LATE_REPORTS, store[LATE_REPORTS].append)
+    return into_store(_observed(reports).where(IS_LATE), store, LATE_REPORTS, store[LATE_REPORTS].append, lazily=True)
 
 
 def report_bursts(store: Store, reports: DataFrame, gap_hours: int = 2, min_reports: int = 3) -> DataStreamWriter:

@@ -12,16 +12,21 @@ from tidemark.sources.store import Store
 
 
 def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, str], None], output_mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame, str], None],
+    output_mode: str = "append",
+    lazily: bool = False,
 ) -> DataStreamWriter:
     """A writer that calls ``apply(rows, change_id)`` for each micro-batch, with the same id if it is replayed.
 
-    The micro-batch is computed once and in full first. Spark's own state advances only if it is, even when
-    ``apply`` has nothing left to write.
+    The micro-batch is computed once and in full first. Spark's own state advances only if it is, even when ``apply``
+    has nothing left to write. A stream without such state, whose rows are read once, can skip that with ``lazily``.
     """
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
-        apply(materialize(rows), f"{name}-{batch_id}")
+        apply(rows if lazily else materialize(rows), f"{name}-{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.path}/streams/{name}")
     return writer.foreachBatch(on_batch)
