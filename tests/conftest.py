@@ -31,6 +31,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tables are tiny, so the JVM's quick compiler alone is faster than waiting for the thorough one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -35,7 +35,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple],
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual), key=order)
     wanted = sorted(map(tuple, expected), key=order)
     for got, want in zip(found, wanted):
-        assert len(got) == len(want) and all(map(same, got, want)), f"{got} != {want} ({len(found)} and {len(wanted)} rows)"
+        assert len(got) == len(want) and all(map(same, got, want)), f"{got} != {want}"
     assert len(found) == len(wanted), f"unmatched: {(found[len(wanted) :] or wanted[len(found) :])[:3]}"
 
 

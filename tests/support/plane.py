@@ -113,7 +113,9 @@ class Shape:
     def metres_to(self, other: "Shape") -> float:
         if self.meets(other):
             return 0.0
-        return min(metres_to_side(p, a, b) for s, t in ((self, other), (other, self)) for p in s.points for _, a, b in t.sides)
+        return min(
+            metres_to_side(p, a, b) for s, t in ((self, other), (other, self)) for p in s.points for _, a, b in t.sides
+        )
 
 
 def point(lon: float, lat: float) -> Shape:
@@ -135,7 +137,7 @@ def common_area(*layers: list[Shape]) -> Fraction:
         for layer, shapes in enumerate(layers)
         for number, shape in enumerate(shapes)
         for edge in shape.edges
-        if edge.box[0] < edge.box[2] and edge.box[0] < window[2] and window[0] < edge.box[2] and edge.box[1] <= window[3]
+        if max(edge.box[0], window[0]) < min(edge.box[2], window[2]) and edge.box[1] <= window[3]
     ]
     near = [edge for _, edge in edges if boxes_meet(edge.box, window)]
     cuts = {Fraction(window[0]), Fraction(window[2])} | {p[0] for _, edge in edges for p in (edge.a, edge.b)}

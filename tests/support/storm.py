@@ -47,7 +47,9 @@ def components(nodes, links) -> dict:
 
 def cleaned(text: str | None) -> str | None:
     def capital(letter: str) -> str:
-        return "ẞ" if letter == "ß" else next(form for form in (letter.upper(), letter.title(), letter) if len(form) == 1)
+        return "ẞ" if letter == "ß" else next(
+            form for form in (letter.upper(), letter.title(), letter) if len(form) == 1
+        )
 
     return text and "".join(map(capital, text)).strip(SPACES)
 
@@ -98,7 +100,9 @@ def converted(row: list[str]) -> SimpleNamespace | str:
         return "wrong_width"
     if any(word and word.lower() not in FLAG_WORDS for word in row[3:7]):
         return "bad_value"
-    if any(number and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", number, re.ASCII) for number in row[8:]):
+    if any(
+        number and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", number, re.ASCII) for number in row[8:]
+    ):
         return "bad_value"
     kinds = [str] * 3 + [lambda word: FLAG_WORDS[word.lower()]] * 4 + [str, float, float]
     return SimpleNamespace(**{name: kind(text) if text else None for name, kind, text in zip(FIELDS, kinds, row)})
@@ -108,7 +112,9 @@ def district_counts(reports: list, footprints: list, districts: list) -> list[tu
     """The published counts, from all triples of report, footprint and district."""
     by_bin, triples = grouped((r.bin, r) for r in reports), defaultdict(list)
     for d in districts:
-        triples[json.dumps(d.geom)] += [r for f in footprints if by_bin[f.bin] and is_within(f, d) for r in by_bin[f.bin]]
+        triples[json.dumps(d.geom)] += [
+            r for f in footprints if by_bin[f.bin] and is_within(f, d) for r in by_bin[f.bin]
+        ]
     ids = grouped((json.dumps(d.geom), d.district_id) for d in districts if d.district_id is not None)
     return [(min(ids[geom], default=None), *five_counts(found)) for geom, found in triples.items() if found]
 
@@ -129,7 +135,10 @@ class Storm:
 
     def table(self, name: str) -> list[SimpleNamespace]:
         rows = pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
-        return [SimpleNamespace(**row, shape=Shape(row["geom"])) if "geom" in row else SimpleNamespace(**row) for row in rows]
+        return [
+            SimpleNamespace(**row, shape=Shape(row["geom"])) if "geom" in row else SimpleNamespace(**row)
+            for row in rows
+        ]
 
     def query(self, statement: str) -> tuple[list[str], list[tuple]]:
         with duckdb.connect() as database:
@@ -203,7 +212,9 @@ class Storm:
     def near(self, box: tuple, margin: float = 0.0) -> list:
         """The footprints whose box comes within ``margin`` degrees of this one."""
         west, south, east, north = self._boxes.T
-        meeting = (west - margin <= box[2]) & (box[0] <= east + margin) & (south - margin <= box[3]) & (box[1] <= north + margin)
+        meeting = (west - margin <= box[2]) & (box[0] <= east + margin) & (
+            south - margin <= box[3]
+        ) & (box[1] <= north + margin)
         return [self.drawn[i] for i in np.flatnonzero(meeting)]
 
     @cached_property
@@ -222,7 +233,14 @@ class Storm:
     def stored_records(self, targets: dict) -> list[tuple]:
         """(file_id, table, cleaned fields, load time) of each record of a sound file whose verdict has a table."""
         return [
-            (f.file_id, targets[verdict(r)], cleaned(r.address), cleaned(r.city), *list(vars(r).values())[2:], f.received_at)
+            (
+                f.file_id,
+                targets[verdict(r)],
+                cleaned(r.address),
+                cleaned(r.city),
+                *list(vars(r).values())[2:],
+                f.received_at,
+            )
             for f in self.deliveries
             if f.is_sound
             for r in f.records
@@ -254,5 +272,7 @@ class Storm:
                 number = feature.get("id") if type(feature.get("id")) is int else None
                 code = str(properties[code_name]) if type(properties.get(code_name)) in (int, str) else None
                 identity = {"id": number, id_name: number, "code": code, code_name: code, "page": page.document_id}
-                found.append(SimpleNamespace(**identity, place=place, properties=properties, geom=geom, shape=Shape(geom)))
+                found.append(
+                    SimpleNamespace(**identity, place=place, properties=properties, geom=geom, shape=Shape(geom))
+                )
         return found

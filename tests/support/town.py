@@ -101,10 +101,22 @@ def _districts(rng: random.Random) -> list[dict]:
 
 
 def _footprints(rng: random.Random) -> list[dict]:
-    at_borders = [(0, 0, 10), (505, 100, 10), (512, 30, 10), (438, 438, 10), (490, 490, 10), (275, 400, 20), (70, 70, 10)]
-    shapes = [on_map(polygon(rectangle(*square))) for square in (*at_borders, (64, 64, 128), (50, 50, 160), (96, 96, 64))]
+    at_borders = [
+        (0, 0, 10),
+        (505, 100, 10),
+        (512, 30, 10),
+        (438, 438, 10),
+        (490, 490, 10),
+        (275, 400, 20),
+        (70, 70, 10),
+    ]
+    shapes = [
+        on_map(polygon(rectangle(*square))) for square in (*at_borders, (64, 64, 128), (50, 50, 160), (96, 96, 64))
+    ]
     shapes += [on_map(polygon(rectangle(220 + 8 * i, 260, 8, 14))) for i in range(45)]
-    shapes += [on_map(polygon([(i, i), (i + 7, i + 7), (i, i + 14), (i - 7, i + 7)]), 600, 380) for i in range(0, 70, 7)]
+    shapes += [
+        on_map(polygon([(i, i), (i + 7, i + 7), (i, i + 14), (i - 7, i + 7)]), 600, 380) for i in range(0, 70, 7)
+    ]
     kinds = [
         polygon(rectangle(0, 0, 9, 13)),
         polygon(rectangle(0, 0, 11, 12)[::-1]),
@@ -118,7 +130,9 @@ def _footprints(rng: random.Random) -> list[dict]:
     return [
         dict(
             footprint_id=number,
-            bin=PLACEHOLDER if number % 90 == 7 else _mostly(rng, str(1000000 + number), None, "1000003", "77", "10000031"),
+            bin=PLACEHOLDER if number % 90 == 7 else _mostly(
+                rng, str(1000000 + number), None, "1000003", "77", "10000031"
+            ),
             building_name=_mostly(rng, None, 'The "Old" Mill', "Café\nAnnex"),
             built_year=_mostly(rng, rng.randrange(1880, 2024), None, 0, 2090),
             roof_height_ft=_mostly(rng, rng.uniform(10, 90), None, 0.0, 9999.0, math.nan),
@@ -177,17 +191,41 @@ def _reports(rng: random.Random, addresses: list[dict], footprints: list[dict])
         home = rng.choice(talkative[: rng.choice([8, 150, 150])])
         text, number = f"{home['house_number']} {home['street']}", home["bin"]
         lon, lat = home["longitude"] + rng.gauss(0, 2e-4), (home["latitude"] or 40.7) + rng.gauss(0, 1e-4)
-        odd_points = [(lat, lon), (0.0, -0.0), (lon, math.nan), (None, lat), (-72.5, 42.0), (-74.1, 40.9), (-73.947, 40.7012)]
+        odd_points = [
+            (lat, lon),
+            (0.0, -0.0),
+            (lon, math.nan),
+            (None, lat),
+            (-72.5, 42.0),
+            (-74.1, 40.9),
+            (-73.947, 40.7012),
+        ]
         lon, lat = _mostly(rng, (lon, lat), *odd_points, corners.get(number, (lon, 0.0)), share=2 * share)
-        odd_texts = [f"\xa0 {text.lower()} \t", f"{text}, Apt 2", f'{text}x', text[:-1], f'"{text}"\r\nnote', "ﬁ ᾳ ŉ", " ", ". ,", None]
-        delay = _mostly(rng, timedelta(hours=rng.randrange(9)), *(timedelta(hours=h) for h in (48, 48.001, 200, -3, 1e-7)))
+        odd_texts = [
+            f"\xa0 {text.lower()} \t",
+            f"{text}, Apt 2",
+            f'{text}x',
+            text[:-1],
+            f'"{text}"\r\nnote',
+            "ﬁ ᾳ ŉ",
+            " ",
+            ". ,",
+            None,
+        ]
+        delay = _mostly(
+            rng, timedelta(hours=rng.randrange(9)), *(timedelta(hours=h) for h in (48, 48.001, 200, -3, 1e-7))
+        )
         return dict(
             reported_at=_mostly(rng, received_at - delay, None),
             address=_mostly(rng, text, *odd_texts, share=4 * share),
             city=_mostly(rng, "Made-up Harbor", " weißen ", "", None),
-            zip_code=_mostly(rng, home["zip_code"] or "11201", "11201-1234", "1120", "11201\n", "１１２０１", None, share=share),
+            zip_code=_mostly(
+                rng, home["zip_code"] or "11201", "11201-1234", "1120", "11201\n", "１１２０１", None, share=share
+            ),
             **{flag: rng.choice([True, False, False, None]) for flag in (*DAMAGE, "insurance")},
-            bin=_mostly(rng, _mostly(rng, number, PLACEHOLDER, share=0.33), f" {number}.0", "9999999", None, share=2 * share),
+            bin=_mostly(
+                rng, _mostly(rng, number, PLACEHOLDER, share=0.33), f" {number}.0", "9999999", None, share=2 * share
+            ),
             latitude=lat,
             longitude=lon,
         )
@@ -228,11 +266,14 @@ def _inspections(rng: random.Random, reports: list[dict]) -> list[dict]:
 
 def _files(rng: random.Random, reports: list[dict]) -> list[dict]:
     def spelled(value):
-        return rng.choice(["true", "T", "Yes", "1"] if value else ["FALSE", "n", "0"]) if isinstance(value, bool) else value
+        spellings = ["true", "T", "Yes", "1"] if value else ["FALSE", "n", "0"]
+        return rng.choice(spellings) if isinstance(value, bool) else value
 
     def delivery(header=FIELDS) -> str:
         text = io.StringIO()
-        writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]))
+        writer = csv.writer(
+            text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        )
         readable = [row for row in rng.sample(reports, 40) if not math.isnan(row["latitude"] + (row["longitude"] or 0))]
         writer.writerows([header, *([spelled(row[name]) for name in FIELDS] for row in readable)])
         return text.getvalue()
@@ -240,9 +281,17 @@ def _files(rng: random.Random, reports: list[dict]) -> list[dict]:
     texts = [delivery() for _ in range(6)]
     texts += [texts[0], "", "\n\n", "Address,City\n", f"﻿{delivery()}\r\n\n", f"\n{delivery().rstrip()}"]
     texts += [delivery(["Address", "ZIP Code", "zip_code", "", 'a "b", c', *FIELDS]), delivery()[:-60]]
-    texts += [delivery() + record for record in ("a,b,11201,maybe,,,,1000001,40.7,-74\n", "a,b,11201,,,,,1000001,nan,-74", "," * 10)]
+    texts += [
+        delivery() + record
+        for record in ("a,b,11201,maybe,,,,1000001,40.7,-74\n", "a,b,11201,,,,,1000001,nan,-74", "," * 10)
+    ]
     return [
-        dict(file_id=number, file_name="made_up.csv", received_at=START + timedelta(days=number, microseconds=7), csv_text=text)
+        dict(
+            file_id=number,
+            file_name="made_up.csv",
+            received_at=START + timedelta(days=number, microseconds=7),
+            csv_text=text,
+        )
         for number, text in enumerate(texts)
     ]
 
@@ -261,9 +310,13 @@ def _footprint_release(rng: random.Random, footprints: list[dict]) -> list[dict]
             built_year=_mostly(rng, 1999, "1950", "unknown", None, share=0.3),
             roof_height_ft=_mostly(rng, 30.0, "12.5", 7, share=0.3),
             ground_elev_ft=_mostly(rng, 5.0, 6),
-            edited_at=_mostly(rng, f"2024-09-2{rng.randrange(2)}T00:00:00", "2019-01-01T00:00:00", "soon", None, share=0.3),
+            edited_at=_mostly(
+                rng, f"2024-09-2{rng.randrange(2)}T00:00:00", "2019-01-01T00:00:00", "soon", None, share=0.3
+            ),
             status=_mostly(rng, "standing", "demolished", None, share=0.3),
-            **_mostly(rng, {}, {"storeys": 2, "Storeys": 1e2}, {"geom": True}, {"a.b `c`": [1]}, {"note": None}, share=0.2),
+            **_mostly(
+                rng, {}, {"storeys": 2, "Storeys": 1e2}, {"geom": True}, {"a.b `c`": [1]}, {"note": None}, share=0.2
+            ),
         )
         number = _mostly(rng, old["footprint_id"], None, "7", 1000 + rng.randrange(9), share=0.3)
         geom = _mostly(rng, old["geom"], {"type": "Point", "coordinates": [-73.9, 40.7]}, polygon(), share=0.04)
@@ -274,7 +327,11 @@ def _footprint_release(rng: random.Random, footprints: list[dict]) -> list[dict]
 def _district_release(districts: list[dict]) -> list[dict]:
     features = [_feature(d["district_id"], {"district_code": d["district_code"]}, d["geom"]) for d in districts[1:]]
     redrawn = [on_map(polygon(rectangle(west, 0, 256, 512))) for west in (0, 256)]
-    return [*features, _feature(None, {"district_code": "103"}, redrawn[0]), _feature(8, {"district_code": 104}, redrawn[1])]
+    return [
+        *features,
+        _feature(None, {"district_code": "103"}, redrawn[0]),
+        _feature(8, {"district_code": 104}, redrawn[1]),
+    ]
 
 
 def _pages(rng: random.Random, features: list[dict]) -> list[dict]:
@@ -282,5 +339,14 @@ def _pages(rng: random.Random, features: list[dict]) -> list[dict]:
         json.dumps({"features": features[start::4], "type": "FeatureCollection"}, indent=rng.choice([None, 1]))
         for start in range(4)
     ]
-    texts += [texts[0], texts[1][:-30], f"{texts[2]}]", '{"features": []}', '{"error": true}', '{"features": {}}', "[]", ""]
+    texts += [
+        texts[0],
+        texts[1][:-30],
+        f"{texts[2]}]",
+        '{"features": []}',
+        '{"error": true}',
+        '{"features": {}}',
+        "[]",
+        "",
+    ]
     return [dict(document_id=number, fetched_at=START, geojson_text=text) for number, text in enumerate(texts)]

@@ -26,17 +26,23 @@ def test_footprints_within_districts(spark, storm):
 
 def test_within_is_decided_for_every_pair_of_boxes(spark, storm):
     pairs = [(f, d) for d in storm.districts if d.shape for f in storm.near(d.shape.box)]
-    assert_rows(steps.st_within(spark, storm.folder), [(f.footprint_id, d.district_id, is_within(f, d)) for f, d in pairs])
+    assert_rows(
+        steps.st_within(spark, storm.folder), [(f.footprint_id, d.district_id, is_within(f, d)) for f, d in pairs]
+    )
 
 
 def test_reports_joined_to_their_districts(spark, storm):
-    expected = [(r.report_id, r.bin, f.footprint_id, d.district_id) for f, d in storm.placed for r in storm.valid_by_bin[f.bin]]
+    expected = [
+        (r.report_id, r.bin, f.footprint_id, d.district_id) for f, d in storm.placed for r in storm.valid_by_bin[f.bin]
+    ]
     assert_rows(steps.spatial_join_within(spark, storm.folder), expected)
 
 
 def test_address_points_joined_to_their_footprints(spark, storm):
     points = [(a.address_id, (a.longitude, a.latitude)) for a in storm.table("address_points") if in_region(a)]
-    expected = [(key, f.footprint_id) for key, p in points for f in storm.near(p + p) if f.shape.place_of(p) == "inside"]
+    expected = [
+        (key, f.footprint_id) for key, p in points for f in storm.near(p + p) if f.shape.place_of(p) == "inside"
+    ]
     assert_rows(steps.spatial_join_grid(spark, storm.folder), expected)
 
 
@@ -100,7 +106,12 @@ def test_subtotals_count_no_report_twice(spark, storm):
 
     members = grouped((key, r) for f, d in storm.placed for key in groups_of(d) for r in storm.valid_by_bin[f.bin])
     expected = [
-        (*key, len({r.report_id for r in rows}), len({r.bin for r in rows}), len({r.bin for r in rows if is_damaged(r)}))
+        (
+            *key,
+            len({r.report_id for r in rows}),
+            len({r.bin for r in rows}),
+            len({r.bin for r in rows if is_damaged(r)}),
+        )
         for key, rows in members.items()
     ]
     assert_rows(districts.borough_damage_subtotals(spark, storm.folder), expected)
@@ -142,7 +153,9 @@ def test_impact_of_redrawn_borders(spark, storm):
 def test_manifest_of_the_export_by_district(spark, storm):
     homes = grouped((f.footprint_id, d.district_id) for f, d in storm.placed)
     buildings = grouped((f.bin, (min(homes[f.footprint_id], default=-1), f.shape.points)) for f in storm.footprints)
-    folders = grouped((home, (r.report_id, points)) for r in storm.valid for home, points in buildings[r.bin] or [(-1, [])])
+    folders = grouped(
+        (home, (r.report_id, points)) for r in storm.valid for home, points in buildings[r.bin] or [(-1, [])]
+    )
     expected = []
     for home, features in folders.items():
         points = [p for _, points in features for p in points]
@@ -156,7 +169,9 @@ def test_status_by_day(spark, storm):
         states = []
         for district, bin in storm.district_bins:
             if known := [r for r in histories[bin] if r.received_at.date() <= day]:
-                latest = [next((getattr(r, flag) for r in known if getattr(r, flag) is not None), False) for flag in DAMAGE]
+                latest = [
+                    next((getattr(r, flag) for r in known if getattr(r, flag) is not None), False) for flag in DAMAGE
+                ]
                 states.append((district, (1, *latest)))
         expected += [(district, day, *map(sum, zip(*rows))) for district, rows in grouped(states).items()]
     assert_rows(history.district_status_by_day(spark, storm.folder), expected)

@@ -15,7 +15,9 @@ from tidemark.plans import estimates, history, quality, streams
 
 
 def held_out_auc(rows: list[tuple]) -> float:
-    yes, no = (np.array([p for _, held_out, label, p in rows if held_out and label is wanted]) for wanted in (True, False))
+    yes, no = (
+        np.array([p for _, held_out, label, p in rows if held_out and label is wanted]) for wanted in (True, False)
+    )
     return (1 + np.sign(yes[:, None] - no).mean()) / 2
 
 
@@ -30,7 +32,9 @@ def test_reported_buildings_are_close(spark, storm):
 
 
 def test_delay_quantiles_are_close_in_rank(spark, storm):
-    delays = grouped((r.channel, (r.received_at - r.reported_at).total_seconds()) for r in storm.reports if r.reported_at)
+    delays = grouped(
+        (r.channel, (r.received_at - r.reported_at).total_seconds()) for r in storm.reports if r.reported_at
+    )
     result = rows_of(quality.approx_reporting_delay(spark, storm.folder))
     assert_rows([row[:2] for row in result], [(channel, len(values)) for channel, values in delays.items()])
     for channel, _, *quantiles in result:
@@ -45,8 +49,12 @@ def test_placeholder_values_are_counted_exactly(spark, storm):
         return int(Decimal(degrees * 1e6).quantize(1, ROUND_HALF_UP))
 
     counts = Counter((name, getattr(r, name)) for r in storm.reports for name in ("bin", "zip_code", "address"))
-    counts.update(("point", f"{millionths(r.latitude)},{millionths(r.longitude)}") for r in storm.reports if in_region(r))
-    expected = [(name, value, n) for (name, value), n in counts.items() if value is not None and n >= 0.004 * len(storm.reports)]
+    counts.update(
+        ("point", f"{millionths(r.latitude)},{millionths(r.longitude)}") for r in storm.reports if in_region(r)
+    )
+    expected = [
+        (name, value, n) for (name, value), n in counts.items() if value is not None and n >= 0.004 * len(storm.reports)
+    ]
     assert_rows(quality.approx_placeholder_values(spark, storm.folder), expected)
 
 
@@ -62,7 +70,11 @@ def test_review_sample_is_stratified_and_repeatable(spark, storm):
     unmet = ((r, [name for name, ok in outcomes(r).items() if not ok]) for r in storm.reports)
     strata = grouped(((r.channel, names[0]), r.report_id) for r, names in unmet if names)
     result = rows_of(quality.sample_quarantine_for_review(spark, storm.folder))
-    expected = [(*key, n + 1, len(ids), len(ids) / min(len(ids), 20)) for key, ids in strata.items() for n in range(min(len(ids), 20))]
+    expected = [
+        (*key, n + 1, len(ids), len(ids) / min(len(ids), 20))
+        for key, ids in strata.items()
+        for n in range(min(len(ids), 20))
+    ]
     assert_rows([row[:3] + row[4:] for row in result], expected)
     assert all(row[3] in strata[row[:2]] for row in result) and len({row[3] for row in result}) == len(result)
     assert_rows(quality.sample_quarantine_for_review(spark, storm.folder), result)
@@ -75,11 +87,16 @@ def test_weighed_votes(spark, storm):
     accuracy = dict.fromkeys(by_channel, 0.8)
     for _ in range(10):
         weight = {channel: math.log(a / (1 - a)) for channel, a in accuracy.items()}
-        sums = {bin: sum(weight[r.channel] * (1 if r.roof_damaged else -1) for r in rows) for bin, rows in by_bin.items()}
+        sums = {
+            bin: sum(weight[r.channel] * (1 if r.roof_damaged else -1) for r in rows) for bin, rows in by_bin.items()
+        }
         p = {bin: (1 + math.tanh(total / 2)) / 2 for bin, total in sums.items()}
         for channel, rows in by_channel.items():
             accuracy[channel] = (1 + sum(p[r.bin] if r.roof_damaged else 1 - p[r.bin] for r in rows)) / (2 + len(rows))
-    expected = [(bin, len(rows), sum(r.roof_damaged for r in rows), min(max(p[bin], 0.001), 0.999)) for bin, rows in by_bin.items()]
+    expected = [
+        (bin, len(rows), sum(r.roof_damaged for r in rows), min(max(p[bin], 0.001), 0.999))
+        for bin, rows in by_bin.items()
+    ]
     assert_rows(estimates.weigh_conflicting_reports(spark, storm.folder), expected)
 
 
@@ -97,7 +114,10 @@ def test_streamed_alerts_equal_a_pass_in_arrival_order(spark, storm):
 
 def test_red_placards_are_predicted(spark, large_storm):
     result = rows_of(estimates.predict_red_placard(spark, large_storm.folder))
-    latest = {i.bin: i.placard == "red" for i in sorted(large_storm.inspections, key=lambda i: (i.inspected_at, i.inspection_id))}
+    latest = {
+        i.bin: i.placard == "red"
+        for i in sorted(large_storm.inspections, key=lambda i: (i.inspected_at, i.inspection_id))
+    }
     bins = {f.bin for f in large_storm.footprints} - {None}
     assert_rows([row[:3] for row in result], [(bin, bin[-1] in "01", latest.get(bin)) for bin in bins])
     assert held_out_auc(result) >= 0.75
@@ -114,7 +134,9 @@ def test_flooded_basements_are_predicted(spark, large_storm):
 
 def test_insurance_is_imputed(spark, large_storm):
     result = rows_of(estimates.impute_insurance_flag(spark, large_storm.folder))
-    assert_rows([row[:3] for row in result], [(r.report_id, r.report_id % 5 == 0, r.insurance) for r in large_storm.valid])
+    assert_rows(
+        [row[:3] for row in result], [(r.report_id, r.report_id % 5 == 0, r.insurance) for r in large_storm.valid]
+    )
     share = np.mean([insured for _, held_out, insured, _ in result if not held_out and insured is not None])
     truth, p = np.array([row[2:] for row in result if row[1] and row[2] is not None]).T
     assert np.mean((p - truth) ** 2) <= 0.7 * np.mean((share - truth) ** 2)
@@ -122,7 +144,9 @@ def test_insurance_is_imputed(spark, large_storm):
 
 def test_zip_areas_are_learnt(spark, large_storm):
     result = rows_of(estimates.learn_zip_areas(spark, large_storm.folder))
-    assert_rows([row[:3] for row in result], [(r.report_id, r.report_id % 5 == 0, r.zip_code) for r in large_storm.valid])
+    assert_rows(
+        [row[:3] for row in result], [(r.report_id, r.report_id % 5 == 0, r.zip_code) for r in large_storm.valid]
+    )
     assert {row[3] for row in result} <= {row[2] for row in result if not row[1]}
     assert all(mismatch == (given != predicted) for _, _, given, predicted, mismatch in result)
     assert np.mean([row[4] for row in result if row[1]]) <= 0.12
@@ -145,10 +169,14 @@ def is_on_held_out_bin(row: dict) -> bool:
         (estimates.learn_zip_areas, "damage_reports", is_held_out_report, "zip_code", {"11201": "11299"}),
     ],
 )
-def test_odd_rows_get_predictions_that_held_out_labels_cannot_move(spark, tmp_path_factory, plan, table, is_held_out, column, changes):
+def test_odd_rows_get_predictions_that_held_out_labels_cannot_move(
+    spark, tmp_path_factory, plan, table, is_held_out, column, changes
+):
     tables = town.tables()
     before = rows_of(plan(spark, str(town.write(tmp_path_factory.mktemp("before"), **tables))))
-    tables[table] = [row | {column: changes.get(row[column], row[column])} if is_held_out(row) else row for row in tables[table]]
+    tables[table] = [
+        row | {column: changes.get(row[column], row[column])} if is_held_out(row) else row for row in tables[table]
+    ]
     after = rows_of(plan(spark, str(town.write(tmp_path_factory.mktemp("after"), **tables))))
     assert {row[:3] for row in before} != {row[:3] for row in after}
     assert all(isinstance(row[3], str) or 0 <= row[3] <= 1 for row in before)

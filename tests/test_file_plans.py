@@ -35,17 +35,23 @@ def test_interrupted_ingest_equals_one_run(spark, storm):
     expected = []
     for file in storm.deliveries:
         verdicts = [verdict(record) for record in file.records if file.is_sound]
-        expected.append((file.file_id, "loaded" if file.is_sound else "refused", *map(verdicts.count, (True, False, None))))
+        expected.append(
+            (file.file_id, "loaded" if file.is_sound else "refused", *map(verdicts.count, (True, False, None)))
+        )
     assert_rows(loading.resume_interrupted_ingest(spark, storm.folder), expected)
 
 
 def test_scanned_records_are_verbatim(spark, storm):
-    expected = [(f.file_id, f.received_at, *vars(r).values()) for f in storm.deliveries if f.is_sound for r in f.records]
+    expected = [
+        (f.file_id, f.received_at, *vars(r).values()) for f in storm.deliveries if f.is_sound for r in f.records
+    ]
     assert_rows(steps.csv_scan(spark, storm.folder), expected, tolerance=0)
 
 
 def test_readable_records_get_sanitized_names(spark, storm):
-    numbered = [(f, number, r) for f in storm.deliveries for number, r in enumerate(f.records, 1) if not isinstance(r, str)]
+    numbered = [
+        (f, number, r) for f in storm.deliveries for number, r in enumerate(f.records, 1) if not isinstance(r, str)
+    ]
     result = steps.sanitize_columns(spark, storm.folder)
     assert result.columns[3:] == list(FIELDS)
     assert_rows(result, [(f.file_id, f.received_at, number, *vars(r).values()) for f, number, r in numbered])
@@ -64,24 +70,37 @@ def test_headers(spark, storm):
     expected = []
     for file in storm.deliveries:
         names = [name.lower().replace(" ", "_") for header in csv_rows(file.csv_text)[:1] for name in header]
-        expected += [(file.file_id, i + 1, name, (name,) == FIELDS[i : i + 1], names.count(name) > 1) for i, name in enumerate(names)]
+        expected += [
+            (file.file_id, i + 1, name, (name,) == FIELDS[i : i + 1], names.count(name) > 1)
+            for i, name in enumerate(names)
+        ]
     assert_rows(loading.sanitize_csv_headers(spark, storm.folder), expected)
 
 
 def test_loaded_layers(spark, storm):
-    expected = [(layer, f.page, f.id, f.code, *summary(f), *(f.shape.box or [None] * 4)) for layer, f in features_by_layer(storm)]
+    expected = [
+        (layer, f.page, f.id, f.code, *summary(f), *(f.shape.box or [None] * 4))
+        for layer, f in features_by_layer(storm)
+    ]
     assert_rows(layers.load_base_layers(spark, storm.folder), expected, tolerance=0)
 
 
 def test_properties_become_columns(spark, storm):
-    scanned = steps.geojson_scan(spark, storm.folder).select("document_id", "feature_no", "bin", "status", "geom_type", "n_positions")
-    assert_rows(scanned, [(f.page, f.place + 1, f.code, f.properties.get("status"), *summary(f)) for f in storm.footprint_features])
+    scanned = steps.geojson_scan(spark, storm.folder).select(
+        "document_id", "feature_no", "bin", "status", "geom_type", "n_positions"
+    )
+    assert_rows(
+        scanned,
+        [(f.page, f.place + 1, f.code, f.properties.get("status"), *summary(f)) for f in storm.footprint_features],
+    )
     stored = steps.layer_load(spark, storm.folder).select("district_id", "district_code", "geom_type", "n_positions")
     assert_rows(stored, [(f.id, f.code, *summary(f)) for f in storm.district_features])
 
 
 def test_inferred_schema(spark, storm):
-    members = grouped(((layer, name), value) for layer, f in features_by_layer(storm) for name, value in f.properties.items())
+    members = grouped(
+        ((layer, name), value) for layer, f in features_by_layer(storm) for name, value in f.properties.items()
+    )
     expected = []
     for key, values in members.items():
         kinds = " ".join(sorted({type(value).__name__ for value in values if value is not None}))
@@ -111,7 +130,9 @@ def test_merged_release(spark, storm):
     def west(feature) -> float | None:
         return feature.shape.box and feature.shape.box[0]
 
-    rows = {f.footprint_id: ("kept", f.bin, f.built_year, f.roof_height_ft, f.edited_at, west(f)) for f in storm.footprints}
+    rows = {
+        f.footprint_id: ("kept", f.bin, f.built_year, f.roof_height_ft, f.edited_at, west(f)) for f in storm.footprints
+    }
     in_order = sorted(storm.footprint_features, key=lambda f: (edited(f) or datetime.min, f.page, f.place))
     for key, f in {f.id: f for f in in_order if f.id is not None}.items():
         if key not in rows or (edited(f) or datetime.min) > (rows[key][4] or datetime.min):

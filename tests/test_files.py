@@ -26,7 +26,9 @@ FEATURES = [
 
 
 def parsed(spark, text: str, **options) -> list[tuple]:
-    records = CsvFormat("name string, flag boolean, size double", **options).records(frame(spark, [(text,)], "text string"))
+    records = CsvFormat("name string, flag boolean, size double", **options).records(
+        frame(spark, [(text,)], "text string")
+    )
     return [(fault,) if fault else tuple(fields) for _, _, *fields, fault in rows_of(records)]
 
 
@@ -69,7 +71,9 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
 
 def test_landed_files_keep_their_id_time_and_text(spark, tmp_path):
     rows = [(-3, datetime(2024, 9, 29, 2, 30, 0, 1), "ß\r\n"), (4, datetime(2024, 1, 1), "")]
-    folder = land_texts(frame(spark, rows, "id bigint, at timestamp_ntz, text string"), str(tmp_path / "a b+c%20"), "csv")
+    folder = land_texts(
+        frame(spark, rows, "id bigint, at timestamp_ntz, text string"), str(tmp_path / "a b+c%20"), "csv"
+    )
     (tmp_path / "a b+c%20" / "other name.csv").write_text("\ufeffx", "utf-8")
     files = read_files(spark, folder, load_time=datetime(2025, 1, 1))
     assert_rows(files.select("received_at", "text"), [rows[0][1:], (datetime(2025, 1, 1), "x")])
@@ -125,9 +129,44 @@ def test_feature_lines_round_trip_with_inferred_types(spark, tmp_path, features)
     assert_rows(table.select(features.columns), FEATURES, tolerance=0)
 
 
+def test_a_large_collection_read_in_splits_gives_the_same_features(spark, storm, tmp_path, monkeypatch):
+    awkward = {"type": "Feature", "id": 1, "properties": {'}"]': "\\", "features": [{"a": "{[\\\""}, {}], "b": {}}}
+    other_members = {"crs": {"properties": {"name": "}"}}, "bbox": [0, 1], "links": [{"features": [{}]}, {}]}
+    texts = [page.geojson_text for page in storm.table("footprint_documents")] + [
+        json.dumps(other_members | {"features": [awkward] * 3}),
+        json.dumps({"features": [awkward, {}]} | other_members, indent=2) + "\n",
+        json.dumps({"features": [awkward] * 2})[:-1],
+        json.dumps({"features": [awkward] * 2}).replace('"id": 1', '"id": x'),
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.geojson").write_text(text, "utf-8")
+
+    def read() -> list[tuple]:
+        pages = geojson.read_pages(spark, str(tmp_path))
+        found = geojson.features_of(pages).selectExpr("* EXCEPT (properties)", "to_json(properties)")
+        return rows_of(found) + rows_of(pages.where("features IS NULL").select("path"))
+
+    expected = read()
+    monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 0)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(read(), expected)
+
+
+def test_a_whole_collection_on_one_line_is_not_taken_for_a_feature(spark, tmp_path):
+    (tmp_path / "in").write_text('{"features": [{"type": "Feature"}], "type": "FeatureCollection"}')
+    with pytest.raises(Exception, match="more than one feature"):
+        geojson.read_feature_lines(spark, str(tmp_path)).count()
+
+
 def test_points_and_lines_keep_their_nesting(spark, tmp_path):
     line = [[1.0, 2.0], [3.0, 4.0]]
-    shapes = [("Point", line[0]), ("MultiPoint", line), ("LineString", line), ("MultiLineString", [line]), ("Point", [])]
+    shapes = [
+        ("Point", line[0]),
+        ("MultiPoint", line),
+        ("LineString", line),
+        ("MultiLineString", [line]),
+        ("Point", []),
+    ]
     given = [{"type": "Feature", "geometry": {"type": name, "coordinates": nested}} for name, nested in shapes]
     (tmp_path / "in").write_text('{"features": [\n  ' + ",\n".join(map(json.dumps, given)) + "\n]}")
     table = geojson.read_feature_lines(spark, str(tmp_path / "in"), geojson.DEPTHS).select("feature_no", "geom")

@@ -11,7 +11,11 @@ from tidemark.plans import floods, history, sql, streams
 
 def zones_of(storm) -> dict:
     drawn = [e for e in storm.extents if e.shape]
-    links = [(a.extent_id, b.extent_id) for a, b in combinations(drawn, 2) if a.survey_id == b.survey_id and a.shape.meets(b.shape)]
+    links = [
+        (a.extent_id, b.extent_id)
+        for a, b in combinations(drawn, 2)
+        if a.survey_id == b.survey_id and a.shape.meets(b.shape)
+    ]
     lowest = components([e.extent_id for e in drawn], links)
     return grouped((lowest[e.extent_id], e) for e in drawn)
 
@@ -50,7 +54,9 @@ def test_flooded_area_by_district(spark, storm):
 
 def test_mapped_against_reported_flooding(spark, storm):
     def reported(bin: str) -> str:
-        return {True: "flooded", False: "dry", None: "silent"}[greatest(r.basement_flooded for r in storm.valid_by_bin[bin])]
+        return {True: "flooded", False: "dry", None: "silent"}[
+            greatest(r.basement_flooded for r in storm.valid_by_bin[bin])
+        ]
 
     mapped = {row[1] for row in storm.flooded_bins}
     counts = Counter((district, bin in mapped, reported(bin)) for district, bin in storm.district_bins)
@@ -61,7 +67,13 @@ def test_outreach_list(spark, storm):
     heard = {row.bin for row in storm.valid + storm.inspections}
     addresses = grouped((a.bin, a.address_id) for a in storm.table("address_points"))
     expected = [
-        (bin, len(rows), greatest(row[4] for row in rows), min(row[5] for row in rows), min(addresses[bin], default=None))
+        (
+            bin,
+            len(rows),
+            greatest(row[4] for row in rows),
+            min(row[5] for row in rows),
+            min(addresses[bin], default=None),
+        )
         for bin, rows in grouped((row[1], row) for row in storm.flooded_bins if row[1] not in heard).items()
     ]
     assert_rows(floods.unreported_flooded_buildings(spark, storm.folder), expected)
@@ -89,7 +101,13 @@ def test_claim_distances(spark, storm):
 def test_zones(spark, storm):
     reached = grouped((e.extent_id, f.footprint_id) for f, e in storm.wetted)
     expected = [
-        (key, zone[0].survey_id, len(zone), greatest(e.depth_ft for e in zone), len({f for e in zone for f in reached[e.extent_id]}))
+        (
+            key,
+            zone[0].survey_id,
+            len(zone),
+            greatest(e.depth_ft for e in zone),
+            len({f for e in zone for f in reached[e.extent_id]}),
+        )
         for key, zone in zones_of(storm).items()
     ]
     assert_rows(floods.flood_zones(spark, storm.folder), expected)
@@ -106,7 +124,10 @@ def test_each_building_is_alerted_once(spark, storm):
 def test_unified_sources(spark, storm):
     _, register = storm.query(sql.statement("upsert_building_register"))
     entries = [(bin, (time, "report", batch, *flags[:3])) for bin, batch, _, time, *flags in register]
-    entries += [(i.bin, (i.inspected_at, "inspection", i.inspection_id, *(getattr(i, f) for f in DAMAGE))) for i in storm.inspections]
+    entries += [
+        (i.bin, (i.inspected_at, "inspection", i.inspection_id, *(getattr(i, f) for f in DAMAGE)))
+        for i in storm.inspections
+    ]
     entries += [(bin, (time, "flood", survey, None, True, None)) for survey, bin, *_, time in storm.flooded_bins]
     expected = [
         (bin, kind, source, time, *flags, number)

@@ -59,7 +59,10 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, how):
 
 def test_running_values_cross_slices(spark):
     rng = random.Random(1)
-    rows = [(rng.choice([5, 5, rng.randrange(12)]), at, rng.randrange(99) if rng.random() < 0.02 else None) for at in range(400)]
+    rows = [
+        (rng.choice([5, 5, rng.randrange(12)]), at, rng.randrange(99) if rng.random() < 0.02 else None)
+        for at in range(400)
+    ]
     scanned = sequences.Sequences.sliced(frame(spark, rows, "key int, at int, value int"), ["key"], ["at"]).scan(
         before=sequences.previous("value"),
         after=sequences.following("value"),
@@ -78,7 +81,9 @@ def test_running_values_cross_slices(spark):
 
 def test_exact_median_from_ranks(spark, as_if_huge):
     groups = {0: [4], 1: [1, 2], 2: [1, 1, 2, 2], 3: [1, 5, 5, 9], 4: [3, 3, 3, 8, 9], 5: [1, 2, 3, 4, 4, 4]}
-    counts = aggregate(frame(spark, [(k, v) for k in groups for v in groups[k]], "k int, v int"), ["k", "v"], n="count(*)")
+    counts = aggregate(
+        frame(spark, [(k, v) for k in groups for v in groups[k]], "k int, v int"), ["k", "v"], n="count(*)"
+    )
     medians = aggregate(sequences.with_median_weight(counts, ["k"], "v", "n"), ["k"], median="sum(v * median_weight)")
     assert_rows(medians, [(key, float(statistics.median(values))) for key, values in groups.items()])
 
@@ -97,13 +102,21 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
 def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, links_in_task):
     monkeypatch.setattr(graphs, "MAX_LINKS_IN_TASK", links_in_task)
     links = [*pairwise(range(300)), *((spoke, 400) for spoke in range(400, 600)), (700, 701), (701, 700), (800, 800)]
-    result = graphs.with_component_totals(spark.range(900), "id", frame(spark, links, "a bigint, b bigint"), lowest="min(id)")
+    result = graphs.with_component_totals(
+        spark.range(900), "id", frame(spark, links, "a bigint, b bigint"), lowest="min(id)"
+    )
     assert_rows(result, components(range(900), links).items())
 
 
 def test_edit_distance_join_misses_nothing_at_any_length(spark, request):
     rng = random.Random(2)
-    texts = sorted({"é" * padding + "".join(rng.choices("ab", k=rng.randrange(1, 6))) for padding in (0, 37, 60) for _ in range(25)})
+    texts = sorted(
+        {
+            "é" * padding + "".join(rng.choices("ab", k=rng.randrange(1, 6)))
+            for padding in (0, 37, 60)
+            for _ in range(25)
+        }
+    )
     left, right = (frame(spark, [(0, text) for text in texts], f"block int, {name} string") for name in "ab")
     expected = rows_of(left.join(right, "block").selectExpr("*", "levenshtein(a, b) AS edits").where("edits <= 2"))
     request.getfixturevalue("as_if_huge")

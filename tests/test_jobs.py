@@ -20,7 +20,11 @@ from tidemark.streaming import replay
 from tidemark.streaming.sink import catch_up
 
 # Made-up deliveries: one with a valid, an invalid and an undecidable record, and one that is cut off.
-SOUND_FILE = "header\n1 Elm St,x,11201,y,,,,1000001,40.7,-74\n2 Elm St,x,1,,,,,1000001,40.7,-74\n3 Elm St,x,11201,,,,,,40.7,-74\n"
+SOUND_FILE = """header
+1 Elm St,x,11201,y,,,,1000001,40.7,-74
+2 Elm St,x,1,,,,,1000001,40.7,-74
+3 Elm St,x,11201,,,,,,40.7,-74
+"""
 CUT_FILE = SOUND_FILE[:-12]
 
 
@@ -59,7 +63,8 @@ def crash(monkeypatch):
 
 def test_a_load_reports_its_own_rows_and_the_totals(store, inbox):
     assert ingest.Ingest(store).load_files(str(inbox)) == ingest.LoadReport(1, 1, 1, 1, 1, 2)
-    assert ingest.Ingest(store, on_unknown="drop").load_files([str(inbox / "sound.csv")]) == ingest.LoadReport(1, 1, 1, 0, 2, 3)
+    again = ingest.Ingest(store, on_unknown="drop").load_files([str(inbox / "sound.csv")])
+    assert again == ingest.LoadReport(1, 1, 1, 0, 2, 3)
     assert_rows(store[ingest.REFUSED_FILES].read().drop("file_id"), [(f"file:{inbox}/cut.csv", 3, "wrong_width")])
     assert both_report_tables(store).select("time_updated").distinct().count() == 2
 
@@ -112,7 +117,9 @@ def test_a_layer_is_loaded_once_and_can_be_searched_by_place(store, data, storm)
     window = next(f.shape.box for f in features if f.shape)
     found = layers.search_window(store[layers.FOOTPRINTS].read(), *window)
     assert "PushedFilters: [IsNotNull(box." in plan_of(found)
-    assert_rows(found.select("footprint_id"), [(f.id,) for f in features if f.shape and boxes_meet(f.shape.box, window)])
+    assert_rows(
+        found.select("footprint_id"), [(f.id,) for f in features if f.shape and boxes_meet(f.shape.box, window)]
+    )
 
 
 def test_a_release_merges_whole_or_not_at_all_and_only_once(store, data, crash):
@@ -176,7 +183,9 @@ def test_a_load_is_merged_into_the_building_state_once(store, data, storm):
 
 def test_a_stopped_refresh_counts_nothing_twice(spark, store, data, storm, crash, tmp_path):
     def refresh(reports):
-        return incremental.refresh_district_counts(store, reports, data.footprints(), data.districts(), str(tmp_path / "out"))
+        return incremental.refresh_district_counts(
+            store, reports, data.footprints(), data.districts(), str(tmp_path / "out")
+        )
 
     refresh(data.reports().where("received_at < TIMESTAMP_NTZ '2024-09-25'"))
     crash(incremental.DISTRICT_COUNT_VERSIONS, nth=2)
@@ -233,7 +242,13 @@ def test_command_line_from_set_up_to_published_files(store, data, inbox, tmp_pat
         cli.main(["--store", store.path, *map(str, arguments)])
 
     run("set-up")
-    run("load-layers", "--footprints", data.land_pages("footprint_documents"), "--districts", data.land_pages("district_documents"))
+    run(
+        "load-layers",
+        "--footprints",
+        data.land_pages("footprint_documents"),
+        "--districts",
+        data.land_pages("district_documents"),
+    )
     with pytest.raises(SystemExit, match="1 files were refused"):
         run("ingest", "--reports", inbox)
     run("watch", "--folder", inbox)

@@ -11,12 +11,16 @@ from tests.support import plane
 from tests.support.plane import Shape, multi, polygon, rectangle, signed_area
 from tidemark.kernels import relations, rings, slabs
 
-EDGES = pa.list_(pa.struct({"part": pa.int32(), "ring": pa.int32()} | dict.fromkeys(["x1", "y1", "x2", "y2"], pa.float64())))
+EDGES = pa.list_(
+    pa.struct({"part": pa.int32(), "ring": pa.int32()} | dict.fromkeys(["x1", "y1", "x2", "y2"], pa.float64()))
+)
 EVERYWHERE = pa.StructArray.from_arrays([pa.array([bound]) for bound in (-999.0, -999.0, 999.0, 999.0)], list("wsen"))
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 corners = st.tuples(st.integers(0, 6), st.integers(0, 6))
-any_rings = st.lists(corners, min_size=3, max_size=6) | st.builds(rectangle, *[st.integers(0, 3)] * 2, *[st.integers(1, 5)] * 2)
+any_rings = st.lists(corners, min_size=3, max_size=6) | st.builds(
+    rectangle, *[st.integers(0, 3)] * 2, *[st.integers(1, 5)] * 2
+)
 single_rings = any_rings.map(polygon)
 tangles = st.lists(st.lists(any_rings, min_size=1, max_size=2), min_size=1, max_size=2).map(
     lambda parts: multi(*(polygon(*part) for part in parts))
@@ -74,7 +78,8 @@ def test_rebuilt_shapes_are_valid_cover_the_same_ground_and_stay_put(geom, step)
         assert ring[0] == ring[-1] and all(a != b for a, b in pairwise(ring))
         assert (signed_area(ring) > 0) == (number == 0)
         assert sum(a.touches(b) for a, b in combinations(Shape(polygon(ring[:-1])).edges, 2)) == len(ring) - 1
-    assert float(sum(signed_area(ring) for part in after.polygons for ring in part)) == pytest.approx(float(before.area))
+    ring_areas = [signed_area(ring) for part in after.polygons for ring in part]
+    assert float(sum(ring_areas)) == pytest.approx(float(before.area))
     assert float(plane.common_area([before], [after])) == pytest.approx(float(before.area))
     assert rings.rebuild_all(rebuilt) == rebuilt
 
@@ -87,7 +92,10 @@ def test_rebuilt_shapes_are_valid_cover_the_same_ground_and_stay_put(geom, step)
         (multi(polygon(rectangle(0, 0, 2)), polygon(rectangle(2, 2, 2))), [1, 1]),
         (polygon(rectangle(0, 0, 4), [(0, 2), (2, 1), (2, 3)]), [2]),
         (polygon(rectangle(0, 0, 4), [(0, 2), (2, 1), (4, 2), (2, 3)]), [1, 1]),
-        (multi(polygon(rectangle(0, 0, 9), rectangle(1, 1, 7)), polygon(rectangle(2, 2, 5), rectangle(3, 3, 1))), [2, 2]),
+        (
+            multi(polygon(rectangle(0, 0, 9), rectangle(1, 1, 7)), polygon(rectangle(2, 2, 5), rectangle(3, 3, 1))),
+            [2, 2],
+        ),
         (polygon([(0, 0), (1, 1), (2, 2)]), []),
     ],
 )

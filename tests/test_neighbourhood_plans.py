@@ -36,7 +36,9 @@ def clusters(storm) -> list[tuple]:
     near = neighbours(storm, damaged(storm))
     cores = {key for key, others in near.items() if len(others) >= 4}
     lowest = components(cores, [(a, b) for a in cores for b in near[a] if b in cores])
-    joined = {key: min((lowest[other] for other in others if other in cores), default=None) for key, others in near.items()}
+    joined = {
+        key: min((lowest[other] for other in others if other in cores), default=None) for key, others in near.items()
+    }
     return [
         (key, len(near[key]), "core" if key in cores else "noise" if cluster is None else "border", cluster)
         for key, cluster in joined.items()
@@ -61,16 +63,23 @@ def test_outlines_fit_closely_around_each_cluster(spark, storm):
 
 
 def test_attached_blocks(spark, storm):
-    links = [(a.footprint_id, b.footprint_id) for a in storm.drawn for b in storm.near(a.shape.box) if a.shape.meets(b.shape)]
+    links = [
+        (a.footprint_id, b.footprint_id) for a in storm.drawn for b in storm.near(a.shape.box) if a.shape.meets(b.shape)
+    ]
     lowest = components([f.footprint_id for f in storm.drawn], links)
-    wet = grouped((lowest[f.footprint_id], any(r.basement_flooded for r in storm.valid_by_bin[f.bin])) for f in storm.drawn)
+    wet = grouped(
+        (lowest[f.footprint_id], any(r.basement_flooded for r in storm.valid_by_bin[f.bin])) for f in storm.drawn
+    )
     expected = [(key, block, len(wet[block]), sum(wet[block])) for key, block in lowest.items()]
     assert_rows(maps.attached_building_blocks(spark, storm.folder), expected)
 
 
 def test_outage_scores_solve_their_equations(spark, storm):
     near = neighbours(storm, storm.drawn)
-    said = {f.footprint_id: [r.no_electricity for r in storm.valid_by_bin[f.bin] if r.no_electricity is not None] for f in storm.drawn}
+    said = {
+        f.footprint_id: [r.no_electricity for r in storm.valid_by_bin[f.bin] if r.no_electricity is not None]
+        for f in storm.drawn
+    }
     known = {key: sum(votes) / len(votes) for key, votes in said.items() if votes}
     prior = sum(known.values()) / len(known)
     result = rows_of(estimates.estimate_unreported_outages(spark, storm.folder))

@@ -50,7 +50,9 @@ def test_audit(spark, storm):
     for layer, key, row in keyed_layers(storm):
         if not row.shape:
             expected.append((layer, key, "empty" if row.geom else "missing", 0))
-        counts = Counter(name for rings in row.shape.polygons for i, ring in enumerate(rings) for name in problems(ring, i > 0))
+        counts = Counter(
+            name for rings in row.shape.polygons for i, ring in enumerate(rings) for name in problems(ring, i > 0)
+        )
         expected += [(layer, key, name, n) for name, n in counts.items()]
     assert_rows(layers.audit_layer_shapes(spark, storm.folder), expected)
 
@@ -67,10 +69,17 @@ def test_repair_keeps_the_ground(spark, storm):
 def test_overlapping_footprints(spark, storm):
     pairs = [(a, b) for a in storm.drawn for b in storm.near(a.shape.box) if a.footprint_id < b.footprint_id]
     measured = [
-        (a.footprint_id, b.footprint_id, square_metres(common_area([a.shape], [b.shape])), a.bin is not None and a.bin == b.bin)
+        (
+            a.footprint_id,
+            b.footprint_id,
+            square_metres(common_area([a.shape], [b.shape])),
+            a.bin is not None and a.bin == b.bin,
+        )
         for a, b in pairs
     ]
-    assert_rows(layers.overlapping_footprints(spark, storm.folder), [row for row in measured if row[2] >= 1], tolerance=1e-6)
+    assert_rows(
+        layers.overlapping_footprints(spark, storm.folder), [row for row in measured if row[2] >= 1], tolerance=1e-6
+    )
 
 
 def test_state_plane(spark, storm):
@@ -109,7 +118,9 @@ def test_bins_assigned_by_location(spark, storm):
     known, expected = {f.bin for f in storm.footprints} - {None, PLACEHOLDER}, []
     for r in (r for r in storm.reports if r.bin not in known and in_region(r)):
         spot = point(r.longitude, r.latitude)
-        near = [(f.footprint_id, f.bin, spot.metres_to(f.shape)) for f in storm.near(spot.box, 0.0004) if f.bin in known]
+        near = [
+            (f.footprint_id, f.bin, spot.metres_to(f.shape)) for f in storm.near(spot.box, 0.0004) if f.bin in known
+        ]
         tied = [row for row in near if row[2] <= min(30, min(other[2] for other in near) + 1e-6)]
         expected.append((r.report_id, *min(tied, default=(None, None, None))))
     assert_rows(geocoding.assign_bin_by_location(spark, storm.folder), expected, tolerance=1e-7)

@@ -51,8 +51,12 @@ def of_all_sizes(seed: int, count: int) -> list[dict]:
 
 
 def test_containment_cases(spark):
-    cases = frame(spark, [(name, *case[:2]) for name, case in CONTAINMENT.items()], f"name string, a {GEOM_TYPE}, b {GEOM_TYPE}")
-    assert_rows(spatial.with_within(cases, "a", "b").drop("a", "b"), [(name, case[2]) for name, case in CONTAINMENT.items()])
+    cases = frame(
+        spark, [(name, *case[:2]) for name, case in CONTAINMENT.items()], f"name string, a {GEOM_TYPE}, b {GEOM_TYPE}"
+    )
+    assert_rows(
+        spatial.with_within(cases, "a", "b").drop("a", "b"), [(name, case[2]) for name, case in CONTAINMENT.items()]
+    )
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [(1 << 30, "BroadcastHashJoin"), (0, "SortMergeJoin")])
@@ -90,7 +94,9 @@ def test_a_crowd_of_covers_is_dissolved_in_batches(spark, monkeypatch):
     rng = random.Random(3)
     subject = on_map(polygon(rectangle(0, 0, 60), rectangle(20, 20, 9)))
     covers = [on_map(polygon(blob(rng, 14, 5)), rng.randrange(60), rng.randrange(60)) for _ in range(14)] * 2
-    result = overlay.covered_area(layer(spark, "a", [subject]), layer(spark, "b", covers).selectExpr("0 AS b", "geom"), "a", "b")
+    result = overlay.covered_area(
+        layer(spark, "a", [subject]), layer(spark, "b", covers).selectExpr("0 AS b", "geom"), "a", "b"
+    )
     expected = plane.common_area([Shape(subject)], list(map(Shape, covers[:14])))
     assert_rows(result.select("covered_m2"), [(plane.square_metres(expected),)], tolerance=1e-5)
 
@@ -98,13 +104,23 @@ def test_a_crowd_of_covers_is_dissolved_in_batches(spark, monkeypatch):
 def test_nearest_shape_of_a_crowded_key(spark):
     rng = random.Random(4)
     spots = [(rng.choice([200, 40_000]) * rng.random(), rng.choice([200, 40_000]) * rng.random()) for _ in range(160)]
-    geoms = [("crowded" if i else "lone", on_map(polygon(blob(rng, rng.choice([9, 90]), 5)), *spots[i])) for i in range(100)]
-    points = [(key, *Shape(on_map(polygon([spot]))).points[0]) for key in ("crowded", "lone", "none") for spot in spots[90:]]
+    geoms = [
+        ("crowded" if i else "lone", on_map(polygon(blob(rng, rng.choice([9, 90]), 5)), *spots[i])) for i in range(100)
+    ]
+    points = [
+        (key, *Shape(on_map(polygon([spot]))).points[0]) for key in ("crowded", "lone", "none") for spot in spots[90:]
+    ]
     result = nearest.with_distance_to_own(
-        frame(spark, points, "key string, longitude double, latitude double"), frame(spark, geoms, f"key string, geom {GEOM_TYPE}"), "key"
+        frame(spark, points, "key string, longitude double, latitude double"), frame(
+            spark, geoms, f"key string, geom {GEOM_TYPE}"
+        ), "key"
     )
     expected = [
-        (key, *spot, min((plane.point(*spot).metres_to(Shape(geom)) for owner, geom in geoms if owner == key), default=None))
+        (
+            key,
+            *spot,
+            min((plane.point(*spot).metres_to(Shape(geom)) for owner, geom in geoms if owner == key), default=None),
+        )
         for key, *spot in points
     ]
     assert_rows(result, expected, tolerance=1e-6)
@@ -112,7 +128,8 @@ def test_nearest_shape_of_a_crowded_key(spark):
 
 def test_outlines_keep_holes_and_split_at_sheet_edges(spark):
     cells = [(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)] + [(3, 3), (-1, 0)]
-    boxes = grid.with_box(layer(spark, "id", [polygon([(x + 0.5, y + 0.5)]) for x, y in cells])).selectExpr("1 AS area", "box")
+    middles = layer(spark, "id", [polygon([(x + 0.5, y + 0.5)]) for x, y in cells])
+    boxes = grid.with_box(middles).selectExpr("1 AS area", "box")
     outlines = shapes.outline_boxes(boxes, "area", 1)
     result = outlines.selectExpr("sheet_x", "n_cells", "transform(geom.coordinates, rings -> size(rings))")
     assert_rows(result, [(-1, 1, [1]), (0, 9, [2, 1])])
@@ -126,6 +143,8 @@ def test_repairing_twice_equals_repairing_once(spark, storm):
 def test_projection_matches_published_values(spark):
     """The worked example of Snyder's manual on the Clarke 1866 ellipsoid, and the Long Island zone's own origin."""
     example = LambertConformalConic((33, 45), 23, -96, semi_major_axis=6378206.4, inverse_flattening=294.9786982)
-    projected = spark.sql(f"SELECT {example.position('-75', '35')}, {LONG_ISLAND_FEET.position('-74', '40 + 1 / 6')}").first()
+    projected = spark.sql(
+        f"SELECT {example.position('-75', '35')}, {LONG_ISLAND_FEET.position('-74', '40 + 1 / 6')}"
+    ).first()
     assert projected[0] == pytest.approx([1_894_410.9, 1_564_649.5], abs=0.1)
     assert projected[1] == pytest.approx([984_250, 0], abs=1e-6)

@@ -15,7 +15,14 @@ from tidemark.operators.validation import Intake, RuleSet, route_invalid, route_
 from tidemark.presets.reports import REPORT_INTAKE, valid_reports
 from tidemark.sources.dataset import read_table
 
-BASE = {"address": " 1 Main st ", "city": "x", "zip_code": "11201", "bin": "3000001", "latitude": 40.7, "longitude": -73.95}
+BASE = {
+    "address": " 1 Main st ",
+    "city": "x",
+    "zip_code": "11201",
+    "bin": "3000001",
+    "latitude": 40.7,
+    "longitude": -73.95,
+}
 VERDICTS = [
     ({}, True),
     ({"latitude": 42, "longitude": -72.5}, True),

@@ -41,7 +41,10 @@ def test_only_unanswered_addresses_are_asked_for_again(spark, store, tmp_path):
 
 
 def test_requests_keep_to_a_connections_share_of_the_rate():
-    times = [moment for _, moment in Quota(requests_per_second=100, connections=4).paced(lambda _: time.monotonic(), range(6))]
+    times = [
+        moment
+        for _, moment in Quota(requests_per_second=100, connections=4).paced(lambda _: time.monotonic(), range(6))
+    ]
     assert times[-1] - times[0] >= 5 * 0.039
 
 

@@ -28,7 +28,8 @@ def footprints_in_districts(footprints: DataFrame, districts: DataFrame, *distri
 
 def bins_in_districts(footprints: DataFrame, districts: DataFrame) -> DataFrame:
     """Each ``bin`` once for each ``district_id`` that contains one of its footprints."""
-    return footprints_in_districts(footprints.where("bin IS NOT NULL"), districts).select("bin", "district_id").distinct()
+    placed = footprints_in_districts(footprints.where("bin IS NOT NULL"), districts)
+    return placed.select("bin", "district_id").distinct()
 
 
 def placement_by_geometry(footprints: DataFrame, districts: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def counts_by_point_and_footprint(valid: DataFrame, footprints: DataFrame, distr
     points = materialize(valid.select("bin", "longitude", "latitude"))
     located = within_join(with_point(points), shapes_of(districts, "district_id"))
     by_point = aggregate(located, ["bin", "district_id"], by_point="count(*)")
-    by_footprint = bins_in_districts(footprints, districts).join(aggregate(points, ["bin"], by_footprint="count(*)"), "bin")
+    by_footprint = bins_in_districts(footprints, districts).join(
+        aggregate(points, ["bin"], by_footprint="count(*)"), "bin"
+    )
     compared = by_point.join(by_footprint, ["bin", "district_id"], "full").selectExpr(
         "*", "IF(by_footprint IS NULL, NULL, by_point) AS by_both"
     )
@@ -138,7 +141,9 @@ def border_assignments(footprints: DataFrame, districts: DataFrame, min_share: f
     ranked = shares.where(f"share >= {min_share}").selectExpr(
         "*", "IF(share >= max(share) OVER (PARTITION BY footprint_id) - 1e-6D, district_id, NULL) AS leader"
     )
-    chosen = aggregate(ranked, ["footprint_id"], n="count(*)", district_id="min(leader)", area_share="min_by(share, leader)")
+    chosen = aggregate(
+        ranked, ["footprint_id"], n="count(*)", district_id="min(leader)", area_share="min_by(share, leader)"
+    )
     return strays.join(chosen, "footprint_id", "left").selectExpr(
         "footprint_id", "CAST(coalesce(n, 0) AS INT) AS n_districts", "district_id", "area_share"
     )

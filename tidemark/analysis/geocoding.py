@@ -75,7 +75,9 @@ def geocoded_despite_typos(reports: DataFrame, address_points: DataFrame, max_ed
 
     block = ["zip_code", "house_number"]
     spellings = unmatched.drop("report_id").distinct()
-    pairs = edit_distance_join(spellings, register.select(*block, "street", "point"), block, ("written", "street"), max_edits)
+    pairs = edit_distance_join(
+        spellings, register.select(*block, "street", "point"), block, ("written", "street"), max_edits
+    )
     closest = aggregate(pairs, spellings.columns, best="min(struct(edits, point.address_id, point.bin, street))")
     return lookup_join(unmatched, closest, spellings.columns).selectExpr(
         "report_id", "best.address_id", "best.bin AS geocoded_bin", "best.street", "best.edits"

@@ -22,7 +22,11 @@ from tidemark.runtime import collect_bounded, materialize
 FOLLOW_UP_HOURS = 72
 
 _MAX_DAYS = 40_000
-_DAILY_COUNTS = {"without_power": "no_electricity", "flooded_basements": "basement_flooded", "damaged_roofs": "roof_damaged"}
+_DAILY_COUNTS = {
+    "without_power": "no_electricity",
+    "flooded_basements": "basement_flooded",
+    "damaged_roofs": "roof_damaged",
+}
 
 
 def register_entries(valid: DataFrame) -> DataFrame:
@@ -87,7 +91,9 @@ def outages(valid: DataFrame) -> DataFrame:
         .scan(was_out=previous("no_electricity"), restored_at=following("IF(no_electricity, NULL, reported_at)"))
         .where("no_electricity AND was_out IS NOT TRUE")
     )
-    return starts.rows.selectExpr("zip_code", f"double({seconds_between('reported_at', 'restored_at')}) / 3600 AS hours")
+    return starts.rows.selectExpr(
+        "zip_code", f"double({seconds_between('reported_at', 'restored_at')}) / 3600 AS hours"
+    )
 
 
 def restoration_times(valid: DataFrame) -> DataFrame:
@@ -122,7 +128,10 @@ def status_by_day(reports: DataFrame, district_bins: DataFrame) -> DataFrame:
         "bin",
         "day",
         f"int(row_number() OVER ({by_day}) = 1) AS known_bins",
-        *(f"{is_true(flag, 'CURRENT ROW')} - {is_true(flag, '1 PRECEDING')} AS {name}" for name, flag in _DAILY_COUNTS.items()),
+        *(
+            f"{is_true(flag, 'CURRENT ROW')} - {is_true(flag, '1 PRECEDING')} AS {name}"
+            for name, flag in _DAILY_COUNTS.items()
+        ),
     )
     counts = ["known_bins", *_DAILY_COUNTS]
     so_far = "OVER (PARTITION BY district_id ORDER BY day)"

@@ -52,7 +52,11 @@ def hot_spots(valid: DataFrame, cells_per_degree: int = 1024) -> DataFrame:
     )
     spread = f"{deviation!r}D * sqrt(try_divide(w * ({total}L - w), {total - 1}L))"
     scored = blocks.where("n_damaged IS NOT NULL").selectExpr(
-        "cell_x", "cell_y", "n_damaged", "int(w) AS n_cells", f"try_divide(block_sum - {mean!r}D * w, {spread}) AS z_score"
+        "cell_x",
+        "cell_y",
+        "n_damaged",
+        "int(w) AS n_cells",
+        f"try_divide(block_sum - {mean!r}D * w, {spread}) AS z_score",
     )
     return scored.selectExpr("*", f"(z_score > {SIGNIFICANT_Z}) IS TRUE AS is_hot")
 
@@ -80,7 +84,9 @@ def damage_outlines(valid: DataFrame, footprints: DataFrame, margin_m: float = 1
 
     An area that spans several map sheets has a feature on each. ``n_buildings`` is that of the whole cluster.
     """
-    members = materialize(clustered_damage(valid, footprints).where("cluster_id IS NOT NULL").select("cluster_id", "box"))
+    members = materialize(
+        clustered_damage(valid, footprints).where("cluster_id IS NOT NULL").select("cluster_id", "box")
+    )
     padded = members.selectExpr("cluster_id", f"{padded_box('box', margin_m)} AS box")
     outlines = materialize(outline_boxes(padded, "cluster_id", cells_per_degree))
     return lookup_join(outlines, aggregate(members, ["cluster_id"], n_buildings="count(*)"), ["cluster_id"]).selectExpr(

@@ -19,13 +19,17 @@ def attached_blocks(valid: DataFrame, footprints: DataFrame) -> DataFrame:
     """Each footprint's block of touching buildings, with its size and how many of them reported a flooded basement."""
     flooded = aggregate(valid.where("basement_flooded"), ["bin"], is_flooded="true")
     drawn = materialize(lookup_join(with_box(shapes_of(footprints, "footprint_id", "bin")), flooded, ["bin"], "left"))
-    shapes = materialize(distinct_shapes(drawn, node="min(footprint_id)", n_copies="count(*)", n_wet="count_if(is_flooded)"))
+    shapes = materialize(
+        distinct_shapes(drawn, node="min(footprint_id)", n_copies="count(*)", n_wet="count_if(is_flooded)")
+    )
     links = meeting_join(shapes_of(shapes, "node AS a"), shapes_of(shapes, "node AS b"), "a < b")
     blocks = with_component_totals(
         shapes.drop("geom"), "node", links, block_id="min(node)", block_size="sum(n_copies)", n_flooded="sum(n_wet)"
     )
     copies = drawn.selectExpr("footprint_id", f"{shape_key()} AS shape_key", "box")
-    return lookup_join(copies, blocks, ["shape_key", "box"]).select("footprint_id", "block_id", "block_size", "n_flooded")
+    return lookup_join(copies, blocks, ["shape_key", "box"]).select(
+        "footprint_id", "block_id", "block_size", "n_flooded"
+    )
 
 
 def water_bodies(extents: DataFrame, footprints: DataFrame) -> DataFrame:
@@ -39,7 +43,11 @@ def water_bodies(extents: DataFrame, footprints: DataFrame) -> DataFrame:
     )
     members = materialize(with_component(shapes.drop("geom", "box"), "node", links.select("a", "b")))
     zones = aggregate(
-        members, ["component", "survey_id"], zone_id="min(node)", n_extents="sum(n_copies)", max_depth_ft="max(depth_ft)"
+        members,
+        ["component", "survey_id"],
+        zone_id="min(node)",
+        n_extents="sum(n_copies)",
+        max_depth_ft="max(depth_ft)",
     )
     reached = meeting_join(shapes_of(footprints, "footprint_id"), shapes_of(shapes, "node")).join(members, "node")
     buildings = aggregate(reached, ["component"], n="count(DISTINCT footprint_id)")

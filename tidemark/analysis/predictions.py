@@ -30,10 +30,16 @@ _TRAIT_FEATURES = [
 _WATER_FEATURES = ["int(n_wettings IS NOT NULL)", "coalesce(ln(n_wettings), 0)", "coalesce(ln(1 + depth_ft), 0)"]
 
 
-def unsafe_buildings(valid: DataFrame, footprints: DataFrame, extents: DataFrame, inspections: DataFrame) -> Predictions:
+def unsafe_buildings(
+    valid: DataFrame, footprints: DataFrame, extents: DataFrame, inspections: DataFrame
+) -> Predictions:
     """The chance that each building's inspection ends in a red placard, from its reports, traits and mapped water."""
     labels = aggregate(inspections, ["bin"], is_red="max_by(placard = 'red', struct(inspected_at, inspection_id))")
-    tallies = {f"{flag}_{name}": f"{count}({flag})" for flag in DAMAGE_FLAGS for name, count in (("yes", "count_if"), ("n", "count"))}
+    tallies = {
+        f"{flag}_{name}": f"{count}({flag})"
+        for flag in DAMAGE_FLAGS
+        for name, count in (("yes", "count_if"), ("n", "count"))
+    }
     buildings = (
         _buildings(footprints, extents)
         .join(aggregate(valid, ["bin"], **tallies), "bin", "left")
@@ -73,7 +79,9 @@ def insurance_status(valid: DataFrame, footprints: DataFrame) -> Predictions:
     )
     reports = materialize(reports)
 
-    rows, features = lookup_join(reports, _traits(footprints.where(HAS_REAL_BIN)), ["bin"], "left"), list(_TRAIT_FEATURES)
+    rows, features = lookup_join(
+        reports, _traits(footprints.where(HAS_REAL_BIN)), ["bin"], "left"
+    ), list(_TRAIT_FEATURES)
     for circle in circles:
         tallies = aggregate(reports, [circle], **{f"{circle}_yes": "count_if(answer)", f"{circle}_n": "count(answer)"})
         rows = lookup_join(rows, tallies, [circle], "left")
@@ -126,4 +134,7 @@ def _buildings(footprints: DataFrame, extents: DataFrame) -> DataFrame:
 
 def _tally_features(yes: str, total: str) -> list[str]:
     """How one-sided a tally is, and its smoothed log odds. Both are 0 when nothing was said."""
-    return [f"coalesce((2 * {yes} - {total}) / ({total} + 1), 0)", f"coalesce(ln(({yes} + 1) / ({total} - {yes} + 1)), 0)"]
+    return [
+        f"coalesce((2 * {yes} - {total}) / ({total} + 1), 0)",
+        f"coalesce(ln(({yes} + 1) / ({total} - {yes} + 1)), 0)",
+    ]

@@ -84,11 +84,15 @@ def duplicate_reports(valid: DataFrame) -> DataFrame:
         "report_id", "batch_id", "received_at", f"{row_hash(CONTENT, 1)} AS high", f"{row_hash(CONTENT, 2)} AS low"
     )
     hashed = materialize(hashed)
-    sets = aggregate(hashed, ["high", "low"], original="min(struct(received_at, report_id, batch_id))", n_copies="count(*)")
+    sets = aggregate(
+        hashed, ["high", "low"], original="min(struct(received_at, report_id, batch_id))", n_copies="count(*)"
+    )
     return (
         lookup_join(hashed, sets.where("n_copies > 1"), ["high", "low"])
         .where("report_id <> original.report_id")
-        .selectExpr("report_id", "original.report_id AS original_id", "batch_id = original.batch_id AS same_batch", "n_copies")
+        .selectExpr(
+            "report_id", "original.report_id AS original_id", "batch_id = original.batch_id AS same_batch", "n_copies"
+        )
     )
 
 
@@ -106,7 +110,9 @@ def equal_batches(reports: DataFrame) -> DataFrame:
 
 def similar_batches(reports: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The pairs of batches whose sets of rows overlap by at least ``threshold``, with their exact similarity."""
-    return similar_sets(reports.selectExpr("batch_id", row_hash(CONTENT)), threshold).toDF("batch_a", "batch_b", "similarity")
+    return similar_sets(reports.selectExpr("batch_id", row_hash(CONTENT)), threshold).toDF(
+        "batch_a", "batch_b", "similarity"
+    )
 
 
 def placeholder_values(reports: DataFrame, min_share: float = 0.004) -> DataFrame:

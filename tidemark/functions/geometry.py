@@ -63,7 +63,10 @@ def padded_box(box: str, metres: float) -> str:
     """A box that holds everything within ``metres`` of ``box``, with a millimetre to spare for rounding."""
     lon, lat = (metres + 0.001) / METRES_PER_LON, (metres + 0.001) / METRES_PER_LAT
     return make_box(
-        f"{box}.min_lon - {lon!r}D", f"{box}.min_lat - {lat!r}D", f"{box}.max_lon + {lon!r}D", f"{box}.max_lat + {lat!r}D"
+        f"{box}.min_lon - {lon!r}D",
+        f"{box}.min_lat - {lat!r}D",
+        f"{box}.max_lon + {lon!r}D",
+        f"{box}.max_lat + {lat!r}D",
     )
 
 
@@ -87,6 +90,11 @@ def common_box(a: str, b: str) -> str:
     )
 
 
+def each_cell(box: str, axis: str, size: str) -> str:
+    """Repeats a row for each grid column (``lon``) or grid row (``lat``) of this size that the box touches."""
+    return f"explode(sequence(floor({box}.min_{axis} / {size}), floor({box}.max_{axis} / {size})))"
+
+
 def edges_of(geom: str = "geom") -> str:
     """One edge from each position to the next, and from the last back to the first, which closes open rings."""
     following = "corners[(i + 1) % size(corners)]"

@@ -53,7 +53,8 @@ def parse_object(text: str, members: str) -> str:
     ``from_json`` stops reading after the first value. Listing the text before a marker makes it read to the end.
     """
     strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    listed = f"""from_json(concat('[', {text}, ',{{"_end":true}}]'), 'array<struct<{members}, _end: boolean>>', {strict})"""
+    with_marker = f"""concat('[', {text}, ',{{"_end":true}}]')"""
+    listed = f"from_json({with_marker}, 'array<struct<{members}, _end: boolean>>', {strict})"
     return f"transform(array({listed}), items -> IF(size(items) = 2 AND get(items, 1)._end, get(items, 0), NULL))[0]"
 
 

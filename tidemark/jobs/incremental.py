@@ -41,7 +41,9 @@ def weeks_of(reports: DataFrame, moment: str = "received_at") -> Iterator[Week]:
     """Each week that has reports, in order. Its rows are a range of ``moment``, which a scan can skip to."""
     spans = aggregate(reports, [f"{week_start(moment)} AS monday"], until=f"max({moment})")
     for monday, until in sorted(collect_bounded(spans, _MAX_WEEKS, "weeks")):
-        yield Week(monday, until, reports.where(f"{moment} BETWEEN TIMESTAMP_NTZ '{monday}' AND {timestamp_literal(until)}"))
+        yield Week(
+            monday, until, reports.where(f"{moment} BETWEEN TIMESTAMP_NTZ '{monday}' AND {timestamp_literal(until)}")
+        )
 
 
 def update_register(store: Store, valid: DataFrame) -> None:
@@ -100,7 +102,10 @@ def sketch_reported_buildings(store: Store, valid: DataFrame, load_id: str | Non
 def reported_buildings(store: Store) -> DataFrame:
     """Estimates of the different bins per ZIP code on each day and up to it, from the stored sketches alone."""
     days = aggregate(
-        store[BUILDING_SKETCHES].read(), ["zip_code", "load_date"], n_reports="sum(n_reports)", bins="hll_union_agg(bins)"
+        store[BUILDING_SKETCHES].read(),
+        ["zip_code", "load_date"],
+        n_reports="sum(n_reports)",
+        bins="hll_union_agg(bins)",
     )
     return days.selectExpr(
         "zip_code",

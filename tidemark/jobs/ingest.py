@@ -34,7 +34,8 @@ UNREADABLE_RECORDS = "unreadable_records"
 INSPECTIONS = "inspections"
 REJECTED_INSPECTIONS = "inspections_rejected"
 
-_FILE_LOG_SCHEMA = "file_id bigint, path string, status string, unknown_rows bigint, first_bad_record bigint, fault string"
+_FILE_LOG_SCHEMA = """file_id bigint, path string, status string, unknown_rows bigint,
+    first_bad_record bigint, fault string"""
 
 
 def reset_report_tables(store: Store, schema: str = STORED_SCHEMA) -> None:
@@ -80,7 +81,9 @@ class Ingest:
         self.append(judged, refused)
         verdicts = judged.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)", "count_if(is_valid IS NULL)")
         added, n_refused, totals = concurrently(
-            self.store.spark, verdicts.first, refused.count, lambda: self.store.row_counts(self.valid_table, self.invalid_table)
+            self.store.spark, verdicts.first, refused.count, lambda: self.store.row_counts(
+                self.valid_table, self.invalid_table
+            )
         )
         report = LoadReport(*added, n_refused, totals[self.valid_table], totals[self.invalid_table])
         log.log(logging.WARNING if n_refused else logging.INFO, "%s; refusals are listed in %s", report, REFUSED_FILES)
@@ -138,7 +141,9 @@ class ResumableIngest(Ingest):
             if not paths:
                 return
 
-        judged, refused = self.judge_records(self.csv.read(spark, paths).join(pending, ["file_id", "path"], "left_semi"))
+        judged, refused = self.judge_records(
+            self.csv.read(spark, paths).join(pending, ["file_id", "path"], "left_semi")
+        )
         unknown = aggregate(judged, ["file_id"], n_unknown="count_if(is_valid IS NULL)")
         outcomes = pending.join(refused.drop("path"), "file_id", "left").join(unknown, "file_id", "left")
         file_log = outcomes.selectExpr(
@@ -168,7 +173,11 @@ class ResumableIngest(Ingest):
         invalid = aggregate(self.store[self.invalid_table].read(), ["file_id"], n_invalid="count(*)")
         files = self.store[FINISHED_FILES].read().join(valid, "file_id", "left").join(invalid, "file_id", "left")
         return files.selectExpr(
-            "file_id", "status", "coalesce(n_valid, 0) AS valid_rows", "coalesce(n_invalid, 0) AS invalid_rows", "unknown_rows"
+            "file_id",
+            "status",
+            "coalesce(n_valid, 0) AS valid_rows",
+            "coalesce(n_invalid, 0) AS invalid_rows",
+            "unknown_rows",
         )
 
 
@@ -196,7 +205,9 @@ def salvage_files(store: Store, paths: Paths, csv: CsvFormat = REPORT_CSV) -> Da
     readable = sanitize_columns(records.where("fault IS NULL").drop("path", "record", "fault"))
     unreadable = records.where("fault IS NOT NULL").select("file_id", "path", "record_no", "fault", "record")
     concurrently(
-        store.spark, lambda: store[SALVAGED_RECORDS].append(readable), lambda: store[UNREADABLE_RECORDS].append(unreadable)
+        store.spark,
+        lambda: store[SALVAGED_RECORDS].append(readable),
+        lambda: store[UNREADABLE_RECORDS].append(unreadable),
     )
     with_empty_files = records.unionByName(list_files(store.spark, paths), allowMissingColumns=True)
     return aggregate(

@@ -17,7 +17,7 @@ from tidemark.operators.rollup import aggregate, sums_of
 from tidemark.operators.sequences import lowest_rows
 from tidemark.runtime import concurrently, evaluate_once, materialize
 from tidemark.sources import geojson
-from tidemark.sources.landing import Paths, read_files
+from tidemark.sources.landing import Paths
 from tidemark.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -53,11 +53,10 @@ def search_window(layer: DataFrame, min_lon: float, min_lat: float, max_lon: flo
     return layer.where(geo.boxes_meet("box", window))
 
 
-def read_pages(store: Store, name: str, paths: Paths) -> DataFrame:
+def read_features(store: Store, name: str, paths: Paths) -> DataFrame:
     """The features of GeoJSON files. Unreadable files are set aside, with their text, in ``<name>_unreadable``."""
-    parsed = geojson.parse_pages(read_files(store.spark, paths))
-    pages = materialize(parsed.selectExpr("file_id", "path", "features", "IF(features IS NULL, text, NULL) AS text"))
-    unreadable = pages.where("features IS NULL").drop("features")
+    pages = geojson.read_pages(store.spark, paths)
+    unreadable = pages.where("features IS NULL").select("file_id", "path", "text")
     if n_unreadable := unreadable.count():
         store[f"{name}_unreadable"].append(unreadable.hint("rebalance"))
         log.warning("%d pages of %s are not GeoJSON; they are listed in %s_unreadable", n_unreadable, name, name)
@@ -81,7 +80,10 @@ def load_layer(
     table = store[name]
     if refresh or not table.exists():
         id_column, code = IDENTIFIERS.get(name, ("feature_id", None))
-        features = geojson.read_feature_lines(store.spark, paths) if feature_per_line else read_pages(store, name, paths)
+        if feature_per_line:
+            features = materialize(geojson.read_feature_lines(store.spark, paths))
+        else:
+            features = read_features(store, name, paths)
         features = features.withColumnRenamed("feature_id", id_column)
         layer = geojson.with_property_columns(features, property_types or geojson.infer_property_types(features), code)
         if max_records is not None:
@@ -134,7 +136,7 @@ def merge_footprint_release(store: Store, paths: Paths) -> DataFrame:
     """
     table = store[FOOTPRINTS]
     stored = table.read().drop("box")
-    versions = _latest_versions(read_pages(store, FOOTPRINTS, paths))
+    versions = _latest_versions(read_features(store, FOOTPRINTS, paths))
     known = aggregate(stored, ["footprint_id"], is_stored="true", stored_at="max(try_cast(edited_at AS TIMESTAMP_NTZ))")
     is_newer = "edited_at > stored_at OR (stored_at IS NULL AND edited_at IS NOT NULL)"
     outcome = "CASE WHEN status = 'demolished' THEN 'demolished' WHEN is_stored THEN 'updated' ELSE 'inserted' END"

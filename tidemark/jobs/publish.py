@@ -63,7 +63,9 @@ def write_reports_by_district(store: Store, valid: DataFrame, footprints: DataFr
     Each run writes a whole new edition, counts what is in it, and only then replaces the manifest, whose ``folder``
     column points readers to it. No run can thus leave a stale feature or folder in what is published.
     """
-    homes = aggregate(by_district.footprints_in_districts(footprints, districts), ["footprint_id"], district_id="min(district_id)")
+    homes = aggregate(
+        by_district.footprints_in_districts(footprints, districts), ["footprint_id"], district_id="min(district_id)"
+    )
     features = report_features(valid, footprints.join(homes, "footprint_id", "left"))
     edition = f"{store.path}/exports/reports_by_district/{uuid.uuid4().hex}"
     in_folders = with_columns(features, district_id=f"coalesce(district_id, {by_district.NO_DISTRICT})")
@@ -71,7 +73,9 @@ def write_reports_by_district(store: Store, valid: DataFrame, footprints: DataFr
 
     written = geojson.read_written(store.spark, edition, "report_id bigint")
     # An edition without features has no folders to take the column from.
-    written = with_columns(written, district_id=f"bigint({'district_id' if 'district_id' in written.columns else 'NULL'})")
+    written = with_columns(
+        written, district_id=f"bigint({'district_id' if 'district_id' in written.columns else 'NULL'})"
+    )
     bounds = {f"{end}_{axis}": f"{end}(box.{end}_{axis})" for end in ("min", "max") for axis in ("lon", "lat")}
     manifest = aggregate(
         evaluate_once(written, "box", box_of()),

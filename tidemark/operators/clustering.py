@@ -18,7 +18,9 @@ from tidemark.runtime import evaluate_once, materialize
 
 Point = tuple[float, float]
 
-NINE_CELLS = f"inline(array({', '.join(f'struct({x}, {y})' for x in (-1, 0, 1) for y in (-1, 0, 1))})) AS (step_x, step_y)"
+_STEPS = ", ".join(f"struct({x}, {y})" for x in (-1, 0, 1) for y in (-1, 0, 1))
+# Repeats a row for its own grid cell and the eight around it.
+NINE_CELLS = f"inline(array({_STEPS})) AS (step_x, step_y)"
 
 
 def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
@@ -39,14 +41,18 @@ def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours:
     A cluster is named by the lowest key of its core, and a border row joins the lowest cluster it neighbours.
     """
     sites = aggregate(points, ["lon", "lat"], site=f"min({key})", weight="count(*)")
-    pairs = materialize(close_pairs(sites, metres).selectExpr("lon", "lat", "site", "other.site AS other", "other.weight"))
+    pairs = materialize(
+        close_pairs(sites, metres).selectExpr("lon", "lat", "site", "other.site AS other", "other.weight")
+    )
     degrees = aggregate(pairs, ["site", "lon", "lat"], n_neighbours="sum(weight)")
     cores = materialize(degrees.where(f"n_neighbours >= {min_neighbours}").select("site"))
 
     links = pairs.where("site < other").join(cores, "site").join(cores.toDF("other"), "other").select("site", "other")
     clusters = with_component_totals(cores, "site", links, cluster_id="min(site)")
-    reached = aggregate(pairs.join(clusters.toDF("other", "cluster_id"), "other"), ["site"], cluster_id="min(cluster_id)")
-    kind = f"CASE WHEN n_neighbours >= {min_neighbours} THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END"
+    reached = aggregate(
+        pairs.join(clusters.toDF("other", "cluster_id"), "other"), ["site"], cluster_id="min(cluster_id)"
+    )
+    kind = f"IF(n_neighbours >= {min_neighbours}, 'core', IF(cluster_id IS NULL, 'noise', 'border'))"
     labelled = degrees.join(reached, "site", "left").selectExpr(
         "lon", "lat", "CAST(n_neighbours AS INT) AS n_neighbours", f"{kind} AS kind", "cluster_id"
     )

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geometry import box_of, box_within, boxes_meet, edge_reaches, edges_of, position_count
+from tidemark.functions import geometry as geo
 from tidemark.operators.joins import balanced_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once
@@ -27,19 +29,29 @@ MAX_BROADCAST_BYTES = 192 << 20
 # Beyond this many rows in all, crowded cells are looked for and salted.
 FEW_SHAPES = 50_000
 
-# Sizes are powers of two and are handled by their exponents. Each tier's cells are 2**3 times larger.
+# Every size here is the exponent of a power of two, in degrees. A tier's cells are 2**3 times those of the one below.
 _TIER_STEP = 3
-_MAX_ROWS_EXPONENT = 6
-_SMALLEST_EXPONENT = -20
+_SMALLEST_SIZE = -20
+# A typical right shape is cut into rows of about this many edges, but into no more than 2**6 rows.
 _EDGES_PER_ROW = 16
+_MAX_ROW_HALVINGS = 6
+
 _EDGE_BYTES = 64
 _ROW_BYTES = 256
+# A side of this many bytes keeps all cores busy, but may well come as a single split.
+_UNDERSPLIT_BYTES = range(3 << 20, 512 << 20)
+
+_SIZE_OF_BOX = f"""CAST(greatest(floor(log2(greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat)) + 1.0001D),
+    {_SMALLEST_SIZE}) AS INT)"""
 _CELL = ["_left_tier", "_right_tier", "_width", "_height", "_row", "_column"]
+_EACH_ROW = f"{geo.each_cell('box', 'lat', '_height')} AS _row"
+_EACH_COLUMN = f"{geo.each_cell('box', 'lon', '_width')} AS _column"
+_CORNER_CELL = ("floor(box.min_lat / _height) AS _row", "floor(box.min_lon / _width) AS _column")
 
 
 def with_box(layer: DataFrame) -> DataFrame:
     """The rows that have a shape, with its ``box``. Stored layers already carry one."""
-    boxed = layer if "box" in layer.columns else evaluate_once(layer, "box", box_of())
+    boxed = layer if "box" in layer.columns else evaluate_once(layer, "box", geo.box_of())
     return boxed.where("box IS NOT NULL")
 
 
@@ -49,154 +61,142 @@ def box_pairs(left: DataFrame, right: DataFrame, contained: bool = False) -> Dat
     The sides must share no column names but ``box`` and the optional ``geom``. These come out as ``left_box``,
     ``right_box``, ``left_geom`` and ``right_edges``, which has at least the edges at the left box's latitudes.
     """
-    grid = _Grid.fit(left, right)
-    left_cells, right_cells = grid.left_cells(left, contained), grid.right_cells(right)
-    if grid.can_broadcast:
+    grid = _Grid(*_measure(left, right))
+    left_cells, right_cells = grid.left_cells(corner_only=contained), grid.right_cells()
+    if grid.most_right_bytes() <= MAX_BROADCAST_BYTES:
         pairs = left_cells.join(F.broadcast(right_cells), _CELL)
-    elif grid.is_small:
+    elif grid.left.n_rows + grid.right.n_rows <= FEW_SHAPES:
         pairs = left_cells.join(right_cells.hint("merge"), _CELL)
     else:
         pairs = balanced_join(left_cells, right_cells, _CELL)
+
     if contained:
-        condition = box_within("left_box", "right_box")
+        condition = geo.box_within("left_box", "right_box")
     else:
-        condition = f"""{boxes_meet("left_box", "right_box")}
+        condition = f"""{geo.boxes_meet("left_box", "right_box")}
             AND floor(greatest(left_box.min_lon, right_box.min_lon) / _width) = _column
             AND floor(greatest(left_box.min_lat, right_box.min_lat) / _height) = _row"""
     return pairs.where(condition).drop(*_CELL)
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """A grid fitted to two sides, each described by its rows and edges per size class, smallest first."""
-
-    left: list[Row]
-    right: list[Row]
-    width: int
-    height: int
-
-    @classmethod
-    def fit(cls, left: DataFrame, right: DataFrame) -> _Grid:
-        edges = position_count() if "geom" in right.columns else "0"
-        shapes = left.selectExpr("true AS is_left", f"{_size_class('box')} AS size", "0 AS edges").union(
-            right.selectExpr("false", _size_class("box"), edges)
-        )
-        classes = sorted(aggregate(shapes, ["is_left", "size"], rows="count(*)", edges="sum(edges)").collect())
-        nothing = [Row(size=_SMALLEST_EXPONENT, rows=0, edges=0)]
-        left_sizes = [row for row in classes if row.is_left] or nothing
-        right_sizes = [row for row in classes if not row.is_left] or nothing
+class _SizeClass(NamedTuple):
+    """The shapes for which ``2**size`` is the least power of two that is safely larger than their box."""
 
-        detail = sum(row.edges for row in right_sizes) / max(sum(row.rows for row in right_sizes), 1)
-        rows_per_shape = min(round(math.log2(max(detail / _EDGES_PER_ROW, 1))), _MAX_ROWS_EXPONENT)
-        height = max(_typical_size(left_sizes) + 1, _typical_size(right_sizes) - rows_per_shape)
-        return cls(left_sizes, right_sizes, max(height, _typical_size(right_sizes)), height)
+    size: int
+    n_rows: int
+    n_edges: int
 
     @property
-    def can_broadcast(self) -> bool:
-        def cells(size: int, left_tier: int) -> float:
-            coarser = _TIER_STEP * max(left_tier, _tier(size, self._right_limit))
-            return math.prod(math.ceil(2.0 ** (size - cell - coarser)) + 1 for cell in (self.width, self.height))
-
-        worst_case = sum(
-            cells(row.size, left_tier) * (row.rows * _ROW_BYTES + row.edges * _EDGE_BYTES)
-            for row in self.right
-            for left_tier in _largest_by_tier(self.left, self._left_limit)
-        )
-        return worst_case <= MAX_BROADCAST_BYTES
+    def n_bytes(self) -> int:
+        return self.n_rows * _ROW_BYTES + self.n_edges * _EDGE_BYTES
 
-    @property
-    def is_small(self) -> bool:
-        return sum(row.rows for row in self.left + self.right) <= FEW_SHAPES
-
-    def left_cells(self, left: DataFrame, corner_only: bool) -> DataFrame:
-        if self.can_broadcast or not self.is_small:
-            left = _spread(left, sum(row.rows for row in self.left))
-        tiered = left.selectExpr(
-            "*",
-            f"{_tier_of_box(self.left, self._left_limit)} AS _left_tier",
-            f"{_each_tier(self.right, self._right_limit)} AS _right_tier",
-        )
-        far = "min" if corner_only else "max"
-        cells = self._with_cell_size(tiered).selectExpr("*", _rows_up_to(far)).selectExpr("*", _columns_up_to(far))
-        return cells.withColumnsRenamed({"box": "left_box", "geom": "left_geom"})
 
-    def right_cells(self, right: DataFrame) -> DataFrame:
-        has_edges = "geom" in right.columns
-        if has_edges:
-            right = evaluate_once(_spread(right, sum(row.edges for row in self.right) // 5), "_edges", edges_of()).drop("geom")
-        tiered = right.selectExpr(
-            "*",
-            f"{_tier_of_box(self.right, self._right_limit)} AS _right_tier",
-            f"{_each_tier(self.left, self._left_limit)} AS _left_tier",
-        )
-        rows = self._with_cell_size(tiered).selectExpr("*", _rows_up_to("max"))
-        if has_edges:
-            sizes = _largest_by_tier(self.left, self._left_limit).items()
-            tallest = f"CASE _left_tier {' '.join(f'WHEN {tier} THEN {2.0**size!r}D' for tier, size in sizes)} END"
-            banded = evaluate_once(rows, "_band", f"array(_row * _height, (_row + 1) * _height + {tallest})")
-            at_row = f"filter(_edges, e -> {edge_reaches('_band[0]', '_band[1]')})"
-            rows = banded.selectExpr("* EXCEPT (_edges, _band)", f"{at_row} AS right_edges")
-        return rows.selectExpr("*", _columns_up_to("max")).withColumnRenamed("box", "right_box")
+@dataclass(frozen=True)
+class _Side:
+    """One side of the join with its size classes, smallest first."""
 
-    @property
-    def _left_limit(self) -> int:
-        """The largest left size class of the finest tier."""
-        return self.height + _TIER_STEP
+    rows: DataFrame
+    classes: list[_SizeClass]
 
     @property
-    def _right_limit(self) -> int:
-        return min(self.width + _TIER_STEP, self.height + _MAX_ROWS_EXPONENT)
-
-    def _with_cell_size(self, tiered: DataFrame) -> DataFrame:
-        coarser = f"{_TIER_STEP} * greatest(_left_tier, _right_tier)"
-        return tiered.selectExpr(
-            "*", f"pow(2, {self.width} + {coarser}) AS _width", f"pow(2, {self.height} + {coarser}) AS _height"
-        )
-
-
-def _spread(side: DataFrame, work: int) -> DataFrame:
-    """Share a side out over the cores if it has rows or edges enough to need them, but may be a single split."""
-    return side.repartition(side.sparkSession.sparkContext.defaultParallelism) if 10_000 < work < 2_000_000 else side
-
-
-def _size_class(box: str) -> str:
-    """The exponent of a power of two that is safely larger than both sides of the box."""
-    side = f"greatest({box}.max_lon - {box}.min_lon, {box}.max_lat - {box}.min_lat)"
-    return f"CAST(greatest(floor(log2({side}) + 1.0001D), {_SMALLEST_EXPONENT}) AS INT)"
-
-
-def _typical_size(sizes: list[Row]) -> int:
-    """The size class that nine shapes in ten fit."""
-    remaining = 0.9 * sum(row.rows for row in sizes)
-    for row in sizes:
-        remaining -= row.rows
-        if remaining <= 0:
-            break
-    return row.size
-
-
-def _tier(size: int, limit: int) -> int:
-    return max(math.ceil((size - limit) / _TIER_STEP), 0)
-
-
-def _largest_by_tier(sizes: list[Row], limit: int) -> dict[int, int]:
-    return {_tier(row.size, limit): row.size for row in sizes}
-
-
-def _tier_of_box(sizes: list[Row], limit: int) -> str:
-    *finer, (coarsest, _) = _largest_by_tier(sizes, limit).items()
-    choices = " ".join(f"WHEN {_size_class('box')} <= {size} THEN {tier}" for tier, size in finer)
-    return f"CASE {choices} ELSE {coarsest} END" if finer else str(coarsest)
+    def n_rows(self) -> int:
+        return sum(entry.n_rows for entry in self.classes)
 
+    @property
+    def mean_edges(self) -> float:
+        return sum(entry.n_edges for entry in self.classes) / max(self.n_rows, 1)
 
-def _each_tier(sizes: list[Row], limit: int) -> str:
-    tiers = list(map(str, _largest_by_tier(sizes, limit)))
-    return tiers[0] if len(tiers) == 1 else f"explode(array({', '.join(tiers)}))"
+    @property
+    def typical_size(self) -> int:
+        """The size that nine shapes in ten fit."""
+        fitting = accumulate(entry.n_rows for entry in self.classes)
+        return next(entry.size for entry, n_rows in zip(self.classes, fitting) if n_rows >= 0.9 * self.n_rows)
+
+    def tiers(self, finest_limit: int) -> dict[int, list[_SizeClass]]:
+        """The classes by tier, finest first, given the largest size that the finest tier takes."""
+        by_tier = groupby(self.classes, lambda entry: max(math.ceil((entry.size - finest_limit) / _TIER_STEP), 0))
+        return {tier: list(entries) for tier, entries in by_tier}
+
+    def spread(self) -> DataFrame:
+        if sum(entry.n_bytes for entry in self.classes) in _UNDERSPLIT_BYTES:
+            return self.rows.repartition(self.rows.sparkSession.sparkContext.defaultParallelism)
+        return self.rows
+
+
+def _measure(left: DataFrame, right: DataFrame) -> list[_Side]:
+    """Count both sides by size class in one job. There are a few dozen classes at most."""
+    right_edges = geo.position_count() if "geom" in right.columns else "0"
+    shapes = left.selectExpr("0 AS side", f"{_SIZE_OF_BOX} AS size", "0 AS edges").union(
+        right.selectExpr("1", _SIZE_OF_BOX, right_edges)
+    )
+    counts = sorted(aggregate(shapes, ["side", "size"], n_rows="count(*)", n_edges="sum(edges)").collect())
+    nothing = [_SizeClass(_SMALLEST_SIZE, 0, 0)]
+    return [
+        _Side(rows, [_SizeClass(*entry) for side, *entry in counts if side == number] or nothing)
+        for number, rows in enumerate((left, right))
+    ]
 
 
-def _rows_up_to(far: str) -> str:
-    return f"explode(sequence(floor(box.min_lat / _height), floor(box.{far}_lat / _height))) AS _row"
+class _Grid:
+    """Cells fitted to two sides. Each left tier meets each right tier once, in the cells of the coarser of the two."""
+
+    def __init__(self, left: _Side, right: _Side):
+        self.left, self.right = left, right
+        halvings = min(round(math.log2(max(right.mean_edges / _EDGES_PER_ROW, 1))), _MAX_ROW_HALVINGS)
+        self.height = max(left.typical_size + 1, right.typical_size - halvings)
+        self.width = max(self.height, right.typical_size)
+        self.tiers = {
+            "left": left.tiers(self.height + _TIER_STEP),
+            "right": right.tiers(min(self.width + _TIER_STEP, self.height + _MAX_ROW_HALVINGS)),
+        }
+
+    def most_right_bytes(self) -> int:
+        """An upper bound on the size of :meth:`right_cells`."""
+
+        def most_cells(size: int, tier: int) -> int:
+            spans = (2.0 ** (size - side - _TIER_STEP * tier) for side in (self.width, self.height))
+            return math.prod(math.ceil(span) + 1 for span in spans)
+
+        return sum(
+            most_cells(entry.size, max(left_tier, right_tier)) * entry.n_bytes
+            for left_tier in self.tiers["left"]
+            for right_tier, entries in self.tiers["right"].items()
+            for entry in entries
+        )
 
+    def left_cells(self, corner_only: bool) -> DataFrame:
+        """A left box that is to lie in a right one needs only the cell of its corner."""
+        sized = self._with_cell_size(self.left.spread(), "left", "right")
+        if corner_only:
+            cells = sized.selectExpr("*", *_CORNER_CELL)
+        else:
+            cells = sized.selectExpr("*", _EACH_ROW).selectExpr("*", _EACH_COLUMN)
+        return cells.withColumnsRenamed({"box": "left_box", "geom": "left_geom"})
 
-def _columns_up_to(far: str) -> str:
-    return f"explode(sequence(floor(box.min_lon / _width), floor(box.{far}_lon / _width))) AS _column"
+    def right_cells(self) -> DataFrame:
+        shapes, has_geom = self.right.spread(), "geom" in self.right.rows.columns
+        if has_geom:
+            shapes = evaluate_once(shapes, "_edges", geo.edges_of()).drop("geom")
+        rows = self._with_cell_size(shapes, "right", "left").selectExpr("*", _EACH_ROW)
+        if has_geom:
+            rows = self._with_edges_at_row(rows)
+        return rows.selectExpr("*", _EACH_COLUMN).withColumnRenamed("box", "right_box")
+
+    def _with_edges_at_row(self, rows: DataFrame) -> DataFrame:
+        """Keep the edges that a left box could reach if its south side is in this row."""
+        tallest = " ".join(f"WHEN {tier} THEN {2.0 ** found[-1].size!r}D" for tier, found in self.tiers["left"].items())
+        band = f"array(_row * _height, (_row + 1) * _height + CASE _left_tier {tallest} END)"
+        at_row = f"filter(_edges, e -> {geo.edge_reaches('_band[0]', '_band[1]')})"
+        return evaluate_once(rows, "_band", band).selectExpr("* EXCEPT (_edges, _band)", f"{at_row} AS right_edges")
+
+    def _with_cell_size(self, shapes: DataFrame, own: str, other: str) -> DataFrame:
+        """Give each shape its own tier, repeat it for each tier of the other side, and add that pair's cell size."""
+        *finer, (coarsest, _) = self.tiers[own].items()
+        choices = " ".join(f"WHEN {_SIZE_OF_BOX} <= {entries[-1].size} THEN {tier}" for tier, entries in finer)
+        own_tier = f"CASE {choices} ELSE {coarsest} END" if finer else coarsest
+        others = ", ".join(map(str, self.tiers[other]))
+        other_tier = f"explode(array({others}))" if len(self.tiers[other]) > 1 else others
+        coarser = f"{_TIER_STEP} * greatest(_left_tier, _right_tier)"
+        return shapes.selectExpr("*", f"{own_tier} AS _{own}_tier", f"{other_tier} AS _{other}_tier").selectExpr(
+            "*", f"pow(2, {self.width} + {coarser}) AS _width", f"pow(2, {self.height} + {coarser}) AS _height"
+        )

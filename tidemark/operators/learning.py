@@ -52,7 +52,9 @@ def with_probability(rows: DataFrame, label: str, features: Sequence[str], name:
 
 def held_out_auc(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
     """The area under the ROC curve of the labelled held-out rows; ``None`` unless they have both classes."""
-    tested = scored.where(f"held_out AND {label} IS NOT NULL").selectExpr(f"CAST({label} AS DOUBLE) AS label", probability)
+    tested = scored.where(f"held_out AND {label} IS NOT NULL").selectExpr(
+        f"CAST({label} AS DOUBLE) AS label", probability
+    )
     n_rows, n_true = tested.selectExpr("count(*)", "count_if(label = 1)").first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
     return {"n_held_out": n_rows, "auc": evaluator.evaluate(tested) if 0 < n_true < n_rows else None}
@@ -94,14 +96,20 @@ def weigh_votes(votes: DataFrame, item: str, source: str, vote: str, steps: int,
     """
     tallies = aggregate(votes, [item, f"{source} AS source"], yes=f"count_if({vote})", no=f"count_if(NOT {vote})")
     items = aggregate(
-        tallies, [item], n_votes="sum(yes + no)", n_true="sum(yes)", tallies="sort_array(collect_list(struct(source, yes, no)))"
+        tallies,
+        [item],
+        n_votes="sum(yes + no)",
+        n_true="sum(yes)",
+        tallies="sort_array(collect_list(struct(source, yes, no)))",
     )
     items = materialize(items)
 
     def with_belief(accuracies: dict[str, float]) -> DataFrame:
         log_odds = ", ".join(f"{literal(name)}, {math.log(a / (1 - a))!r}D" for name, a in accuracies.items())
         weight = f"map({log_odds})[t.source]" if accuracies else f"{math.log(first_accuracy / (1 - first_accuracy))!r}D"
-        return evaluate_once(items, "p", f"1 / (1 + exp(-aggregate(tallies, 0D, (s, t) -> s + (t.yes - t.no) * {weight})))")
+        return evaluate_once(
+            items, "p", f"1 / (1 + exp(-aggregate(tallies, 0D, (s, t) -> s + (t.yes - t.no) * {weight})))"
+        )
 
     learnt = {}
     for _ in range(steps - 1):

@@ -66,5 +66,5 @@ def _search(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
 
 
 def _measure(points: DataFrame, edges: str) -> DataFrame:
-    as_edge = "array(named_struct('part', 0, 'ring', 0, 'x1', longitude, 'y1', latitude, 'x2', longitude, 'y2', latitude))"
+    as_edge = f"CAST(array(struct(0, 0, longitude, latitude, longitude, latitude)) AS {geo.EDGES_TYPE})"
     return with_distance(points, as_edge, edges, geo.point_box(*_POINT))

@@ -10,7 +10,7 @@ from tidemark.kernels.slabs import common_area, dissolve
 from tidemark.operators.grid import box_pairs, with_box
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.spatial import look_through
-from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, with_kernel
+from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, spread, with_kernel
 
 # About the most covering shapes that are ever gathered in one row.
 MAX_GATHERED = 32
@@ -78,17 +78,16 @@ def covered_area_by_tiles(
     regions: DataFrame, covers: DataFrame, region_key: str, cover_group: str, tile_degrees: float = 2**-8
 ) -> DataFrame:
     """``covered_m2`` for regions so large that their covers cannot be gathered: it is added up tile by tile."""
-
-    def each_step(axis: str) -> str:
-        return f"explode(sequence(floor(box.min_{axis} / {tile_degrees}D), floor(box.max_{axis} / {tile_degrees}D)))"
-
-    west, south, east, north = (f"({step}) * {tile_degrees}D" for step in ("tile_x", "tile_y", "tile_x + 1", "tile_y + 1"))
+    side = f"{tile_degrees!r}D"
+    west, south, east, north = (f"({step}) * {side}" for step in ("tile_x", "tile_y", "tile_x + 1", "tile_y + 1"))
     tile_box = geo.make_box(west, south, east, north)
     corners = f"array({west}, {south}), array({east}, {south}), array({east}, {north}), array({west}, {north})"
     tile_geom = f"named_struct('type', 'Polygon', 'coordinates', array(array(array({corners}))))"
 
-    shapes = evaluate_once(with_box(covers.select(cover_group, "geom")), "edges", geo.edges_of())
-    tiled = shapes.selectExpr("*", f"{each_step('lat')} AS tile_y").selectExpr("*", f"{each_step('lon')} AS tile_x")
+    shapes = evaluate_once(with_box(spread(covers.select(cover_group, "geom"))), "edges", geo.edges_of())
+    bands = shapes.selectExpr("*", f"{geo.each_cell('box', 'lat', side)} AS tile_y")
+    bands = evaluate_once(bands, "edges", f"filter(edges, e -> {geo.edge_reaches(south, north)})")
+    tiled = bands.selectExpr("*", f"{geo.each_cell('box', 'lon', side)} AS tile_x")
     pieces = evaluate_once(tiled, "piece", geo.edges_beside("edges", tile_box)).where("size(piece) > 0")
     tiles = gather_pieces(pieces, [cover_group, "tile_x", "tile_y"]).selectExpr(
         cover_group, "pieces", f"{tile_geom} AS geom", f"{tile_box} AS box"

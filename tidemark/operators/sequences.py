@@ -108,6 +108,10 @@ class Sequences:
     def with_columns(self, **expressions: str) -> Sequences:
         return replace(self, _rows=with_columns(self._rows, **expressions))
 
+    def materialized(self, without: Sequence[str] = ()) -> Sequences:
+        """A sliced scan reads its input twice, so a long chain of scans is worth cutting."""
+        return replace(self, _rows=materialize(self._rows.drop(*without)))
+
     def scan(self, **running: Running) -> Sequences:
         """Add a new column for each running value."""
         if "_slice" not in self._rows.columns:

@@ -80,15 +80,13 @@ def outline_boxes(boxes: DataFrame, key: str, cells_per_degree: int) -> DataFram
     A cell side is on the border when only one cell has it, so grouping finds the border and a task only joins it up.
     """
 
-    def each_cell(axis: str) -> str:
-        return f"explode(sequence(floor(box.min_{axis} * {cells_per_degree}), floor(box.max_{axis} * {cells_per_degree})))"
-
     def traced(column: pa.Array) -> pa.Array:
         borders = ([(tuple(side[:2]), tuple(side[2:])) for side in sides] for sides in column.to_pylist())
         polygons = [trace(border, cells_per_degree) for border in borders]
         return pa.array(polygons, pa.list_(pa.list_(pa.list_(pa.list_(pa.float64())))))
 
-    cells = boxes.selectExpr(key, "box", f"{each_cell('lon')} AS x").selectExpr(key, "x", f"{each_cell('lat')} AS y")
+    columns, rows = (geo.each_cell("box", axis, f"{1 / cells_per_degree!r}D") for axis in ("lon", "lat"))
+    cells = boxes.selectExpr(key, "box", f"{columns} AS x").selectExpr(key, "x", f"{rows} AS y")
     counter_clockwise = """array(array(x, y, x + 1, y), array(x + 1, y, x + 1, y + 1),
         array(x + 1, y + 1, x, y + 1), array(x, y + 1, x, y))"""
     sheet = [key, "sheet_x", "sheet_y"]
@@ -102,7 +100,9 @@ def outline_boxes(boxes: DataFrame, key: str, cells_per_degree: int) -> DataFram
     border = aggregate(sides.repartition(*sheet), [*sheet, *middle], side="first(side)", n="count(*)").where("n = 1")
     sheets = aggregate(border, sheet, sides="collect_list(side)", n_cells="sum(side[0] * (side[3] - side[1]))")
     outlined = with_kernel(sheets, "polygons", traced, geo.COORDINATES_TYPE, "sides")
-    return outlined.selectExpr(*sheet, "n_cells", "named_struct('type', 'MultiPolygon', 'coordinates', polygons) AS geom")
+    return outlined.selectExpr(
+        *sheet, "n_cells", "named_struct('type', 'MultiPolygon', 'coordinates', polygons) AS geom"
+    )
 
 
 def _inspected(df: DataFrame, name: str, ring: str) -> DataFrame:

@@ -84,7 +84,9 @@ def distance_join(left: DataFrame, right: DataFrame, metres: float) -> DataFrame
 
 def nearest_join(left: DataFrame, right: DataFrame, metres: float, left_keys: list[str], right_key: str) -> DataFrame:
     """For each left row that has one, its nearest right shape within ``metres``. The lowest key wins a tie."""
-    without_copies = distinct_shapes(right, **{name: f"min_by({name}, {right_key})" for name in right.drop("geom", "box").columns})
+    without_copies = distinct_shapes(
+        right, **{name: f"min_by({name}, {right_key})" for name in right.drop("geom", "box").columns}
+    )
     per_left = f"OVER (PARTITION BY {', '.join(left_keys)})"
     return (
         distance_join(left, without_copies.drop("shape_key"), metres)

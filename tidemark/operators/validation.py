@@ -47,7 +47,9 @@ class RuleSet:
     def names_where(self, outcome: bool | None) -> Column:
         """The names of the rules with this outcome, in order and joined by commas."""
         wanted = F.lit(outcome)
-        return F.concat_ws(",", *(F.when(as_column(rule).eqNullSafe(wanted), name) for name, rule in self.rules.items()))
+        return F.concat_ws(
+            ",", *(F.when(as_column(rule).eqNullSafe(wanted), name) for name, rule in self.rules.items())
+        )
 
     def first_unmet(self) -> Column:
         """The name of the first rule that is false or null, if there is one."""

@@ -29,7 +29,9 @@ def export_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report features in one folder per district, and return the manifest."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "by-district")
-    return publish.write_reports_by_district(store, data.valid_as_stored(), data.footprints(), data.districts()).drop("folder")
+    return publish.write_reports_by_district(
+        store, data.valid_as_stored(), data.footprints(), data.districts()
+    ).drop("folder")
 
 
 def refresh_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,9 @@ def refresh_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprints_within_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each footprint with every district that wholly contains it."""
     data = Inputs(spark, data_dir)
-    return districts.footprints_in_districts(data.footprints(), data.districts()).select("footprint_id", "district_id", "bin")
+    return districts.footprints_in_districts(data.footprints(), data.districts()).select(
+        "footprint_id", "district_id", "bin"
+    )
 
 
 def assign_border_footprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,19 +29,25 @@ def weigh_conflicting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_red_placard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each building will be rated unsafe."""
     data = Inputs(spark, data_dir)
-    return _reported("red placard", predictions.unsafe_buildings(data.valid(), data.footprints(), data.extents(), data.inspections()))
+    return _reported(
+        "red placard", predictions.unsafe_buildings(data.valid(), data.footprints(), data.extents(), data.inspections())
+    )
 
 
 def predict_basement_flooding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each building's basement flooded, without looking at its reports."""
     data = Inputs(spark, data_dir)
-    return _reported("basement flooding", predictions.flooded_basements(data.valid(), data.footprints(), data.extents()))
+    return _reported(
+        "basement flooding", predictions.flooded_basements(data.valid(), data.footprints(), data.extents())
+    )
 
 
 def impute_insurance_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that the building of each valid report is insured."""
     data = Inputs(spark, data_dir)
-    return _reported("insurance", predictions.insurance_status(valid_reports(spread(data.reports())), data.footprints()))
+    return _reported(
+        "insurance", predictions.insurance_status(valid_reports(spread(data.reports())), data.footprints())
+    )
 
 
 def learn_zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +56,6 @@ def learn_zip_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _reported(model: str, predicted: Predictions) -> DataFrame:
+    """Log the held-out quality, and hand it on as metadata of the ``held_out`` column."""
     log.info("Held-out quality of the %s model: %s", model, predicted.quality)
-    return predicted.rows
+    return predicted.rows.withMetadata("held_out", predicted.quality)

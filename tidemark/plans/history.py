@@ -18,7 +18,9 @@ def upsert_building_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the register week by week from whole batches. The last week is delivered twice, which adds nothing."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "register")
     batches = aggregate(data.reports(), ["batch_id"], batch_received_at="min(received_at)")
-    valid = materialize(lookup_join(data.valid().select("batch_id", "bin", "received_at", *FLAGS), batches, ["batch_id"]))
+    valid = materialize(
+        lookup_join(data.valid().select("batch_id", "bin", "received_at", *FLAGS), batches, ["batch_id"])
+    )
     loads = [week.reports for week in incremental.weeks_of(valid, "batch_received_at")]
     for load in loads + loads[-1:]:
         incremental.update_register(store, load)

@@ -23,7 +23,10 @@ EXTENTS = "flood_extents"
 DOWNLOADS = {layers.FOOTPRINTS: "footprint_documents", layers.DISTRICTS: "district_documents"}
 
 FOOTPRINT_RULES = RuleSet(
-    column_rules={"year": "built_year BETWEEN 1600 AND 2024", "height": "roof_height_ft > 0 AND roof_height_ft <= 2000"},
+    column_rules={
+        "year": "built_year BETWEEN 1600 AND 2024",
+        "height": "roof_height_ft > 0 AND roof_height_ft <= 2000",
+    },
     row_rules={"identified": "bin IS NOT NULL OR building_name IS NOT NULL", "drawn": "geom IS NOT NULL"},
 )
 
@@ -33,11 +36,15 @@ GEOM_SUMMARY = ("geom.type AS geom_type", f"{geo.position_count()} AS n_position
 def load_base_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both layers from their downloaded pages, and describe every stored feature."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "layers")
-    layers.load_base_layers(store, *concurrently(spark, *(partial(data.land_pages, name) for name in DOWNLOADS.values())))
+    layers.load_base_layers(
+        store, *concurrently(spark, *(partial(data.land_pages, name) for name in DOWNLOADS.values()))
+    )
     footprints, districts = (
         store[name]
         .read()
-        .selectExpr(f"'{name}' AS layer", "document_id", f"{key} AS feature_id", f"{code} AS code", *GEOM_SUMMARY, "box.*")
+        .selectExpr(
+            f"'{name}' AS layer", "document_id", f"{key} AS feature_id", f"{code} AS code", *GEOM_SUMMARY, "box.*"
+        )
         for name, (key, code) in layers.IDENTIFIERS.items()
     )
     return footprints.union(districts)
@@ -46,7 +53,9 @@ def load_base_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_layer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties of both downloaded layers, with the type that fits all their values."""
     data = Inputs(spark, data_dir)
-    features = (data.features(pages).selectExpr(f"'{name}' AS layer", "properties") for name, pages in DOWNLOADS.items())
+    features = (
+        data.features(pages).selectExpr(f"'{name}' AS layer", "properties") for name, pages in DOWNLOADS.items()
+    )
     return geojson.profile_properties(reduce(DataFrame.union, features), "layer")
 
 
@@ -69,17 +78,27 @@ def merge_footprint_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the downloaded release into the footprints, and say of each whether it was kept, updated or inserted."""
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "release")
     table = store[layers.FOOTPRINTS]
-    release, _ = concurrently(spark, lambda: data.land_pages("footprint_documents"), lambda: table.replace(data.footprints()))
+    release, _ = concurrently(
+        spark, lambda: data.land_pages("footprint_documents"), lambda: table.replace(data.footprints())
+    )
     changes = layers.merge_footprint_release(store, release)
     return table.read().join(changes, "footprint_id", "left").selectExpr(
-        "footprint_id", "coalesce(outcome, 'kept') AS outcome", "bin", "built_year", "roof_height_ft", "edited_at", "box.min_lon"
+        "footprint_id",
+        "coalesce(outcome, 'kept') AS outcome",
+        "bin",
+        "built_year",
+        "roof_height_ft",
+        "edited_at",
+        "box.min_lon",
     )
 
 
 def validate_with_custom_rules(spark: SparkSession, data_dir: str, rules: RuleSet = FOOTPRINT_RULES) -> DataFrame:
     """Judge the footprints' attributes by the caller's rules, and name the ones that each fails."""
     footprints = Inputs(spark, data_dir).footprints()
-    return footprints.select("footprint_id", rules.verdict().alias("is_valid"), rules.names_where(False).alias("failed_rules"))
+    return footprints.select(
+        "footprint_id", rules.verdict().alias("is_valid"), rules.names_where(False).alias("failed_rules")
+    )
 
 
 def audit_layer_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +157,9 @@ def simplify_map_shapes(spark: SparkSession, data_dir: str, metres: float = 5) -
         layer = materialize(thin_shapes(spread(data.table(name)), metres))
         features = layer.drop("geom", "kept").withColumnRenamed("thinned", "geom")
         geojson.write_collection(features, f"{folder}/{name}.geojson")
-        return layer.selectExpr(f"'{name}' AS layer", f"{layer.columns[0]} AS feature_id", "posexplode(kept) AS (part, rings)")
+        return layer.selectExpr(
+            f"'{name}' AS layer", f"{layer.columns[0]} AS feature_id", "posexplode(kept) AS (part, rings)"
+        )
 
     parts = reduce(DataFrame.union, concurrently(spark, partial(publish, layers.DISTRICTS), partial(publish, EXTENTS)))
     rings = parts.selectExpr("*", "posexplode(rings) AS (ring, indices)").where("size(indices) > 0")
@@ -154,5 +175,8 @@ def simplify_map_shapes(spark: SparkSession, data_dir: str, metres: float = 5) -
 
 def _stacked(data: Inputs, *names: str) -> DataFrame:
     tables = {name: data.table(name) for name in names}
-    named = (table.selectExpr(f"'{name}' AS layer", f"{table.columns[0]} AS feature_id", "geom") for name, table in tables.items())
+    named = (
+        table.selectExpr(f"'{name}' AS layer", f"{table.columns[0]} AS feature_id", "geom")
+        for name, table in tables.items()
+    )
     return spread(reduce(DataFrame.union, named))

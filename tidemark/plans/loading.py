@@ -39,7 +39,9 @@ def ingest_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return both_report_tables(store)
 
 
-def resume_interrupted_ingest(spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 9, 23)) -> DataFrame:
+def resume_interrupted_ingest(
+    spark: SparkSession, data_dir: str, first_run: datetime = datetime(2024, 9, 23)
+) -> DataFrame:
     """Rehearse a crash between the two appends of a load, recover from it, and count each file's stored rows."""
     deliveries, store = Inputs(spark, data_dir).deliveries(), Store.scratch(spark, "resume")
     folder, is_early = scratch_folder(spark, "deliveries"), f"received_at < {timestamp_literal(first_run)}"
@@ -82,7 +84,13 @@ def ingest_with_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "hooks")
     ingest.Ingest(store, FORGIVING_INTAKE).load_rows(spread(Inputs(spark, data_dir).reports()))
     return from_stored(both_report_tables(store)).selectExpr(
-        "report_id", "bin", "zip_code", "latitude", "longitude", f"target = '{ingest.VALID}' OR {IS_VALID} AS is_valid", "rescued"
+        "report_id",
+        "bin",
+        "zip_code",
+        "latitude",
+        "longitude",
+        f"target = '{ingest.VALID}' OR {IS_VALID} AS is_valid",
+        "rescued",
     )
 
 
@@ -114,5 +122,7 @@ def sanitize_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def both_report_tables(store: Store) -> DataFrame:
     """The rows of the valid and the invalid table, each with its table's name as ``target``."""
-    valid, invalid = (store[name].read().selectExpr(f"'{name}' AS target", "*") for name in (ingest.VALID, ingest.INVALID))
+    valid, invalid = (
+        store[name].read().selectExpr(f"'{name}' AS target", "*") for name in (ingest.VALID, ingest.INVALID)
+    )
     return valid.unionByName(invalid)

@@ -25,7 +25,9 @@ def damage_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def damage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The damaged buildings in dense clusters that one crew can work through."""
     data = Inputs(spark, data_dir)
-    return maps.clustered_damage(data.valid(), data.footprints()).select("footprint_id", "n_neighbours", "kind", "cluster_id")
+    return maps.clustered_damage(data.valid(), data.footprints()).select(
+        "footprint_id", "n_neighbours", "kind", "cluster_id"
+    )
 
 
 def outline_damage_areas(spark: SparkSession, data_dir: str) -> DataFrame:

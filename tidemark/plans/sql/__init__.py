@@ -22,5 +22,7 @@ def statement(name: str) -> str:
     subqueries = []
     for shared in reversed(_SHARED):
         if re.search(rf"\b{shared}\b", " ".join([query, *subqueries])):
-            subqueries.insert(0, f"{shared} AS (\n{files(__name__).joinpath('shared', f'{shared}.sql').read_text('utf-8')})")
+            subqueries.insert(
+                0, f"{shared} AS (\n{files(__name__).joinpath('shared', f'{shared}.sql').read_text('utf-8')})"
+            )
     return f"WITH {', '.join(subqueries)}\nSELECT * FROM (\n{query})" if subqueries else query

@@ -5,7 +5,8 @@ WITH states AS (
     FROM valid_reports
     WINDOW in_time AS (PARTITION BY bin ORDER BY coalesce(reported_at, received_at), report_id)
 ), changes AS (
-    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY bin ORDER BY event_at, report_id) AS is_new FROM states
+    SELECT *, state IS DISTINCT FROM lag(state) OVER (PARTITION BY bin ORDER BY event_at, report_id) AS is_new
+        FROM states
 ), numbered AS (
     SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY bin ORDER BY event_at, report_id) AS period_no FROM changes
 )

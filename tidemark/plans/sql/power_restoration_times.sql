@@ -3,7 +3,8 @@ WITH changes AS (
     WHERE reported_at IS NOT NULL AND no_electricity IS NOT NULL AND bin <> '3000000'
     QUALIFY no_electricity <> lag(no_electricity, 1, false) OVER (PARTITION BY bin ORDER BY reported_at, report_id)
 ), outages AS (
-    SELECT zip_code, epoch(lead(reported_at) OVER (PARTITION BY bin ORDER BY reported_at, report_id) - reported_at) / 3600
+    SELECT zip_code,
+        epoch(lead(reported_at) OVER (PARTITION BY bin ORDER BY reported_at, report_id) - reported_at) / 3600
         AS hours
     FROM changes
     QUALIFY no_electricity

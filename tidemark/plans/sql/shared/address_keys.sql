@@ -7,7 +7,8 @@ FROM (
         WHEN 'LN' THEN 'LANE' WHEN 'BLVD' THEN 'BOULEVARD' ELSE regexp_extract(words, '[^ ]*$') END, '') AS address_key
     FROM (
         SELECT address,
-            trim(regexp_replace(replace(split_part(upper(address), ',', 1), '.', ''), '[\p{Z}\t-\r\x85]+', ' ', 'g'), ' ')
+            trim(regexp_replace(replace(split_part(upper(address), ',', 1), '.', ''),
+                '[\p{Z}\t-\r\x85]+', ' ', 'g'), ' ')
                 AS words
         FROM (SELECT address FROM damage_reports UNION SELECT house_number || ' ' || street FROM address_points)
         WHERE address IS NOT NULL

@@ -8,7 +8,8 @@ SELECT * EXCLUDE (is_readable), CASE
 FROM (
     SELECT inspection_id, bin, inspected_at, trim(lower(placard), ' ') AS placard,
         IF(json_type(doc, 'no_electricity') = 'BOOLEAN', (doc ->> 'no_electricity') = 'true', NULL) AS no_electricity,
-        IF(json_type(doc, 'basement_flooded') = 'BOOLEAN', (doc ->> 'basement_flooded') = 'true', NULL) AS basement_flooded,
+        IF(json_type(doc, 'basement_flooded') = 'BOOLEAN', (doc ->> 'basement_flooded') = 'true', NULL)
+            AS basement_flooded,
         IF(json_type(doc, 'roof_damaged') = 'BOOLEAN', (doc ->> 'roof_damaged') = 'true', NULL) AS roof_damaged,
         IF(json_type(doc, 'water_depth_in') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
             TRY_CAST(doc ->> 'water_depth_in' AS DOUBLE), NULL) AS water_depth_in,

@@ -9,6 +9,7 @@ JOIN (
         regexp_replace(regexp_replace(bin, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'), '\.0$', '') AS new_bin,
         regexp_replace(regexp_replace(zip_code, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'),
             '^([0-9]{5})-[0-9]{4}$', '\1') AS new_zip,
-        (latitude BETWEEN -74.5 AND -72.5 AND longitude BETWEEN 40 AND 42 AND NOT isnan(longitude::TEXT::DOUBLE)) IS TRUE AS swapped
+        (latitude BETWEEN -74.5 AND -72.5 AND longitude BETWEEN 40 AND 42
+            AND NOT isnan(longitude::TEXT::DOUBLE)) IS TRUE AS swapped
     FROM damage_reports
 ) repairs ON r.report_id = repairs.report_id

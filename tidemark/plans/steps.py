@@ -19,7 +19,6 @@ from tidemark.presets.slips import REPAIRS
 from tidemark.runtime import scratch_folder, spread
 from tidemark.sources import geojson
 from tidemark.sources.csv import records_of_sound_files
-from tidemark.sources.landing import read_files
 from tidemark.sources.store import Store
 
 ADDRESS_POINT_RULES = validation.RuleSet(
@@ -35,8 +34,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the downloaded footprint files, with their properties as typed columns."""
-    files = read_files(spark, Inputs(spark, data_dir).land_pages("footprint_documents"))
-    features = geojson.features_of(geojson.parse_pages(files))
+    pages = geojson.read_pages(spark, Inputs(spark, data_dir).land_pages("footprint_documents"))
+    features = geojson.features_of(pages)
     return _with_geom_summary(geojson.with_property_columns(features, geojson.infer_property_types(features), "bin"))
 
 
@@ -66,7 +65,8 @@ def table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geojson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprints after being written as one FeatureCollection and read back."""
-    footprints, path = spread(Inputs(spark, data_dir).footprints()), f"{scratch_folder(spark, 'exports')}/footprints.geojson"
+    footprints = spread(Inputs(spark, data_dir).footprints())
+    path = f"{scratch_folder(spark, 'exports')}/footprints.geojson"
     geojson.write_collection(footprints, path)
     return _with_geom_summary(geojson.read_written(spark, path, footprints.drop("geom").schema))
 
@@ -152,7 +152,9 @@ def spatial_join_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address point with the footprints that it lies in: a containment join of two tables that are both large."""
     data = Inputs(spark, data_dir)
     points = spatial.with_point(data.address_points().where(preset.IN_REGION))
-    return spatial.within_join(spatial.shapes_of(points, "address_id"), spatial.shapes_of(data.footprints(), "footprint_id"))
+    return spatial.within_join(
+        spatial.shapes_of(points, "address_id"), spatial.shapes_of(data.footprints(), "footprint_id")
+    )
 
 
 def st_within(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,9 @@ RULES = RuleSet(
 
 def unpack_findings(messages: DataFrame) -> DataFrame:
     """Give each declared member of ``findings`` a column. One that is absent or of another kind is null."""
-    parsed = evaluate_once(messages, "parsed", parse_object("findings", ", ".join(f"{name}: variant" for name in FINDINGS)))
+    parsed = evaluate_once(
+        messages, "parsed", parse_object("findings", ", ".join(f"{name}: variant" for name in FINDINGS))
+    )
     return parsed.selectExpr(
         "inspection_id",
         "bin",

@@ -24,7 +24,11 @@ FLAGS = (*DAMAGE_FLAGS, "insurance")
 FIELDS = ("address", "city", "zip_code", *FLAGS, "bin", "latitude", "longitude")
 
 # The published counts, and the flag that each one counts.
-DAMAGE_COUNTS = {"power_outages": "no_electricity", "flooded_basements": "basement_flooded", "roof_damage": "roof_damaged"}
+DAMAGE_COUNTS = {
+    "power_outages": "no_electricity",
+    "flooded_basements": "basement_flooded",
+    "roof_damage": "roof_damaged",
+}
 FLAG_COUNTS = DAMAGE_COUNTS | {"with_insurance": "insurance"}
 COUNTS = ("total_reports", *FLAG_COUNTS)
 

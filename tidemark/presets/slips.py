@@ -29,7 +29,9 @@ def shorten_zip_plus_four(reports: DataFrame) -> DataFrame:
 
 def unswap_coordinates(reports: DataFrame) -> DataFrame:
     swapped = f"{in_range('latitude', REGION['longitude'])} AND {in_range('longitude', REGION['latitude'])}"
-    return _repair(reports, latitude=f"IF({swapped}, longitude, latitude)", longitude=f"IF({swapped}, latitude, longitude)")
+    return _repair(
+        reports, latitude=f"IF({swapped}, longitude, latitude)", longitude=f"IF({swapped}, latitude, longitude)"
+    )
 
 
 def mark_rescued(judged: DataFrame) -> DataFrame:
@@ -42,6 +44,12 @@ FORGIVING_INTAKE = REPORT_INTAKE.with_hooks(before=REPAIRS, after=(mark_rescued,
 
 
 def _repair(reports: DataFrame, **values: str) -> DataFrame:
-    proposed = evaluate_once(reports, "_new", f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})")
-    changes = [f"_new.{name} IS DISTINCT FROM {name}" for name in values] + ["repaired"] * ("repaired" in reports.columns)
-    return with_columns(proposed, repaired=" OR ".join(changes), **{name: f"_new.{name}" for name in values}).drop("_new")
+    proposed = evaluate_once(
+        reports, "_new", f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
+    )
+    changes = [f"_new.{name} IS DISTINCT FROM {name}" for name in values] + ["repaired"] * (
+        "repaired" in reports.columns
+    )
+    return with_columns(
+        proposed, repaired=" OR ".join(changes), **{name: f"_new.{name}" for name in values}
+    ).drop("_new")

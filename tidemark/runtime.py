@@ -98,7 +98,9 @@ def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *a
     The arguments become columns first, as Spark cannot plan a Python function over a higher-order function.
     """
     inputs = [f"_input_{number}" for number in range(len(arguments))]
-    prepared = df.selectExpr("*", *(f"IF({_ALWAYS}, {value}, NULL) AS {alias}" for value, alias in zip(arguments, inputs)))
+    prepared = df.selectExpr(
+        "*", *(f"IF({_ALWAYS}, {value}, NULL) AS {alias}" for value, alias in zip(arguments, inputs))
+    )
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return kernel(*columns)

@@ -41,7 +41,7 @@ class CsvFormat:
 
     def read(self, spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
         """The :meth:`records` of landed files of any size, parsed once and checkpointed."""
-        files = landing.read_files(spark, paths, load_time, whole_up_to=landing.MAX_WHOLE_FILE_BYTES)
+        files = landing.read_files(spark, paths, load_time)
         return self.with_large_files(materialize(self.records(files)))
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -52,7 +52,9 @@ class CsvFormat:
         A file that was too large to open has one row without a number, for :meth:`with_large_files` to replace.
         """
         carried = files.drop("text").columns
-        split = files.selectExpr(*carried, "text IS NULL AS _is_large", f"posexplode_outer({self._split('text')}) AS (_at, record)")
+        split = files.selectExpr(
+            *carried, "text IS NULL AS _is_large", f"posexplode_outer({self._split('text')}) AS (_at, record)"
+        )
         return self._converted(split.where(f"_is_large OR _at >= {self.header:d}"), carried)
 
     def with_large_files(self, records: DataFrame) -> DataFrame:
@@ -143,7 +145,9 @@ class CsvFormat:
 def faulty_files(records: DataFrame) -> DataFrame:
     """The files with an unreadable record: ``file_id``, ``path``, ``first_bad_record`` and its ``fault``."""
     unreadable = records.where("fault IS NOT NULL")
-    return aggregate(unreadable, ["file_id", "path"], first_bad_record="min(record_no)", fault="min_by(fault, record_no)")
+    return aggregate(
+        unreadable, ["file_id", "path"], first_bad_record="min(record_no)", fault="min_by(fault, record_no)"
+    )
 
 
 def records_of_sound_files(records: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ SCHEMAS = {
     "community_districts": f"district_id bigint, district_code int, borough string, geom {GEOM_TYPE}",
     "footprint_documents": "document_id bigint, fetched_at timestamp_ntz, geojson_text string",
     "district_documents": "document_id bigint, fetched_at timestamp_ntz, geojson_text string",
-    "flood_extents": f"extent_id bigint, survey_id bigint, observed_at timestamp_ntz, depth_ft double, geom {GEOM_TYPE}",
+    "flood_extents": f"""extent_id bigint, survey_id bigint, observed_at timestamp_ntz, depth_ft double,
+        geom {GEOM_TYPE}""",
     "address_points": """address_id bigint, house_number string, street string, zip_code string, bin string,
         latitude double, longitude double""",
     "inspections": """inspection_id bigint, bin string, inspected_at timestamp_ntz, received_at timestamp_ntz,

@@ -13,9 +13,11 @@ from tidemark.functions.text import identifier, literal
 from tidemark.functions.values import is_finite, is_json_kind, json_as, json_type, parse_object
 from tidemark.operators.columns import free_name
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import collect_bounded, evaluate_once
+from tidemark.runtime import collect_bounded, evaluate_once, materialize
+from tidemark.sources import landing
 from tidemark.sources.filesystem import FileSystem
-from tidemark.sources.landing import Paths, file_id
+from tidemark.sources.landing import Paths
+from tidemark.sources.large_geojson import split_collections
 
 MAX_PROPERTIES = 5_000
 
@@ -30,9 +32,24 @@ _COLLECTION_END = "]}\n"
 _WRITE_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 
+def read_pages(spark: SparkSession, paths: Paths) -> DataFrame:
+    """:func:`parse_pages` for landed files of any size, parsed once and checkpointed.
+
+    A large file comes as many rows. ``text`` is kept only for a small file that is unreadable.
+    """
+    parsed = parse_pages(landing.read_files(spark, paths).drop("received_at"))
+    pages = materialize(parsed.selectExpr("* EXCEPT (text)", "IF(features IS NULL, text, NULL) AS text"))
+    is_large = "text IS NULL AND features IS NULL"
+    if not pages.where(is_large).count():
+        return pages
+    in_parts = split_collections(pages.where(is_large).select("file_id", "path"))
+    return pages.where(f"NOT ({is_large})").unionByName(in_parts, allowMissingColumns=True)
+
+
 def parse_pages(files: DataFrame) -> DataFrame:
     """Add each file's ``features``. They are null if its ``text`` is not a JSON object with a features array."""
-    return evaluate_once(files, "features", f"{parse_object('text', 'features: array<variant>')}.features")
+    parsed = evaluate_once(files, "features", f"{parse_object('text', 'features: array<variant>')}.features")
+    return parsed.selectExpr("*", "0L AS features_before")
 
 
 def features_of(pages: DataFrame, types: Iterable[str] = AREA_TYPES) -> DataFrame:
@@ -41,22 +58,25 @@ def features_of(pages: DataFrame, types: Iterable[str] = AREA_TYPES) -> DataFram
     The columns are ``document_id``, ``feature_no`` within it, ``feature_id``, the ``properties`` map and ``geom``.
     The geom is null unless it is of one of the ``types``. The spatial joins expect only areas and points.
     """
-    features = pages.selectExpr("file_id AS document_id", "posexplode(features) AS (_at, feature)")
-    return _unpack(features, types, "document_id", "_at + 1 AS feature_no")
+    features = pages.selectExpr("file_id AS document_id", "features_before", "posexplode(features) AS (_at, feature)")
+    return _unpack(features, types, "document_id", "features_before + _at + 1 AS feature_no")
 
 
 def read_feature_lines(spark: SparkSession, paths: Paths, types: Iterable[str] = AREA_TYPES) -> DataFrame:
     """:func:`features_of` files with one feature per line, whether or not a collection is written around them.
 
     Spark splits such files, so they can have any size. ``feature_no`` rises through a file, but with gaps. A line
-    that is cut off is an error.
+    that is cut off, or that holds a whole collection, is an error.
     """
     features = _feature_texts(spark, paths).selectExpr(
-        f"{file_id('_metadata.file_path')} AS document_id",
+        f"{landing.file_id('_metadata.file_path')} AS document_id",
         f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS feature_no",
         "value",
     )
-    return _unpack(evaluate_once(features, "feature", "parse_json(value)"), types, "document_id", "feature_no")
+    is_feature = "try_variant_get(feature, '$.type', 'string') = 'Feature'"
+    parsed = evaluate_once(features, "feature", "parse_json(value)")
+    checked = parsed.where(f"assert_true({is_feature}, 'A line holds more than one feature.') IS NULL")
+    return _unpack(checked, types, "document_id", "feature_no")
 
 
 def profile_properties(features: DataFrame, *group: str) -> DataFrame:
@@ -159,14 +179,12 @@ def read_written(spark: SparkSession, paths: Paths, properties: StructType | str
     declared = StructType.fromDDL(properties) if isinstance(properties, str) else properties
     schema = StructType.fromDDL(f"geometry {GEOM_TYPE}").add("properties", declared)
     # The writers put the geometry last, so a few more brackets give any type the nesting of a geom.
-    deepened = {}
-    for name, depth in DEPTHS.items():
-        start = f'"geometry":{{"type":"{name}","coordinates":'
-        opened = f"replace(value, '{start}', '{start}{'[' * (4 - depth)}')"
-        deepened[name] = f"concat(left({opened}, length(value) + {2 - depth}), '{']' * (4 - depth)}}}}}')"
-    written_type = """substring_index(substring_index(value, '"geometry":{"type":"', -1), '"', 1)"""
-    text = f"IF(endswith(value, ']]]]}}}}') OR endswith(value, ':[]}}}}'), NULL, {_by_type(written_type, deepened)})"
-    feature = F.from_json(F.expr(f"coalesce({text}, value)"), schema)
+    text = "value"
+    for depth in (3, 2, 1):
+        names = "|".join(name for name in DEPTHS if DEPTHS[name] == depth)
+        geometry = rf'("geometry":\{{"type":"(?:{names})","coordinates":)(\[.+\])(?=\}}\}}\z)'
+        text = f"regexp_replace({text}, {literal(geometry)}, '$1{'[' * (4 - depth)}$2{']' * (4 - depth)}')"
+    feature = F.from_json(F.expr(text), schema)
     return evaluate_once(lines, "feature", feature).selectExpr(
         *lines.drop("value").columns, "feature.properties.*", "feature.geometry AS geom"
     )
@@ -184,7 +202,8 @@ def _by_type(type_name: str, values: Mapping[str, str]) -> str:
 
 def _unpack(features: DataFrame, types: Iterable[str], *carried: str) -> DataFrame:
     def as_geom(name: str) -> str:
-        nested = f"try_variant_get(feature, '$.geometry.coordinates', '{'array<' * DEPTHS[name]}double{'>' * DEPTHS[name]}')"
+        data_type = "array<" * DEPTHS[name] + "double" + ">" * DEPTHS[name]
+        nested = f"try_variant_get(feature, '$.geometry.coordinates', '{data_type}')"
         for _ in range(4 - DEPTHS[name]):
             nested = f"filter(array({nested}), members -> size(members) > 0)"
         return f"named_struct('type', '{name}', 'coordinates', coalesce({nested}, array()))"

@@ -20,7 +20,7 @@ from tidemark.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
 
-# A larger CSV file is not given to one task, but is read line by line in splits.
+# A larger file is not given to one task, but is read in splits.
 MAX_WHOLE_FILE_BYTES = 64 << 20
 
 _BYTES_PER_TASK = 64 << 20
@@ -29,32 +29,33 @@ _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, paths: Paths, load_time: datetime | None = None, whole_up_to: int = 2**31) -> DataFrame:
+def read_files(spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
     """One row per file that has any content: ``file_id``, ``path``, ``received_at`` and ``text``.
 
-    Paths may be files, folders or globs; one that does not exist is an error. A file of more than ``whole_up_to``
-    bytes is not opened, and its ``text`` is null.
+    Paths may be files, folders or globs; one that does not exist is an error. A file that is too large for one
+    task is not opened: its ``text`` is null, and it is left to :func:`read_lines`.
     """
     files = _scan(spark, paths)
     # Spark would start a task for every few dozen files, however tiny they are.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return _decode(files, _time_of_run(load_time), whole_up_to).coalesce(tasks)
+    return _decode(files, _time_of_run(load_time)).coalesce(tasks)
 
 
-def stream_files(spark: SparkSession, folder: str, whole_up_to: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`read_files` for the files that keep landing in a folder or in its subfolders."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     in_utc = "convert_timezone(current_timezone(), 'UTC', CAST(modificationTime AS TIMESTAMP_NTZ))"
-    return _decode(reader.load(folder), in_utc, whole_up_to)
+    return _decode(reader.load(folder), in_utc)
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """The lines of large files, read in splits: the columns of ``files``, ``line`` and its sortable ``place``."""
+def read_lines(files: DataFrame, line_end: str = "\n") -> DataFrame:
+    """The lines of large files, read in splits: their columns, ``line``, its sortable ``place``, and ``file_bytes``."""
     paths = [as_pattern(row.path) for row in files.select("path").collect()]
-    lines = files.sparkSession.read.text(paths, lineSep="\n").selectExpr(
+    lines = files.sparkSession.read.text(paths, lineSep=line_end).selectExpr(
         f"{_path_of('_metadata.file_path')} AS path",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS place",
         "value AS line",
+        "_metadata.file_size AS file_bytes",
     )
     # There is one row per path, and the paths have just been collected.
     return lines.join(files.hint("broadcast"), "path")
@@ -118,7 +119,7 @@ def _path_of(uri: str) -> str:
     return rf"url_decode(replace(regexp_replace({uri}, r'\Afile:/+', 'file:/'), '+', '%2B'))"
 
 
-def _decode(files: DataFrame, default_time: str, whole_up_to: int) -> DataFrame:
+def _decode(files: DataFrame, default_time: str) -> DataFrame:
     stamp = f"nullif(regexp_extract(path, r'{_FILE_NAME}', 2), '')"
     identity = (
         f"{file_id('path')} AS file_id",
@@ -126,7 +127,9 @@ def _decode(files: DataFrame, default_time: str, whole_up_to: int) -> DataFrame:
         f"""coalesce(to_timestamp_ntz({stamp}, "{_TIME_FORMAT}"), {default_time}) AS received_at""",
     )
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
-    opened = files.where(f"length <= {whole_up_to}").selectExpr(*identity, f"string({without_byte_order_mark}) AS text")
-    if not files.isStreaming and estimated_bytes(files) <= whole_up_to:
+    opened = files.where(f"length <= {MAX_WHOLE_FILE_BYTES}").selectExpr(
+        *identity, f"string({without_byte_order_mark}) AS text"
+    )
+    if not files.isStreaming and estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
         return opened
-    return opened.union(files.where(f"length > {whole_up_to}").selectExpr(*identity, "NULL"))
+    return opened.union(files.where(f"length > {MAX_WHOLE_FILE_BYTES}").selectExpr(*identity, "NULL"))

@@ -71,7 +71,9 @@ class Table:
         """Swap the contents for ``rows``, which may be derived from the table itself."""
         version = self._current()
         if change_id not in version.change_ids:
-            self._add(replace(version, schema=StructType(), partition_by=list(partition_by), folders=[]), rows, change_id)
+            self._add(
+                replace(version, schema=StructType(), partition_by=list(partition_by), folders=[]), rows, change_id
+            )
 
     def append(self, rows: DataFrame, change_id: str | None = None, by_position: bool = False) -> None:
         """Add rows, creating the table if needed.
@@ -101,7 +103,9 @@ class Table:
             kept = self._scan(touched, version.schema).drop("_folder").join(outgoing, outgoing.columns, "left_anti")
             incoming = kept if incoming is None else kept.unionByName(incoming, allowMissingColumns=True)
         if incoming is not None:
-            self._add(replace(version, folders=[name for name in version.folders if name not in touched]), incoming, change_id)
+            self._add(
+                replace(version, folders=[name for name in version.folders if name not in touched]), incoming, change_id
+            )
 
     def compact(self) -> None:
         """Rewrite many small appends as well-sized files."""

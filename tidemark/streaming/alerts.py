@@ -55,10 +55,14 @@ def damage_alerts(store: Store, reports: DataFrame) -> DataStreamWriter:
             "report_id IS NOT NULL AND (reading.event_at < known.event_at) IS NOT TRUE"
             " AND reading.value <> coalesce(known.value, false)"
         )
-        alerts = changes.selectExpr("report_id", "flag", "bin", "IF(reading.value, 'onset', 'cleared') AS alert", "reading.event_at")
+        alerts = changes.selectExpr(
+            "report_id", "flag", "bin", "IF(reading.value, 'onset', 'cleared') AS alert", "reading.event_at"
+        )
         # The memory moves on only after the alerts are stored, so a replay compares with the same memory.
         store[DAMAGE_ALERTS].append(alerts, change_id)
-        store[DAMAGE_MEMORY].replace(aggregate(history, ["bin"], **{flag: f"max({flag})" for flag in DAMAGE_FLAGS}), change_id)
+        store[DAMAGE_MEMORY].replace(
+            aggregate(history, ["bin"], **{flag: f"max({flag})" for flag in DAMAGE_FLAGS}), change_id
+        )
 
     return into_store(readings, store, DAMAGE_ALERTS, alert)
 
@@ -120,7 +124,9 @@ def inspection_follow_ups(store: Store, reports: DataFrame, messages: DataFrame)
     def match(arrived: DataFrame, change_id: str) -> None:
         concurrently(
             store.spark,
-            lambda: store[ROOF_REPORTS].append(arrived.where("report_id IS NOT NULL").select(claims.columns), change_id),
+            lambda: store[ROOF_REPORTS].append(
+                arrived.where("report_id IS NOT NULL").select(claims.columns), change_id
+            ),
             lambda: store[VISITS].append(arrived.where("report_id IS NULL").select(visits.columns), change_id),
         )
         touched = arrived.select(place).distinct()

@@ -39,7 +39,9 @@ def district_counts(store: Store, reports: DataFrame, footprints: DataFrame, dis
     return into_store(valid_reports(reports).select("bin", *FLAGS), store, LIVE_DISTRICT_COUNTS, add, lazily=True)
 
 
-def damage_windows(store: Store, reports: DataFrame, length: str = "6 hours", slide: str = "3 hours") -> DataStreamWriter:
+def damage_windows(
+    store: Store, reports: DataFrame, length: str = "6 hours", slide: str = "3 hours"
+) -> DataStreamWriter:
     """Keep damage counts per ZIP code in sliding windows of observation time. Late reports are counted apart."""
     windowed = _observed(reports).withColumn("window", F.window("reported_at", length, slide))
     counts = aggregate(
@@ -72,17 +74,22 @@ def report_bursts(store: Store, reports: DataFrame, gap_hours: int = 2, min_repo
     reached = f"max(last_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
     def merge(singles: DataFrame, change_id: str) -> None:
-        slots = aggregate(singles, ["bin", f"{slot_number('first_at', gap_hours * 3600)} AS slot"], **totals).drop("slot")
+        slots = aggregate(
+            singles, ["bin", f"{slot_number('first_at', gap_hours * 3600)} AS slot"], **totals
+        ).drop("slot")
         touched = materialize(singles.select("bin").distinct())
         stretches = store[REPORT_RUNS].read_or_empty(slots.schema).join(touched, "bin", "left_semi").unionByName(slots)
-        numbered = stretches.selectExpr("*", f"first_at > {reached} + INTERVAL {gap_hours} HOURS AS is_break").selectExpr(
-            "*", f"count_if(is_break) OVER ({in_time}) AS run"
-        )
+        marked = stretches.selectExpr("*", f"first_at > {reached} + INTERVAL {gap_hours} HOURS AS is_break")
+        numbered = marked.selectExpr("*", f"count_if(is_break) OVER ({in_time}) AS run")
         store[REPORT_RUNS].exchange(touched, aggregate(numbered, ["bin", "run"], **totals).drop("run"), change_id)
         store[REPORT_BURSTS].replace(store[REPORT_RUNS].read().where(f"n_reports >= {min_reports}"), change_id)
 
     singles = _observed(reports).selectExpr(
-        "bin", "reported_at AS first_at", "reported_at AS last_at", "1 AS n_reports", f"int({HAS_DAMAGE}) AS n_damage_reports"
+        "bin",
+        "reported_at AS first_at",
+        "reported_at AS last_at",
+        "1 AS n_reports",
+        f"int({HAS_DAMAGE}) AS n_damage_reports",
     )
     return into_store(singles, store, REPORT_BURSTS, merge)
 

@@ -37,7 +37,9 @@ def inspection_ingest(store: Store, messages: DataFrame) -> DataStreamWriter:
             "water_depth_in AS max_water_depth_in",
         )
         so_far = store[PLACARD_TOTALS].read_or_empty(added.schema).unionByName(added)
-        totals = aggregate(so_far, group, **sums_of("n_inspections", "n_flooded"), max_water_depth_in="max(max_water_depth_in)")
+        totals = aggregate(
+            so_far, group, **sums_of("n_inspections", "n_flooded"), max_water_depth_in="max(max_water_depth_in)"
+        )
         concurrently(
             store.spark,
             lambda: store[INSPECTIONS].append(inspections, change_id),

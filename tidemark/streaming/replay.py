@@ -19,7 +19,7 @@ _FILE_BYTES = 8 << 20
 
 
 class Replay:
-    """Files that are held back in a scratch folder, and a ``stream`` that sees each wave of them once it is released."""
+    """Files held back in a scratch folder, and a ``stream`` that sees each wave of them once it is released."""
 
     def __init__(self, spark: SparkSession, hold: Callable[[str], object], watch: Callable[[str], DataFrame]):
         folder = scratch_folder(spark, "replay")
@@ -34,7 +34,9 @@ class Replay:
     def of_table(cls, table: DataFrame, *order: str) -> Replay:
         """A table's rows in equal waves that follow each other by ``order``."""
         in_order = table.repartitionByRange(WAVES * (1 + estimated_bytes(table) // (WAVES * _FILE_BYTES)), *order)
-        return cls(table.sparkSession, in_order.write.parquet, table.sparkSession.readStream.schema(table.schema).parquet)
+        return cls(
+            table.sparkSession, in_order.write.parquet, table.sparkSession.readStream.schema(table.schema).parquet
+        )
 
     @classmethod
     def of_files(cls, archive: DataFrame, extension: str) -> Replay:
