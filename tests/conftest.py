@@ -5,9 +5,12 @@ other tables too, pass ``--dataset sf0.01``, which is looked up in the folder th
 """
 
 import os
+from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import town
 from tests.support.storm import Storm
@@ -30,6 +33,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "6g",
         # The tables are tiny, so the JVM's quick compiler alone is faster than waiting for the thorough one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -61,6 +65,12 @@ def large_storm(data_root) -> Storm:
     return Storm(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, storm) -> Callable[[Callable], DataFrame]:
+    """Runs a plan on the dataset, but only once however many tests look at its result."""
+    return cache(lambda plan: plan(spark, storm.folder))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")

@@ -46,20 +46,20 @@ def test_address_points_joined_to_their_footprints(spark, storm):
     assert_rows(steps.spatial_join_grid(spark, storm.folder), expected)
 
 
-def test_damage_counts_in_batch_and_streaming(spark, storm):
+def test_damage_counts_in_batch_and_streaming(spark, result_of, storm):
     expected = district_counts(storm.valid, storm.footprints, storm.districts)
-    assert_rows(districts.district_damage_counts(spark, storm.folder), expected)
-    assert_rows(streams.stream_district_counts(spark, storm.folder), expected)
+    assert_rows(result_of(districts.district_damage_counts), expected)
+    assert_rows(result_of(streams.stream_district_counts), expected)
     totals = steps.count_by_geometry(spark, storm.folder).select("district_id", "total_reports")
     assert_rows(totals, [row[:2] for row in expected])
 
 
-def test_each_weekly_refresh_equals_a_full_count(spark, storm):
+def test_each_weekly_refresh_equals_a_full_count(result_of, storm):
     expected = []
     for monday in {r.received_at.date() - timedelta(r.received_at.weekday()) for r in storm.reports}:
         so_far = [r for r in storm.valid if r.received_at.date() < monday + timedelta(7)]
         expected += [(monday, *row) for row in district_counts(so_far, storm.footprints, storm.districts)]
-    assert_rows(districts.refresh_district_counts(spark, storm.folder), expected)
+    assert_rows(result_of(districts.refresh_district_counts), expected)
 
 
 def test_every_report_is_accounted_for(spark, storm):

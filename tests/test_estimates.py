@@ -100,7 +100,7 @@ def test_weighed_votes(spark, storm):
     assert_rows(estimates.weigh_conflicting_reports(spark, storm.folder), expected)
 
 
-def test_streamed_alerts_equal_a_pass_in_arrival_order(spark, storm):
+def test_streamed_alerts_equal_a_pass_in_arrival_order(result_of, storm):
     memory, expected = {}, []
     for r in sorted(storm.valid, key=lambda r: (r.received_at, r.report_id)):
         for flag in DAMAGE:
@@ -109,7 +109,7 @@ def test_streamed_alerts_equal_a_pass_in_arrival_order(spark, storm):
             if value is not None and moment >= since:
                 memory[r.bin, flag] = value, moment
                 expected += [(r.report_id, flag, r.bin, "onset" if value else "cleared", moment)] * (value != known)
-    assert_rows(streams.stream_damage_alerts(spark, storm.folder), expected)
+    assert_rows(result_of(streams.stream_damage_alerts), expected)
 
 
 def test_red_placards_are_predicted(spark, large_storm):

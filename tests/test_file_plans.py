@@ -27,8 +27,8 @@ def test_ingest_that_keeps_undecidable_records(spark, storm):
     assert_rows(steps.ingest_reports(spark, storm.folder), [row[1:] for row in storm.stored_records(ALL_VERDICTS)])
 
 
-def test_streaming_ingest(spark, storm):
-    assert_rows(streams.stream_ingest_report_files(spark, storm.folder), storm.stored_records(ALL_VERDICTS))
+def test_streaming_ingest(result_of, storm):
+    assert_rows(result_of(streams.stream_ingest_report_files), storm.stored_records(ALL_VERDICTS))
 
 
 def test_interrupted_ingest_equals_one_run(spark, storm):

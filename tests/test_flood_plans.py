@@ -113,12 +113,12 @@ def test_zones(spark, storm):
     assert_rows(floods.flood_zones(spark, storm.folder), expected)
 
 
-def test_each_building_is_alerted_once(spark, storm):
+def test_each_building_is_alerted_once(result_of, storm):
     alerts = {}
     for f, e in sorted(storm.wetted, key=lambda pair: (pair[1].observed_at, pair[1].extent_id)):
         alerts.setdefault(f.bin, (f.bin, e.extent_id, e.survey_id, e.observed_at, e.depth_ft))
     alerts.pop(None, None)
-    assert_rows(streams.stream_flood_alerts(spark, storm.folder), alerts.values())
+    assert_rows(result_of(streams.stream_flood_alerts), alerts.values())
 
 
 def test_unified_sources(spark, storm):

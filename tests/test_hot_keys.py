@@ -39,8 +39,8 @@ def as_if_huge(spark, monkeypatch):
         geocoding.link_building_identities,
     ],
 )
-def test_plans_give_the_same_rows_at_any_size(spark, storm, request, plan):
-    expected = rows_of(plan(spark, storm.folder))
+def test_plans_give_the_same_rows_at_any_size(spark, storm, result_of, request, plan):
+    expected = rows_of(result_of(plan))
     request.getfixturevalue("as_if_huge")
     assert_rows(plan(spark, storm.folder), expected)
 

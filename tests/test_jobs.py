@@ -144,9 +144,9 @@ def test_a_release_merges_into_a_layer_with_inferred_columns(store, data):
     assert store[layers.FOOTPRINTS].read().join(inserted, "footprint_id").count() == inserted.count() > 0
 
 
-def test_recovery_moves_each_report_once(spark, store, data, storm, crash):
+def test_recovery_moves_each_report_once(spark, result_of, store, data, storm, crash):
     by_address = {row[0]: row[3] for row in storm.query(sql.statement("geocode_reports"))[1]}
-    by_location = {row[0]: row[2] for row in rows_of(geocoding.assign_bin_by_location(spark, storm.folder))}
+    by_location = {row[0]: row[2] for row in rows_of(result_of(geocoding.assign_bin_by_location))}
     expected = []
     for r in (r for r in storm.reports if [name for name, ok in outcomes(r).items() if not ok] == ["bin"]):
         found = [(by_address[r.report_id] or "", "address"), (by_location.get(r.report_id) or "", "location")]
@@ -181,7 +181,7 @@ def test_a_load_is_merged_into_the_building_state_once(store, data, storm):
     assert store[incremental.BUILDING_STATE].read().selectExpr("sum(n_reports)").first()[0] == len(storm.valid)
 
 
-def test_a_stopped_refresh_counts_nothing_twice(spark, store, data, storm, crash, tmp_path):
+def test_a_stopped_refresh_counts_nothing_twice(result_of, store, data, storm, crash, tmp_path):
     def refresh(reports):
         return incremental.refresh_district_counts(
             store, reports, data.footprints(), data.districts(), str(tmp_path / "out")
@@ -192,9 +192,9 @@ def test_a_stopped_refresh_counts_nothing_twice(spark, store, data, storm, crash
     with pytest.raises(InterruptedError):
         refresh(data.reports())
     refresh(data.reports())
-    assert_rows(refresh(data.reports()), rows_of(districts.refresh_district_counts(spark, storm.folder)))
+    assert_rows(refresh(data.reports()), rows_of(result_of(districts.refresh_district_counts)))
     published = [feature["properties"].values() for feature in json.loads((tmp_path / "out").read_text())["features"]]
-    assert_rows(districts.district_damage_counts(spark, storm.folder), published)
+    assert_rows(result_of(districts.district_damage_counts), published)
 
 
 def test_a_new_edition_by_district_has_nothing_stale(store, data, storm):
@@ -221,8 +221,8 @@ def test_a_new_edition_by_district_has_nothing_stale(store, data, storm):
         (streams.stream_batch_alerts, "flagged_batches"),
     ],
 )
-def test_a_stream_that_dies_in_a_wave_ends_the_same(spark, storm, crash, monkeypatch, plan, table):
-    expected, deaths = rows_of(plan(spark, storm.folder)), []
+def test_a_stream_that_dies_in_a_wave_ends_the_same(spark, result_of, storm, crash, monkeypatch, plan, table):
+    expected, deaths = rows_of(result_of(plan)), []
 
     def with_restart(*writers) -> None:
         try:
@@ -253,6 +253,7 @@ def test_command_line_from_set_up_to_published_files(store, data, inbox, tmp_pat
         run("ingest", "--reports", inbox)
     run("watch", "--folder", inbox)
     run("publish", "--output", tmp_path / "out")
+    run("plan", "--name", "quality.approx_reporting_delay", "--tables", data.data_dir)
     run("status")
     assert "storm_damage\t2\n" in capsys.readouterr().out
     for name in (publish.REPORTS_FILE, publish.DISTRICT_COUNTS_FILE):

@@ -114,7 +114,7 @@ def test_thinned_rings_are_close_and_minimal(spark, storm):
         assert len(kept) <= 4 or not any(can_bridge(ring, *leap) for leap in zip(kept, kept[2:]))
 
 
-def test_bins_assigned_by_location(spark, storm):
+def test_bins_assigned_by_location(result_of, storm):
     known, expected = {f.bin for f in storm.footprints} - {None, PLACEHOLDER}, []
     for r in (r for r in storm.reports if r.bin not in known and in_region(r)):
         spot = point(r.longitude, r.latitude)
@@ -123,7 +123,7 @@ def test_bins_assigned_by_location(spark, storm):
         ]
         tied = [row for row in near if row[2] <= min(30, min(other[2] for other in near) + 1e-6)]
         expected.append((r.report_id, *min(tied, default=(None, None, None))))
-    assert_rows(geocoding.assign_bin_by_location(spark, storm.folder), expected, tolerance=1e-7)
+    assert_rows(result_of(geocoding.assign_bin_by_location), expected, tolerance=1e-7)
 
 
 def test_coordinates_checked_against_the_footprint(spark, storm):

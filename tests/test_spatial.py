@@ -1,5 +1,6 @@
 """The spatial operators on awkward shapes, on every size of shape, and on crowds."""
 
+import math
 import random
 
 import pytest
@@ -140,6 +141,14 @@ def test_repairing_twice_equals_repairing_once(spark, storm):
     assert_rows(shapes.repair_shapes(once).collect(), once.collect())
 
 
+def test_positions_that_are_not_numbers_stop_nothing(spark):
+    spoiled = [{"type": "Polygon", "coordinates": [[[[0.0, 0.0], [1.0, odd], [0.0, 1.0]]]]} for odd in (None, math.nan)]
+    rows = layer(spark, "id", spoiled)
+    assert spatial.meeting_join(rows, layer(spark, "other", [RING])).isEmpty()
+    assert shapes.repair_shapes(rows).where("size(geom.coordinates) > 0").isEmpty()
+    assert_rows(shapes.audit_shapes(rows, ["id"]), [(0, "open_ring", 1), (1, "open_ring", 1)])
+
+
 def test_projection_matches_published_values(spark):
     """The worked example of Snyder's manual on the Clarke 1866 ellipsoid, and the Long Island zone's own origin."""
     example = LambertConformalConic((33, 45), 23, -96, semi_major_axis=6378206.4, inverse_flattening=294.9786982)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +71,14 @@ def deploy(store: Store, options: argparse.Namespace) -> None:
     deployment.deploy(store, options.footprints, options.districts, options.reports, options.output, options.on_unknown)
 
 
+def run_plan(store: Store, options: argparse.Namespace) -> None:
+    """Run one of the ready-made plans on a folder of tables, and store the result under its name."""
+    module, _, name = options.name.partition(".")
+    plan = getattr(import_module(f"tidemark.plans.{module}"), name)
+    store[name].replace(plan(store.spark, options.tables))
+    store[name].read().show()
+
+
 def status(store: Store, options: argparse.Namespace) -> None:
     """Print the size of every table."""
     for name, rows in store.row_counts().items():
@@ -82,6 +91,8 @@ _OPTIONS = {
     "reports": {"nargs": "+", "required": True, "metavar": "PATH", "help": "CSV files, folders or globs"},
     "folder": {"required": True, "help": "the folder in which CSV files land"},
     "output": {"required": True, "metavar": "FOLDER", "help": "where the two GeoJSON files go"},
+    "name": {"required": True, "help": "a function of tidemark.plans, e.g. floods.flood_zones"},
+    "tables": {"required": True, "metavar": "FOLDER", "help": "the input tables, one <table>.parquet each"},
     "on-unknown": {"choices": ["quarantine", "drop"], "default": "quarantine", "help": "for rows with a null verdict"},
     "max-records": {"type": int, "default": layers.DEFAULT_MAX_RECORDS, "help": "the most footprints to load"},
     "refresh": {"action": "store_true", "help": "replace layers that are already stored"},
@@ -96,6 +107,7 @@ _COMMANDS = {
     "watch": (watch, ["folder", "on-unknown", "every"]),
     "publish": (publish_geojson, ["output"]),
     "deploy": (deploy, ["footprints", "districts", "reports", "output", "on-unknown"]),
+    "plan": (run_plan, ["name", "tables"]),
     "status": (status, []),
 }
 

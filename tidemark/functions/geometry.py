@@ -49,7 +49,7 @@ def make_box(min_lon: str, min_lat: str, max_lon: str, max_lat: str) -> str:
 
 def box_of(geom: str = "geom") -> str:
     """The bounds of all positions. Null without a position, or with one that is not finite."""
-    lons, lats = (f"array(transform({positions(geom)}, p -> get(p, {axis})))" for axis in (0, 1))
+    lons, lats = (f"array(transform({positions(geom)}, p -> nvl(get(p, {axis}), double('nan'))))" for axis in (0, 1))
     bounds = make_box("array_min(x)", "array_min(y)", "array_max(x)", "array_max(y)")
     usable = is_finite("b.max_lon - b.min_lon + b.max_lat - b.min_lat")
     return f"get(filter(zip_with({lons}, {lats}, (x, y) -> {bounds}), b -> {usable}), 0)"

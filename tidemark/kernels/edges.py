@@ -43,7 +43,9 @@ def read_edges(column: pa.Array) -> Edges:
         shape = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
         row, column = row[shape], column.flatten()
     part, ring, *ends = (field.to_numpy(zero_copy_only=False) for field in column.flatten())
-    return Edges(row, np.cumsum(run_starts(shape, part)), np.cumsum(run_starts(shape, part, ring)), ring > 0, *ends)
+    edges = Edges(row, np.cumsum(run_starts(shape, part)), np.cumsum(run_starts(shape, part, ring)), ring > 0, *ends)
+    is_finite = np.isfinite(sum(ends))
+    return edges if is_finite.all() else edges.take(is_finite)
 
 
 def sort_key(row: np.ndarray, value: np.ndarray) -> np.ndarray:

@@ -42,7 +42,8 @@ def repair_shapes(layer: DataFrame) -> DataFrame:
     A single simple ring, which most shapes are, only has to be tidied and turned. The rest are rebuilt.
     """
     only_ring = "IF(size(flatten(geom.coordinates)) = 1, flatten(geom.coordinates)[0], NULL)"
-    inspected = _inspected(evaluate_once(layer, "_ring", only_ring), "_found", "_ring")
+    drawn = evaluate_once(layer, "geom", f"IF({geo.box_of()} IS NULL, NULL, geom)")
+    inspected = _inspected(evaluate_once(drawn, "_ring", only_ring), "_found", "_ring")
     intricate = "IF(_found.is_simple, NULL, geom.coordinates)"
     closed = "filter(concat(_ring, slice(_ring, 1, 1)), (p, i) -> i = 0 OR p <> _ring[i - 1])"
     tidied = f"array(array(IF(_found.direction > 0, {closed}, reverse({closed}))))"

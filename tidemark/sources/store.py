@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +24,9 @@ from tidemark.functions.text import identifier, literal
 from tidemark.runtime import scratch_folder
 from tidemark.sources.filesystem import FileSystem
 
+# A table recognises the ids of this many of its latest changes.
+REMEMBERED_CHANGES = 2_000
+
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -51,7 +56,7 @@ class Table:
         return self._current().number > 0
 
     def change_ids(self) -> list[str]:
-        """The named changes applied so far, oldest first."""
+        """The latest named changes, oldest first."""
         return self._current().change_ids
 
     def read(self) -> DataFrame:
@@ -136,20 +141,29 @@ class Table:
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=version.partition_by or None)
         self._commit(replace(version, schema=schema, folders=[*version.folders, folder]), change_id)
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
+
     def _current(self) -> _Version:
-        names = self._files.names_in(f"{self.path}/versions")
-        if not names:
+        """Versions are numbered without gaps, so the last one is found by bisection instead of a long listing."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        latest = bisect_left(range(1, beyond), True, key=is_unused)
+        if not latest:
             return _Version()
-        stored = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}"))
+        stored = json.loads(self._files.read_text(self._version_file(latest)))
         return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _commit(self, changed: _Version, change_id: str | None) -> None:
         stored = vars(changed) | {
             "number": changed.number + 1,
             "schema": changed.schema.toNullable().jsonValue(),
-            "change_ids": changed.change_ids + ([change_id] if change_id else []),
+            "change_ids": changed.change_ids[-REMEMBERED_CHANGES:] + ([change_id] if change_id else []),
         }
-        self._files.write_text(f"{self.path}/versions/{stored['number']:012d}.json", json.dumps(stored))
+        self._files.write_text(self._version_file(stored["number"]), json.dumps(stored))
 
 
 class Store:
