@@ -8,13 +8,19 @@ from tidemark.functions.geometry import has_shape
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.overlay import covered_area, covered_area_by_tiles
 from tidemark.operators.rollup import aggregate, sums_of
-from tidemark.operators.spatial import meeting_join, nearest_join, shapes_of, within_join
+from tidemark.operators.spatial import distinct_shapes, meeting_join, nearest_join, shapes_of, within_join
 from tidemark.runtime import collect_bounded, materialize
 
 # A survey is a flight over the whole area, so there are few. Jobs that list them all fail beyond this.
 MAX_SURVEYS = 100_000
 
 
+def distinct_extents(extents: DataFrame) -> DataFrame:
+    """Each survey's different shapes, with their ``n_copies`` and these copies' lowest id, depth and first time."""
+    merged = {"extent_id": "min(extent_id)", "depth_ft": "max(depth_ft)", "observed_at": "min(observed_at)"}
+    return materialize(distinct_shapes(extents, "survey_id", n_copies="count(*)", **merged).drop("shape_key"))
+
+
 def submerged_footprints(footprints: DataFrame, extents: DataFrame) -> DataFrame:
     """The pairs in which the whole footprint lies in that one extent."""
     pairs = within_join(shapes_of(footprints, "footprint_id", "bin"), shapes_of(extents, "extent_id", "survey_id"))
@@ -27,12 +33,15 @@ def reached_footprints(footprints: DataFrame, extents: DataFrame) -> DataFrame:
 
 
 def affected_bins(footprints: DataFrame, extents: DataFrame) -> DataFrame:
-    """One row per survey and building that its water reached."""
+    """One row per survey and building that its water reached. Copies of an extent are searched once, but all count."""
+    parties = """stack(2, false, footprint_id, 1L, double(NULL), CAST(NULL AS TIMESTAMP_NTZ),
+        true, extent_id, n_copies, depth_ft, observed_at) AS (is_extent, id, n, depth_ft, observed_at)"""
+    reached = reached_footprints(footprints, distinct_extents(extents))
     return aggregate(
-        reached_footprints(footprints, extents),
+        reached.selectExpr("survey_id", "bin", parties).distinct(),
         ["survey_id", "bin"],
-        n_footprints="count(DISTINCT footprint_id)",
-        n_extents="count(DISTINCT extent_id)",
+        n_footprints="count_if(NOT is_extent)",
+        n_extents="sum(IF(is_extent, n, 0))",
         max_depth_ft="max(depth_ft)",
         first_observed_at="min(observed_at)",
     )
@@ -40,9 +49,9 @@ def affected_bins(footprints: DataFrame, extents: DataFrame) -> DataFrame:
 
 def footprint_cover(footprints: DataFrame, extents: DataFrame, min_m2: float = 1) -> DataFrame:
     """How much of each footprint was under water in each survey. Ground under several extents counts once."""
-    cover = covered_area(footprints, extents, "footprint_id", "survey_id").withColumnRenamed("covered_m2", "wet_m2")
-    return cover.where(f"wet_m2 >= {min_m2}").selectExpr(
-        "survey_id", "footprint_id", "wet_m2", "least(wet_m2 / subject_m2, 1) AS wet_share"
+    cover = covered_area(footprints, distinct_extents(extents), "footprint_id", "survey_id")
+    return cover.where(f"covered_m2 >= {min_m2}").selectExpr(
+        "survey_id", "footprint_id", "covered_m2 AS wet_m2", "least(covered_m2 / subject_m2, 1) AS wet_share"
     )
 
 
@@ -50,7 +59,7 @@ def district_cover(districts: DataFrame, extents: DataFrame) -> DataFrame:
     """The exact flooded area of every district that has a shape, in every survey."""
     drawn = districts.where(has_shape())
     every_pair = drawn.selectExpr("district_id", f"explode({_survey_ids(extents)}) AS survey_id")
-    flooded = covered_area_by_tiles(drawn, extents, "district_id", "survey_id")
+    flooded = covered_area_by_tiles(drawn, distinct_extents(extents), "district_id", "survey_id")
     return every_pair.join(flooded, every_pair.columns, "left").selectExpr(
         *every_pair.columns, "coalesce(covered_m2, 0) AS flooded_m2"
     )

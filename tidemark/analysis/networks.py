@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tidemark.analysis.floods import distinct_extents
 from tidemark.analysis.geocoding import with_address_key
 from tidemark.functions.geometry import shape_key
 from tidemark.operators.components import with_component, with_component_totals
@@ -34,8 +35,7 @@ def attached_blocks(valid: DataFrame, footprints: DataFrame) -> DataFrame:
 
 def water_bodies(extents: DataFrame, footprints: DataFrame) -> DataFrame:
     """Each survey's extents merged into connected zones, with the footprints that each zone reaches."""
-    shapes = distinct_shapes(extents, "survey_id", node="min(extent_id)", n_copies="count(*)", depth_ft="max(depth_ft)")
-    shapes = materialize(shapes)
+    shapes = distinct_extents(extents).withColumnRenamed("extent_id", "node")
     links = meeting_join(
         shapes_of(shapes, "node AS a", "survey_id AS survey_a"),
         shapes_of(shapes, "node AS b", "survey_id AS survey_b"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.analysis.floods import reached_footprints
+from tidemark.analysis.floods import distinct_extents, reached_footprints
 from tidemark.analysis.geocoding import with_address_key
 from tidemark.functions.rules import in_range
 from tidemark.operators.joins import lookup_join
@@ -124,7 +124,7 @@ def _traits(footprints: DataFrame) -> DataFrame:
 
 def _buildings(footprints: DataFrame, extents: DataFrame) -> DataFrame:
     water = aggregate(
-        reached_footprints(footprints, extents),
+        reached_footprints(footprints, distinct_extents(extents)),
         ["bin"],
         n_wettings="count(*)",
         depth_ft=f"max(IF({in_range('depth_ft', (0, 100))}, depth_ft, NULL))",

@@ -6,6 +6,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,22 +81,22 @@ class Ingest:
         judged, refused = self.judge_records(self.csv.read(self.store.spark, paths, load_time))
         self.append(judged, refused)
         verdicts = judged.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)", "count_if(is_valid IS NULL)")
-        added, n_refused, totals = concurrently(
-            self.store.spark, verdicts.first, refused.count, lambda: self.store.row_counts(
-                self.valid_table, self.invalid_table
-            )
-        )
+        table_sizes = partial(self.store.row_counts, self.valid_table, self.invalid_table)
+        added, n_refused, totals = concurrently(self.store.spark, verdicts.first, refused.count, table_sizes)
         report = LoadReport(*added, n_refused, totals[self.valid_table], totals[self.invalid_table])
         log.log(logging.WARNING if n_refused else logging.INFO, "%s; refusals are listed in %s", report, REFUSED_FILES)
         return report
 
     def load_rows(self, reports: DataFrame, change_id: str | None = None) -> None:
         """Load reports that are already a table, from any source."""
-        self.append(self.intake.judge(reports), change_id=change_id)
+        self.append(materialize(self.intake.judge(reports)), change_id=change_id)
 
     def judge_records(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The judged CSV records of the sound files, and the files that are refused. Nothing is stored yet."""
-        return self.intake.judge(records_of_sound_files(records)), faulty_files(records)
+        """The judged CSV records of the sound files, and the files that are refused.
+
+        The verdicts are checkpointed, so the hooks run once, and one that fails does so before anything is stored.
+        """
+        return materialize(self.intake.judge(records_of_sound_files(records))), faulty_files(records)
 
     def append(self, judged: DataFrame, refused: DataFrame | None = None, change_id: str | None = None) -> None:
         """Route judged rows to the two tables. Under a ``change_id`` each table takes them only once."""
@@ -141,9 +142,9 @@ class ResumableIngest(Ingest):
             if not paths:
                 return
 
-        judged, refused = self.judge_records(
-            self.csv.read(spark, paths).join(pending, ["file_id", "path"], "left_semi")
-        )
+        # Of several files with one id only the first is loaded. ``pending`` is no larger than the folder listing.
+        records = self.csv.read(spark, paths).join(F.broadcast(pending), ["file_id", "path"], "left_semi")
+        judged, refused = self.judge_records(records)
         unknown = aggregate(judged, ["file_id"], n_unknown="count_if(is_valid IS NULL)")
         outcomes = pending.join(refused.drop("path"), "file_id", "left").join(unknown, "file_id", "left")
         file_log = outcomes.selectExpr(

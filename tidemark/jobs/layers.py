@@ -13,7 +13,8 @@ from tidemark.functions.text import identifier, matches
 from tidemark.functions.values import json_as, parse_text
 from tidemark.operators.columns import with_columns
 from tidemark.operators.grid import box_pairs, with_box
-from tidemark.operators.rollup import aggregate, sums_of
+from tidemark.operators.joins import lookup_join
+from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import lowest_rows
 from tidemark.runtime import concurrently, evaluate_once, materialize
 from tidemark.sources import geojson
@@ -121,11 +122,17 @@ def index_footprints(store: Store, footprints: DataFrame) -> DataFrame:
 
 def search_windows(index: DataFrame, windows: DataFrame, key: str) -> DataFrame:
     """For each window, given by ``key`` and ``box``: the indexed footprints that meet it and that lie in it."""
-    hits = box_pairs(index.select("footprint_id", "box"), windows.select(key, "box")).selectExpr(
-        key, "footprint_id", "1 AS n_meeting", f"int({geo.box_within('left_box', 'right_box')}) AS n_inside"
+    windows = materialize(windows.select(key, "box"))
+    found = aggregate(
+        box_pairs(index.select("footprint_id", "box"), windows.select("box").distinct()),
+        ["right_box AS box"],
+        meeting="count(*)",
+        inside=f"count_if({geo.box_within('left_box', 'right_box')})",
+        first_footprint_id="min(footprint_id)",
+    )
+    return lookup_join(windows, found, ["box"], "left").selectExpr(
+        key, "coalesce(meeting, 0) AS n_meeting", "coalesce(inside, 0) AS n_inside", "first_footprint_id"
     )
-    with_misses = hits.unionByName(windows.select(key), allowMissingColumns=True)
-    return aggregate(with_misses, [key], **sums_of("n_meeting", "n_inside"), first_footprint_id="min(footprint_id)")
 
 
 def merge_footprint_release(store: Store, paths: Paths) -> DataFrame:

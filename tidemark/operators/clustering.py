@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import METRES_PER_LAT, METRES_PER_LON, squared_metres
 from tidemark.operators.components import with_component_totals
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import balanced_join, lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import evaluate_once, materialize
+from tidemark.runtime import evaluate_once, materialize, shuffle_partitions
 
 Point = tuple[float, float]
 
@@ -23,8 +23,17 @@ _STEPS = ", ".join(f"struct({x}, {y})" for x in (-1, 0, 1) for y in (-1, 0, 1))
 NINE_CELLS = f"inline(array({_STEPS})) AS (step_x, step_y)"
 
 
+def sites_of(points: DataFrame, /, **measures: str) -> DataFrame:
+    """One checkpointed row per different point, with ``measures`` over its rows."""
+    sites = aggregate(points, ["lon", "lat"], **measures)
+    return materialize(sites.repartition(shuffle_partitions(points.sparkSession), "lon", "lat"))
+
+
 def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
-    """Each site with every site at most ``metres`` away, itself included, as the struct ``other``."""
+    """Each site with every site at most ``metres`` away, itself included, as the struct ``other``.
+
+    A crowded spot has very many pairs. They are spread over tasks, but should be aggregated and not stored.
+    """
     reach = metres + 0.001
     x, y = f"floor(lon / {reach / METRES_PER_LON!r}D)", f"floor(lat / {reach / METRES_PER_LAT!r}D)"
     at_home = sites.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
@@ -32,7 +41,7 @@ def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
         "other", f"{x} + step_x AS _x", f"{y} + step_y AS _y"
     )
     is_close = f"sqrt({squared_metres('lon - other.lon', 'lat - other.lat')}) <= {metres}"
-    return at_home.join(visiting.hint("merge"), ["_x", "_y"]).where(is_close).drop("_x", "_y")
+    return balanced_join(at_home, visiting, ["_x", "_y"], 2 * sites.count()).where(is_close).drop("_x", "_y")
 
 
 def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours: int) -> DataFrame:
@@ -40,18 +49,21 @@ def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours:
 
     A cluster is named by the lowest key of its core, and a border row joins the lowest cluster it neighbours.
     """
-    sites = aggregate(points, ["lon", "lat"], site=f"min({key})", weight="count(*)")
-    pairs = materialize(
-        close_pairs(sites, metres).selectExpr("lon", "lat", "site", "other.site AS other", "other.weight")
-    )
-    degrees = aggregate(pairs, ["site", "lon", "lat"], n_neighbours="sum(weight)")
-    cores = materialize(degrees.where(f"n_neighbours >= {min_neighbours}").select("site"))
-
-    links = pairs.where("site < other").join(cores, "site").join(cores.toDF("other"), "other").select("site", "other")
-    clusters = with_component_totals(cores, "site", links, cluster_id="min(site)")
-    reached = aggregate(
-        pairs.join(clusters.toDF("other", "cluster_id"), "other"), ["site"], cluster_id="min(cluster_id)"
+    sites = sites_of(points, site=f"min({key})", weight="count(*)")
+    # The cores in a patch this small are all neighbours, so patches stand for them in the search for clusters.
+    side = 0.7 * metres
+    patch = f"floor(lon * {METRES_PER_LON / side!r}D) * {2**32} + floor(lat * {METRES_PER_LAT / side!r}D) AS patch"
+    counted = aggregate(close_pairs(sites, metres), ["site", "lon", "lat"], n_neighbours="sum(other.weight)")
+    degrees, is_core = materialize(counted.selectExpr("*", patch)), f"n_neighbours >= {min_neighbours}"
+
+    beside_cores = close_pairs(degrees, metres).where(f"other.{is_core}")
+    beside = materialize(
+        beside_cores.selectExpr("site", "n_neighbours", "patch AS own_patch", "other.patch").distinct()
     )
+    patches = aggregate(degrees.where(is_core), ["patch"], lowest_core="min(site)")
+    links = beside.where(is_core).select("own_patch", "patch")
+    clusters = with_component_totals(patches, "patch", links, cluster_id="min(lowest_core)")
+    reached = aggregate(beside.join(clusters, "patch"), ["site"], cluster_id="min(cluster_id)")
     kind = f"IF(n_neighbours >= {min_neighbours}, 'core', IF(cluster_id IS NULL, 'noise', 'border'))"
     labelled = degrees.join(reached, "site", "left").selectExpr(
         "lon", "lat", "CAST(n_neighbours AS INT) AS n_neighbours", f"{kind} AS kind", "cluster_id"
@@ -64,7 +76,7 @@ def choose_centres(points: DataFrame, k: int, seed: int = 0, max_gain: float = 0
 
     There are fewer than ``k`` only if there are fewer different points.
     """
-    sites = materialize(aggregate(points, ["lon", "lat"], weight="count(*)"))
+    sites = sites_of(points, weight="count(*)")
     first_sites = sites.limit(k + 1).collect()
     if len(first_sites) <= k:
         return sorted((site.lon, site.lat) for site in first_sites)

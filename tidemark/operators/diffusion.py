@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.geometry import METRES_PER_LAT, METRES_PER_LON
 from tidemark.kernels.graphs import solve_block
-from tidemark.operators.clustering import close_pairs
+from tidemark.operators.clustering import close_pairs, sites_of
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import materialize, shuffle_partitions
@@ -34,28 +34,24 @@ def spread_scores(points: DataFrame, key: str, score: str, metres: float, tolera
     """
     points = materialize(points)
     prior = points.selectExpr(f"coalesce(avg({score}), 0)").first()[0]
-    sites = aggregate(
+    sites = sites_of(
         points,
-        ["lon", "lat"],
         node=f"CAST(min({key}) AS BIGINT)",
         n_rows="count(*)",
         n_unknown=f"CAST(count_if({score} IS NULL) AS DOUBLE)",
         known_sum=f"coalesce(sum({score}), 0)",
     )
-    pairs = materialize(close_pairs(sites, metres))
-    nodes = aggregate(
-        pairs,
+    neighbourhoods = aggregate(
+        close_pairs(sites, metres),
         ["node", "lon", "lat", "n_unknown"],
         n_neighbours="sum(other.n_rows) - 1",
         target=f"n_unknown * ({prior!r}D + sum(other.known_sum))",
     )
+    nodes = materialize(neighbourhoods)
     # The unknown rows of a site share one score. Adding up their equations keeps the matrix symmetric.
-    coefficient = "n_unknown * IF(node = other, n_neighbours + 2 - n_unknown, -other_unknown)"
-    entries = (
-        pairs.where("n_unknown > 0 AND other.n_unknown > 0")
-        .selectExpr("node", "other.node AS other", "other.n_unknown AS other_unknown")
-        .join(nodes, "node")
-        .selectExpr("node", "other", f"{coefficient} AS coefficient", "target", "n_unknown", "lon", "lat")
+    coefficient = "n_unknown * IF(node = other.node, n_neighbours + 2 - n_unknown, -other.n_unknown)"
+    entries = close_pairs(nodes.where("n_unknown > 0"), metres).selectExpr(
+        "node", "other.node AS other", f"{coefficient} AS coefficient", "target", "n_unknown", "lon", "lat"
     )
     solved = nodes.join(_solve(materialize(entries), metres, tolerance), "node", "left")
     filled = lookup_join(points, solved.select("lon", "lat", "n_neighbours", "value"), ["lon", "lat"])

@@ -13,8 +13,9 @@ from tidemark.runtime import concurrently, estimated_bytes, shuffle_partitions
 
 # At most this many keys of a side are salted. Any others hold too small a share to stand out.
 MAX_HOT_KEYS = 500
-# A table below this size fits one task whole, whatever its keys are.
+# A table below these sizes fits one task whole, whatever its keys are.
 SMALL_TABLE_BYTES = 32 << 20
+FEW_JOIN_ROWS = 50_000
 
 
 def lookup_join(
@@ -37,10 +38,11 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(twins), F.expr(matching), how).drop("_salt", *twins.values())
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join of two large tables, either of which may have hot keys."""
-    hot = concurrently(left.sparkSession, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
-    left, right, keys = _salted(left, right, keys, *hot)
+def balanced_join(left: DataFrame, right: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """A shuffled inner join of two tables of about ``n_rows`` together, either of which may have hot keys."""
+    if n_rows > FEW_JOIN_ROWS:
+        hot = concurrently(left.sparkSession, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
+        left, right, keys = _salted(left, right, keys, *hot)
     return left.join(right.hint("merge"), keys).drop("_salt")
 
 

@@ -9,7 +9,7 @@ from tidemark.functions import geometry as geo
 from tidemark.kernels.slabs import common_area, dissolve
 from tidemark.operators.grid import box_pairs, with_box
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.spatial import look_through
+from tidemark.operators.spatial import look_through, shapes_of
 from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, spread, with_kernel
 
 # About the most covering shapes that are ever gathered in one row.
@@ -68,7 +68,7 @@ def gather_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
 def covered_area(subjects: DataFrame, covers: DataFrame, subject_key: str, cover_group: str) -> DataFrame:
     """Per small subject and group of covers: ``covered_m2`` by any of the group, and the subject's ``subject_m2``."""
     subjects = subjects.select(subject_key, "geom")
-    pieces = pieces_over(subjects, covers.select(cover_group, "geom"))
+    pieces = pieces_over(subjects, shapes_of(covers, cover_group))
     gathered = gather_pieces(pieces, [subject_key, cover_group]).join(subjects, subject_key)
     measured = with_area(with_area(gathered, "covered_m2", geo.edges_of(), "pieces"), "subject_m2", geo.edges_of())
     return measured.drop("geom", "pieces")
@@ -84,7 +84,7 @@ def covered_area_by_tiles(
     corners = f"array({west}, {south}), array({east}, {south}), array({east}, {north}), array({west}, {north})"
     tile_geom = f"named_struct('type', 'Polygon', 'coordinates', array(array(array({corners}))))"
 
-    shapes = evaluate_once(with_box(spread(covers.select(cover_group, "geom"))), "edges", geo.edges_of())
+    shapes = evaluate_once(with_box(spread(shapes_of(covers, cover_group))), "edges", geo.edges_of())
     bands = shapes.selectExpr("*", f"{geo.each_cell('box', 'lat', side)} AS tile_y")
     bands = evaluate_once(bands, "edges", f"filter(edges, e -> {geo.edge_reaches(south, north)})")
     tiled = bands.selectExpr("*", f"{geo.each_cell('box', 'lon', side)} AS tile_x")

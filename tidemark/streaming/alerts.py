@@ -12,7 +12,7 @@ from tidemark.operators.grid import with_box
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, max_before
-from tidemark.operators.spatial import shapes_of
+from tidemark.operators.spatial import distinct_shapes, shapes_of
 from tidemark.presets.inspections import accepted_messages
 from tidemark.presets.reports import DAMAGE_FLAGS, EVENT_TIME, HAS_REAL_BIN, RULES, valid_reports
 from tidemark.runtime import concurrently, materialize
@@ -72,14 +72,14 @@ def flood_alerts(store: Store, extents: DataFrame, footprints: DataFrame) -> Dat
     buildings = materialize(with_box(shapes_of(footprints, "footprint_id", "bin")))
 
     def alert(arrived: DataFrame, change_id: str) -> None:
-        earliest = "min(struct(observed_at, extent_id, survey_id, depth_ft))"
-        reached = aggregate(reached_footprints(buildings, arrived), ["bin"], first=earliest).select(
+        shapes = distinct_shapes(arrived, first="min(struct(observed_at, extent_id, survey_id, depth_ft))")
+        reached = aggregate(reached_footprints(buildings, materialize(shapes)), ["bin"], first="min(first)").select(
             "bin", "first.extent_id", "first.survey_id", "first.observed_at", "first.depth_ft"
         )
         table = store[FLOOD_ALERTS]
         table.append(reached.join(table.read_or_empty(reached.schema), "bin", "left_anti"), change_id)
 
-    return into_store(extents, store, FLOOD_ALERTS, alert)
+    return into_store(extents, store, FLOOD_ALERTS, alert, lazily=True)
 
 
 def batch_alerts(store: Store, reports: DataFrame, min_reports: int = 20) -> DataStreamWriter:
