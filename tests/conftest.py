@@ -19,6 +19,22 @@ from tidemark.sources.store import Store
 
 MADE_UP = "town"
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "6g",
+    "spark.ui.showConsoleProgress": "false",
+    # No result may depend on the session's zone, so the tests run in one with daylight saving time.
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+    # The tables are tiny, so the time goes to compiling and to creating files. These settings cut both.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", action="append", help="a folder in TEST_DATA_DIR to compare the plans on")
@@ -31,18 +47,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "3",
-        "spark.driver.memory": "6g",
-        # The tables are tiny, so the JVM's quick compiler alone is faster than waiting for the thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # No result may depend on the session's zone, so the tests run in one with daylight saving time.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    session = build_session("tidemark-tests", "local[*]", settings)
+    session = build_session("tidemark-tests", "local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

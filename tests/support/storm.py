@@ -47,9 +47,8 @@ def components(nodes, links) -> dict:
 
 def cleaned(text: str | None) -> str | None:
     def capital(letter: str) -> str:
-        return "ẞ" if letter == "ß" else next(
-            form for form in (letter.upper(), letter.title(), letter) if len(form) == 1
-        )
+        single = [form for form in (letter.upper(), letter.title(), letter) if len(form) == 1]
+        return "ẞ" if letter == "ß" else single[0]
 
     return text and "".join(map(capital, text)).strip(SPACES)
 

@@ -126,13 +126,12 @@ def _footprints(rng: random.Random) -> list[dict]:
         polygon([(0, 0), (9, 0), (9, 0), (5, 11), (0, 0)]),
     ]
     shapes += [on_map(rng.choice(kinds), rng.randrange(200, 830), rng.randrange(-10, 240)) for _ in range(130)]
+    odd_bins = [None, "1000003", "77", "10000031"]
     shapes += [shapes[70]] * 4 + [None, multi(), on_map(polygon(blob(rng, 20, 60)), 100, 300)]
     return [
         dict(
             footprint_id=number,
-            bin=PLACEHOLDER if number % 90 == 7 else _mostly(
-                rng, str(1000000 + number), None, "1000003", "77", "10000031"
-            ),
+            bin=PLACEHOLDER if number % 90 == 7 else _mostly(rng, str(1000000 + number), *odd_bins),
             building_name=_mostly(rng, None, 'The "Old" Mill', "Café\nAnnex"),
             built_year=_mostly(rng, rng.randrange(1880, 2024), None, 0, 2090),
             roof_height_ft=_mostly(rng, rng.uniform(10, 90), None, 0.0, 9999.0, math.nan),

@@ -7,10 +7,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.compare import assert_rows, frame, rows_of, settings
+from tests.support.compare import assert_rows, frame, rows_of
 from tests.support.plane import multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, on_map
 from tidemark.functions.geometry import GEOM_TYPE
+from tidemark.runtime import session_settings
 from tidemark.sources import filesystem, geojson, landing
 from tidemark.sources.csv import CsvFormat
 from tidemark.sources.landing import land_texts, list_files, read_files
@@ -25,6 +26,14 @@ FEATURES = [
 ]
 
 
+def in_splits_of(n_bytes: int) -> dict[str, str]:
+    return {
+        "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def parsed(spark, text: str, **options) -> list[tuple]:
     records = CsvFormat("name string, flag boolean, size double", **options).records(
         frame(spark, [(text,)], "text string")
@@ -65,7 +74,7 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
     csv, moment = CsvFormat("name string, flag boolean, size double"), datetime(2025, 1, 1)
     expected = rows_of(csv.read(spark, str(tmp_path), moment))
     monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 500)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+    with session_settings(spark, in_splits_of(700)):
         assert_rows(csv.read(spark, str(tmp_path), moment), expected)
 
 
@@ -148,7 +157,7 @@ def test_a_large_collection_read_in_splits_gives_the_same_features(spark, storm,
 
     expected = read()
     monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "0"}):
+    with session_settings(spark, in_splits_of(5000)):
         assert_rows(read(), expected)
 
 

@@ -2,17 +2,19 @@
 
 import random
 import statistics
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from tests.support.compare import assert_rows, frame, plan_of, rows_of, settings
+from tests.support.compare import assert_rows, frame, plan_of, rows_of
 from tests.support.storm import components, grouped
-from tidemark.operators import components as graphs
 from tidemark.operators import clustering, diffusion, joins, sequences, similarity
+from tidemark.operators import components as graphs
 from tidemark.operators.rollup import aggregate, top_per_group
 from tidemark.plans import geocoding, history, quality, streams
+from tidemark.runtime import session_settings
 
 
 @pytest.fixture
@@ -20,10 +22,10 @@ def as_if_huge(spark, monkeypatch):
     """Make every table count as too large to broadcast or to sort in one task."""
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(sequences, "FEW_ROWS", 0)
-    monkeypatch.setattr(sequences, "TOO_MANY_ROWS", 0)
+    monkeypatch.setattr(sequences.Sequences, "of", partial(sequences.Sequences.sliced, n_slices=8))
     monkeypatch.setattr(similarity, "MAX_BLOCK_TEXTS", 0)
     monkeypatch.setattr(graphs, "MAX_LINKS_IN_TASK", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
@@ -52,7 +54,7 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, how):
     joined = joins.lookup_join(facts, lookup, ["key"], how)
     assert_rows(joined, rows_of(facts.join(lookup, "key", how)))
 
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = {task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 7}
     assert len(tasks) >= 4
 
@@ -63,7 +65,7 @@ def test_running_values_cross_slices(spark):
         (rng.choice([5, 5, rng.randrange(12)]), at, rng.randrange(99) if rng.random() < 0.02 else None)
         for at in range(400)
     ]
-    scanned = sequences.Sequences.sliced(frame(spark, rows, "key int, at int, value int"), ["key"], ["at"]).scan(
+    scanned = sequences.Sequences.sliced(frame(spark, rows, "key int, at int, value int"), ["key"], ["at"], 8).scan(
         before=sequences.previous("value"),
         after=sequences.following("value"),
         total=sequences.sum_before("value"),
@@ -79,6 +81,13 @@ def test_running_values_cross_slices(spark):
     assert_rows(scanned.rows, expected)
 
 
+@pytest.mark.parametrize(("key", "is_sliced"), [("id % 100", False), ("IF(id % 2 = 0, 0, id)", True)])
+def test_rows_are_sliced_only_if_a_key_is_hot(spark, key, is_sliced):
+    rows = spark.range(3 * sequences.FEW_ROWS).selectExpr(f"{key} AS key", "id")
+    numbered = sequences.Sequences.of(rows, ["key"], ["id"]).scan(n_earlier=sequences.sum_before())
+    assert ("_slice" in plan_of(numbered.rows)) == is_sliced
+
+
 def test_exact_median_from_ranks(spark, as_if_huge):
     groups = {0: [4], 1: [1, 2], 2: [1, 1, 2, 2], 3: [1, 5, 5, 9], 4: [3, 3, 3, 8, 9], 5: [1, 2, 3, 4, 4, 4]}
     counts = aggregate(
@@ -135,6 +144,13 @@ def test_scores_settle_across_tiles_and_split_tiles(spark, monkeypatch, tile_rea
     assert_rows(result.select("id", "score"), enumerate([1.0, *inner, 0.0]), tolerance=1e-3)
 
 
+def test_a_crowded_spot_is_one_cluster_with_exact_neighbour_counts(spark):
+    crowd = [(number, -74 + number * 1e-8, 40.7) for number in range(2 * clustering.CROWDED_CELL)]
+    points = frame(spark, [*crowd, (-1, -73.0, 40.7)], "id int, lon double, lat double")
+    result = clustering.density_clusters(points, "id", 30, 4).select("id", "n_neighbours", "kind", "cluster_id")
+    assert_rows(result, [(-1, 1, "noise", None), *((row[0], len(crowd), "core", 0) for row in crowd)])
+
+
 @pytest.mark.parametrize(("different", "expected"), [(0, 0), (3, 3), (6, 5)])
 def test_centres_among_copies_of_few_points(spark, different, expected):
     points = frame(spark, [(-74 + number / 100, 40.7) for number in range(different)] * 50, "lon double, lat double")

@@ -18,9 +18,8 @@ EVERYWHERE = pa.StructArray.from_arrays([pa.array([bound]) for bound in (-999.0,
 
 thorough = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 corners = st.tuples(st.integers(0, 6), st.integers(0, 6))
-any_rings = st.lists(corners, min_size=3, max_size=6) | st.builds(
-    rectangle, *[st.integers(0, 3)] * 2, *[st.integers(1, 5)] * 2
-)
+rectangles = st.builds(rectangle, st.integers(0, 3), st.integers(0, 3), st.integers(1, 5), st.integers(1, 5))
+any_rings = st.lists(corners, min_size=3, max_size=6) | rectangles
 single_rings = any_rings.map(polygon)
 tangles = st.lists(st.lists(any_rings, min_size=1, max_size=2), min_size=1, max_size=2).map(
     lambda parts: multi(*(polygon(*part) for part in parts))

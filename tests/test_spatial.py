@@ -11,7 +11,7 @@ from tests.support.plane import Shape, multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, blob, on_map
 from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.functions.projection import LONG_ISLAND_FEET, LambertConformalConic
-from tidemark.operators import grid, joins, nearest, overlay, shapes, spatial
+from tidemark.operators import grid, nearest, overlay, shapes, spatial
 
 RING = polygon(rectangle(0, 0, 30), rectangle(10, 10, 10))
 CONTAINMENT = {
@@ -74,7 +74,7 @@ def test_joins_find_each_pair_once_whatever_the_sizes(spark, monkeypatch, limit,
 
 def test_crowded_cells_on_either_side_are_salted(spark, monkeypatch):
     monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(joins, "FEW_JOIN_ROWS", 0)
+    monkeypatch.setattr(grid, "FEW_SHAPES", 0)
     left, right = [0] * 40 + [100] * 30 + [200, 300], [0] * 20 + [100] + [200] * 30
     a, b = (
         layer(spark, key, [polygon(rectangle(x + 0.1, 0.1, 0.6)) for x in places]).repartition(8)
@@ -111,11 +111,8 @@ def test_nearest_shape_of_a_crowded_key(spark):
     points = [
         (key, *Shape(on_map(polygon([spot]))).points[0]) for key in ("crowded", "lone", "none") for spot in spots[90:]
     ]
-    result = nearest.with_distance_to_own(
-        frame(spark, points, "key string, longitude double, latitude double"), frame(
-            spark, geoms, f"key string, geom {GEOM_TYPE}"
-        ), "key"
-    )
+    located = frame(spark, points, "key string, longitude double, latitude double")
+    result = nearest.with_distance_to_own(located, frame(spark, geoms, f"key string, geom {GEOM_TYPE}"), "key")
     expected = [
         (
             key,

@@ -7,17 +7,21 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import METRES_PER_LAT, METRES_PER_LON, squared_metres
 from tidemark.operators.components import with_component_totals
 from tidemark.operators.joins import balanced_join, lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import evaluate_once, materialize, shuffle_partitions
+from tidemark.runtime import evaluate_once, materialize
 
 Point = tuple[float, float]
 
+# A grid cell with more sites than this makes enough pairs to be worth salting.
+CROWDED_CELL = 300
+
+_CELL = ["_x", "_y"]
 _STEPS = ", ".join(f"struct({x}, {y})" for x in (-1, 0, 1) for y in (-1, 0, 1))
 # Repeats a row for its own grid cell and the eight around it.
 NINE_CELLS = f"inline(array({_STEPS})) AS (step_x, step_y)"
@@ -25,8 +29,7 @@ NINE_CELLS = f"inline(array({_STEPS})) AS (step_x, step_y)"
 
 def sites_of(points: DataFrame, /, **measures: str) -> DataFrame:
     """One checkpointed row per different point, with ``measures`` over its rows."""
-    sites = aggregate(points, ["lon", "lat"], **measures)
-    return materialize(sites.repartition(shuffle_partitions(points.sparkSession), "lon", "lat"))
+    return materialize(aggregate(points, ["lon", "lat"], **measures))
 
 
 def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
@@ -41,7 +44,12 @@ def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
         "other", f"{x} + step_x AS _x", f"{y} + step_y AS _y"
     )
     is_close = f"sqrt({squared_metres('lon - other.lon', 'lat - other.lat')}) <= {metres}"
-    return balanced_join(at_home, visiting, ["_x", "_y"], 2 * sites.count()).where(is_close).drop("_x", "_y")
+    n_sites, fullest = aggregate(at_home, _CELL, n="count(*)").selectExpr("sum(n)", "coalesce(max(n), 0)").first()
+    if fullest > CROWDED_CELL:
+        pairs = balanced_join(at_home, visiting, _CELL, n_sites)
+    else:
+        pairs = at_home.join(visiting.hint("merge"), _CELL)
+    return pairs.where(is_close).drop(*_CELL)
 
 
 def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours: int) -> DataFrame:
@@ -83,15 +91,7 @@ def choose_centres(points: DataFrame, k: int, seed: int = 0, max_gain: float = 0
 
     centres = _first_guess(sites, k, seed) if k > 1 else [(first_sites[0].lon, first_sites[0].lat)]
     while True:
-        served = aggregate(
-            with_nearest_centre(sites, centres),
-            ["centre_lon", "centre_lat"],
-            lon="sum(weight * lon) / sum(weight)",
-            lat="sum(weight * lat) / sum(weight)",
-            weight="sum(weight)",
-            cost="sum(weight * squared_m)",
-            farthest="max(struct(squared_m, lon, lat))",
-        ).selectExpr("*", f"weight * {squared_metres('lon - centre_lon', 'lat - centre_lat')} AS gain").collect()
+        served = _service_by_centre(sites, centres)
         if len(served) == k and sum(row.gain for row in served) <= max_gain * sum(row.cost for row in served):
             return sorted(centres)
         moved = [(row.lon, row.lat) for row in served]
@@ -113,6 +113,21 @@ def with_nearest_centre(points: DataFrame, centres: list[Point]) -> DataFrame:
     return nearest.select(*points.columns, "_centre.*")
 
 
+def _service_by_centre(sites: DataFrame, centres: list[Point]) -> list[Row]:
+    """Per centre that serves any site: their mean, their cost, the gain from moving there, and the farthest one."""
+    served = aggregate(
+        with_nearest_centre(sites, centres),
+        ["centre_lon", "centre_lat"],
+        lon="sum(weight * lon) / sum(weight)",
+        lat="sum(weight * lat) / sum(weight)",
+        weight="sum(weight)",
+        cost="sum(weight * squared_m)",
+        farthest="max(struct(squared_m, lon, lat))",
+    )
+    gain = f"weight * {squared_metres('lon - centre_lon', 'lat - centre_lat')}"
+    return served.selectExpr("*", f"{gain} AS gain").collect()
+
+
 def _first_guess(sites: DataFrame, k: int, seed: int) -> list[Point]:
     in_metres = array_to_vector(F.expr(f"array(lon * {METRES_PER_LON}, lat * {METRES_PER_LAT})"))
     model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=15).fit(sites.withColumn("features", in_metres))

@@ -17,10 +17,10 @@ from tidemark.kernels.graphs import solve_block
 from tidemark.operators.clustering import close_pairs, sites_of
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import materialize, shuffle_partitions
+from tidemark.runtime import materialize, tasks_for
 
 # About how many matrix entries one task solves at a time.
-ENTRIES_PER_BLOCK = 2_000_000
+ENTRIES_PER_BLOCK = 1_000_000
 # The side of a tile and the width of its overlap, in neighbour distances.
 TILE_REACHES = 100
 OVERLAP_REACHES = 12
@@ -95,7 +95,7 @@ def _in_blocks(entries: DataFrame, metres: float) -> DataFrame:
     total, crowded = sizes.selectExpr(
         "coalesce(sum(n), 0)", f"collect_list(struct(tile, n)) FILTER (WHERE n > {ENTRIES_PER_BLOCK})"
     ).first()
-    n_blocks = max(shuffle_partitions(entries.sparkSession), math.ceil(total / ENTRIES_PER_BLOCK))
+    n_blocks = tasks_for(entries.sparkSession, total)
     shares = ", ".join(f"{row.tile}L, {math.ceil(row.n / ENTRIES_PER_BLOCK)}" for row in crowded)
 
     def block(east: int = 0, north: int = 0) -> str:

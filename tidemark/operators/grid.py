@@ -26,6 +26,8 @@ from tidemark.runtime import evaluate_once
 
 # The right side is broadcast only if its cells stay below this size even when no edge can be left out of any.
 MAX_BROADCAST_BYTES = 192 << 20
+# Beyond this many rows in all, crowded cells are looked for and salted.
+FEW_SHAPES = 50_000
 
 # Every size here is the exponent of a power of two, in degrees. A tier's cells are 2**3 times those of the one below.
 _TIER_STEP = 3
@@ -63,8 +65,10 @@ def box_pairs(left: DataFrame, right: DataFrame, contained: bool = False) -> Dat
     left_cells, right_cells = grid.left_cells(corner_only=contained), grid.right_cells()
     if grid.most_right_bytes() <= MAX_BROADCAST_BYTES:
         pairs = left_cells.join(F.broadcast(right_cells), _CELL)
+    elif (n_rows := grid.left.n_rows + grid.right.n_rows) > FEW_SHAPES:
+        pairs = balanced_join(left_cells, right_cells, _CELL, n_rows)
     else:
-        pairs = balanced_join(left_cells, right_cells, _CELL, grid.left.n_rows + grid.right.n_rows)
+        pairs = left_cells.join(right_cells.hint("merge"), _CELL)
 
     if contained:
         condition = geo.box_within("left_box", "right_box")

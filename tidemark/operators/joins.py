@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import identifier
 from tidemark.operators.columns import free_name
-from tidemark.runtime import concurrently, estimated_bytes, shuffle_partitions
+from tidemark.runtime import concurrently, estimated_bytes, shuffle_partitions, tasks_for
 
 # At most this many keys of a side are salted. Any others hold too small a share to stand out.
 MAX_HOT_KEYS = 500
-# A table below these sizes fits one task whole, whatever its keys are.
+# A table below this size fits one task whole, whatever its keys are.
 SMALL_TABLE_BYTES = 32 << 20
-FEW_JOIN_ROWS = 50_000
+# Going by size, Spark may put fewer rows than these into a single partition.
+UNDERSPLIT_ROWS = 2_000_000
 
 
 def lookup_join(
@@ -40,8 +41,14 @@ def lookup_join(
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     """A shuffled inner join of two tables of about ``n_rows`` together, either of which may have hot keys."""
-    if n_rows > FEW_JOIN_ROWS:
-        hot = concurrently(left.sparkSession, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
+    spark = left.sparkSession
+    hot = concurrently(spark, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
+    if any(hot) and n_rows < UNDERSPLIT_ROWS:
+        # Few rows can still make very many pairs. They need partitions to be salted by, and must stay apart afterwards.
+        n_tasks = tasks_for(spark, n_rows)
+        left, right, keys = _salted(left.repartition(n_tasks), right.repartition(n_tasks), keys, *hot)
+        left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
+    else:
         left, right, keys = _salted(left, right, keys, *hot)
     return left.join(right.hint("merge"), keys).drop("_salt")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tidemark.functions import geometry as geo
@@ -44,7 +46,7 @@ def _search(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """
     shapes = materialize(with_box(shapes).selectExpr("*", f"{geo.place_key('box')} AS place"))
     lowest, highest = shapes.selectExpr("coalesce(min(place), 0)", "coalesce(max(place), 0)").first()
-    top = -(-(lowest ^ highest).bit_length() // _BITS_PER_LEVEL) * _BITS_PER_LEVEL
+    top = math.ceil((lowest ^ highest).bit_length() / _BITS_PER_LEVEL) * _BITS_PER_LEVEL
     bounds = geo.make_box("min(box.min_lon)", "min(box.min_lat)", "max(box.max_lon)", "max(box.max_lat)")
     at_least = geo.squared_gap("box", geo.point_box(*_POINT))
     at_most = geo.squared_metres("corner[0] - longitude", "corner[1] - latitude")

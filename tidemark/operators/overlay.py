@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tidemark.kernels.slabs import common_area, dissolve
 from tidemark.operators.grid import box_pairs, with_box
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.spatial import look_through, shapes_of
-from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, spread, with_kernel
+from tidemark.runtime import evaluate_once, materialize, spread, tasks_for, with_kernel
 
 # About the most covering shapes that are ever gathered in one row.
 MAX_GATHERED = 32
@@ -36,9 +38,9 @@ def pieces_over(left: DataFrame, right: DataFrame, condition: str = "true") -> D
         f"""({condition}) AND left_box.min_lon < right_box.max_lon AND right_box.min_lon < left_box.max_lon
         AND left_box.min_lat < right_box.max_lat AND right_box.min_lat < left_box.max_lat"""
     )
-    near = look_through(pairs, "left_box").where("covered IS NOT FALSE")
-    with_edges = near.selectExpr("*", f"{geo.edges_of('left_geom')} AS left_edges", "beside AS piece")
-    return with_edges.drop("left_box", "right_box", "left_geom", "window", "beside", "covered")
+    near = look_through(pairs, "left_box").where("_covered IS NOT FALSE")
+    with_edges = near.selectExpr("*", f"{geo.edges_of('left_geom')} AS left_edges", "_beside AS piece")
+    return with_edges.drop("left_box", "right_box", "left_geom", "_window", "_beside", "_covered")
 
 
 def gather_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,7 +51,7 @@ def gather_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
     """
     pieces = materialize(pieces.select(*keys, "piece"))
     crowd = aggregate(pieces, keys, n="count(*)")
-    largest = crowd.selectExpr("coalesce(max(n), 0)").first()[0]
+    largest, total = crowd.selectExpr("coalesce(max(n), 0)", "coalesce(sum(n), 0)").first()
     if largest > MAX_GATHERED:
         pieces = pieces.distinct().join(materialize(crowd), keys)
         while largest > MAX_GATHERED:
@@ -59,9 +61,9 @@ def gather_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
                 *keys, "piece", f"ceil(n / {MAX_GATHERED})"
             )
             pieces = materialize(pieces.where(f"n <= {MAX_GATHERED}").union(dissolved))
-            largest = -(-largest // MAX_GATHERED)
+            largest = math.ceil(largest / MAX_GATHERED)
     # The rows are small and the work on them is not, so adaptive execution must not merge their partitions.
-    spread_out = pieces.repartition(shuffle_partitions(pieces.sparkSession), *keys)
+    spread_out = pieces.repartition(tasks_for(pieces.sparkSession, total), *keys)
     return aggregate(spread_out, keys, pieces="collect_list(piece)")
 
 

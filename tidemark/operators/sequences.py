@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import identifier
 from tidemark.operators.columns import with_columns
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import materialize, shuffle_partitions
+from tidemark.runtime import materialize, tasks_for
 
-# A key is never worth slicing below the first size and always beyond the second. In between it is sliced when
-# it exceeds an even share of the rows.
+# A key is sliced when it exceeds an even share of the rows, unless it has no more than these.
 FEW_ROWS = 20_000
-TOO_MANY_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -85,17 +83,24 @@ class Sequences:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
         """Measure the largest key and slice the rows if it is hot. Without keys they are always sliced."""
-        if keys:
-            sizes = aggregate(rows, keys, n="count(*)").selectExpr("coalesce(max(n), 0)", "coalesce(sum(n), 0)")
-            largest, total = sizes.first()
-            if largest <= min(max(FEW_ROWS, total / shuffle_partitions(rows.sparkSession)), TOO_MANY_ROWS):
-                return cls(rows, keys, order)
-        return cls.sliced(rows, keys, order)
+        if not keys:
+            return cls.sliced(rows, keys, order)
+        sizes = aggregate(rows, keys, n="count(*)").selectExpr("coalesce(max(n), 0)", "coalesce(sum(n), 0)")
+        largest, total = sizes.first()
+        n_tasks = tasks_for(rows.sparkSession, total)
+        if largest <= max(FEW_ROWS, total / n_tasks):
+            return cls(rows, keys, order)
+        return cls.sliced(rows, keys, order, n_tasks)
 
     @classmethod
-    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """The range limits come from a sample, so the slices are checkpointed before anything depends on them."""
-        by_range = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    def sliced(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_slices: int | None = None
+    ) -> Sequences:
+        """Cut the rows into ``n_slices``, or into as many as Spark finds right for their size.
+
+        The range limits come from a sample, so the slices are checkpointed before anything depends on them.
+        """
+        by_range = rows.repartitionByRange(*filter(None, [n_slices]), *keys, *order)
         return cls(materialize(by_range.selectExpr("*", "spark_partition_id() AS _slice")), keys, order)
 
     @property

@@ -52,13 +52,12 @@ def repair_shapes(layer: DataFrame) -> DataFrame:
         _polygons=f"IF(_found.is_simple, {tidied}, coalesce(_polygons, array()))",
     )
     geom_type = "IF(size(_polygons) = 1 AND geom.type = 'Polygon', 'Polygon', 'MultiPolygon')"
-    return with_columns(repaired, geom=f"named_struct('type', {geom_type}, 'coordinates', _polygons)").drop(
-        "_ring", "_found", "_polygons"
-    )
+    result = with_columns(repaired, geom=f"named_struct('type', {geom_type}, 'coordinates', _polygons)")
+    return result.drop("_ring", "_found", "_polygons", "box")
 
 
 def thin_shapes(layer: DataFrame, metres: float) -> DataFrame:
-    """Add ``thinned``, the geom with as few positions as stay within ``metres``, and the indices it ``kept``."""
+    """Add ``thinned``, the geom without the positions it can spare within ``metres``, and the indices ``kept``."""
     east, north = geo.METRES_PER_LON, geo.METRES_PER_LAT
 
     def kept_indices(column: pa.Array) -> pa.Array:

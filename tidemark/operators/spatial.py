@@ -23,7 +23,7 @@ from tidemark.runtime import evaluate_once, with_kernel
 # Distances that differ by no more than this are equal.
 TIE_METRES = 1e-6
 
-_WORKING_COLUMNS = ("left_box", "right_box", "left_geom", "right_edges", "window", "beside", "covered")
+_WORKING_COLUMNS = ("left_box", "right_box", "left_geom", "right_edges", "_window", "_beside", "_covered")
 
 
 def shapes_of(layer: DataFrame, *columns: str) -> DataFrame:
@@ -48,7 +48,7 @@ def with_point(df: DataFrame, lon: str = "longitude", lat: str = "latitude") ->
 def within_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """The pairs in which no point of the left shape is outside the right one and their interiors meet."""
     pairs = look_through(box_pairs(with_box(left), with_box(right), contained=True), "left_box")
-    return _settle_within(pairs.where("covered IS NOT FALSE"), "_holds").where("_holds").drop("_holds")
+    return _settle_within(pairs.where("_covered IS NOT FALSE"), "_holds").where("_holds").drop("_holds")
 
 
 def judge_within(pairs: DataFrame, name: str = "is_within") -> DataFrame:
@@ -66,10 +66,10 @@ def with_within(df: DataFrame, inner: str, outer: str, name: str = "is_within")
 def meeting_join(left: DataFrame, right: DataFrame, condition: str = "true") -> DataFrame:
     """The pairs of shapes that share at least one point. ``condition`` is applied before any geometry is."""
     pairs = box_pairs(with_box(left), with_box(right)).where(condition)
-    framed = pairs.selectExpr("*", f"{geo.common_box('left_box', 'right_box')} AS window")
-    near = look_through(framed, "window").where("covered IS NOT FALSE")
-    left_edges = geo.edges_beside(geo.edges_of("left_geom"), "window")
-    return _settle(near, "_holds", meets, left_edges, "beside", "window").where("_holds").drop("_holds")
+    framed = pairs.selectExpr("*", f"{geo.common_box('left_box', 'right_box')} AS _window")
+    near = look_through(framed, "_window").where("_covered IS NOT FALSE")
+    left_edges = geo.edges_beside(geo.edges_of("left_geom"), "_window")
+    return _settle(near, "_holds", meets, left_edges, "_beside", "_window").where("_holds").drop("_holds")
 
 
 def distance_join(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
@@ -111,16 +111,16 @@ def with_distance(df: DataFrame, a_edges: str, b_edges: str, box: str) -> DataFr
 
 
 def look_through(pairs: DataFrame, box: str) -> DataFrame:
-    """Add the right edges ``beside`` a box column, and whether that box is ``covered``, which is null at a border."""
-    trimmed = evaluate_once(pairs, "beside", geo.edges_beside("right_edges", box))
-    return evaluate_once(trimmed.drop("right_edges"), "covered", geo.box_is_covered("beside", box))
+    """Add the right edges ``_beside`` a box column, and whether that box is ``_covered``: null at a border."""
+    trimmed = evaluate_once(pairs, "_beside", geo.edges_beside("right_edges", box))
+    return evaluate_once(trimmed.drop("right_edges"), "_covered", geo.box_is_covered("_beside", box))
 
 
 def _settle_within(pairs: DataFrame, name: str) -> DataFrame:
-    return _settle(pairs, name, within, geo.edges_of("left_geom"), "beside")
+    return _settle(pairs, name, within, geo.edges_of("left_geom"), "_beside")
 
 
 def _settle(pairs: DataFrame, name: str, test: Callable, *arguments: str) -> DataFrame:
-    """Take the verdict from ``covered`` where that is known. The exact test gets no edges for those pairs."""
-    tested = with_kernel(pairs, name, test, "boolean", *(f"IF(covered IS NULL, {value}, NULL)" for value in arguments))
-    return tested.withColumn(name, F.expr(f"coalesce(covered, {name})")).drop(*_WORKING_COLUMNS)
+    """Take the verdict from ``_covered`` where that is known. The exact test gets no edges for those pairs."""
+    tested = with_kernel(pairs, name, test, "boolean", *(f"IF(_covered IS NULL, {value}, NULL)" for value in arguments))
+    return tested.withColumn(name, F.expr(f"coalesce(_covered, {name})")).drop(*_WORKING_COLUMNS)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,6 +31,9 @@ SESSION_DEFAULTS = {
 # Spark does not cut files into smaller splits than this.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
+_ROWS_PER_TASK = 1_000_000
+# A kernel needs many times its input in working memory, so it gets about this much at a time.
+_KERNEL_BYTES = 1 << 20
 _ALWAYS = "spark_partition_id() >= 0"
 
 
@@ -38,6 +43,19 @@ def build_session(app_name: str = "tidemark", master: str | None = None, setting
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Run with other session settings, and then with the earlier ones again."""
+    earlier = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that outlives any executor: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext
@@ -84,6 +102,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions to cut costly rows into: one per core at least, and more only as there are rows for them."""
+    return max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK)
+
+
 def evaluate_once(df: DataFrame, name: str, value: str | Column) -> DataFrame:
     """Add a costly column that later filters or several expressions read.
 
@@ -104,7 +127,10 @@ def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *a
     )
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        return kernel(*columns)
+        n_rows = len(columns[0])
+        step = 1 + n_rows * _KERNEL_BYTES // (1 + sum(column.nbytes for column in columns))
+        slices = ([column.slice(start, step) for column in columns] for start in range(0, n_rows or 1, step))
+        return pa.concat_arrays([kernel(*part) for part in slices])
 
     on_batch.__name__ = kernel.__name__
     return evaluate_once(prepared, name, F.arrow_udf(on_batch, result_type)(*inputs)).drop(*inputs)

@@ -22,7 +22,7 @@ class FileSystem:
         self._path = self._hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._mounted = self._fs.getUri().getScheme() == "file"
-        if self._mounted:
+        if self._mounted and "getRawFileSystem" in dir(self._fs):
             # Other programs read these files too, so they get no checksum files beside them.
             self._fs = self._fs.getRawFileSystem()
 

@@ -122,12 +122,12 @@ def inspection_follow_ups(store: Store, reports: DataFrame, messages: DataFrame)
     )
 
     def match(arrived: DataFrame, change_id: str) -> None:
+        new_claims = arrived.where("report_id IS NOT NULL").select(claims.columns)
+        new_visits = arrived.where("report_id IS NULL").select(visits.columns)
         concurrently(
             store.spark,
-            lambda: store[ROOF_REPORTS].append(
-                arrived.where("report_id IS NOT NULL").select(claims.columns), change_id
-            ),
-            lambda: store[VISITS].append(arrived.where("report_id IS NULL").select(visits.columns), change_id),
+            lambda: store[ROOF_REPORTS].append(new_claims, change_id),
+            lambda: store[VISITS].append(new_visits, change_id),
         )
         touched = arrived.select(place).distinct()
         waiting = store[ROOF_REPORTS].read().join(touched, place, "left_semi")

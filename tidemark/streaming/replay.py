@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidemark.runtime import estimated_bytes, scratch_folder
+from tidemark.runtime import estimated_bytes, scratch_folder, session_settings, shuffle_partitions
 from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.landing import land_texts, stream_files
 from tidemark.streaming.sink import catch_up
@@ -28,6 +28,7 @@ class Replay:
         self._files.make_folder(self._released)
         hold(self._held)
         self._names = sorted(self._files.names_in(self._held), key=lambda name: (len(name), name))
+        self.n_files = len(self._names)
         self.stream = watch(self._released)
 
     @classmethod
@@ -45,13 +46,17 @@ class Replay:
         return cls(spark, lambda folder: land_texts(archive, folder, extension), partial(stream_files, spark))
 
     def release(self, wave: int) -> None:
-        for name in self._names[wave * len(self._names) // WAVES : (wave + 1) * len(self._names) // WAVES]:
+        for name in self._names[wave * self.n_files // WAVES : (wave + 1) * self.n_files // WAVES]:
             self._files.move(f"{self._held}/{name}", f"{self._released}/{name}")
 
 
 def play(replays: Sequence[Replay], *writers: DataStreamWriter) -> None:
     """Release the waves one by one. The streams are restarted from their saved progress for each."""
-    for wave in range(WAVES):
-        for replay in replays:
-            replay.release(wave)
-        catch_up(*writers)
+    spark = replays[0].stream.sparkSession
+    # Adaptive execution cannot resize a stream that has state, so it gets no more partitions than there are files.
+    partitions = min(shuffle_partitions(spark), max(replay.n_files for replay in replays) or 1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for wave in range(WAVES):
+            for replay in replays:
+                replay.release(wave)
+            catch_up(*writers)
