@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tests.support import town
 from tests.support.storm import Storm
 from tidemark.runtime import build_session
-from tidemark.sources.store import Store
+from tidemark.sources.store import Store, Table
 
 MADE_UP = "town"
 
@@ -26,9 +26,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # No result may depend on the session's zone, so the tests run in one with daylight saving time.
     "spark.sql.session.timeZone": "Pacific/Auckland",
-    # The tables are tiny, so the time goes to compiling and to creating files. These settings cut both.
+    # The tables are tiny, so the time goes to planning and to creating files. These settings cut both.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
         " -Djdk.lang.Process.launchMechanism=vfork"
     ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -79,3 +79,22 @@ def result_of(spark, storm) -> Callable[[Callable], DataFrame]:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def crash(monkeypatch):
+    """Stop a job just before its ``nth`` change to the named table would take effect."""
+
+    def arm(table: str, nth: int = 1) -> None:
+        commit, seen = Table._commit, []
+
+        def failing(self, *arguments):
+            if self.path.endswith(f"/{table}"):
+                seen.append(self)
+                if len(seen) == nth:
+                    raise InterruptedError("made-up crash")
+            commit(self, *arguments)
+
+        monkeypatch.setattr(Table, "_commit", failing)
+
+    return arm

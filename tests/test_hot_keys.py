@@ -41,6 +41,7 @@ def as_if_huge(spark, monkeypatch):
         geocoding.link_building_identities,
     ],
 )
+@pytest.mark.slow
 def test_plans_give_the_same_rows_at_any_size(spark, storm, result_of, request, plan):
     expected = rows_of(result_of(plan))
     request.getfixturevalue("as_if_huge")
@@ -133,6 +134,7 @@ def test_edit_distance_join_misses_nothing_at_any_length(spark, request):
 
 
 @pytest.mark.parametrize(("tile_reaches", "entries_per_block"), [(8, 10_000), (100, 80)])
+@pytest.mark.slow
 def test_scores_settle_across_tiles_and_split_tiles(spark, monkeypatch, tile_reaches, entries_per_block):
     monkeypatch.setattr(diffusion, "TILE_REACHES", tile_reaches)
     monkeypatch.setattr(diffusion, "OVERLAP_REACHES", 3)

@@ -4,20 +4,17 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.plane import boxes_meet
 from tests.support.storm import PLACEHOLDER, outcomes
 from tidemark import cli
 from tidemark.jobs import corrections, incremental, ingest, layers, publish
-from tidemark.plans import districts, geocoding, sql, streams
+from tidemark.plans import districts, geocoding, sql
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.loading import both_report_tables
 from tidemark.presets.reports import IS_VALID, from_stored
-from tidemark.sources.store import Table
-from tidemark.streaming import replay
-from tidemark.streaming.sink import catch_up
 
 # Made-up deliveries: one with a valid, an invalid and an undecidable record, and one that is cut off.
 SOUND_FILE = """header
@@ -42,25 +39,6 @@ def inbox(tmp_path) -> Path:
     return folder
 
 
-@pytest.fixture
-def crash(monkeypatch):
-    """Stop a job just before its ``nth`` change to the named table would take effect."""
-
-    def arm(table: str, nth: int = 1) -> None:
-        commit, seen = Table._commit, []
-
-        def failing(self, *arguments):
-            if self.path.endswith(f"/{table}"):
-                seen.append(self)
-                if len(seen) == nth:
-                    raise InterruptedError("made-up crash")
-            commit(self, *arguments)
-
-        monkeypatch.setattr(Table, "_commit", failing)
-
-    return arm
-
-
 def test_a_load_reports_its_own_rows_and_the_totals(store, inbox):
     assert ingest.Ingest(store).load_files(str(inbox)) == ingest.LoadReport(1, 1, 1, 1, 1, 2)
     again = ingest.Ingest(store, on_unknown="drop").load_files([str(inbox / "sound.csv")])
@@ -122,6 +100,7 @@ def test_a_layer_is_loaded_once_and_can_be_searched_by_place(store, data, storm)
     )
 
 
+@pytest.mark.slow
 def test_a_release_merges_whole_or_not_at_all_and_only_once(store, data, crash):
     table, release = store[layers.FOOTPRINTS], data.land_pages("footprint_documents")
     table.replace(data.footprints())
@@ -181,6 +160,7 @@ def test_a_load_is_merged_into_the_building_state_once(store, data, storm):
     assert store[incremental.BUILDING_STATE].read().selectExpr("sum(n_reports)").first()[0] == len(storm.valid)
 
 
+@pytest.mark.slow
 def test_a_stopped_refresh_counts_nothing_twice(result_of, store, data, storm, crash, tmp_path):
     def refresh(reports):
         return incremental.refresh_district_counts(
@@ -197,6 +177,7 @@ def test_a_stopped_refresh_counts_nothing_twice(result_of, store, data, storm, c
     assert_rows(result_of(districts.district_damage_counts), published)
 
 
+@pytest.mark.slow
 def test_a_new_edition_by_district_has_nothing_stale(store, data, storm):
     publish.write_reports_by_district(store, data.valid_as_stored(), data.footprints(), data.districts())
     one_report = data.valid_as_stored().where(f"report_id = {storm.valid[0].report_id}")
@@ -207,36 +188,6 @@ def test_a_new_edition_by_district_has_nothing_stale(store, data, storm):
     assert [json.loads(line)["type"] for line in lines] == ["Feature"] * sum(row.n_features for row in manifest)
 
 
-@pytest.mark.parametrize(
-    ("plan", "table"),
-    [
-        (streams.stream_ingest_report_files, "storm_damage_invalid"),
-        (streams.stream_district_counts, "live_district_counts"),
-        (streams.stream_damage_windows, "damage_windows"),
-        (streams.stream_report_bursts, "report_bursts"),
-        (streams.stream_distinct_inspections, "daily_placard_totals"),
-        (streams.stream_damage_alerts, "damage_alert_memory"),
-        (streams.stream_inspection_follow_up, "follow_ups"),
-        (streams.stream_flood_alerts, "flood_alerts"),
-        (streams.stream_batch_alerts, "flagged_batches"),
-    ],
-)
-def test_a_stream_that_dies_in_a_wave_ends_the_same(spark, result_of, storm, crash, monkeypatch, plan, table):
-    expected, deaths = rows_of(result_of(plan)), []
-
-    def with_restart(*writers) -> None:
-        try:
-            catch_up(*writers)
-        except StreamingQueryException as death:
-            deaths.append(death)
-            catch_up(*writers)
-
-    monkeypatch.setattr(replay, "catch_up", with_restart)
-    crash(table, nth=2)
-    assert_rows(plan(spark, storm.folder), expected)
-    assert len(deaths) == 1
-
-
 def test_command_line_from_set_up_to_published_files(store, data, inbox, tmp_path, capsys):
     def run(*arguments) -> None:
         cli.main(["--store", store.path, *map(str, arguments)])

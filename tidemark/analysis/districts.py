@@ -33,14 +33,16 @@ def bins_in_districts(footprints: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def placement_by_geometry(footprints: DataFrame, districts: DataFrame) -> DataFrame:
-    """A row of ``bin`` and district ``shape_key`` for each time that a report on that bin is to be counted."""
-    return footprints_in_districts(footprints, districts, f"{shape_key()} AS shape_key").select("bin", "shape_key")
+    """How many ``times`` a report on each ``bin`` counts for each district geometry, named by its ``shape_key``."""
+    placed = footprints_in_districts(footprints, districts, f"{shape_key()} AS shape_key")
+    return aggregate(placed, ["bin", "shape_key"], times="count(*)")
 
 
 def counts_by_placement(valid: DataFrame, placement: DataFrame) -> DataFrame:
     """The five counts per district ``shape_key``."""
     per_bin = count_flags(valid, ["bin"], FLAG_COUNTS, "total_reports")
-    return aggregate(placement.join(per_bin, "bin"), ["shape_key"], **sums_of(*COUNTS))
+    weighted = {name: f"sum(times * {name})" for name in COUNTS}
+    return aggregate(placement.join(per_bin, "bin"), ["shape_key"], **weighted)
 
 
 def counts_with_geometry(counts: DataFrame, districts: DataFrame) -> DataFrame:

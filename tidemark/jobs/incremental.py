@@ -38,7 +38,7 @@ class Week(NamedTuple):
 
 
 def weeks_of(reports: DataFrame, moment: str = "received_at") -> Iterator[Week]:
-    """Each week that has reports, in order. Its rows are a range of ``moment``, which a scan can skip to."""
+    """Each week that has reports, in order."""
     spans = aggregate(reports, [f"{week_start(moment)} AS monday"], until=f"max({moment})")
     for monday, until in sorted(collect_bounded(spans, _MAX_WEEKS, "weeks")):
         yield Week(
@@ -101,11 +101,12 @@ def sketch_reported_buildings(store: Store, valid: DataFrame, load_id: str | Non
 
 def reported_buildings(store: Store) -> DataFrame:
     """Estimates of the different bins per ZIP code on each day and up to it, from the stored sketches alone."""
+    # A sketch that was never merged estimates by the order of its input. Merged with itself, it no longer does.
     days = aggregate(
         store[BUILDING_SKETCHES].read(),
         ["zip_code", "load_date"],
         n_reports="sum(n_reports)",
-        bins="hll_union_agg(bins)",
+        bins="hll_union_agg(hll_union(bins, bins))",
     )
     return days.selectExpr(
         "zip_code",

@@ -168,7 +168,7 @@ def count_by_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid reports per distinct district geometry."""
     data = Inputs(spark, data_dir)
     placement = districts.placement_by_geometry(data.footprints(), data.districts())
-    counts = placement.join(rollup.aggregate(data.valid(), ["bin"], total_reports="count(*)"), "bin")
+    counts = districts.counts_by_placement(data.valid(), placement)
     return _with_geom_summary(rollup.sum_by_geometry(counts, data.districts(), "district_id", ["total_reports"]))
 
 

@@ -3,6 +3,6 @@
 Each takes a streaming DataFrame and returns its writer, so the caller picks the source and the trigger. Progress
 is saved in the store, and every write is named after its micro-batch, so one that is replayed changes nothing.
 
-Reports arrive up to weeks late and must still count. No job therefore drops rows behind a watermark. State that
-grows with the number of buildings is kept in tables, where a hot building can be spread over many tasks.
+Reports arrive up to weeks late and must still count. No job therefore drops rows behind a watermark. What is known
+per building is kept in tables and not in Spark's state store, so that a hot building can be spread over many tasks.
 """
