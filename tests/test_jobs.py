@@ -1,6 +1,7 @@
 """What the jobs leave in the store when they are repeated, interrupted or given bad input."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,12 @@ from tests.support.plane import boxes_meet
 from tests.support.storm import PLACEHOLDER, outcomes
 from tidemark import cli
 from tidemark.jobs import corrections, incremental, ingest, layers, publish
+from tidemark.operators.validation import Intake, RuleSet
 from tidemark.plans import districts, geocoding, sql
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.loading import both_report_tables
 from tidemark.presets.reports import IS_VALID, from_stored
+from tidemark.sources.csv import CsvFormat
 
 # Made-up deliveries: one with a valid, an invalid and an undecidable record, and one that is cut off.
 SOUND_FILE = """header
@@ -47,6 +50,22 @@ def test_a_load_reports_its_own_rows_and_the_totals(store, inbox):
     assert both_report_tables(store).select("time_updated").distinct().count() == 2
 
 
+def test_another_kind_of_report_brings_its_own_format_rules_and_tables(store, tmp_path):
+    (tmp_path / "gauges.csv").write_text("gauge,depth\na,12\nb,999\nc,\n")
+    gauges = ingest.Ingest(
+        store,
+        csv=CsvFormat("gauge string, depth_in double"),
+        intake=Intake(RuleSet({"depth": "depth_in BETWEEN 0 AND 240"}), before=[lambda rows: rows.dropna()]),
+        valid_table="readings",
+        invalid_table="bad_readings",
+    )
+    gauges.load_files(str(tmp_path / "gauges.csv"), datetime(2024, 9, 16))
+    assert_rows(
+        store["readings"].read().select("gauge", "depth_in", "time_updated"), [("a", 12.0, datetime(2024, 9, 16))]
+    )
+    assert_rows(store["bad_readings"].read().select("gauge"), [("b",)])
+
+
 def test_a_missing_path_fails_before_anything_is_stored(store, inbox):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest.Ingest(store).load_files([str(inbox), str(inbox / "missing.csv")])

@@ -9,6 +9,7 @@ from tests.support import plane
 from tests.support.compare import assert_rows, frame, plan_of
 from tests.support.plane import Shape, multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, blob, on_map
+from tidemark import runtime
 from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.functions.projection import LONG_ISLAND_FEET, LambertConformalConic
 from tidemark.operators import grid, nearest, overlay, shapes, spatial
@@ -63,6 +64,7 @@ def test_containment_cases(spark):
 @pytest.mark.parametrize(("limit", "strategy"), [(1 << 30, "BroadcastHashJoin"), (0, "SortMergeJoin")])
 def test_joins_find_each_pair_once_whatever_the_sizes(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(runtime, "_KERNEL_BYTES", 20_000)
     left, right = of_all_sizes(1, 50), of_all_sizes(2, 45)
     pairs = [(i, j, a, b) for i, a in enumerate(map(Shape, left)) for j, b in enumerate(map(Shape, right))]
     meeting = spatial.meeting_join(layer(spark, "a", left), layer(spark, "b", right))

@@ -65,7 +65,8 @@ class Ingest:
     """Loads reports into a store. The defaults are those of storm reports; another kind brings its own.
 
     Rows whose verdict is null go to the invalid table, unless ``on_unknown`` is ``"drop"``. With ``keep_file_id``
-    each stored row says which file it came from.
+    each stored row says which file it came from. Hooks that are costly, may fail or are not deterministic call for
+    ``run_hooks_once``, which checkpoints the verdicts before either table is written.
     """
 
     store: Store
@@ -73,6 +74,7 @@ class Ingest:
     csv: CsvFormat = REPORT_CSV
     on_unknown: OnUnknown = "quarantine"
     keep_file_id: bool = False
+    run_hooks_once: bool = False
     valid_table: str = VALID
     invalid_table: str = INVALID
 
@@ -89,14 +91,11 @@ class Ingest:
 
     def load_rows(self, reports: DataFrame, change_id: str | None = None) -> None:
         """Load reports that are already a table, from any source."""
-        self.append(materialize(self.intake.judge(reports)), change_id=change_id)
+        self.append(self._judged(reports), change_id=change_id)
 
     def judge_records(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The judged CSV records of the sound files, and the files that are refused.
-
-        The verdicts are checkpointed, so the hooks run once, and one that fails does so before anything is stored.
-        """
-        return materialize(self.intake.judge(records_of_sound_files(records))), faulty_files(records)
+        """The judged CSV records of the sound files, and the files that are refused. Nothing is stored yet."""
+        return self._judged(records_of_sound_files(records)), faulty_files(records)
 
     def append(self, judged: DataFrame, refused: DataFrame | None = None, change_id: str | None = None) -> None:
         """Route judged rows to the two tables. Under a ``change_id`` each table takes them only once."""
@@ -111,6 +110,10 @@ class Ingest:
     def append_invalid(self, judged: DataFrame, change_id: str | None = None) -> None:
         self.store[self.invalid_table].append(self._stored(route_invalid(judged, self.on_unknown)), change_id)
 
+    def _judged(self, rows: DataFrame) -> DataFrame:
+        judged = self.intake.judge(rows)
+        return materialize(judged) if self.run_hooks_once else judged
+
     def _stored(self, rows: DataFrame) -> DataFrame:
         return as_stored(rows if self.keep_file_id else rows.drop("file_id"))
 

@@ -28,7 +28,7 @@ def free_name(name: str, taken: Iterable[str]) -> str:
 
 def sanitize_columns(df: DataFrame) -> DataFrame:
     """Lower-case the column names and turn their spaces into underscores. Names must stay distinct."""
-    names = ["_".join(name.lower().split(" ")) for name in df.columns]
+    names = [name.lower().replace(" ", "_") for name in df.columns]
     colliding = sorted({name for name in names if names.count(name) > 1})
     if colliding:
         raise ValueError(f"Several columns would be named {', '.join(colliding)}.")

@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import geometry as geo
-from tidemark.operators.joins import balanced_join
+from tidemark.operators.joins import UNDERSPLIT_ROWS, balanced_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once
 
-# The right side is broadcast only if its cells stay below this size even when no edge can be left out of any.
-MAX_BROADCAST_BYTES = 192 << 20
+# The right side is broadcast only if it is measured to be below the first size, and if its cells would stay below
+# the second even with no edge left out of any.
+MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_CELL_BYTES = 512 << 20
 # Beyond this many rows in all, crowded cells are looked for and salted.
 FEW_SHAPES = 50_000
 
@@ -38,8 +40,7 @@ _MAX_ROW_HALVINGS = 6
 
 _EDGE_BYTES = 64
 _ROW_BYTES = 256
-# A side of this many bytes keeps all cores busy, but may well come as a single split.
-_UNDERSPLIT_BYTES = range(3 << 20, 512 << 20)
+_EDGES_WORTH_SPREADING = 30_000
 
 _SIZE_OF_BOX = f"""CAST(greatest(floor(log2(greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat)) + 1.0001D),
     {_SMALLEST_SIZE}) AS INT)"""
@@ -63,7 +64,7 @@ def box_pairs(left: DataFrame, right: DataFrame, contained: bool = False) -> Dat
     """
     grid = _Grid(*_measure(left, right))
     left_cells, right_cells = grid.left_cells(corner_only=contained), grid.right_cells()
-    if grid.most_right_bytes() <= MAX_BROADCAST_BYTES:
+    if grid.right.n_bytes <= MAX_BROADCAST_BYTES and grid.most_right_bytes() <= MAX_BROADCAST_CELL_BYTES:
         pairs = left_cells.join(F.broadcast(right_cells), _CELL)
     elif (n_rows := grid.left.n_rows + grid.right.n_rows) > FEW_SHAPES:
         pairs = balanced_join(left_cells, right_cells, _CELL, n_rows)
@@ -102,6 +103,10 @@ class _Side:
     def n_rows(self) -> int:
         return sum(entry.n_rows for entry in self.classes)
 
+    @property
+    def n_bytes(self) -> int:
+        return sum(entry.n_bytes for entry in self.classes)
+
     @property
     def mean_edges(self) -> float:
         return sum(entry.n_edges for entry in self.classes) / max(self.n_rows, 1)
@@ -117,8 +122,9 @@ class _Side:
         by_tier = groupby(self.classes, lambda entry: max(math.ceil((entry.size - finest_limit) / _TIER_STEP), 0))
         return {tier: list(entries) for tier, entries in by_tier}
 
-    def spread(self) -> DataFrame:
-        if sum(entry.n_bytes for entry in self.classes) in _UNDERSPLIT_BYTES:
+    def spread(self, edges_per_row: float) -> DataFrame:
+        """Share the rows out over the cores if they are work enough for that, but may be a single split."""
+        if self.n_rows * max(edges_per_row, 1) >= _EDGES_WORTH_SPREADING and self.n_rows < UNDERSPLIT_ROWS:
             return self.rows.repartition(self.rows.sparkSession.sparkContext.defaultParallelism)
         return self.rows
 
@@ -166,7 +172,7 @@ class _Grid:
 
     def left_cells(self, corner_only: bool) -> DataFrame:
         """A left box that is to lie in a right one needs only the cell of its corner."""
-        sized = self._with_cell_size(self.left.spread(), "left", "right")
+        sized = self._with_cell_size(self.left.spread(self.right.mean_edges), "left", "right")
         if corner_only:
             cells = sized.selectExpr("*", *_CORNER_CELL)
         else:
@@ -174,7 +180,7 @@ class _Grid:
         return cells.withColumnsRenamed({"box": "left_box", "geom": "left_geom"})
 
     def right_cells(self) -> DataFrame:
-        shapes, has_geom = self.right.spread(), "geom" in self.right.rows.columns
+        shapes, has_geom = self.right.spread(self.right.mean_edges), "geom" in self.right.rows.columns
         if has_geom:
             shapes = evaluate_once(shapes, "_edges", geo.edges_of()).drop("geom")
         rows = self._with_cell_size(shapes, "right", "left").selectExpr("*", _EACH_ROW)

@@ -74,7 +74,7 @@ def run_full_deployment(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the reports so that none vanishes, and return the quarantined ones with their reasons."""
     store = Store.scratch(spark, "quarantine")
-    ingest.quarantine(store, Inputs(spark, data_dir).reports())
+    ingest.quarantine(store, spread(Inputs(spark, data_dir).reports()))
     held = store[ingest.QUARANTINE].read()
     return held.select("report_id", "batch_id", "time_updated", "verdict", "failed_rules", "unknown_rules")
 
@@ -82,7 +82,7 @@ def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_with_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the reports with common slips repaired first. Returns each as stored, and whether a repair rescued it."""
     store = Store.scratch(spark, "hooks")
-    ingest.Ingest(store, FORGIVING_INTAKE).load_rows(spread(Inputs(spark, data_dir).reports()))
+    ingest.Ingest(store, FORGIVING_INTAKE, run_hooks_once=True).load_rows(spread(Inputs(spark, data_dir).reports()))
     return from_stored(both_report_tables(store)).selectExpr(
         "report_id",
         "bin",

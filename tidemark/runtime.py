@@ -136,6 +136,18 @@ def with_kernel(df: DataFrame, name: str, kernel: Callable, result_type: str, *a
     return evaluate_once(prepared, name, F.arrow_udf(on_batch, result_type)(*inputs)).drop(*inputs)
 
 
+def for_each_row(df: DataFrame, action: Callable[..., None]) -> None:
+    """Have the executors call ``action`` with the values of each row. A task may be repeated, and so may a call."""
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                action(*(value.as_py() for value in values))
+        yield from ()
+
+    df.mapInArrow(on_batches, "done boolean").collect()
+
+
 def as_column(expression: str | Column) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 

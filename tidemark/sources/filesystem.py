@@ -8,7 +8,9 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from itertools import accumulate
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import SparkSession
+
+from tidemark.runtime import for_each_row
 
 _BUFFER_BYTES = 4 << 20
 
@@ -103,14 +105,14 @@ class FileSystem:
         offsets = accumulate(sizes, initial=len(start.encode()))
         placements = list(zip(sources, endings, offsets))
 
-        def copy(task: Row) -> None:
-            source, ending, offset = placements[task.id]
+        def copy(number: int) -> None:
+            source, ending, offset = placements[number]
             with open(source, "rb") as reader, open(target, "r+b") as writer:
                 writer.seek(offset)
                 shutil.copyfileobj(reader, writer, _BUFFER_BYTES)
                 writer.write(ending.encode())
 
-        self._spark.range(len(pieces), numPartitions=len(pieces)).foreach(copy)
+        for_each_row(self._spark.range(len(pieces), numPartitions=len(pieces)), copy)
 
     def _can_relink(self, folder: str) -> bool:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")

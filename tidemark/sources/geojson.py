@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -178,18 +179,23 @@ def read_written(spark: SparkSession, paths: Paths, properties: StructType | str
     lines = _feature_texts(spark, paths)
     declared = StructType.fromDDL(properties) if isinstance(properties, str) else properties
     schema = StructType.fromDDL(f"geometry {GEOM_TYPE}").add("properties", declared)
-    # The writers put the geometry last, so a few more brackets give any type the nesting of a geom.
-    text = "value"
-    for depth in (3, 2, 1):
-        names = "|".join(name for name in DEPTHS if DEPTHS[name] == depth)
-        geometry = rf'("geometry":\{{"type":"(?:{names})","coordinates":)(\[.+\])(?=\}}\}}\z)'
-        text = f"regexp_replace({text}, {literal(geometry)}, '$1{'[' * (4 - depth)}$2{']' * (4 - depth)}')"
-    feature = F.from_json(F.expr(text), schema)
+    feature = F.from_json(F.expr(_with_four_levels("value")), schema)
     return evaluate_once(lines, "feature", feature).selectExpr(
         *lines.drop("value").columns, "feature.properties.*", "feature.geometry AS geom"
     )
 
 
+def _with_four_levels(line: str) -> str:
+    """A written line with its coordinates nested like a geom's. The writers put the geometry last in the line."""
+    cases = []
+    for name, depth in DEPTHS.items():
+        start = f'"geometry":{{"type":"{name}","coordinates":'
+        coordinates = literal(rf"({re.escape(start)})(\[.+\])(?=\}}\}}\z)")
+        wrapped = f"regexp_replace({line}, {coordinates}, '$1{'[' * (4 - depth)}$2{']' * (4 - depth)}')"
+        cases.append(f"WHEN contains({line}, {literal(start)}) THEN {wrapped if depth < 4 else line}")
+    return f"CASE {' '.join(cases)} ELSE {line} END"
+
+
 def _feature_texts(spark: SparkSession, paths: Paths) -> DataFrame:
     """The lines that hold a feature, without the commas between them. The other lines only frame a collection."""
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).where("""contains(value, '"Feature"')""")

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import timestamp_literal
-from tidemark.runtime import estimated_bytes
+from tidemark.runtime import estimated_bytes, for_each_row
 from tidemark.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
@@ -86,23 +87,18 @@ def land_texts(archive: DataFrame, folder: str, extension: str) -> str:
     files.make_folder(folder)
     location = files.qualified(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        target, base = fs.FileSystem.from_uri(location)
-        for batch in batches:
-            for name, text in zip(batch["name"].to_pylist(), batch["text"]):
-                draft = f"{base}/_{uuid.uuid4().hex}"
-                with target.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                target.move(draft, f"{base}/{name}")
-            yield batch.select(["name"])
+    def write(name: str, text: str) -> None:
+        target, base = arrow_fs.FileSystem.from_uri(location)
+        draft = f"{base}/_{uuid.uuid4().hex}"
+        with target.open_output_stream(draft) as stream:
+            stream.write(text.encode())
+        target.move(draft, f"{base}/{name}")
 
     stamp = f"""to_csv(struct(received_at), map('timestampNTZFormat', "{_TIME_FORMAT}"))"""
     named = archive.toDF("id", "received_at", "text").selectExpr(
         f"concat(id, '_', {stamp}, '.{extension}') AS name", "text"
     )
-    named.mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    for_each_row(named, write)
     return folder
 
 
