@@ -29,6 +29,7 @@ FEATURES = [
 def in_splits_of(n_bytes: int) -> dict[str, str]:
     return {
         "spark.sql.files.maxPartitionBytes": str(n_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
@@ -65,6 +66,12 @@ def test_a_huge_csv_field_is_read_whole(spark):
     assert parsed(spark, 'h\n"' + note.replace('"', '""') + '",t,1') == [(note, True, 1.0)]
 
 
+def test_a_record_in_another_encoding_is_a_fault_and_not_garbled_text(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes("name\nplain\nweiß\n".encode("latin-1"))
+    records = CsvFormat("name string").read(spark, str(tmp_path))
+    assert_rows(records.select("record_no", "fault"), [(1, None), (2, "bad_value")])
+
+
 def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, monkeypatch):
     rng = random.Random(5)
     pieces = ['a,t,1\n', '"b\n\n""c",f,2\r\n', '"",,\n'] * 4 + ['"', ",", "\n", "\r\n", 'x"', '",', "ß"]

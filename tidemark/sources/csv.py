@@ -17,17 +17,14 @@ from pyspark.sql.types import StructType
 from tidemark.functions.text import identifier, literal, matches
 from tidemark.functions.values import parse_text
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.sequences import Sequences, previous, sum_before
 from tidemark.runtime import evaluate_once, materialize
 from tidemark.sources import landing
 from tidemark.sources.landing import Paths
+from tidemark.sources.large_csv import split_records
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
 
-# In a large file, a quote that stays open for more lines than this is taken to be broken.
-MAX_RECORD_LINES = 1_000_000
-
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 
 
@@ -52,9 +49,8 @@ class CsvFormat:
         A file that was too large to open has one row without a number, for :meth:`with_large_files` to replace.
         """
         carried = files.drop("text").columns
-        split = files.selectExpr(
-            *carried, "text IS NULL AS _is_large", f"posexplode_outer({self._split('text')}) AS (_at, record)"
-        )
+        checked = evaluate_once(files, "_is_utf8", "is_valid_utf8(text)").selectExpr("*", "text IS NULL AS _is_large")
+        split = checked.selectExpr("* EXCEPT (text)", f"posexplode_outer({self._split('text')}) AS (_at, record)")
         return self._converted(split.where(f"_is_large OR _at >= {self.header:d}"), carried)
 
     def with_large_files(self, records: DataFrame) -> DataFrame:
@@ -63,8 +59,10 @@ class CsvFormat:
         large = records.where("record_no IS NULL").select(carried)
         if not large.count():
             return records
-        numbered = self._join_lines(landing.read_lines(large), carried).where(f"_at >= {self.header:d}")
-        return records.where("record_no IS NOT NULL").union(materialize(self._converted(numbered, carried)))
+        ends_quoted = f"(?:{self._field_pattern}{re.escape(self.separator)})*+{_QUOTED_TEXT}"
+        numbered = split_records(large, ends_quoted).where(f"_at >= {self.header:d}")
+        converted = self._converted(numbered.selectExpr("*", "is_valid_utf8(record) AS _is_utf8"), carried)
+        return records.where("record_no IS NOT NULL").union(materialize(converted))
 
     def header_fields(self, files: DataFrame) -> DataFrame:
         """One row per field of each file's first record: the file's other columns, ``field_no`` and ``name``."""
@@ -74,33 +72,6 @@ class CsvFormat:
         fields = headers.selectExpr(*carried, f"posexplode({self._fields('_header')}) AS (_at, name)")
         return fields.selectExpr(*carried, "_at + 1 AS field_no", "name")
 
-    def _join_lines(self, lines: DataFrame, carried: list[str]) -> DataFrame:
-        """Number the records of files that are spread over many tasks, and rejoin those with quoted line breaks.
-
-        A line either keeps the quoting state that it starts in, or swaps it, or settles it whatever it was. The state
-        before any line thus follows from the last line that settled it and from the number of swaps since.
-        """
-        ends_quoted = f"(?:{self._field_pattern}{re.escape(self.separator)})*+{_QUOTED_TEXT}"
-        effects = lines.selectExpr(
-            "*",
-            f"""contains(line, '"') AND {matches("line", ends_quoted)} AS opens""",
-            f"""NOT contains(line, '"') OR {matches("concat(char(34), line)", ends_quoted)} AS stays_open""",
-        )
-        numbered = (
-            Sequences.sliced(effects, ["path"], ["place"])
-            .scan(swaps=sum_before("int(opens AND NOT stays_open)"), line_no=sum_before())
-            .scan(settled=previous("IF(opens = stays_open, int(opens) - swaps, NULL)"))
-            .with_columns(continues="(coalesce(settled, 0) + swaps) % 2 = 1")
-            .where(r"continues OR line NOT IN ('', '\r')")
-            .scan(started=sum_before("int(NOT continues)"), first_line_no=previous("IF(continues, NULL, line_no)"))
-            .with_columns(_at="started - int(continues)")
-        )
-        numbered = materialize(numbered.where(f"NOT continues OR line_no - first_line_no < {MAX_RECORD_LINES}").rows)
-        in_order = r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"
-        rejoined = aggregate(numbered.where("continues OR opens"), [*carried, "_at"], line=in_order)
-        whole = numbered.where("NOT (continues OR opens)").select(rejoined.columns).union(rejoined)
-        return whole.selectExpr(*carried, "_at", r"regexp_replace(line, r'\r\z', '') AS record")
-
     def _converted(self, raw: DataFrame, carried: list[str]) -> DataFrame:
         records = evaluate_once(raw, "_fields", self._fields("record"))
         typed, unconverted = [], ["false"]
@@ -108,11 +79,13 @@ class CsvFormat:
             name, text = identifier(column.name), f"nullif(get(_fields, {place}), '')"
             typed.append(f"{parse_text(text, column.dataType.simpleString())} AS {name}")
             unconverted.append(f"({name} IS NULL AND {text} IS NOT NULL)")
-        fault = f"""CASE WHEN NOT is_valid_utf8(record) THEN '{BAD_VALUE}'
+        # Splitting a text turns the bytes that are not UTF-8 into replacement characters.
+        fault = rf"""CASE WHEN NOT _is_utf8 AND contains(make_valid_utf8(record), '\uFFFD') THEN '{BAD_VALUE}'
             WHEN size(_fields) <> {len(typed)} OR NOT {self._well_quoted("record")} THEN '{WRONG_WIDTH}'
             WHEN {" OR ".join(unconverted)} THEN '{BAD_VALUE}' END"""
-        converted = records.selectExpr(*carried, f"_at + {1 - self.header}L AS record_no", "record", *typed, "_fields")
-        judged = evaluate_once(converted, "fault", fault).drop("_fields")
+        record_no = f"_at + {1 - self.header}L AS record_no"
+        converted = records.selectExpr(*carried, record_no, "record", *typed, "_fields", "_is_utf8")
+        judged = evaluate_once(converted, "fault", fault).drop("_fields", "_is_utf8")
         return judged.withColumn("record", F.expr("IF(fault IS NULL, NULL, make_valid_utf8(record))"))
 
     @property

@@ -22,7 +22,7 @@ from tidemark.sources.filesystem import FileSystem
 Paths = str | Sequence[str]
 
 # A larger file is not given to one task, but is read in splits.
-MAX_WHOLE_FILE_BYTES = 64 << 20
+MAX_WHOLE_FILE_BYTES = 32 << 20
 
 _BYTES_PER_TASK = 64 << 20
 _FILE_NAME = r"/(-?[0-9]+)_([0-9]{8}T[0-9]{12})\.[a-z]+\z"
