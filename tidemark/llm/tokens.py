@@ -14,9 +14,10 @@ from tidemark.llm.documents import split_words
 # The memory of a task is bounded by forgetting all words once it knows more than these.
 MAX_REMEMBERED_WORDS = 600_000
 
-# The letters of the Latin blocks up to Extended-A, none of which combines with its neighbours.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
-_PROBE = f"It's  a\tB,\nc1 {_LETTERS} {_LETTERS[::-1]}\r\n\x0b\x0c" + " ".join(f"Of{mark}!" for mark in string.punctuation)
+# The letters of the Latin blocks up to Extended-A that stay one letter in lower case.
+_LETTERS = "".join(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_MARKED_WORDS = " ".join(f"Of{mark}!" for mark in string.punctuation)
+_PROBE = f"It's  a\tB,\nc1 {_LETTERS} {_LETTERS[::-1]}\r\n\x0b\x0c{_MARKED_WORDS}"
 
 
 class Encoder:
