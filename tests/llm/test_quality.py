@@ -8,7 +8,16 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing
 from tests.support.compare import assert_rows, frame, rows_of
-from tidemark.llm.byte_network import CHUNK_BYTES, CHUNK_STRIDE, FILTER_BYTES, ByteNetwork
+from tidemark.llm.byte_network import (
+    CHUNK_BYTES,
+    CHUNK_STRIDE,
+    COPIED,
+    COPY_BYTES,
+    COPY_REACH,
+    FILTER_BYTES,
+    PADDING,
+    ByteNetwork,
+)
 from tidemark.llm.quality import drop_low_quality, fit_quality_model, quality_score
 
 LABELS = "doc_id bigint, label int"
@@ -33,12 +42,19 @@ def model(spark):
     return fit_quality_model(documents(spark, ROWS + ODD_ROWS), labels(spark, range(250)).union(odd_labels))
 
 
+def symbols_of(chunk):
+    symbols = [*chunk, *[PADDING] * (CHUNK_BYTES - len(chunk))]
+    for end in range(COPY_BYTES, len(chunk) + 1):
+        if chunk[end - COPY_BYTES : end] in chunk[max(0, end - COPY_BYTES - COPY_REACH) : end - 1]:
+            symbols[end - 1] = COPIED
+    return symbols
+
+
 def scored_plainly(model, text):
-    symbols = [*(text or "").encode()]
-    symbols += [256] * (CHUNK_BYTES - len(symbols))
-    last, log_odds = len(symbols) - CHUNK_BYTES, []
+    data = (text or "").encode()
+    last, log_odds = max(0, len(data) - CHUNK_BYTES), []
     for start in [*range(0, last, CHUNK_STRIDE), last]:
-        windows = np.lib.stride_tricks.sliding_window_view(symbols[start : start + CHUNK_BYTES], FILTER_BYTES)
+        windows = np.lib.stride_tricks.sliding_window_view(symbols_of(data[start : start + CHUNK_BYTES]), FILTER_BYTES)
         pooled = model.filters[np.arange(FILTER_BYTES), windows].sum(axis=1).max(axis=0)
         log_odds.append(np.maximum(0, pooled @ model.hidden + model.hidden_bias) @ model.output)
     return float(1 / (1 + np.exp(-np.mean(log_odds) - model.output_bias[0])))

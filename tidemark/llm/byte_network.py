@@ -2,6 +2,9 @@
 
 A text is covered by overlapping chunks. Learned filters slide over the bytes of each chunk and are max-pooled, and a
 hidden layer turns the pooled responses into the chunk's log-odds. Their mean over all chunks gives one probability.
+
+A filter is too narrow to notice that a phrase comes again. So a byte that merely continues a copy of what came shortly
+before it is shown to the filters as a symbol of its own.
 """
 
 from __future__ import annotations
@@ -16,8 +19,11 @@ from tidemark.llm.documents import places_within
 CHUNK_BYTES, CHUNK_STRIDE = 96, 80
 FILTER_BYTES, N_FILTERS, N_HIDDEN = 4, 32, 32
 
-# The symbol that fills the only chunk of a short text.
-_PADDING = 256
+# Beyond the 256 bytes, one symbol fills up the only chunk of a short text and one stands for a copied byte.
+PADDING, COPIED, N_SYMBOLS = 256, 257, 258
+# A byte is copied if the stretch of this length that it ends also ends at most this far back in its chunk.
+COPY_BYTES, COPY_REACH = 8, 32
+
 _N_PLACES = CHUNK_BYTES - FILTER_BYTES + 1
 _CHUNKS_AT_ONCE = 1024
 _TEXTS_PER_CLASS, _CHUNKS_PER_TEXT = 24, 2
@@ -46,8 +52,15 @@ class _Texts:
     def chunks(self, texts: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The symbols of a chunk for each text and offset in it, one chunk in each column."""
         places = offsets + np.arange(CHUNK_BYTES)[:, None]
-        symbols = self.data.take(self.starts[texts] + places, mode="clip").astype(np.intp)
-        symbols[places >= self.lengths[texts]] = _PADDING
+        symbols = self.data.take(self.starts[texts] + places, mode="clip").astype(np.int64)
+        stretches = symbols[COPY_BYTES - 1 :].copy()
+        for back in range(1, COPY_BYTES):
+            stretches |= symbols[COPY_BYTES - 1 - back : -back] << 8 * back
+        is_copied = np.zeros(stretches.shape, bool)
+        for back in range(1, COPY_REACH + 1):
+            is_copied[back:] |= stretches[back:] == stretches[:-back]
+        symbols[COPY_BYTES - 1 :][is_copied] = COPIED
+        symbols[places >= self.lengths[texts]] = PADDING
         return symbols
 
 
@@ -69,7 +82,7 @@ class ByteNetwork:
         """
         random = np.random.default_rng(seed)
         network = cls(
-            random.normal(0, 0.1, (FILTER_BYTES, _PADDING + 1, N_FILTERS)).astype(np.float32),
+            random.normal(0, 0.1, (FILTER_BYTES, N_SYMBOLS, N_FILTERS)).astype(np.float32),
             random.normal(0, N_FILTERS**-0.5, (N_FILTERS, N_HIDDEN)),
             np.zeros(N_HIDDEN),
             np.zeros(N_HIDDEN),
