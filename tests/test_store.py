@@ -68,3 +68,20 @@ def test_a_partitioned_table_is_read_by_partition(spark, store):
     chosen = store["t"].read().where("key = 2")
     assert "PartitionFilters: [isnotnull(key" in plan_of(chosen)
     assert_rows(chosen, [(2, "b"), (2, "c")])
+
+
+def test_one_id_stands_for_all_earlier_changes_of_a_stream(spark, store):
+    for change_id in ("a#0", "load", "a#1", "b#0", "a#10", "a#0", "a#2", "a#10", "b#0", "load"):
+        store["t"].append(pairs(spark, (1, "a")), change_id)
+    assert (store["t"].read().count(), store["t"].change_ids()) == (5, ["load", "b#0", "a#10"])
+
+
+def test_partitions_are_replaced_on_their_own(spark, store):
+    table = store["t"]
+    table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")), partition_by=["key"])
+    table.replace(pairs(spark, (2, "new")), partition_by=["key"], partitions={"key=2", "key=3"})
+    assert_rows(table.read(), [(1, "a"), (2, "new")])
+    assert_rows(table.read({"key=1", "key=3"}), [(1, "a")])
+    assert sorted(folder.rpartition("/")[2] for folder in table.unused_folders()) == ["key=2", "key=3"]
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.replace(pairs(spark), partition_by=["value"], partitions={"value=a"})

@@ -2,7 +2,8 @@
 
 Every change writes its rows to a new folder and then one small numbered version file that lists the table's
 folders. A job that stops midway has changed nothing, and readers never see half a change. A change may carry a
-``change_id``; one that the table has seen is skipped, which is what makes restarts and replays harmless.
+``change_id``; one that the table has seen is skipped, which is what makes restarts and replays harmless. No id is ever
+forgotten: of the rising ids ``<writer>#<number>`` of a stream, the last one stands for all before it.
 
 Nothing is ever deleted here; :meth:`Table.unused_folders` lists what a retention policy may remove. A table takes
 one writer at a time.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import count
 
@@ -21,17 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidemark.functions.text import identifier, literal
-from tidemark.runtime import scratch_folder
+from tidemark.runtime import empty_frame, scratch_folder
 from tidemark.sources.filesystem import FileSystem
 
-# A table recognises the ids of this many of its latest changes.
-REMEMBERED_CHANGES = 2_000
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {identifier(column.name)}" for column in fields)
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+# Values of a table's first partition column, each as ``column=value``. None stands for the whole table.
+Partitions = Collection[str] | None
 
 
 @dataclass(frozen=True)
@@ -41,6 +36,12 @@ class _Version:
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     change_ids: list[str] = field(default_factory=list)
+    n_resets: int = 0
+
+    def has_seen(self, change_id: str | None) -> bool:
+        writer, mark, number = (change_id or "").rpartition("#")
+        latest = [seen.removeprefix(writer + mark) for seen in self.change_ids if mark and seen.startswith(writer + mark)]
+        return int(number) <= int(latest[0]) if latest else change_id in self.change_ids
 
 
 class Table:
@@ -59,26 +60,37 @@ class Table:
         """The latest named changes, oldest first."""
         return self._current().change_ids
 
-    def read(self) -> DataFrame:
+    def n_resets(self) -> int:
+        return self._current().n_resets
+
+    def partition_columns(self) -> list[str]:
+        return self._current().partition_by
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self._scan(version.folders, version.schema).drop("_folder")
+        return self._scan([name for name in version.folders if _lies_in(name, partitions)], version.schema).drop("_folder")
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
-        return self.read() if self.exists() else empty_frame(self.spark, schema)
+    def read_or_empty(self, schema: StructType | str, partitions: Partitions = None) -> DataFrame:
+        return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
 
     def reset(self, schema: str) -> None:
         """Make this an empty table with the given columns and no memory of earlier changes."""
-        self._commit(_Version(self._current().number, StructType.fromDDL(schema)), None)
+        version = self._current()
+        self._commit(_Version(version.number, StructType.fromDDL(schema), n_resets=version.n_resets + 1), None)
 
-    def replace(self, rows: DataFrame, change_id: str | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Swap the contents for ``rows``, which may be derived from the table itself."""
+    def replace(
+        self, rows: DataFrame, change_id: str | None = None, partition_by: Sequence[str] = (), partitions: Partitions = None
+    ) -> None:
+        """Swap the contents, or just those of some ``partitions``, for ``rows``, which may be derived from them."""
         version = self._current()
-        if change_id not in version.change_ids:
-            self._add(
-                replace(version, schema=StructType(), partition_by=list(partition_by), folders=[]), rows, change_id
-            )
+        kept = [name for name in version.folders if not _lies_in(name, partitions)]
+        if kept and version.partition_by != list(partition_by):
+            raise ValueError(f"The table at {self.path} is partitioned by {version.partition_by}.")
+        if not version.has_seen(change_id):
+            schema = version.schema if kept else StructType()
+            self._add(replace(version, schema=schema, partition_by=list(partition_by), folders=kept), rows, change_id)
 
     def append(self, rows: DataFrame, change_id: str | None = None, by_position: bool = False) -> None:
         """Add rows, creating the table if needed.
@@ -89,7 +101,7 @@ class Table:
         version = self._current()
         if by_position and version.number:
             rows = rows.toDF(*version.schema.names).to(version.schema)
-        if change_id not in version.change_ids:
+        if not version.has_seen(change_id):
             self._add(version, rows, change_id)
 
     def upsert(self, rows: DataFrame, keys: list[str], change_id: str | None = None) -> None:
@@ -102,7 +114,7 @@ class Table:
         Only the folders that hold such a row are rewritten.
         """
         version = self._current()
-        if change_id in version.change_ids:
+        if version.has_seen(change_id):
             return
         if touched := self._folders_holding(version, outgoing):
             kept = self._scan(touched, version.schema).drop("_folder").join(outgoing, outgoing.columns, "left_anti")
@@ -120,7 +132,9 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of changes that never finished."""
         in_use = set(self._current().folders)
-        return [f"{self._data}/{name}" for name in self._files.names_in(self._data) if name not in in_use]
+        shared = {name.partition("/")[0] for name in in_use} - in_use
+        parts = {f"{name}/{part}" for name in shared for part in self._files.names_in(f"{self._data}/{name}")}
+        return [f"{self._data}/{name}" for name in sorted({*self._files.names_in(self._data), *parts} - shared - in_use)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         """The rows of some folders. Spark reads the folder names as one more partition column, ``_folder``."""
@@ -134,12 +148,16 @@ class Table:
         if not version.folders:
             return []
         matches = self._scan(version.folders, version.schema).join(keys, keys.columns, "left_semi")
-        return [f"_folder={name}" for (name,) in matches.select("_folder").distinct().collect()]
+        holding = {f"_folder={name}" for (name,) in matches.select("_folder").distinct().collect()}
+        return [name for name in version.folders if name.partition("/")[0] in holding]
 
     def _add(self, version: _Version, rows: DataFrame, change_id: str | None) -> None:
         schema, folder = _extended(version.schema, rows.schema), f"_folder={uuid.uuid4().hex}"
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=version.partition_by or None)
-        self._commit(replace(version, schema=schema, folders=[*version.folders, folder]), change_id)
+        added = [folder]
+        if version.partition_by:
+            added = [f"{folder}/{name}" for name in self._files.names_in(f"{self._data}/{folder}")]
+        self._commit(replace(version, schema=schema, folders=version.folders + added), change_id)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
@@ -158,10 +176,12 @@ class Table:
         return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _commit(self, changed: _Version, change_id: str | None) -> None:
+        writer, mark, _ = (change_id or "").rpartition("#")
+        earlier = [seen for seen in changed.change_ids if not (mark and seen.startswith(writer + mark))]
         stored = vars(changed) | {
             "number": changed.number + 1,
             "schema": changed.schema.toNullable().jsonValue(),
-            "change_ids": changed.change_ids[-REMEMBERED_CHANGES:] + ([change_id] if change_id else []),
+            "change_ids": earlier + ([change_id] if change_id else []),
         }
         self._files.write_text(self._version_file(stored["number"]), json.dumps(stored))
 
@@ -198,6 +218,10 @@ class Store:
         return {row.table_name: row.row_count for row in self.describe(*names).collect()}
 
 
+def _lies_in(folder: str, partitions: Partitions) -> bool:
+    return partitions is None or folder.partition("/")[2] in partitions
+
+
 def _extended(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A column cannot change its type."""
     types = {column.name: column.dataType for column in stored}

@@ -28,7 +28,7 @@ def into_store(
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its saved progress, and so as long as batch numbers are not reused.
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or name
-        apply(rows if lazily else materialize(rows), f"{query_id}-{batch_id}")
+        apply(rows if lazily else materialize(rows), f"{query_id}#{batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.path}/streams/{name}")
     return writer.foreachBatch(on_batch)
