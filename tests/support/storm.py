@@ -100,7 +100,7 @@ def converted(row: list[str]) -> SimpleNamespace | str:
     if any(word and word.lower() not in FLAG_WORDS for word in row[3:7]):
         return "bad_value"
     if any(
-        number and not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", number, re.ASCII) for number in row[8:]
+        number and not re.fullmatch(r"(?ai)[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan", number) for number in row[8:]
     ):
         return "bad_value"
     kinds = [str] * 3 + [lambda word: FLAG_WORDS[word.lower()]] * 4 + [str, float, float]

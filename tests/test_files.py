@@ -1,5 +1,6 @@
 """The CSV reader and the GeoJSON readers and writers. The broken texts are made up for these tests."""
 
+import gzip
 import json
 import math
 import random
@@ -12,8 +13,8 @@ from tests.support.plane import multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, on_map
 from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.runtime import session_settings
-from tidemark.sources import filesystem, geojson, landing
-from tidemark.sources.csv import CsvFormat
+from tidemark.sources import filesystem, geojson, landing, large_geojson
+from tidemark.sources.csv import CsvFormat, faulty_files, records_of_sound_files
 from tidemark.sources.landing import land_texts, list_files, read_files
 
 PROPERTIES = "id int, note string, height double, seen timestamp_ntz"
@@ -61,6 +62,42 @@ def test_csv_with_another_separator_and_no_header(spark):
     assert parsed(spark, 'a,b|0|2\n"c|d"|1|3', separator="|", header=False) == [("a,b", False, 2.0), ("c|d", True, 3.0)]
 
 
+def test_nan_is_a_number_only_on_request(spark):
+    assert parsed(spark, "h\na,t,nan") == [("bad_value",)]
+    found = parsed(spark, "h\na,t,nan\nb,t,NaN\nc,t,-nan", allow_nan=True)
+    assert_rows(found, [("a", True, math.nan), ("b", True, math.nan), ("bad_value",)])
+
+
+@pytest.mark.parametrize("whole_bytes", [1 << 20, 0], ids=["small", "large"])
+def test_compression_long_records_and_bad_line_ends_do_not_depend_on_size(spark, tmp_path, monkeypatch, whole_bytes):
+    note = "line\n" * 3000
+    text = f'name\n"{note}"\nlast\n'.encode()
+    files = {
+        "plain.csv": text,
+        "packed.csv.gz": gzip.compress(b"\xef\xbb\xbf" + text),
+        "cut off.csv.gz": gzip.compress(text)[:-15],
+        "not packed.csv.gz": text,
+        "bare_cr.csv": b"name\rfirst\rsecond\r",
+        "unclosed.csv": text + b'"open\n' + b"rest\n" * 3000,
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", whole_bytes)
+    monkeypatch.setattr(landing, "FILES_PER_SCAN", 3)
+    records = CsvFormat("name string").read(spark, str(tmp_path))
+    assert_rows(records_of_sound_files(records).select("name"), [(note,), ("last",)] * 2)
+    assert_rows(
+        faulty_files(records).selectExpr("substring_index(path, '/', -1)", "first_bad_record", "fault"),
+        [
+            ("cut off.csv.gz", 0, "bad_compression"),
+            ("not packed.csv.gz", 0, "bad_compression"),
+            ("bare_cr.csv", 0, "bad_line_ends"),
+            ("unclosed.csv", 3, "wrong_width"),
+        ],
+    )
+    assert_rows(records.where("fault = 'wrong_width'").select("record"), [('"open',)])
+
+
 def test_a_huge_csv_field_is_read_whole(spark):
     note = 'say "x",\n' * 100_000
     assert parsed(spark, 'h\n"' + note.replace('"', '""') + '",t,1') == [(note, True, 1.0)]
@@ -164,10 +201,62 @@ def test_a_large_collection_read_in_splits_gives_the_same_features(spark, storm,
 
     expected = read()
     monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(large_geojson, "BLOCK_BYTES", 700)
     with session_settings(spark, in_splits_of(5000)):
         assert_rows(read(), expected)
 
 
+FEATURE = '{"type": "Feature", "id": 7, "properties": {"name": "é \\"{[,\\\\"}, "geometry": null}'
+SOME = ", ".join([FEATURE] * 4)
+DOCUMENTS = [
+    f'\ufeff{{"features": [{SOME}]}}\n',
+    f'{{"features": [{SOME}, null, {SOME}, 1, "text", [], {{}}]}}',
+    f'{{"other": {{"features": [{SOME}]}}, "list": [{SOME}], "features": [{SOME}], "after": [{SOME}], "n": "["}}',
+    f'{{"features": [{SOME}, {{"properties": {{"braces": "{"}" * 100_001}{"{" * 300}"}}}}, {SOME}]}}',
+    f'{{"features": [{{"properties": {{"a": 1, "a": 2}}}}, {SOME}]}}',
+    f'{{"features": [{FEATURE}], "f\\u0065atures": [{SOME}]}}',
+    '{"features": [ ], "empty": {}}',
+    '{"features": {}}',
+    f"[{SOME}]",
+    f'{{"features": [{SOME},]}}',
+    f'{{"features": [, {SOME}]}}',
+    f'{{"features": [{SOME} {SOME}]}}',
+    f'{{"features": [{SOME}}}}}',
+    f'{{"features": [{SOME}], "other": {{"a": {{}}, }}}}',
+    f'{{"features": [{SOME}], "other": [x]}}',
+    f'{{"features": [{SOME}]',
+    f'{{"features": [{SOME}, {{"cut": "off',
+    f'{{"features": [{SOME}]}}{{',
+    f'{{"features": [{SOME}]}}}}',
+    f'{{"features": [{SOME}]}} {{}}',
+]
+
+
+@pytest.mark.parametrize("whole_bytes", [1 << 20, 0], ids=["small", "large"])
+def test_collections_of_any_size_are_read_as_python_reads_them(spark, tmp_path, monkeypatch, whole_bytes):
+    expected = {}
+    for number, text in enumerate(DOCUMENTS):
+        try:
+            features = json.loads(text.removeprefix("\ufeff"))["features"]
+        except (ValueError, TypeError):
+            features = None
+        expected[f"{number}.json"] = dict(enumerate(features)) if isinstance(features, list) else None
+        (tmp_path / f"{number}.json").write_text(text, "utf-8")
+    (tmp_path / "0.json.gz").write_bytes(gzip.compress(DOCUMENTS[0].encode()))
+    expected["0.json.gz"] = expected["0.json"]
+
+    monkeypatch.setattr(landing, "MAX_WHOLE_FILE_BYTES", whole_bytes)
+    monkeypatch.setattr(large_geojson, "BLOCK_BYTES", 50)
+    with session_settings(spark, in_splits_of(20_000)):
+        pages = geojson.read_pages(spark, str(tmp_path))
+    found = {}
+    for name, before, text in rows_of(
+        pages.selectExpr("substring_index(path, '/', -1)", "features_before", "to_json(features)")
+    ):
+        found[name] = text and found.get(name, {}) | dict(enumerate(json.loads(text), before))
+    assert found == expected
+
+
 def test_a_whole_collection_on_one_line_is_not_taken_for_a_feature(spark, tmp_path):
     (tmp_path / "in").write_text('{"features": [{"type": "Feature"}], "type": "FeatureCollection"}')
     with pytest.raises(Exception, match="more than one feature"):
@@ -200,3 +289,30 @@ def test_pieces_are_joined_on_every_kind_of_file_system(spark, tmp_path, monkeyp
     files = filesystem.FileSystem(spark, str(tmp_path))
     files._mounted, files._can_relink = mounted, lambda folder: can_relink
     assert files.read_text(files.join_pieces(str(tmp_path), "[", ",", "]")) == "[1,ß]"
+
+
+@pytest.mark.parametrize("kind", ["mounted", "relinking", "object store"])
+def test_no_large_export_is_streamed_through_one_process(spark, tmp_path, monkeypatch, features, kind):
+    class MadeUpFileSystem(filesystem.FileSystem):
+        def __init__(self, *arguments):
+            super().__init__(*arguments)
+            self._mounted, self._can_relink, self._stream = kind == "mounted", lambda folder: kind == "relinking", None
+
+    monkeypatch.setattr(geojson, "FileSystem", MadeUpFileSystem)
+    monkeypatch.setattr(filesystem, "_BUFFER_BYTES", 100)
+    monkeypatch.setattr(filesystem, "MAX_STREAMED_BYTES", 100)
+    path = tmp_path / "out.geojson"
+    for table in (features.union(features), features):
+        geojson.write_features(table, str(path))
+    assert path.is_dir() == (kind == "object store")
+    assert_rows(geojson.read_written(spark, str(path), PROPERTIES), FEATURES, tolerance=0)
+    if kind == "object store":
+        with pytest.raises(OSError, match="feature lines"):
+            geojson.write_collection(features, str(tmp_path / "whole.geojson"))
+
+
+def test_an_export_leaves_a_folder_of_other_files_alone(tmp_path, features):
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        geojson.write_features(features, str(tmp_path), as_lines=True)
+    assert (tmp_path / "notes.txt").exists()

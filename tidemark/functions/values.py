@@ -33,15 +33,15 @@ def row_hash(columns: Iterable[str], seed: int = 0) -> str:
     return f"xxhash64({seed}, {', '.join(f'{column} IS NULL, {column}' for column in columns)})"
 
 
-def parse_text(text: str, data_type: str) -> str:
-    """Convert text to a SQL type. Unlike a cast, this takes no padding, ``NaN`` or ``1f`` for a flag or number."""
+def parse_text(text: str, data_type: str, allow_nan: bool = False) -> str:
+    """Convert text to a SQL type. Unlike a cast, this takes no padding, ``inf`` or ``1f``, and ``nan`` on request."""
     if data_type == "string":
         return text
     if data_type == "boolean":
         return f"CASE WHEN lower({text}) IN {TRUE_WORDS} THEN true WHEN lower({text}) IN {FALSE_WORDS} THEN false END"
     cast = f"try_cast({text} AS {data_type})"
     if data_type in ("float", "double"):
-        return f"CASE WHEN {matches(text, DECIMAL_NUMBER)} THEN {cast} END"
+        return f"CASE WHEN {matches(text, DECIMAL_NUMBER + '|(?i:nan)' * allow_nan)} THEN {cast} END"
     if data_type in ("tinyint", "smallint", "int", "bigint"):
         return f"CASE WHEN {matches(text, WHOLE_NUMBER)} THEN {cast} END"
     return cast

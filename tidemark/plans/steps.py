@@ -67,7 +67,7 @@ def geojson_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprints after being written as one FeatureCollection and read back."""
     footprints = spread(Inputs(spark, data_dir).footprints())
     path = f"{scratch_folder(spark, 'exports')}/footprints.geojson"
-    geojson.write_collection(footprints, path)
+    geojson.write_features(footprints, path)
     return _with_geom_summary(geojson.read_written(spark, path, footprints.drop("geom").schema))
 
 
@@ -221,7 +221,7 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report export written as feature lines, the form that any number of tasks can write, and read back."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "report-lines")
     features = publish.report_features(data.valid_as_stored(), data.footprints())
-    geojson.write_feature_lines(features, folder)
+    geojson.write_features(features, folder, as_lines=True)
     return _with_geom_summary(geojson.read_written(spark, folder, features.drop("geom").schema))
 
 

@@ -12,7 +12,8 @@ from tidemark.sources.csv import CsvFormat
 # The columns of a delivered file in order, as senders name them, and those of the two stored report tables.
 REPORT_CSV = CsvFormat(
     """Address string, City string, ZIP_Code string, No_Electricity boolean, Basement_Flooded boolean,
-    Roof_Damaged boolean, Insurance boolean, BIN string, Latitude double, Longitude double"""
+    Roof_Damaged boolean, Insurance boolean, BIN string, Latitude double, Longitude double""",
+    allow_nan=True,
 )
 STORED_SCHEMA = """address string, city string, zip string, no_electricity boolean, basement_flooded boolean,
     roof_damaged boolean, insurance boolean, bin string, latitude double, longitude double,

@@ -24,21 +24,34 @@ from tidemark.sources.large_csv import split_records
 
 WRONG_WIDTH = "wrong_width"
 BAD_VALUE = "bad_value"
+# Faults of a whole file, which are reported as its record 0.
+BAD_LINE_ENDS = "bad_line_ends"
+BAD_COMPRESSION = "bad_compression"
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """RFC 4180 text with LF or CRLF line ends, whose fields bind by position to the columns of ``schema``."""
+    """RFC 4180 text with LF or CRLF line ends, whose fields bind by position to the columns of ``schema``.
+
+    With ``allow_nan``, a floating-point field may hold ``nan`` in any case.
+    """
 
     schema: str
     separator: str = ","
     header: bool = True
+    allow_nan: bool = False
+
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise ValueError("The separator must be one character, and neither a quote nor a line end.")
 
-    def read(self, spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
-        """The :meth:`records` of landed files of any size, parsed once and checkpointed."""
-        files = landing.read_files(spark, paths, load_time)
+    def read(
+        self, spark: SparkSession, paths: Paths, load_time: datetime | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """The :meth:`records` of landed files of any size, plain or compressed, parsed once and checkpointed."""
+        files = landing.read_files(spark, paths, load_time, only)
         return self.with_large_files(materialize(self.records(files)))
 
     def records(self, files: DataFrame) -> DataFrame:
@@ -46,23 +59,28 @@ class CsvFormat:
 
         The file's other columns come first, then ``record_no`` from 1, the raw ``record``, the typed fields and
         ``fault``. Record and fault are null if it is readable. Empty lines are skipped and empty fields are null.
-        A file that was too large to open has one row without a number, for :meth:`with_large_files` to replace.
+        Of a record whose quote never closes, only the first line is shown.
+        A file that was not opened has one row without a number, for :meth:`with_large_files` to replace.
         """
         carried = files.drop("text").columns
         checked = evaluate_once(files, "_is_utf8", "is_valid_utf8(text)").selectExpr("*", "text IS NULL AS _is_large")
         split = checked.selectExpr("* EXCEPT (text)", f"posexplode_outer({self._split('text')}) AS (_at, record)")
-        return self._converted(split.where(f"_is_large OR _at >= {self.header:d}"), carried)
+        return self._converted(split.where(f"_is_large OR {self._is_reported}"), carried)
 
     def with_large_files(self, records: DataFrame) -> DataFrame:
-        """Complete checkpointed :meth:`records` with those of the files that were too large for one task."""
+        """Complete checkpointed :meth:`records` with those of the files that were not opened."""
         carried = records.columns[: records.columns.index("record_no")]
-        large = records.where("record_no IS NULL").select(carried)
-        if not large.count():
-            return records
-        ends_quoted = f"(?:{self._field_pattern}{re.escape(self.separator)})*+{_QUOTED_TEXT}"
-        numbered = split_records(large, ends_quoted).where(f"_at >= {self.header:d}")
-        converted = self._converted(numbered.selectExpr("*", "is_valid_utf8(record) AS _is_utf8"), carried)
-        return records.where("record_no IS NOT NULL").union(materialize(converted))
+
+        def in_splits(files: DataFrame) -> DataFrame:
+            numbered = split_records(files, self._ends_quoted).where(self._is_reported)
+            return materialize(self._converted(numbered.selectExpr("*", "is_valid_utf8(record) AS _is_utf8"), carried))
+
+        for group in landing.in_groups(records.where("record_no IS NULL").select(carried)):
+            found, damaged = landing.read_unless_damaged(group, in_splits)
+            refusals = damaged.selectExpr("*", "0L AS record_no", f"'{BAD_COMPRESSION}' AS fault")
+            records = records.where("record_no IS NOT NULL").unionByName(refusals, allowMissingColumns=True)
+            records = records if found is None else records.union(found)
+        return records
 
     def header_fields(self, files: DataFrame) -> DataFrame:
         """One row per field of each file's first record: the file's other columns, ``field_no`` and ``name``."""
@@ -77,16 +95,28 @@ class CsvFormat:
         typed, unconverted = [], ["false"]
         for place, column in enumerate(StructType.fromDDL(self.schema)):
             name, text = identifier(column.name), f"nullif(get(_fields, {place}), '')"
-            typed.append(f"{parse_text(text, column.dataType.simpleString())} AS {name}")
+            typed.append(f"{parse_text(text, column.dataType.simpleString(), self.allow_nan)} AS {name}")
             unconverted.append(f"({name} IS NULL AND {text} IS NOT NULL)")
         # Splitting a text turns the bytes that are not UTF-8 into replacement characters.
-        fault = rf"""CASE WHEN NOT _is_utf8 AND contains(make_valid_utf8(record), '\uFFFD') THEN '{BAD_VALUE}'
+        fault = rf"""CASE WHEN record_no = 0 THEN '{BAD_LINE_ENDS}'
             WHEN size(_fields) <> {len(typed)} OR NOT {self._well_quoted("record")} THEN '{WRONG_WIDTH}'
+            WHEN NOT _is_utf8 AND contains(make_valid_utf8(record), '\uFFFD') THEN '{BAD_VALUE}'
             WHEN {" OR ".join(unconverted)} THEN '{BAD_VALUE}' END"""
         record_no = f"_at + {1 - self.header}L AS record_no"
         converted = records.selectExpr(*carried, record_no, "record", *typed, "_fields", "_is_utf8")
         judged = evaluate_once(converted, "fault", fault).drop("_fields", "_is_utf8")
-        return judged.withColumn("record", F.expr("IF(fault IS NULL, NULL, make_valid_utf8(record))"))
+        shown = rf"IF({matches('record', self._ends_quoted)}, regexp_extract(record, '[^\r\n]*+', 0), record)"
+        return judged.withColumn("record", F.expr(f"IF(fault IS NULL, NULL, make_valid_utf8({shown}))"))
+
+    @property
+    def _is_reported(self) -> str:
+        """Holds for data records, and for a header that has swallowed some because lines end with a bare CR."""
+        unquoted = f"regexp_replace(record, {literal(_QUOTED_TEXT + chr(34))}, '_')"
+        return rf"(_at >= {self.header:d} OR {unquoted} RLIKE '\r[^\r]')"
+
+    @property
+    def _ends_quoted(self) -> str:
+        return f"(?:{self._field_pattern}{re.escape(self.separator)})*+{_QUOTED_TEXT}"
 
     @property
     def _field_pattern(self) -> str:
@@ -125,6 +155,5 @@ def faulty_files(records: DataFrame) -> DataFrame:
 
 def records_of_sound_files(records: DataFrame) -> DataFrame:
     """The typed records of the files that have no unreadable one."""
-    refused = records.where("fault IS NOT NULL").select("file_id").distinct()
-    # At most one number per file, which is less than the listing of those files that Spark already holds.
-    return records.drop("path", "record_no", "record", "fault").join(F.broadcast(refused), "file_id", "left_anti")
+    refused = records.where("fault IS NOT NULL").select("path").distinct()
+    return records.drop("record_no", "record", "fault").join(refused, "path", "left_anti").drop("path")

@@ -12,7 +12,11 @@ from pyspark.sql import SparkSession
 
 from tidemark.runtime import for_each_row
 
+# Where files cannot be joined in place, no more than this is joined by reading it.
+MAX_STREAMED_BYTES = 64 << 20
+
 _BUFFER_BYTES = 4 << 20
+_EDITION_MARK = "_EDITION"
 
 
 class FileSystem:
@@ -75,26 +79,30 @@ class FileSystem:
         context = self._hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
         context.rename(self._path(draft), self._path(target), options)
 
+    def can_join(self, path: str) -> bool:
+        """Whether :meth:`join_pieces` takes any amount here."""
+        return self._mounted or self._can_relink(path)
+
     def join_pieces(self, folder: str, start: str, separator: str, end: str) -> str:
         """Join a folder's non-empty files into a new one in that folder, framed by the given texts.
 
         On a mounted file system the executors copy each piece to its offset, and HDFS relinks the blocks without
-        moving a byte. They are streamed through a buffer only if they fit it, or if the store can do neither.
+        moving a byte. Only a small whole is ever streamed; a large one is an error if the store can do neither.
         """
         statuses = (self._fs.getFileStatus(self._path(folder, name)) for name in self.names_in(folder))
         pieces = [status for status in statuses if status.getLen()]
         endings = [separator] * (len(pieces) - 1) + [end]
-        whole = f"{folder}/whole"
+        whole, n_bytes = f"{folder}/whole", sum(piece.getLen() for piece in pieces)
         if not pieces:
             self.write_text(whole, start + end)
-        elif sum(piece.getLen() for piece in pieces) <= _BUFFER_BYTES:
+        elif n_bytes <= (_BUFFER_BYTES if self.can_join(folder) else MAX_STREAMED_BYTES):
             self._stream(whole, start, pieces, endings)
         elif self._mounted:
             self._copy_in_parallel(whole, start, pieces, endings)
         elif self._can_relink(folder):
             self._relink(whole, start, pieces, endings)
         else:
-            self._stream(whole, start, pieces, endings)
+            raise OSError(f"{n_bytes} bytes cannot be joined into one file at {folder}. Write feature lines instead.")
         return whole
 
     def _copy_in_parallel(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:
@@ -135,6 +143,21 @@ class FileSystem:
                     self._hadoop.io.IOUtils.copyBytes(reader, writer, _BUFFER_BYTES, False)
                 writer.write(ending.encode())
 
+    @contextmanager
+    def new_edition(self, folder: str) -> Iterator[str]:
+        """A hidden draft that becomes ``folder`` once it is complete, so nothing of an earlier edition stays in there.
+
+        That edition is kept beside it under a hidden name. A folder with any other contents is left alone.
+        """
+        if self.names_in(folder) and not self.exists(f"{folder}/{_EDITION_MARK}"):
+            raise FileExistsError(f"{folder} holds something other than an earlier export.")
+        with self.workshop(beside=folder) as draft:
+            yield draft
+            self.write_text(f"{draft}/{_EDITION_MARK}", "")
+            if self.exists(folder):
+                self.move(folder, f"{hidden_sibling(folder)}.earlier")
+            self.move(draft, folder)
+
     @contextmanager
     def workshop(self, beside: str) -> Iterator[str]:
         """A new hidden folder next to ``beside`` for unfinished pieces. It is removed afterwards."""

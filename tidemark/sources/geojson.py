@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,21 +35,26 @@ _WRITE_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy
 
 
 def read_pages(spark: SparkSession, paths: Paths) -> DataFrame:
-    """:func:`parse_pages` for landed files of any size, parsed once and checkpointed.
+    """:func:`parse_pages` for landed files of any size, plain or compressed, parsed once and checkpointed.
 
-    A large file comes as many rows. ``text`` is kept only for a small file that is unreadable.
+    A large or compressed file comes as many rows. ``text`` is kept only for a small file that is unreadable.
     """
     parsed = parse_pages(landing.read_files(spark, paths).drop("received_at"))
     pages = materialize(parsed.selectExpr("* EXCEPT (text)", "IF(features IS NULL, text, NULL) AS text"))
     is_large = "text IS NULL AND features IS NULL"
-    if not pages.where(is_large).count():
-        return pages
-    in_parts = split_collections(pages.where(is_large).select("file_id", "path"))
-    return pages.where(f"NOT ({is_large})").unionByName(in_parts, allowMissingColumns=True)
+    for group in landing.in_groups(pages.where(is_large).select("file_id", "path")):
+        found, damaged = landing.read_unless_damaged(group, partial(split_collections, parse=parse_pages))
+        pages = pages.join(group, "path", "left_anti").unionByName(damaged, allowMissingColumns=True)
+        pages = pages if found is None else pages.unionByName(found, allowMissingColumns=True)
+    return pages
 
 
 def parse_pages(files: DataFrame) -> DataFrame:
-    """Add each file's ``features``. They are null if its ``text`` is not a JSON object with a features array."""
+    """Add each file's ``features``. They are null if its ``text`` is not a JSON object with a features array.
+
+    Of members with the same name, the last counts. Spark has that only as a setting, so it is set for the session.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = evaluate_once(files, "features", f"{parse_object('text', 'features: array<variant>')}.features")
     return parsed.selectExpr("*", "0L AS features_before")
 
@@ -160,6 +166,19 @@ def write_feature_lines(table: DataFrame, folder: str, *partition_by: str) -> No
     lines.write.partitionBy(*partition_by).text(folder)
 
 
+def write_features(table: DataFrame, path: str, as_lines: bool = False) -> None:
+    """Publish a table of any size in place of an earlier edition: as one collection, or as a folder of feature lines.
+
+    A file system that cannot join files, such as an object store, always gets the folder.
+    """
+    files = FileSystem(table.sparkSession, path)
+    if as_lines or not files.can_join(path):
+        with files.new_edition(path) as draft:
+            write_feature_lines(table, draft)
+    else:
+        write_collection(table, path)
+
+
 def write_collection(table: DataFrame, path: str) -> None:
     """Write one FeatureCollection file, which takes the place of an earlier one only when it is complete.
 

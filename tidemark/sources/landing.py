@@ -8,38 +8,54 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
-import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.times import timestamp_literal
-from tidemark.runtime import estimated_bytes, for_each_row
+from tidemark.runtime import collect_bounded, estimated_bytes, for_each_row, materialize_as_table
 from tidemark.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
 
 # A larger file is not given to one task, but is read in splits.
 MAX_WHOLE_FILE_BYTES = 32 << 20
+# So is a file that Spark decompresses, whatever its size.
+IS_COMPRESSED = r"(path RLIKE r'\.(?:bz2|deflate|gz)\z')"
+# Spark has to be given the paths of the files to read in splits. They pass through here this many at a time.
+FILES_PER_SCAN = 10_000
 
 _BYTES_PER_TASK = 64 << 20
-_FILE_NAME = r"/(-?[0-9]+)_([0-9]{8}T[0-9]{12})\.[a-z]+\z"
+_FILE_NAME = r"/(-?[0-9]+)_([0-9]{8}T[0-9]{12})(?:\.[a-z0-9]+)+\z"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+_DECOMPRESSION_ERROR = r"(?s)error while reading file (\S+)\.\s.*?Exception[^\n]*\s+at org\.apache\.hadoop\.io\.compress\."
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_files(spark: SparkSession, paths: Paths, load_time: datetime | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, paths: Paths, load_time: datetime | None = None, only: DataFrame | None = None
+) -> DataFrame:
     """One row per file that has any content: ``file_id``, ``path``, ``received_at`` and ``text``.
 
-    Paths may be files, folders or globs; one that does not exist is an error. A file that is too large for one
-    task is not opened: its ``text`` is null, and it is left to :func:`read_lines`.
+    Paths may be files, folders or globs; one that does not exist is an error. A file that is compressed, or too
+    large for one task, is not opened: its ``text`` is null, and it is left to :func:`read_lines`.
+
+    ``only`` names the wanted files in its column ``path``. Files that are older than all of these are not opened.
     """
     files = _scan(spark, paths)
+    if only is not None:
+        oldest = files.join(only, "path", "left_semi").selectExpr("unix_micros(min(modificationTime))").first()[0]
+        files = files.where("false" if oldest is None else f"modificationTime >= timestamp_micros({oldest})")
     # Spark would start a task for every few dozen files, however tiny they are.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
-    return _decode(files, _time_of_run(load_time)).coalesce(tasks)
+    texts = _decode(files, _time_of_run(load_time)).coalesce(tasks)
+    return texts if only is None else texts.join(only, "path", "left_semi").select(texts.columns)
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,23 +65,55 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
     return _decode(reader.load(folder), in_utc)
 
 
+def in_groups(files: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``files``, if there are any, in groups that are small enough for :func:`read_lines`."""
+    n_groups = -(-files.count() // FILES_PER_SCAN)
+    groups = (materialize_as_table(files.where(f"pmod(xxhash64(path), {n_groups}) = {n}")) for n in range(n_groups))
+    return (group for group in groups if not group.isEmpty())
+
+
 def read_lines(files: DataFrame, line_end: str = "\n") -> DataFrame:
-    """The lines of large files, read in splits: their columns, ``line``, its sortable ``place``, and ``file_bytes``."""
-    paths = [as_pattern(row.path) for row in files.select("path").collect()]
-    lines = files.sparkSession.read.text(paths, lineSep=line_end).selectExpr(
+    """The lines of a group of files, read in splits: ``path``, ``line``, its sortable ``place``, and ``file_bytes``.
+
+    A byte-order mark is skipped. ``file_bytes`` is -1 for a compressed file.
+    """
+    paths = collect_bounded(files.select("path"), 2 * FILES_PER_SCAN + 100, "files to read in splits at once")
+    lines = files.sparkSession.read.text([as_pattern(path) for (path,) in paths], lineSep=line_end).selectExpr(
         f"{_path_of('_metadata.file_path')} AS path",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS row) AS place",
         "value AS line",
-        "_metadata.file_size AS file_bytes",
+        "_metadata.file_size",
     )
-    # There is one row per path, and the paths have just been collected.
-    return lines.join(files.hint("broadcast"), "path")
+    return lines.selectExpr("path", "place", "line", f"IF({IS_COMPRESSED}, -1, file_size) AS file_bytes")
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_id`` and ``path`` of every file, empty ones included, without opening any."""
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(_scan(spark, paths).inputFiles(), pa.string())}))
-    return uris.selectExpr(f"{_path_of('uri')} AS path").selectExpr(f"{file_id('path')} AS file_id", "path")
+    """The ``file_id`` and ``path`` of every file, without opening any.
+
+    A scan would leave out the empty ones, so this is the scan's own listing, made into rows within the JVM.
+    """
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(_scan(spark, paths)._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(listing, as_text).toDF(), spark)
+    return uris.selectExpr(f"{_path_of('value')} AS path").selectExpr(f"{file_id('path')} AS file_id", "path")
+
+
+def read_unless_damaged(files: DataFrame, read: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame | None, DataFrame]:
+    """Apply ``read``, which must go through the files' lines at once, to a group of files.
+
+    Spark stops at a file that it cannot decompress, so ``read`` is tried again without that one. Returns its result,
+    unless no file is left, and the rows of the damaged files.
+    """
+    damaged = []
+    while not (others := files.where(~F.col("path").isin(damaged))).isEmpty():
+        try:
+            return read(others), files.where(F.col("path").isin(damaged))
+        except (Py4JJavaError, PySparkException) as error:
+            found = re.search(_DECOMPRESSION_ERROR, f"{error} {getattr(error, '_stackTrace', '')}")
+            if not found or (path := unquote(re.sub("^file:/+", "file:/", found[1]))) in damaged:
+                raise
+            damaged.append(path)
+    return None, files
 
 
 def as_pattern(path: str) -> str:
@@ -124,7 +172,7 @@ def _decode(files: DataFrame, default_time: str) -> DataFrame:
     )
     without_byte_order_mark = "IF(startswith(content, X'EFBBBF'), substring(content, 4), content)"
     opened = files.where(f"length <= {MAX_WHOLE_FILE_BYTES}").selectExpr(
-        *identity, f"string({without_byte_order_mark}) AS text"
+        *identity, f"IF({IS_COMPRESSED}, NULL, string({without_byte_order_mark})) AS text"
     )
     if not files.isStreaming and estimated_bytes(files) <= MAX_WHOLE_FILE_BYTES:
         return opened

@@ -16,21 +16,18 @@ from tidemark.operators.columns import with_columns
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, previous, sum_before
-from tidemark.runtime import materialize
+from tidemark.runtime import materialize, materialize_as_table
 from tidemark.sources.landing import read_lines
 
-# A quote that stays open for more lines than this is taken to be broken, which makes its record unreadable.
-MAX_RECORD_LINES = 1_000_000
-
 
 def split_records(files: DataFrame, ends_quoted: str) -> DataFrame:
     """The columns of ``files`` with each ``record`` and its place ``_at`` in the file, counted from 0.
 
-    ``ends_quoted`` is the pattern of a line that starts a record and ends inside a quoted field.
+    ``ends_quoted`` is the pattern of a line that starts a record and ends inside a quoted field. A record whose
+    quote never closes runs to the end of the file and cannot be read. Its first line stands for it.
     """
     lines = _with_progress(read_lines(files), ends_quoted)
-    # There is one row for each split, and Spark already holds a description of each.
-    placed = lines.join(F.broadcast(_split_starts(lines)), ["path", "split"])
+    placed = lines.join(materialize_as_table(_split_starts(lines).join(files, "path")), ["path", "split"])
     numbered = materialize(
         placed.selectExpr(
             *files.columns,
@@ -38,11 +35,12 @@ def split_records(files: DataFrame, ends_quoted: str) -> DataFrame:
             "line",
             "records_before + progress.started[starts_quoted] - 1 AS _at",
             "opens OR progress.continues[starts_quoted] AS is_partial",
+            "progress.ends_quoted[starts_quoted] AS ends_quoted",
         ).where(r"is_partial OR line NOT IN ('', '\r')")
     )
     partial = numbered.where("is_partial")
-    extents = aggregate(partial, ["path", "_at"], n_lines="count(*)", start="min(place)")
-    kept = lookup_join(partial, extents, ["path", "_at"]).where(f"n_lines <= {MAX_RECORD_LINES} OR place = start")
+    extents = aggregate(partial, ["path", "_at"], never_closes="every(ends_quoted)", start="min(place)")
+    kept = lookup_join(partial, extents, ["path", "_at"]).where("NOT never_closes OR place = start")
     in_order = r"array_join(sort_array(collect_list(struct(place, line))).line, '\n')"
     rejoined = aggregate(kept, [*files.columns, "_at"], line=in_order)
     whole = numbered.where("NOT is_partial").select(rejoined.columns).union(rejoined)
@@ -83,4 +81,4 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         .with_columns(starts_quoted="int((coalesce(settled, 0) + swaps) % 2)")
         .scan(records_before=sum_before("started[starts_quoted]"))
     )
-    return materialize(starts.rows.select("path", "split", "starts_quoted", "records_before"))
+    return starts.rows.select("path", "split", "starts_quoted", "records_before")

@@ -1,91 +1,100 @@
-"""Read a FeatureCollection that is too large for one task, such as a whole city's buildings in one download.
+"""Cut a FeatureCollection that is too large for one task into small pages, for the one parser that reads all pages.
 
-The file is read in splits, as pieces that each end at a closing brace. Running counts of quotes and brackets tell
-how deeply each piece is nested, and so which pieces make up one member of an array at the top of the document.
+Each block of the file is summed up by its quotes and brackets. Going through these summaries in order tells how deeply
+every block starts, and so where it can be cut between two features. Every byte ends up in a page or in the document's
+*frame*, which is what lies outside its arrays and objects. The file is well-formed just if they all are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tidemark.functions.text import literal
-from tidemark.functions.values import parse_object
+from tidemark.functions.text import matches
+from tidemark.kernels.nesting import BLOCK_TYPE, CUTS_TYPE, SUMMARY_TYPE, find_cuts, gather_blocks, summarise
+from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.sequences import Sequences, previous, sum_before
-from tidemark.runtime import materialize
-from tidemark.sources.landing import read_lines
+from tidemark.operators.sequences import Sequences, previous, sum_after, sum_before
+from tidemark.runtime import materialize, materialize_as_table, with_kernel
+from tidemark.sources.landing import file_id, read_lines
 
-# No feature has this many objects in it, and no document this many besides its features. One that seems to is broken.
-MAX_OBJECTS = 100_000
+BLOCK_BYTES = 512 << 10
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_NEXT_MEMBER = r"\A\s*,\s*(?=\{)"
-_UP_TO_FIRST_FEATURE = rf'\A\s*\{{?+(?:(?!"features"\s*:){_STRING}|[^"{{])*+"features"\s*:\s*\[\s*(?=\{{)'
+_BLOCK = ["path", "split", "row"]
+_IN_ORDER = "array_join(sort_array(collect_list(struct(split, row, start, text))).text, '')"
 
 
-def split_collections(files: DataFrame) -> DataFrame:
-    """For files given by ``file_id`` and ``path``: a row per feature, as ``features`` and ``features_before`` it.
+def split_collections(files: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For files given by ``path``: rows of ``file_id``, ``path``, some ``features`` and the ``features_before`` them.
 
-    A file that is not a well-formed collection gives a single row with null ``features`` instead.
+    ``parse`` adds the ``features`` of a page's ``text``. A file that is not a well-formed collection gives a single row
+    with null ``features`` instead.
     """
-    lead_in = f"regexp_extract(text, {literal(f'{_NEXT_MEMBER}|{_UP_TO_FIRST_FEATURE}')}, 0)"
-    labelled = (
-        Sequences.of(materialize(_chunks(files)), ["path"], ["chunk"])
-        .with_columns(lead_in=lead_in)
-        .with_columns(starts_features=f"IF(text RLIKE {literal(_NEXT_MEMBER)}, NULL, lead_in <> '')")
-        .scan(in_features=previous("starts_features"))
-        .with_columns(is_feature="coalesce(starts_features, in_features, false)")
-        .scan(features_before=sum_before("int(is_feature)"))
-        .with_columns(
-            feature="IF(is_feature, try_parse_json(substring(text, length(lead_in) + 1)), NULL)",
-            text="CASE WHEN starts_features THEN lead_in WHEN NOT is_feature THEN text END",
-        )
+    blocks = _blocks(files)
+    stretches = blocks.join(_stretches(blocks), _BLOCK).selectExpr(
+        "* EXCEPT (block)", "string(substring(block, start + 1, length)) AS text"
     )
-    chunks = materialize(labelled.rows)
-
-    # What is left without the features is a small document, and it has to be a collection in its own right.
-    in_frame = f"text IS NOT NULL AND chunk - features_before < {MAX_OBJECTS}"
-    frame = f"array_join(sort_array(collect_list(struct(chunk, text)) FILTER (WHERE {in_frame})).text, '')"
-    documents = aggregate(chunks, ["file_id", "path"], frame=frame, is_broken="any(is_feature AND feature IS NULL)")
-    no_features = f"IF(is_broken, NULL, {parse_object('frame', 'features: array<variant>')}.features)"
-    verdicts = materialize(
-        documents.selectExpr("file_id", "path", f"{no_features} AS features", "0L AS features_before")
+
+    # In the frame, each array holds just its own number. So the parser tells which of them has the features.
+    in_frame = "concat(IF(opener IS NULL, text, ''), replace(ends, ','), IF(ends = '[', string(container + 1), ''))"
+    framing = stretches.where("opener IS NULL OR ends IN (']', '}')").selectExpr("* EXCEPT (text)", f"{in_frame} AS text")
+    frames = parse(aggregate(framing, ["path"], text=_IN_ORDER))
+
+    members = aggregate(stretches.where("opener IS NOT NULL"), ["path", "container", "page", "opener"], text=_IN_ORDER)
+    as_page = """concat('{"features":[', IF(opener = '{', concat('{', text, '}'), text), ']}')"""
+    is_blank = matches("text", r"[ \t\r\n]*+")
+    texts = members.selectExpr("path", "container", "page", f"{is_blank} AS is_blank", f"{as_page} AS text")
+    pages = materialize(parse(texts).drop("text", "features_before"))
+
+    sizes = pages.selectExpr("path", "container", "page", "is_blank", "array_size(features) AS size")
+    counted = Sequences(sizes, ["path", "container"], ["page"]).scan(
+        features_before=sum_before("size"), n_before=sum_before(), n_after=sum_after()
     )
+    numbered = materialize_as_table(counted.rows)
+    # Pages of one array or object had a comma between them, which allows no blank on either side.
+    broken = numbered.where("size IS NULL OR is_blank AND n_before + n_after > 0")
+    sound = frames.where("features IS NOT NULL").join(broken, "path", "left_anti")
+    wanted = sound.selectExpr("path", "CAST(get(features, 0) AS BIGINT) AS container")
+    kept = materialize_as_table(numbered.join(wanted, ["path", "container"]).select("path", "page", "features_before"))
 
-    # There is at most one row for each of the large files.
-    readable = F.broadcast(verdicts.where("features IS NOT NULL").select("path"))
-    features = chunks.where("is_feature").join(readable, "path", "left_semi")
-    return verdicts.union(features.selectExpr("file_id", "path", "array(feature)", "features_before"))
+    readable = lookup_join(pages, kept, ["path", "page"]).select("path", "features", "features_before")
+    refused = files.join(kept, "path", "left_anti").selectExpr("path", "NULL", "0L")
+    return readable.union(refused).selectExpr(f"{file_id('path')} AS file_id", "*")
 
 
-def _chunks(files: DataFrame) -> DataFrame:
-    """The files' ``text`` in numbered chunks, cut after each object that is no deeper than a feature."""
-    unescaped = r"regexp_replace(line, r'\\.', '')"
-    reopened = f"""concat(IF(quotes_before % 2 = 1, '"', ''), {unescaped}, '}}')"""
-    pieces = (
-        Sequences.sliced(read_lines(files, "}"), ["path"], ["place"])
-        .scan(
-            piece_no=sum_before(),
-            quotes_before=sum_before(_count('"', unescaped)),
-            bytes_before=sum_before("octet_length(line) + 1"),
-        )
-        .with_columns(unquoted=f"""regexp_replace({reopened}, '"[^"]*+"?', '')""")
-        .with_columns(
-            opened=f"{_count('[{', 'unquoted')} - {_count(']}', 'unquoted')}",
-            ends_object="endswith(unquoted, '}')",
-            # The reader drops each brace, and does not say whether the last piece had one.
-            line="IF(bytes_before + octet_length(line) < file_bytes, concat(line, '}'), line)",
-        )
-        .materialized(without=["unquoted"])
-        .scan(depth=sum_before("opened"))
-        .with_columns(is_cut="ends_object AND depth + opened <= 2")
-        .scan(chunk=sum_before("int(is_cut)"), last_cut=previous("IF(is_cut, piece_no, NULL)"))
-        .where(f"piece_no - coalesce(last_cut, 0) < {MAX_OBJECTS}")
+def _blocks(files: DataFrame) -> DataFrame:
+    """The files' bytes in blocks with their ``summary``. A block ends with an opening brace, so never in an escape."""
+    pieces = read_lines(files, "{").selectExpr(
+        "path", "place.file_block_start AS split", "place.row", "file_bytes", "binary(concat(line, '{')) AS block"
     )
-    in_order = "array_join(sort_array(collect_list(struct(piece_no, line))).line, '')"
-    return aggregate(pieces.rows, ["file_id", "path", "chunk"], text=in_order)
+    blocks = pieces.mapInArrow(partial(gather_blocks, block_bytes=BLOCK_BYTES), BLOCK_TYPE)
+    return materialize_as_table(with_kernel(blocks, "summary", summarise, SUMMARY_TYPE, "block"))
+
 
+def _stretches(blocks: DataFrame) -> DataFrame:
+    """The ``start`` and ``length`` of each stretch of a block, its ``page``, and the ``container`` that it lies in.
 
-def _count(characters: str, text: str) -> str:
-    return f"(length({text}) - length(translate({text}, {literal(characters)}, '')))"
+    ``opener`` is the opening bracket of that array or object, and null in the frame.
+    """
+    # The reader does not say whether a file ended with a brace, nor whether it skipped a byte-order mark.
+    is_brace_added = "bytes_after = 0 AND file_bytes - bytes_before - n_bytes NOT IN (0, 3)"
+    starts = (
+        Sequences(blocks.select(*_BLOCK, "file_bytes", "summary.*"), ["path"], ["split", "row"])
+        .scan(quotes=sum_before("n_quotes"), bytes_before=sum_before("n_bytes"), bytes_after=sum_after("n_bytes"))
+        .scan(depth=sum_before("deepens[int(quotes % 2)]"))
+        .rows.selectExpr(*_BLOCK, "quotes % 2 = 1 AS is_quoted", "depth", f"n_bytes - int({is_brace_added}) AS n_bytes")
+    )
+    placed = blocks.select(*_BLOCK, "block").join(materialize_as_table(starts), _BLOCK)
+    cuts = with_kernel(placed, "cuts", find_cuts, CUTS_TYPE, "block", "is_quoted", "depth")
+    labelled = (
+        Sequences(cuts.selectExpr(*_BLOCK, "n_bytes", "inline(cuts)"), ["path"], ["split", "row", "start"])
+        .scan(
+            page=sum_before("int(ends <> '')"),
+            container=sum_before("int(ends IN ('[', '{'))"),
+            opener=previous("IF(ends IN ('', ','), NULL, ends)"),
+        )
+        .with_columns(opener="IF(opener IN ('[', '{'), opener, NULL)", length="least(length, n_bytes - start)")
+    )
+    return materialize_as_table(labelled.rows.drop("n_bytes"))
