@@ -16,7 +16,7 @@ from tidemark.operators.validation import Intake, RuleSet
 from tidemark.plans import districts, geocoding, sql
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.loading import both_report_tables
-from tidemark.presets.reports import IS_VALID, from_stored
+from tidemark.presets.reports import FIELDS, IS_VALID, from_stored
 from tidemark.sources.csv import CsvFormat
 
 # Made-up deliveries: one with a valid, an invalid and an undecidable record, and one that is cut off.
@@ -84,6 +84,51 @@ def test_each_file_is_loaded_once_wherever_a_run_stops(store, inbox, crash, tabl
     assert_rows(summary, [("loaded", 1, 2, 1), ("loaded", 1, 2, 1), ("refused", 0, 0, 0)])
 
 
+@pytest.mark.parametrize("once", [False, True])
+def test_every_offered_file_is_loaded_or_listed_and_a_refusal_fails_the_command(store, tmp_path, once):
+    inbox = tmp_path / "resent"
+    inbox.mkdir()
+    for hour, text in enumerate(["", CUT_FILE, SOUND_FILE]):
+        (inbox / f"42_20240916T0{hour}0000000000.csv").write_text(text)
+    command = ["--store", store.path, "ingest", "--reports", str(inbox), *["--once"] * once]
+    with pytest.raises(SystemExit, match="1 files were refused"):
+        cli.main(command)
+    assert_rows(both_report_tables(store).select("time_updated"), [(datetime(2024, 9, 16, 2),)] * 3)
+    assert_rows(store[ingest.REFUSED_FILES].read().select("path"), [(f"file:{inbox}/42_20240916T010000000000.csv",)])
+    if once:
+        cli.main(command)
+        (inbox / "42_20240916T030000000000.csv").write_text(SOUND_FILE)
+        with pytest.raises(SystemExit, match="1 files were refused"):
+            cli.main(command)
+        assert_rows(store[ingest.REFUSED_FILES].read().select("fault"), [("wrong_width",), (ingest.REPEATED_ID,)])
+        summary = ingest.ResumableIngest(store).file_summary().drop("file_id")
+        assert_rows(summary, [("loaded", 0, 0, 0), ("loaded", 1, 2, 1), *[("refused", 0, 0, 0)] * 2])
+
+
+def test_a_headerless_file_with_tabs_keeps_its_first_report(store, tmp_path):
+    (tmp_path / "bare.tsv").write_text(SOUND_FILE.removeprefix("header\n").replace(",", "\t"))
+    options = ["--reports", str(tmp_path / "bare.tsv"), "--no-header", "--separator", "tab"]
+    cli.main(["--store", store.path, "ingest", *options])
+    assert_rows(store[ingest.VALID].read().select("address"), [("1 ELM ST",)])
+
+
+def test_rows_without_a_time_of_receipt_are_stamped(store, data, storm):
+    moment, reports = datetime(2025, 1, 1), data.reports()
+    ingest.Ingest(store).load_rows(reports.select(*FIELDS), load_time=moment)
+    partly = reports.selectExpr(*FIELDS, "IF(report_id % 2 = 0, received_at, NULL) AS received_at")
+    ingest.Ingest(store).load_rows(partly, load_time=moment)
+    times = [time for r in storm.reports for time in (moment, moment if r.report_id % 2 else r.received_at)]
+    assert_rows(both_report_tables(store).select("time_updated"), zip(times))
+
+
+def test_watching_starts_over_after_a_reset(store, inbox):
+    for _ in range(2):
+        cli.main(["--store", store.path, "set-up"])
+        with pytest.raises(SystemExit, match="1 files were refused"):
+            cli.main(["--store", store.path, "watch", "--folder", str(inbox)])
+        assert store.row_counts(ingest.VALID, ingest.INVALID) == {ingest.VALID: 1, ingest.INVALID: 2}
+
+
 def test_files_load_again_after_a_reset(store, inbox):
     for _ in range(2):
         ingest.reset_report_tables(store)
@@ -104,9 +149,10 @@ def test_inspections_delivered_again_later_are_not_stored_again(store, data, sto
     assert sum(store.row_counts().values()) == len({row.inspection_id for row in storm.table("inspections")})
 
 
-def test_a_layer_is_loaded_once_and_can_be_searched_by_place(store, data, storm):
+def test_a_layer_is_loaded_once_and_can_be_searched_by_place(store, data, storm, caplog):
     pages, features = data.land_pages("footprint_documents"), storm.footprint_features
     assert layers.load_layer(store, layers.FOOTPRINTS, pages, max_records=5) == 5
+    assert f"{len(features) - 5} features of building_footprints are beyond the limit" in caplog.text
     assert layers.load_layer(store, layers.FOOTPRINTS, pages) == 5
     assert layers.load_layer(store, layers.FOOTPRINTS, pages, refresh=True) == len(features)
     assert not store["building_footprints_unreadable"].read().where("contains(text, 'error')").isEmpty()
@@ -196,15 +242,20 @@ def test_a_stopped_refresh_counts_nothing_twice(result_of, store, data, storm, c
     assert_rows(result_of(districts.district_damage_counts), published)
 
 
-@pytest.mark.slow
-def test_a_new_edition_by_district_has_nothing_stale(store, data, storm):
-    publish.write_reports_by_district(store, data.valid_as_stored(), data.footprints(), data.districts())
-    one_report = data.valid_as_stored().where(f"report_id = {storm.valid[0].report_id}")
-    manifest = publish.write_reports_by_district(store, one_report, data.footprints(), data.districts()).collect()
-    edition = Path(manifest[0].folder.removeprefix("file:")).parent
-    assert {folder.name for folder in edition.glob("*=*")} == {f"district_id={row.district_id}" for row in manifest}
-    lines = [line for part in edition.glob("*/part-*") for line in part.read_bytes().splitlines()]
-    assert [json.loads(line)["type"] for line in lines] == ["Feature"] * sum(row.n_features for row in manifest)
+def test_a_second_export_by_district_leaves_nothing_of_the_first(data, storm, tmp_path):
+    def export(reports) -> list:
+        return publish.write_reports_by_district(reports, data.footprints(), data.districts(), str(root)).collect()
+
+    def written(pattern: str) -> list[dict]:
+        return [json.loads(line) for part in root.glob(pattern) for line in part.read_bytes().splitlines()]
+
+    root, report_id = tmp_path / "by_district", storm.valid[0].report_id
+    first = export(data.valid_as_stored())
+    second = export(data.valid_as_stored().where(f"report_id = {report_id}"))
+    assert 0 < len(second) < len(first)
+    assert {folder.name for folder in root.glob("**/*=*")} == {f"district_id={row.district_id}" for row in second}
+    assert [f["properties"]["report_id"] for f in written("**/*.txt")] == [report_id] * sum(r.n_features for r in second)
+    assert_rows([entry.values() for entry in written(f"{publish.MANIFEST}/*.json")], second)
 
 
 def test_command_line_from_set_up_to_published_files(store, data, inbox, tmp_path, capsys):
@@ -221,10 +272,15 @@ def test_command_line_from_set_up_to_published_files(store, data, inbox, tmp_pat
     )
     with pytest.raises(SystemExit, match="1 files were refused"):
         run("ingest", "--reports", inbox)
-    run("watch", "--folder", inbox)
+    with pytest.raises(SystemExit, match="1 files were refused"):
+        run("watch", "--folder", inbox)
     run("publish", "--output", tmp_path / "out")
+    run("publish", "--output", tmp_path / "lines", "--feature-lines")
     run("plan", "--name", "quality.approx_reporting_delay", "--tables", data.data_dir)
     run("status")
     assert "storm_damage\t2\n" in capsys.readouterr().out
     for name in (publish.REPORTS_FILE, publish.DISTRICT_COUNTS_FILE):
         assert json.loads((tmp_path / "out" / name).read_text())["type"] == "FeatureCollection"
+    parts = (tmp_path / "lines" / publish.REPORTS_FILE).glob("part-*")
+    features = json.loads((tmp_path / "out" / publish.REPORTS_FILE).read_text())["features"]
+    assert_rows([(json.loads(line),) for part in parts for line in part.read_bytes().splitlines()], zip(features))

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import SparkSession
 
 from tidemark.jobs import deployment, ingest, layers, publish
+from tidemark.presets.reports import REPORT_CSV
 from tidemark.runtime import build_session
+from tidemark.sources.csv import CsvFormat
 from tidemark.sources.landing import stream_files
 from tidemark.sources.store import Store
 from tidemark.streaming.ingest import file_ingest
@@ -45,30 +49,35 @@ def merge_release(store: Store, options: argparse.Namespace) -> None:
 
 def load_reports(store: Store, options: argparse.Namespace) -> None:
     """Validate CSV files and append them to the report tables."""
-    if options.once:
-        ingest.ResumableIngest(store, on_unknown=options.on_unknown).run(options.reports)
-    elif refused := ingest.Ingest(store, on_unknown=options.on_unknown).load_files(options.reports).refused_files:
-        raise SystemExit(f"{refused} files were refused; the others were loaded.")
+    settings = {"csv": _csv_format(options), "on_unknown": options.on_unknown}
+    with _failing_after_refusals(store):
+        if options.once:
+            ingest.ResumableIngest(store, **settings).run(options.reports)
+        else:
+            ingest.Ingest(store, **settings).load_files(options.reports)
 
 
 def watch(store: Store, options: argparse.Namespace) -> None:
     """Load each CSV file that lands in a folder, exactly once."""
-    loader = ingest.Ingest(store, on_unknown=options.on_unknown, keep_file_id=True)
+    loader = ingest.Ingest(store, csv=_csv_format(options), on_unknown=options.on_unknown, keep_file_id=True)
     writer = file_ingest(loader, stream_files(store.spark, options.folder))
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+    with _failing_after_refusals(store):
+        if options.every:
+            writer.trigger(processingTime=options.every).start().awaitTermination()
+        else:
+            catch_up(writer)
 
 
 def publish_geojson(store: Store, options: argparse.Namespace) -> None:
     """Write the report export and the district counts."""
-    publish.publish_outputs(store, options.output)
+    publish.publish_outputs(store, options.output, options.feature_lines)
 
 
 def deploy(store: Store, options: argparse.Namespace) -> None:
     """Set up, load the layers and the reports, and publish."""
-    deployment.deploy(store, options.footprints, options.districts, options.reports, options.output, options.on_unknown)
+    paths = options.footprints, options.districts, options.reports, options.output
+    with _failing_after_refusals(store):
+        deployment.deploy(store, *paths, options.on_unknown, _csv_format(options), options.feature_lines)
 
 
 def run_plan(store: Store, options: argparse.Namespace) -> None:
@@ -85,28 +94,50 @@ def status(store: Store, options: argparse.Namespace) -> None:
         print(f"{name}\t{rows}")
 
 
+def _csv_format(options: argparse.Namespace) -> CsvFormat:
+    separator = "\t" if options.separator in ("tab", r"\t") else options.separator
+    return replace(REPORT_CSV, separator=separator, header=not options.no_header)
+
+
+@contextmanager
+def _failing_after_refusals(store: Store) -> Iterator[None]:
+    """Let a load finish, and then end with a failing status if it refused any file."""
+
+    def n_listed() -> int:
+        return store[ingest.REFUSED_FILES].read_or_empty("path string").count()
+
+    before = n_listed()
+    yield
+    if n_refused := n_listed() - before:
+        raise SystemExit(f"{n_refused} files were refused and listed in {ingest.REFUSED_FILES}; the others were loaded.")
+
+
 _OPTIONS = {
     "footprints": {"nargs": "+", "required": True, "metavar": "PATH", "help": "GeoJSON files, folders or globs"},
     "districts": {"nargs": "+", "required": True, "metavar": "PATH", "help": "GeoJSON files, folders or globs"},
-    "reports": {"nargs": "+", "required": True, "metavar": "PATH", "help": "CSV files, folders or globs"},
+    "reports": {"nargs": "+", "required": True, "metavar": "PATH", "help": "plain or gzipped CSV: files, folders, globs"},
     "folder": {"required": True, "help": "the folder in which CSV files land"},
     "output": {"required": True, "metavar": "FOLDER", "help": "where the two GeoJSON files go"},
     "name": {"required": True, "help": "a function of tidemark.plans, e.g. floods.flood_zones"},
     "tables": {"required": True, "metavar": "FOLDER", "help": "the input tables, one <table>.parquet each"},
     "on-unknown": {"choices": ["quarantine", "drop"], "default": "quarantine", "help": "for rows with a null verdict"},
-    "max-records": {"type": int, "default": layers.DEFAULT_MAX_RECORDS, "help": "the most footprints to load"},
+    "max-records": {"type": int, "help": "load only this many footprints, for a trial; otherwise all"},
+    "separator": {"default": ",", "help": "the character between the fields of the CSV files, or 'tab'"},
+    "no-header": {"action": "store_true", "help": "the first record of each CSV file is a report too"},
+    "feature-lines": {"action": "store_true", "help": "write the reports as a folder of files, a feature per line"},
     "refresh": {"action": "store_true", "help": "replace layers that are already stored"},
     "once": {"action": "store_true", "help": "skip files loaded this way before, and finish an interrupted load"},
     "every": {"metavar": "INTERVAL", "help": "keep watching, e.g. '1 minute'; otherwise stop when caught up"},
 }
+_LOADING = ["on-unknown", "separator", "no-header"]
 _COMMANDS = {
     "set-up": (set_up, []),
     "load-layers": (load_layers, ["footprints", "districts", "max-records", "refresh"]),
     "merge-release": (merge_release, ["footprints"]),
-    "ingest": (load_reports, ["reports", "on-unknown", "once"]),
-    "watch": (watch, ["folder", "on-unknown", "every"]),
-    "publish": (publish_geojson, ["output"]),
-    "deploy": (deploy, ["footprints", "districts", "reports", "output", "on-unknown"]),
+    "ingest": (load_reports, ["reports", *_LOADING, "once"]),
+    "watch": (watch, ["folder", *_LOADING, "every"]),
+    "publish": (publish_geojson, ["output", "feature-lines"]),
+    "deploy": (deploy, ["footprints", "districts", "reports", "output", *_LOADING, "feature-lines"]),
     "plan": (run_plan, ["name", "tables"]),
     "status": (status, []),
 }

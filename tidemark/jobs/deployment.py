@@ -8,6 +8,8 @@ from tidemark.jobs.ingest import Ingest, reset_report_tables
 from tidemark.jobs.layers import load_base_layers
 from tidemark.jobs.publish import publish_outputs
 from tidemark.operators.validation import OnUnknown
+from tidemark.presets.reports import REPORT_CSV
+from tidemark.sources.csv import CsvFormat
 from tidemark.sources.landing import Paths
 from tidemark.sources.store import Store
 
@@ -19,6 +21,8 @@ def deploy(
     report_paths: Paths,
     output_folder: str,
     on_unknown: OnUnknown = "quarantine",
+    csv: CsvFormat = REPORT_CSV,
+    as_lines: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Set up, load the layers, ingest and publish. Each stage reads only what the ones before it stored.
 
@@ -26,5 +30,5 @@ def deploy(
     """
     reset_report_tables(store)
     load_base_layers(store, footprint_paths, district_paths)
-    Ingest(store, on_unknown=on_unknown).load_files(report_paths)
-    return publish_outputs(store, output_folder)
+    Ingest(store, csv=csv, on_unknown=on_unknown).load_files(report_paths)
+    return publish_outputs(store, output_folder, as_lines)

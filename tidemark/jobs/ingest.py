@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.columns import sanitize_columns
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.validation import Intake, OnUnknown, route_invalid, route_valid
+from tidemark.operators.validation import Intake, OnUnknown, route_invalid, route_valid, stamp_load_time
 from tidemark.presets.inspections import INSPECTION_INTAKE
 from tidemark.presets.reports import REPORT_CSV, REPORT_INTAKE, STORED_SCHEMA, as_stored
-from tidemark.runtime import concurrently, materialize
+from tidemark.runtime import concurrently, materialize, materialize_as_table
 from tidemark.sources.csv import BAD_VALUE, CsvFormat, faulty_files, records_of_sound_files
-from tidemark.sources.landing import Paths, as_pattern, list_files
+from tidemark.sources.landing import Paths, list_files
 from tidemark.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,10 @@ UNREADABLE_RECORDS = "unreadable_records"
 INSPECTIONS = "inspections"
 REJECTED_INSPECTIONS = "inspections_rejected"
 
-_FILE_LOG_SCHEMA = """file_id bigint, path string, status string, unknown_rows bigint,
+# The fault of a sound file whose id another file was loaded under.
+REPEATED_ID = "repeated_id"
+
+_FILE_LOG_SCHEMA = """file_id bigint, path string, status string, has_records boolean, unknown_rows bigint,
     first_bad_record bigint, fault string"""
 
 
@@ -89,9 +92,12 @@ class Ingest:
         log.log(logging.WARNING if n_refused else logging.INFO, "%s; refusals are listed in %s", report, REFUSED_FILES)
         return report
 
-    def load_rows(self, reports: DataFrame, change_id: str | None = None) -> None:
-        """Load reports that are already a table, from any source."""
-        self.append(self._judged(reports), change_id=change_id)
+    def load_rows(self, reports: DataFrame, change_id: str | None = None, load_time: datetime | None = None) -> None:
+        """Load reports that are already a table, from any source. Those without a time of receipt get ``load_time``."""
+        judged = self._judged(reports).withColumnRenamed("time_updated", "received_at")
+        own_time = "received_at" if "received_at" in judged.columns else "NULL"
+        stamped = stamp_load_time(judged, load_time).withColumn("received_at", F.expr(f"nvl({own_time}, time_updated)"))
+        self.append(stamped.drop("time_updated"), change_id=change_id)
 
     def judge_records(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The judged CSV records of the sound files, and the files that are refused. Nothing is stored yet."""
@@ -124,6 +130,9 @@ class ResumableIngest(Ingest):
 
     A run first stages its judged records under a new load id. Both appends, and last the record of finished files,
     carry that id. A later run completes a staged load from the store alone before it looks at any new file.
+
+    Every file ends up recorded as loaded or as refused. Records are taken from only one file with each id: the first
+    sound one. So the resend of a refused file is loaded, and that of a loaded file is refused.
     """
 
     keep_file_id: bool = True
@@ -134,31 +143,37 @@ class ResumableIngest(Ingest):
         self.finish_staged()
 
     def stage(self, paths: Paths) -> None:
-        """Judge and stage the offered files that are not finished. The finished ones are not opened."""
+        """Judge and stage the offered files that are not finished."""
         if self.unfinished_load():
             raise RuntimeError("The staged load has to be finished first.")
-        spark, finished = self.store.spark, self.store[FINISHED_FILES]
-        pending = aggregate(list_files(spark, paths), ["file_id"], path="min(path)")
-        if finished.change_ids():
-            pending = materialize(pending.join(finished.read(), "file_id", "left_anti"))
-            paths = [as_pattern(row.path) for row in pending.collect()]
-            if not paths:
-                return
-
-        # Of several files with one id only the first is loaded. ``pending`` is no larger than the folder listing.
-        records = self.csv.read(spark, paths).join(F.broadcast(pending), ["file_id", "path"], "left_semi")
-        judged, refused = self.judge_records(records)
-        unknown = aggregate(judged, ["file_id"], n_unknown="count_if(is_valid IS NULL)")
-        outcomes = pending.join(refused.drop("path"), "file_id", "left").join(unknown, "file_id", "left")
+        spark, finished = self.store.spark, self.store[FINISHED_FILES].read_or_empty(_FILE_LOG_SCHEMA)
+        pending = materialize_as_table(list_files(spark, paths).join(finished, "path", "left_anti"))
+        if pending.isEmpty() and self.store[FINISHED_FILES].change_ids():
+            return
+
+        records = self.csv.read(spark, paths, only=pending)
+        read = aggregate(records, ["file_id", "path"], is_sound="every(fault IS NULL)")
+        taken = finished.where("status = 'loaded' AND has_records IS NOT FALSE")
+        chosen = materialize_as_table(
+            aggregate(read.where("is_sound").join(taken, "file_id", "left_anti"), ["file_id"], path="min(path)")
+        )
+        judged, _ = self.judge_records(records.join(chosen, ["file_id", "path"], "left_semi"))
+        self.store[STAGED_REPORTS].replace(judged)
+
+        repeats = read.where("is_sound").join(chosen, "path", "left_anti")
+        refused = faulty_files(records).union(repeats.selectExpr("file_id", "path", "NULL", f"'{REPEATED_ID}'"))
+        unknown = aggregate(self.store[STAGED_REPORTS].read(), ["file_id"], n_unknown="count_if(is_valid IS NULL)")
+        loaded = chosen.join(unknown, "file_id", "left").selectExpr("path", "coalesce(n_unknown, 0) AS n_unknown")
+        outcomes = pending.join(refused.drop("file_id"), "path", "left").join(loaded, "path", "left")
         file_log = outcomes.selectExpr(
             "file_id",
             "path",
             "IF(fault IS NULL, 'loaded', 'refused') AS status",
+            "n_unknown IS NOT NULL AS has_records",
             "coalesce(n_unknown, 0) AS unknown_rows",
             "first_bad_record",
             "fault",
         )
-        self.store[STAGED_REPORTS].replace(judged)
         self.store[STAGED_FILES].replace(file_log, f"load-{uuid.uuid4().hex}")
 
     def unfinished_load(self) -> str | None:
@@ -168,8 +183,12 @@ class ResumableIngest(Ingest):
 
     def finish_staged(self) -> None:
         if load_id := self.unfinished_load():
-            self.append(self.store[STAGED_REPORTS].read(), change_id=load_id)
-            self.store[FINISHED_FILES].append(self.store[STAGED_FILES].read(), load_id)
+            files = self.store[STAGED_FILES].read()
+            refused = files.where("status = 'refused'").select("file_id", "path", "first_bad_record", "fault")
+            self.append(self.store[STAGED_REPORTS].read(), refused, load_id)
+            self.store[FINISHED_FILES].append(files, load_id)
+            if n_refused := refused.count():
+                log.warning("%d files were refused; they are listed in %s", n_refused, REFUSED_FILES)
 
     def file_summary(self) -> DataFrame:
         """Each finished file's ``status`` and rows by verdict. Stored rows are counted in the tables themselves."""
@@ -179,8 +198,8 @@ class ResumableIngest(Ingest):
         return files.selectExpr(
             "file_id",
             "status",
-            "coalesce(n_valid, 0) AS valid_rows",
-            "coalesce(n_invalid, 0) AS invalid_rows",
+            "IF(has_records, coalesce(n_valid, 0), 0) AS valid_rows",
+            "IF(has_records, coalesce(n_invalid, 0), 0) AS invalid_rows",
             "unknown_rows",
         )
 

@@ -76,18 +76,20 @@ def load_layer(
     """Store GeoJSON files as a layer and return its row count. An existing layer is kept unless ``refresh`` is set.
 
     The properties become columns of the declared ``property_types``, or of those inferred from all features.
-    A file is parsed by one task, unless it has a ``feature_per_line``, which lets Spark split it.
+    Files hold one collection each, or else a ``feature_per_line``. All features are loaded, unless ``max_records`` is
+    given; then those with the lowest ids are, and the number of the others is logged.
     """
     table = store[name]
     if refresh or not table.exists():
         id_column, code = IDENTIFIERS.get(name, ("feature_id", None))
         if feature_per_line:
-            features = materialize(geojson.read_feature_lines(store.spark, paths))
+            features = geojson.read_feature_lines(store.spark, paths)
         else:
             features = read_features(store, name, paths)
-        features = features.withColumnRenamed("feature_id", id_column)
+        features = materialize(features.withColumnRenamed("feature_id", id_column))
         layer = geojson.with_property_columns(features, property_types or geojson.infer_property_types(features), code)
-        if max_records is not None:
+        if max_records is not None and (n_left_out := features.count() - max_records) > 0:
+            log.warning("%d features of %s are beyond the limit of %d and are left out", n_left_out, name, max_records)
             layer = lowest_rows(layer, [f"{id_column} IS NULL", id_column, "document_id", "feature_no"], max_records)
         store_layer(table, layer)
     return _reported_size(store, name)

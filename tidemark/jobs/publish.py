@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from tidemark.analysis import districts as by_district
 from tidemark.functions.geometry import box_of
-from tidemark.functions.text import literal
 from tidemark.jobs.ingest import VALID
 from tidemark.jobs.layers import DISTRICTS, FOOTPRINTS
 from tidemark.operators.columns import with_columns
@@ -16,11 +13,12 @@ from tidemark.operators.joins import enrich_left
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import concurrently, evaluate_once, materialize
 from tidemark.sources import geojson
+from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.store import Store
 
 REPORTS_FILE = "damage_reports.geojson"
 DISTRICT_COUNTS_FILE = "district_damage_counts.geojson"
-DISTRICT_EXPORT_MANIFEST = "district_export_manifest"
+MANIFEST = "_manifest"
 
 # Columns that a stored layer has for its own upkeep, and that are not published.
 _LAYER_BOOKKEEPING = ("box", "document_id", "feature_no")
@@ -39,51 +37,53 @@ def report_features(valid: DataFrame, footprints: DataFrame) -> DataFrame:
     return enrich_left(valid, rendered, "bin")
 
 
-def write_reports(valid: DataFrame, footprints: DataFrame, path: str) -> DataFrame:
-    """Write :func:`report_features` as one collection. Returns a scan of the file, which costs nothing unless used."""
+def write_reports(valid: DataFrame, footprints: DataFrame, path: str, as_lines: bool = False) -> DataFrame:
+    """Publish :func:`report_features`. Returns a scan of what was written, which costs nothing unless used."""
     features = report_features(valid, footprints)
-    geojson.write_collection(features, path)
+    geojson.write_features(features, path, as_lines)
     return geojson.read_written(valid.sparkSession, path, features.drop("geom").schema)
 
 
-def publish_outputs(store: Store, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write both GeoJSON files from what is stored. Returns the report features and the district features."""
+def publish_outputs(store: Store, folder: str, as_lines: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Write both GeoJSON outputs from what is stored. Returns the report features and the district features.
+
+    With ``as_lines``, and on an object store, the reports become a folder of files with one feature per line.
+    """
     valid, footprints, districts = (store[name].read() for name in (VALID, FOOTPRINTS, DISTRICTS))
     reports, counts = concurrently(
         store.spark,
-        lambda: write_reports(valid, footprints, f"{folder}/{REPORTS_FILE}"),
+        lambda: write_reports(valid, footprints, f"{folder}/{REPORTS_FILE}", as_lines),
         lambda: write_district_counts(valid, footprints, districts, f"{folder}/{DISTRICT_COUNTS_FILE}"),
     )
     return reports, counts
 
 
-def write_reports_by_district(store: Store, valid: DataFrame, footprints: DataFrame, districts: DataFrame) -> DataFrame:
+def write_reports_by_district(valid: DataFrame, footprints: DataFrame, districts: DataFrame, root: str) -> DataFrame:
     """Write :func:`report_features` one per line, in a folder for the lowest district that contains the footprint.
 
-    Each run writes a whole new edition, counts what is in it, and only then replaces the manifest, whose ``folder``
-    column points readers to it. No run can thus leave a stale feature or folder in what is published.
+    A run writes a draft, reads it back for the manifest, and only then puts both in the place of all that was under
+    ``root``. It thus leaves no stale feature or folder there. Returns the manifest.
     """
     homes = aggregate(
         by_district.footprints_in_districts(footprints, districts), ["footprint_id"], district_id="min(district_id)"
     )
     features = report_features(valid, footprints.join(homes, "footprint_id", "left"))
-    edition = f"{store.path}/exports/reports_by_district/{uuid.uuid4().hex}"
     in_folders = with_columns(features, district_id=f"coalesce(district_id, {by_district.NO_DISTRICT})")
-    geojson.write_feature_lines(in_folders, edition, "district_id")
+    with FileSystem(valid.sparkSession, root).new_edition(root) as draft:
+        geojson.write_feature_lines(in_folders, draft, "district_id")
+        manifest = materialize(_manifest(geojson.read_written(valid.sparkSession, draft, "report_id bigint")))
+        manifest.write.json(f"{draft}/{MANIFEST}", ignoreNullFields=False)
+    return manifest
 
-    written = geojson.read_written(store.spark, edition, "report_id bigint")
-    # An edition without features has no folders to take the column from.
-    written = with_columns(
-        written, district_id=f"bigint({'district_id' if 'district_id' in written.columns else 'NULL'})"
-    )
+
+def _manifest(written: DataFrame) -> DataFrame:
+    # An export without features has no folders to take the column from.
+    district = "district_id" if "district_id" in written.columns else "NULL"
     bounds = {f"{end}_{axis}": f"{end}(box.{end}_{axis})" for end in ("min", "max") for axis in ("lon", "lat")}
-    manifest = aggregate(
+    return aggregate(
         evaluate_once(written, "box", box_of()),
-        ["district_id"],
+        [f"bigint({district}) AS district_id"],
         n_features="count(*)",
         n_reports="count(DISTINCT report_id)",
         **bounds,
-        folder=f"concat({literal(edition)}, '/district_id=', district_id)",
     )
-    store[DISTRICT_EXPORT_MANIFEST].replace(manifest)
-    return store[DISTRICT_EXPORT_MANIFEST].read()

@@ -28,10 +28,8 @@ def export_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reports_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the report features in one folder per district, and return the manifest."""
-    data, store = Inputs(spark, data_dir), Store.scratch(spark, "by-district")
-    return publish.write_reports_by_district(
-        store, data.valid_as_stored(), data.footprints(), data.districts()
-    ).drop("folder")
+    data, root = Inputs(spark, data_dir), f"{scratch_folder(spark, 'exports')}/reports_by_district"
+    return publish.write_reports_by_district(data.valid_as_stored(), data.footprints(), data.districts(), root)
 
 
 def refresh_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,12 +16,17 @@ PLACARD_TOTALS = "daily_placard_totals"
 
 
 def file_ingest(ingest: Ingest, files: DataFrame) -> DataStreamWriter:
-    """Load each file of ``sources.landing.stream_files`` once. A malformed one is recorded and stops nothing."""
+    """Load each file of ``sources.landing.stream_files`` once. A malformed one is recorded and stops nothing.
+
+    The saved progress belongs to the tables as they were last reset, so after a reset all files are loaded anew.
+    """
 
     def load(records: DataFrame, change_id: str) -> None:
         ingest.append(*ingest.judge_records(ingest.csv.with_large_files(records)), change_id)
 
-    return into_store(ingest.csv.records(files), ingest.store, "file_ingest", load)
+    n_resets = ingest.store[ingest.valid_table].n_resets()
+    name = f"file_ingest_after_reset_{n_resets}" if n_resets else "file_ingest"
+    return into_store(ingest.csv.records(files), ingest.store, name, load)
 
 
 def inspection_ingest(store: Store, messages: DataFrame) -> DataStreamWriter:
