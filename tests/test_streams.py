@@ -6,11 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows, rows_of
+from tidemark.jobs import incremental
 from tidemark.jobs.ingest import INSPECTIONS
 from tidemark.plans import streams
 from tidemark.plans.inputs import Inputs
+from tidemark.presets.reports import HAS_REAL_BIN
 from tidemark.sources import landing
-from tidemark.streaming import counts, ingest, replay
+from tidemark.streaming import alerts, counts, ingest, replay
 from tidemark.streaming.sink import catch_up
 
 
@@ -23,7 +25,7 @@ def test_inspections_redelivered_after_a_crash_and_a_restart_are_stored_once(spa
         catch_up(writer)
     messages.write.parquet(feed, mode="append")
     catch_up(writer)
-    assert len(store[INSPECTIONS].change_ids()) == 2
+    assert [change_id.rpartition("#")[2] for change_id in store[INSPECTIONS].change_ids()] == ["1"]
     assert_rows(store[INSPECTIONS].read().select("inspection_id"), [(i.inspection_id,) for i in storm.inspections])
     assert_rows(store[ingest.PLACARD_TOTALS].read().selectExpr("sum(n_inspections)"), [(len(storm.inspections),)])
 
@@ -89,3 +91,27 @@ def test_a_stream_that_dies_in_a_wave_ends_the_same(spark, result_of, storm, cra
     crash(table, nth=2)
     assert_rows(plan(spark, storm.folder), expected)
     assert len(deaths) == 1
+
+
+@pytest.mark.parametrize(
+    "table", [incremental.BUILDING_STATE, alerts.DAMAGE_MEMORY, counts.REPORT_RUNS, alerts.FOLLOW_UPS]
+)
+def test_a_batch_of_one_building_leaves_the_other_buckets_alone(spark, storm, store, tmp_path, table):
+    data, feed, no_messages = Inputs(spark, storm.folder), str(tmp_path / "feed"), str(tmp_path / "messages")
+    data.messages().limit(0).write.parquet(no_messages)
+
+    def files_after(batch) -> set[str]:
+        batch.write.parquet(feed, mode="append")
+        reports = spark.readStream.schema(batch.schema).parquet(feed)
+        messages = spark.readStream.schema(data.messages().schema).parquet(no_messages)
+        {
+            incremental.BUILDING_STATE: lambda: incremental.merge_building_state(store, batch, f"{batch.count()} rows"),
+            alerts.DAMAGE_MEMORY: lambda: catch_up(alerts.damage_alerts(store, reports)),
+            counts.REPORT_RUNS: lambda: catch_up(counts.report_bursts(store, reports)),
+            alerts.FOLLOW_UPS: lambda: catch_up(alerts.inspection_follow_ups(store, reports, messages)),
+        }[table]()
+        return set(store[table].read().inputFiles())
+
+    before = files_after(data.valid())
+    after = files_after(data.valid().where(f"roof_damaged AND reported_at IS NOT NULL AND {HAS_REAL_BIN}").limit(1))
+    assert len(before) == len(after) > 4 and len(before - after) == 1

@@ -16,6 +16,7 @@ from tidemark.operators.columns import narrow_counts
 from tidemark.operators.rollup import aggregate, sums_of
 from tidemark.presets.reports import COUNTS, valid_reports
 from tidemark.runtime import collect_bounded, materialize
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.geojson import write_collection
 from tidemark.sources.store import Store
 
@@ -53,8 +54,9 @@ def update_register(store: Store, valid: DataFrame) -> None:
 
 def merge_building_state(store: Store, valid: DataFrame, load_id: str) -> None:
     """Merge one load into each building's latest facts. A ``load_id`` that was merged before is ignored."""
-    table, facts = store[BUILDING_STATE], latest_facts(valid)
-    table.replace(merge_facts(table.read().unionByName(facts)) if table.exists() else facts, load_id)
+    table, facts = store[BUILDING_STATE], materialize(latest_facts(valid))
+    touched = Buckets.of("bin", table).touched_by(facts)
+    touched.replace(table, merge_facts(touched.read(table, facts.schema).unionByName(facts)), load_id)
 
 
 def refresh_district_counts(store: Store, reports: DataFrame, footprints: DataFrame, districts: DataFrame, path: str):

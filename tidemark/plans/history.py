@@ -11,6 +11,7 @@ from tidemark.operators.rollup import aggregate
 from tidemark.plans.inputs import Inputs
 from tidemark.presets.reports import FLAGS, valid_reports
 from tidemark.runtime import materialize
+from tidemark.sources.buckets import without_buckets
 from tidemark.sources.store import Store
 
 
@@ -32,7 +33,8 @@ def merge_current_building_state(spark: SparkSession, data_dir: str) -> DataFram
     reports, store = Inputs(spark, data_dir).reports(), Store.scratch(spark, "state")
     for week in incremental.weeks_of(reports):
         incremental.merge_building_state(store, valid_reports(week.reports), f"week-{week.monday}")
-    return history.current_state(store[incremental.BUILDING_STATE].read_or_empty(history.latest_facts(reports).schema))
+    facts = store[incremental.BUILDING_STATE].read_or_empty(history.latest_facts(reports).schema)
+    return history.current_state(without_buckets(facts))
 
 
 def building_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from tidemark.jobs.ingest import Ingest, reset_report_tables
 from tidemark.plans.inputs import Inputs
 from tidemark.plans.loading import both_report_tables
 from tidemark.presets.reports import STORED_SCHEMA
+from tidemark.sources.buckets import without_buckets
 from tidemark.sources.store import Store
 from tidemark.streaming import alerts, counts, ingest
 from tidemark.streaming.replay import Replay, play
@@ -41,7 +42,7 @@ def stream_report_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of reports about one building."""
     store, reports = Store.scratch(spark, "stream-bursts"), _arriving_reports(Inputs(spark, data_dir))
     play([reports], counts.report_bursts(store, reports.stream))
-    return store[counts.REPORT_BURSTS].read()
+    return without_buckets(store[counts.REPORT_BURSTS].read())
 
 
 def stream_distinct_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def stream_inspection_follow_up(spark: SparkSession, data_dir: str) -> DataFrame
     data, store = Inputs(spark, data_dir), Store.scratch(spark, "stream-follow-up")
     reports, messages = _arriving_reports(data), _arriving_messages(data)
     play([reports, messages], alerts.inspection_follow_ups(store, reports.stream, messages.stream))
-    return store[alerts.FOLLOW_UPS].read()
+    return without_buckets(store[alerts.FOLLOW_UPS].read())
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tidemark.operators.spatial import distinct_shapes, shapes_of
 from tidemark.presets.inspections import accepted_messages
 from tidemark.presets.reports import DAMAGE_FLAGS, EVENT_TIME, HAS_REAL_BIN, RULES, valid_reports
 from tidemark.runtime import concurrently, materialize
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.store import Store
 from tidemark.streaming.sink import into_store
 
@@ -44,7 +45,8 @@ def damage_alerts(store: Store, reports: DataFrame) -> DataStreamWriter:
     each_flag = ", ".join(f"'{flag}', {flag}, known_{flag}" for flag in DAMAGE_FLAGS)
 
     def alert(arrived: DataFrame, change_id: str) -> None:
-        memory = store[DAMAGE_MEMORY].read_or_empty(arrived.select("bin", *DAMAGE_FLAGS).schema)
+        touched = Buckets.of("bin", store[DAMAGE_MEMORY]).touched_by(arrived)
+        memory = touched.read(store[DAMAGE_MEMORY], arrived.select("bin", *DAMAGE_FLAGS).schema)
         # What was remembered has no time of receipt, so it sorts before everything that has just arrived.
         history = memory.unionByName(arrived, allowMissingColumns=True)
         in_order = Sequences.of(history, ["bin"], ["received_at", "report_id"])
@@ -60,9 +62,8 @@ def damage_alerts(store: Store, reports: DataFrame) -> DataStreamWriter:
         )
         # The memory moves on only after the alerts are stored, so a replay compares with the same memory.
         store[DAMAGE_ALERTS].append(alerts, change_id)
-        store[DAMAGE_MEMORY].replace(
-            aggregate(history, ["bin"], **{flag: f"max({flag})" for flag in DAMAGE_FLAGS}), change_id
-        )
+        latest = aggregate(history, ["bin"], **{flag: f"max({flag})" for flag in DAMAGE_FLAGS})
+        touched.replace(store[DAMAGE_MEMORY], latest, change_id)
 
     return into_store(readings, store, DAMAGE_ALERTS, alert)
 
@@ -124,18 +125,20 @@ def inspection_follow_ups(store: Store, reports: DataFrame, messages: DataFrame)
     def match(arrived: DataFrame, change_id: str) -> None:
         new_claims = arrived.where("report_id IS NOT NULL").select(claims.columns)
         new_visits = arrived.where("report_id IS NULL").select(visits.columns)
+        buckets = Buckets.of("bin", store[ROOF_REPORTS], store[VISITS]).touched_by(arrived)
         concurrently(
             store.spark,
-            lambda: store[ROOF_REPORTS].append(new_claims, change_id),
-            lambda: store[VISITS].append(new_visits, change_id),
+            lambda: buckets.append(store[ROOF_REPORTS], new_claims, change_id),
+            lambda: buckets.append(store[VISITS], new_visits, change_id),
         )
         touched = arrived.select(place).distinct()
-        waiting = store[ROOF_REPORTS].read().join(touched, place, "left_semi")
-        nearby = store[VISITS].read().join(touched, place, "left_semi").distinct()
+        waiting = buckets.read(store[ROOF_REPORTS], claims.schema).join(touched, place, "left_semi")
+        nearby = buckets.read(store[VISITS], visits.schema).join(touched, place, "left_semi").distinct()
         in_time = f"inspected_at BETWEEN reported_at AND reported_at + INTERVAL {FOLLOW_UP_HOURS} HOURS"
         pairs = lookup_join(waiting, nearby, place, "left", in_time)
         wait = f"bigint(floor({seconds_between('reported_at', 'inspected_at')}))"
-        rows = pairs.selectExpr("report_id", "inspection_id", "bin", "placard", f"{wait} AS wait_seconds")
-        store[FOLLOW_UPS].upsert(materialize(rows), ["report_id"], change_id)
+        rows = materialize(pairs.selectExpr("report_id", "inspection_id", "bin", "placard", f"{wait} AS wait_seconds"))
+        others = buckets.read(store[FOLLOW_UPS], rows.schema).join(rows, "report_id", "left_anti")
+        buckets.replace(store[FOLLOW_UPS], others.unionByName(rows), change_id)
 
     return into_store(claims.unionByName(visits, allowMissingColumns=True), store, FOLLOW_UPS, match)

@@ -13,10 +13,12 @@ from tidemark.operators.columns import narrow_counts
 from tidemark.operators.rollup import aggregate, sums_of
 from tidemark.presets.reports import COUNTS, DAMAGE_COUNTS, FLAGS, HAS_DAMAGE, valid_reports
 from tidemark.runtime import materialize
+from tidemark.sources.buckets import Buckets
 from tidemark.sources.store import Store
 from tidemark.streaming.sink import into_store
 
 LIVE_DISTRICT_COUNTS = "live_district_counts"
+PLACEMENT = "live_district_placement"
 DAMAGE_WINDOWS = "damage_windows"
 LATE_REPORTS = "late_reports"
 REPORT_RUNS = "report_runs"
@@ -26,13 +28,18 @@ IS_LATE = "(received_at > reported_at + INTERVAL 48 HOURS)"
 
 
 def district_counts(store: Store, reports: DataFrame, footprints: DataFrame, districts: DataFrame) -> DataStreamWriter:
-    """Keep the district damage counts. The spatial join is done once, and each micro-batch is counted per bin first."""
-    placement = materialize(placement_by_geometry(footprints, districts))
+    """Keep the district damage counts.
+
+    The spatial join is done once and stored by bin. A micro-batch is counted per bin and looks up only its buckets.
+    """
+    buckets, placement = Buckets.of("bin", store[PLACEMENT]), placement_by_geometry(footprints, districts)
+    buckets.replace(store[PLACEMENT], placement)
     names = materialize(aggregate(districts, [f"{shape_key()} AS shape_key"], district_id="min(district_id)"))
 
     def add(valid: DataFrame, change_id: str) -> None:
         table = store[LIVE_DISTRICT_COUNTS]
-        added = names.join(counts_by_placement(valid, placement), "shape_key").drop("shape_key")
+        nearby = buckets.touched_by(valid).read(store[PLACEMENT], placement.schema)
+        added = names.join(counts_by_placement(valid, nearby), "shape_key").drop("shape_key")
         totals = aggregate(table.read_or_empty(added.schema).unionByName(added), ["district_id"], **sums_of(*COUNTS))
         table.replace(narrow_counts(totals, *COUNTS), change_id)
 
@@ -77,12 +84,14 @@ def report_bursts(store: Store, reports: DataFrame, gap_hours: int = 2, min_repo
         slots = aggregate(
             singles, ["bin", f"{slot_number('first_at', gap_hours * 3600)} AS slot"], **totals
         ).drop("slot")
-        touched = materialize(singles.select("bin").distinct())
-        stretches = store[REPORT_RUNS].read_or_empty(slots.schema).join(touched, "bin", "left_semi").unionByName(slots)
+        runs = store[REPORT_RUNS]
+        touched = Buckets.of("bin", runs).touched_by(singles)
+        stretches = touched.read(runs, slots.schema).unionByName(slots)
         marked = stretches.selectExpr("*", f"first_at > {reached} + INTERVAL {gap_hours} HOURS AS is_break")
         numbered = marked.selectExpr("*", f"count_if(is_break) OVER ({in_time}) AS run")
-        store[REPORT_RUNS].exchange(touched, aggregate(numbered, ["bin", "run"], **totals).drop("run"), change_id)
-        store[REPORT_BURSTS].replace(store[REPORT_RUNS].read().where(f"n_reports >= {min_reports}"), change_id)
+        touched.replace(runs, aggregate(numbered, ["bin", "run"], **totals).drop("run"), change_id)
+        bursts = touched.read(runs, slots.schema).where(f"n_reports >= {min_reports}")
+        touched.replace(store[REPORT_BURSTS], bursts, change_id)
 
     singles = _observed(reports).selectExpr(
         "bin",
