@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from tests.support import plane
 from tests.support.plane import Shape, multi, polygon, rectangle, signed_area
-from tidemark.kernels import relations, rings, slabs
+from tidemark.kernels import polygons, relations, rings, slabs
 
+COORDINATES = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
 EDGES = pa.list_(
     pa.struct({"part": pa.int32(), "ring": pa.int32()} | dict.fromkeys(["x1", "y1", "x2", "y2"], pa.float64()))
 )
@@ -67,11 +68,12 @@ def test_covered_area_directly_and_after_dissolving(rows, step):
     assert slabs.common_area(subjects, slabs.dissolve(covers)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("repair", [rings.rebuild_all, polygons.repair])
 @thorough
 @given(tangles, steps)
-def test_rebuilt_shapes_are_valid_cover_the_same_ground_and_stay_put(geom, step):
+def test_rebuilt_shapes_are_valid_cover_the_same_ground_and_stay_put(repair, geom, step):
     before = scaled(geom, step)
-    rebuilt = rings.rebuild_all(pa.array([before.polygons]))
+    rebuilt = repair(pa.array([before.polygons], COORDINATES))
     after = Shape({"coordinates": rebuilt[0].as_py()})
     for number, ring in (entry for part in after.polygons for entry in enumerate(part)):
         assert ring[0] == ring[-1] and all(a != b for a, b in pairwise(ring))
@@ -80,7 +82,36 @@ def test_rebuilt_shapes_are_valid_cover_the_same_ground_and_stay_put(geom, step)
     ring_areas = [signed_area(ring) for part in after.polygons for ring in part]
     assert float(sum(ring_areas)) == pytest.approx(float(before.area))
     assert float(plane.common_area([before], [after])) == pytest.approx(float(before.area))
-    assert rings.rebuild_all(rebuilt) == rebuilt
+    assert repair(rebuilt) == rebuilt
+
+
+# Squares that lie in one another or apart but never touch, as the outlines and holes of parts in any order.
+SQUARES = [rectangle(x + inset, inset, 20 - 2 * inset) for x in (0, 30) for inset in (0, 2, 4, 6)]
+nestings = st.lists(st.lists(st.sampled_from(SQUARES), max_size=3).map(lambda part: polygon(*part)), max_size=3)
+
+
+@thorough
+@given(st.lists(nestings, min_size=1, max_size=3))
+def test_a_batch_of_nested_rings_is_repaired_as_if_each_shape_were_rebuilt(shapes):
+    def areas(column: pa.Array) -> list:
+        return [sorted(sorted(map(signed_area, part)) for part in parts) for parts in column.to_pylist()]
+
+    batch = pa.array([multi(*parts)["coordinates"] for parts in shapes], COORDINATES)
+    assert areas(polygons.repair(batch)) == areas(rings.rebuild_all(batch))
+
+
+def test_valid_shapes_are_never_rebuilt(monkeypatch):
+    monkeypatch.setattr(polygons, "rebuild_all", None)
+    island_in_a_yard = multi(polygon(*SQUARES[:2]), polygon(*SQUARES[2:4]), polygon(SQUARES[4][::-1]))
+    repaired = polygons.repair(pa.array([island_in_a_yard["coordinates"], None, []], COORDINATES)).to_pylist()
+    assert [list(map(signed_area, part)) for part in repaired[0]] == [[400, -256], [144, -64], [400]]
+    assert repaired[1:] == [None, []]
+
+
+def test_a_shape_that_does_not_settle_is_not_passed_off_as_repaired(monkeypatch):
+    monkeypatch.setattr(rings, "MAX_REBUILDS", 1)
+    bow_tie = polygon([(0, 0), (2, 2), (2, 0), (0, 2)])
+    assert polygons.repair(pa.array([bow_tie["coordinates"]], COORDINATES)).to_pylist() == [[]]
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""Inspect, rebuild and thin the rings of single shapes."""
+"""Inspect rings, and rebuild the single shapes whose rings are not valid."""
 
 from __future__ import annotations
 
@@ -10,15 +10,26 @@ import numpy as np
 import pyarrow as pa
 
 from tidemark.kernels.arrangement import is_inside, pieces, rings_around, to_integers, turn
-from tidemark.kernels.edges import any_in_row, contacts, read_edges
+from tidemark.kernels.edges import Edges, any_in_row, contacts, read_edges
+
+# A shape that still gains corners after being rebuilt this often is given up.
+MAX_REBUILDS = 20
 
 
 def inspect(column: pa.Array) -> pa.Array:
     """For the edges of one ring per row: whether it crosses itself, whether it is simple, and its area's sign."""
     n_rows, edges = len(column), read_edges(column).with_length()
     touching, _, crossing = contacts(edges, edges)
-    n_edges = np.bincount(edges.row, minlength=n_rows)
+    direction = directions(edges, n_rows)
+    # An edge of a simple ring touches itself and its two neighbours, and nothing else.
+    simple = np.bincount(touching.row, minlength=n_rows) == 3 * np.bincount(edges.row, minlength=n_rows)
+    findings = [any_in_row(touching.row[crossing], n_rows), simple & (direction != 0), direction]
+    return pa.StructArray.from_arrays(findings, ["crosses_itself", "is_simple", "direction"])
+
 
+def directions(edges: Edges, n_rows: int) -> np.ndarray:
+    """The exact sign of the area of each row's ring: 1 if it runs counter-clockwise."""
+    n_edges = np.bincount(edges.row, minlength=n_rows)
     first = np.cumsum(n_edges) - n_edges
     x, y = edges.x1[first[edges.row]], edges.y1[first[edges.row]]
     plus, minus = (edges.x1 - x) * (edges.y2 - y), (edges.x2 - x) * (edges.y1 - y)
@@ -27,11 +38,7 @@ def inspect(column: pa.Array) -> pa.Array:
     for row in np.flatnonzero(np.abs(area) < rounding):
         ends = (map(Fraction, values[first[row] : first[row] + n_edges[row]]) for values in edges[-4:])
         area[row] = sum(x1 * y2 - x2 * y1 for x1, y1, x2, y2 in zip(*ends))
-
-    # An edge of a simple ring touches itself and its two neighbours, and nothing else.
-    simple = (np.bincount(touching.row, minlength=n_rows) == 3 * n_edges) & (area != 0)
-    findings = [any_in_row(touching.row[crossing], n_rows), simple, (area > 0).astype(np.int32) - (area < 0)]
-    return pa.StructArray.from_arrays(findings, ["crosses_itself", "is_simple", "direction"])
+    return (area > 0).astype(np.int32) - (area < 0)
 
 
 def rebuild(polygons: list) -> list:
@@ -66,14 +73,20 @@ def trace(border: list[tuple], scale: int) -> list:
 
 
 def rebuild_all(column: pa.Array) -> pa.Array:
-    """:func:`rebuild` each row. Rounding a new corner can make edges touch, so a shape that got one is redone."""
+    """:func:`rebuild` each row. Rounding a new corner can make edges touch, so a shape that got one is redone.
+
+    One that does not settle is left without a polygon, like one that covers no ground, and so is set aside.
+    """
 
     def corners(polygons: list) -> set:
         return {tuple(position[:2]) for rings in polygons for ring in rings for position in ring}
 
-    def settled(polygons: list, attempts: int = 5) -> list:
-        rebuilt = rebuild(polygons)
-        return rebuilt if attempts == 1 or corners(rebuilt) <= corners(polygons) else settled(rebuilt, attempts - 1)
+    def settled(polygons: list) -> list:
+        for _ in range(MAX_REBUILDS):
+            earlier, polygons = polygons, rebuild(polygons)
+            if corners(polygons) <= corners(earlier):
+                return polygons
+        return []
 
     return pa.array([polygons and settled(polygons) for polygons in column.to_pylist()], column.type)
 
@@ -99,29 +112,3 @@ def _loops(exits: dict) -> list[list]:
             ways = exits[here]
             step = here, ways[0] if len(ways) == 1 else max(ways, key=lambda after: leftness(before, here, after))
     return loops
-
-
-def thin(points: list[complex], tolerance: float, at_least: int = 4) -> list[int]:
-    """The indices to keep so that no dropped position is beyond ``tolerance`` and no further one could be dropped."""
-
-    def can_bridge(first: int, last: int) -> bool:
-        origin, chord = points[first], points[last] - points[first]
-        for point in points[first + 1 : last]:
-            share = min(max(((point - origin) / chord).real, 0.0), 1.0) if chord else 0.0
-            if not abs(point - origin - share * chord) <= tolerance:
-                return False
-        return True
-
-    # A pass never drops two neighbours, so bridges grow by doubling and the work stays near n log n.
-    kept, refused, changed = list(range(len(points))), set(), True
-    while changed:
-        changed, at = False, 1
-        while at < len(kept) - 1 and len(kept) > at_least:
-            bridge = kept[at - 1], kept[at + 1]
-            if bridge not in refused and can_bridge(*bridge):
-                del kept[at]
-                changed = True
-            else:
-                refused.add(bridge)
-            at += 1
-    return kept

@@ -6,10 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidemark.functions import geometry as geo
-from tidemark.kernels.rings import inspect, rebuild_all, thin, trace
+from tidemark.kernels.polygons import repair, thin
+from tidemark.kernels.rings import inspect, trace
 from tidemark.operators.columns import with_columns
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import evaluate_once, with_kernel
+from tidemark.runtime import with_kernel
 
 # An outline is traced one square sheet of this many cells a side at a time, which bounds what a row can hold.
 SHEET_CELLS = 64
@@ -39,21 +40,13 @@ def audit_shapes(layer: DataFrame, keys: list[str]) -> DataFrame:
 def repair_shapes(layer: DataFrame) -> DataFrame:
     """Rewrite ``geom`` as valid polygons that cover the same ground; one that covers none is left with no polygon.
 
-    A single simple ring, which most shapes are, only has to be tidied and turned. The rest are rebuilt.
+    Most shapes are valid, and are tidied and turned a batch at a time. Only the others are rebuilt one by one.
     """
-    only_ring = "IF(size(flatten(geom.coordinates)) = 1, flatten(geom.coordinates)[0], NULL)"
-    drawn = evaluate_once(layer, "geom", f"IF({geo.box_of()} IS NULL, NULL, geom)")
-    inspected = _inspected(evaluate_once(drawn, "_ring", only_ring), "_found", "_ring")
-    intricate = "IF(_found.is_simple, NULL, geom.coordinates)"
-    closed = "filter(concat(_ring, slice(_ring, 1, 1)), (p, i) -> i = 0 OR p <> _ring[i - 1])"
-    tidied = f"array(array(IF(_found.direction > 0, {closed}, reverse({closed}))))"
-    repaired = with_columns(
-        with_kernel(inspected, "_polygons", rebuild_all, geo.COORDINATES_TYPE, intricate),
-        _polygons=f"IF(_found.is_simple, {tidied}, coalesce(_polygons, array()))",
-    )
+    finite = f"IF({geo.box_of()} IS NULL, array(), geom.coordinates)"
+    repaired = with_kernel(layer, "_polygons", repair, geo.COORDINATES_TYPE, finite)
     geom_type = "IF(size(_polygons) = 1 AND geom.type = 'Polygon', 'Polygon', 'MultiPolygon')"
     result = with_columns(repaired, geom=f"named_struct('type', {geom_type}, 'coordinates', _polygons)")
-    return result.drop("_ring", "_found", "_polygons", "box")
+    return result.drop("_polygons", "box")
 
 
 def thin_shapes(layer: DataFrame, metres: float) -> DataFrame:
@@ -61,11 +54,7 @@ def thin_shapes(layer: DataFrame, metres: float) -> DataFrame:
     east, north = geo.METRES_PER_LON, geo.METRES_PER_LAT
 
     def kept_indices(column: pa.Array) -> pa.Array:
-        def of_ring(ring: list) -> list[int]:
-            return thin([complex((p[0] - ring[0][0]) * east, (p[1] - ring[0][1]) * north) for p in ring], metres)
-
-        kept = [polygons and [list(map(of_ring, rings)) for rings in polygons] for polygons in column.to_pylist()]
-        return pa.array(kept, pa.list_(pa.list_(pa.list_(pa.int32()))))
+        return thin(column, east, north, metres)
 
     coordinates = """zip_with(geom.coordinates, kept, (rings, of_rings) ->
         zip_with(rings, of_rings, (ring, indices) -> transform(indices, i -> ring[i])))"""
