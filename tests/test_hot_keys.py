@@ -10,7 +10,7 @@ import pytest
 
 from tests.support.compare import assert_rows, frame, plan_of, rows_of
 from tests.support.storm import components, grouped
-from tidemark.operators import clustering, diffusion, joins, sequences, similarity
+from tidemark.operators import clustering, diffusion, joins, neighbourhoods, sequences, similarity
 from tidemark.operators import components as graphs
 from tidemark.operators.rollup import aggregate, top_per_group
 from tidemark.plans import geocoding, history, quality, streams
@@ -60,6 +60,21 @@ def test_salted_join_spreads_the_hot_key(spark, as_if_huge, how):
     assert len(tasks) >= 4
 
 
+def test_every_hot_key_is_found_however_many_partitions_there_are(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert len(joins._hot_keys(spark.range(9000).selectExpr("id % 900 AS key"), ["key"])) == 900
+
+
+def test_a_key_with_few_of_the_rows_but_many_pairs_leaves_its_one_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 400)
+    rows = spark.range(0, 8000, 1, 8).selectExpr("IF(id < 100, -1, id) AS cell", "id")
+    pairs = joins.balanced_join(rows.toDF("cell", "a"), rows.toDF("cell", "b"), ["cell"])
+    found = rows_of(pairs.selectExpr("a", "b", "spark_partition_id()"))
+    crowded = [(a, b) for a in range(100) for b in range(100)]
+    assert_rows([row[:2] for row in found], crowded + [(number, number) for number in range(100, 8000)])
+    assert max(map(len, grouped((task, a) for a, _, task in found if a < 100).values())) < len(crowded) / 4
+
+
 def test_running_values_cross_slices(spark):
     rng = random.Random(1)
     rows = [
@@ -147,12 +162,50 @@ def test_scores_settle_across_tiles_and_split_tiles(spark, monkeypatch, tile_rea
 
 
 def test_a_crowded_spot_is_one_cluster_with_exact_neighbour_counts(spark):
-    crowd = [(number, -74 + number * 1e-8, 40.7) for number in range(2 * clustering.CROWDED_CELL)]
+    crowd = [(number, -74 + number * 1e-8, 40.7) for number in range(600)]
     points = frame(spark, [*crowd, (-1, -73.0, 40.7)], "id int, lon double, lat double")
     result = clustering.density_clusters(points, "id", 30, 4).select("id", "n_neighbours", "kind", "cluster_id")
     assert_rows(result, [(-1, 1, "noise", None), *((row[0], len(crowd), "core", 0) for row in crowd)])
 
 
+@pytest.fixture(scope="module")
+def dense_spots():
+    """Points in three dense spots and around them, and which of them are at most 30 m apart."""
+    rng = np.random.default_rng(0)
+    spots = [rng.uniform(0, side, (n, 2)) + corner for n, side, corner in [(700, 10, 60), (500, 45, 85), (200, 3, 230)]]
+    degrees = np.vstack([*spots, rng.uniform(0, 400, (200, 2)), spots[0][:50]]) / (84_000, 111_000) + (-74, 40.7)
+    return degrees.tolist(), np.hypot(*((degrees[:, None] - degrees) * (84_000, 111_000)).T) <= 30
+
+
+def test_dense_spots_are_counted_exactly_from_few_rows(spark, dense_spots):
+    places, is_near = dense_spots
+    points = frame(spark, [(number, *place) for number, place in enumerate(places)], "id int, lon double, lat double")
+    near = neighbourhoods.Neighbourhoods.of(neighbourhoods.sites_of(points, site="min(id)"), 30)
+    assert near.reach.count() < is_near.sum() / 5
+
+    degrees = is_near.sum(axis=1)
+    cores = np.flatnonzero(degrees >= 4)
+    cluster = components(cores.tolist(), cores[np.argwhere(is_near[cores][:, cores])].tolist())
+    expected = [
+        (number, int(degree), min((cluster[core] for core in cores[is_near[number, cores]]), default=None))
+        for number, degree in enumerate(degrees)
+    ]
+    assert_rows(clustering.density_clusters(points, "id", 30, 4).select("id", "n_neighbours", "cluster_id"), expected)
+
+
+@pytest.mark.parametrize("entries_per_block", [1_000_000, 40_000])
+def test_scores_spread_through_dense_spots_with_hardly_a_report(spark, dense_spots, monkeypatch, entries_per_block):
+    monkeypatch.setattr(diffusion, "ENTRIES_PER_BLOCK", entries_per_block)
+    places, is_near = dense_spots
+    known = {800: 1.0, 1450: 0.0, 1500: 0.0, 1550: 0.0}
+    rows = [(number, *place, known.get(number)) for number, place in enumerate(places)]
+    result = diffusion.spread_scores(frame(spark, rows, "id int, lon double, lat double, s double"), "id", "s", 30, 1e-3)
+
+    matrix, targets = np.diag(is_near.sum(axis=1) + 1.0) - is_near, np.full(len(rows), 0.25)
+    matrix[list(known)], targets[list(known)] = np.eye(len(rows))[list(known)], list(known.values())
+    assert_rows(result.select("id", "s"), enumerate(np.linalg.solve(matrix, targets).tolist()), tolerance=1e-3)
+
+
 @pytest.mark.parametrize(("different", "expected"), [(0, 0), (3, 3), (6, 5)])
 def test_centres_among_copies_of_few_points(spark, different, expected):
     points = frame(spark, [(-74 + number / 100, 40.7) for number in range(different)] * 50, "lon double, lat double")

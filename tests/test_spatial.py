@@ -12,7 +12,7 @@ from tests.support.town import AWKWARD_DISTRICT, blob, on_map
 from tidemark import runtime
 from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.functions.projection import LONG_ISLAND_FEET, LambertConformalConic
-from tidemark.operators import grid, nearest, overlay, shapes, spatial
+from tidemark.operators import grid, joins, nearest, overlay, shapes, spatial
 
 RING = polygon(rectangle(0, 0, 30), rectangle(10, 10, 10))
 CONTAINMENT = {
@@ -77,6 +77,7 @@ def test_joins_find_each_pair_once_whatever_the_sizes(spark, monkeypatch, limit,
 def test_crowded_cells_on_either_side_are_salted(spark, monkeypatch):
     monkeypatch.setattr(grid, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(grid, "FEW_SHAPES", 0)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 16)
     left, right = [0] * 40 + [100] * 30 + [200, 300], [0] * 20 + [100] + [200] * 30
     a, b = (
         layer(spark, key, [polygon(rectangle(x + 0.1, 0.1, 0.6)) for x in places]).repartition(8)
@@ -156,3 +157,10 @@ def test_projection_matches_published_values(spark):
     ).first()
     assert projected[0] == pytest.approx([1_894_410.9, 1_564_649.5], abs=0.1)
     assert projected[1] == pytest.approx([984_250, 0], abs=1e-6)
+
+
+def test_a_cover_with_a_stray_corner_is_tiled_only_where_there_are_regions(spark):
+    region, cover = polygon(rectangle(-74, 40.7, 0.02)), polygon([(-74.01, 40.7), (0, 0), (-74.01, 40.72)])
+    regions, covers = layer(spark, "region", [region]), layer(spark, "survey", [cover])
+    expected = float(plane.common_area([Shape(region)], [Shape(cover)])) * 84_000 * 111_000
+    assert_rows(overlay.covered_area_by_tiles(regions, covers, "region", "survey"), [(0, 0, expected)], tolerance=0.01)

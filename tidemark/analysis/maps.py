@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tidemark.functions.geometry import M2_PER_SQUARE_DEGREE, padded_box
-from tidemark.operators.clustering import NINE_CELLS, choose_centres, density_clusters, with_nearest_centre
+from tidemark.operators.clustering import choose_centres, density_clusters, with_nearest_centre
 from tidemark.operators.diffusion import spread_scores
 from tidemark.operators.grid import with_box
 from tidemark.operators.joins import lookup_join
+from tidemark.operators.neighbourhoods import NINE_CELLS
 from tidemark.operators.rollup import aggregate, count_flags, sums_of
 from tidemark.operators.shapes import outline_boxes
 from tidemark.presets.reports import DAMAGE_COUNTS, HAS_DAMAGE

@@ -18,29 +18,34 @@ def roots(links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.dictionary, "root": nodes.dictionary.take(parent)})
 
 
-def solve_block(entries: pa.Table) -> pa.Table:
-    """Solve the equations of one block by conjugate gradients, holding all nodes outside it still.
+def solve_block(equations: pa.Table) -> pa.Table:
+    """Solve the equations of one block by conjugate gradients, holding all sites outside it still.
 
-    Rows are entries (``node``, ``other``, ``coefficient``) of a symmetric, diagonally dominant matrix, with the
-    ``residual`` of their node. The result is the ``correction`` of each node that ``is_home`` in this block.
+    A site's ``diagonal`` times its value, less ``weight`` times value for each ``member_of`` a group that it has
+    ``reached``, is to be its ``residual``. The result is that ``correction`` for each site that ``is_home`` here.
     """
-    node, other, coefficient, residual, is_home = (
-        entries[name].to_numpy() for name in ("node", "other", "coefficient", "residual", "is_home")
+    site, weight, diagonal, residual, is_home = (
+        equations[name].to_numpy() for name in ("site", "weight", "diagonal", "residual", "is_home")
     )
-    nodes, first, row = np.unique(node, return_index=True, return_inverse=True)
-    column = nodes.searchsorted(other) % len(nodes)
-    coefficient = coefficient * (nodes[column] == other)
-    diagonal = np.bincount(row, coefficient * (node == other))
-
-    correction, remainder = np.zeros(len(nodes)), residual[first]
-    direction = remainder / diagonal
-    size = np.sum(remainder * direction)
-    for _ in range(10 * len(nodes)):
-        if size < 1e-28:
+    lists = [equations[name].combine_chunks() for name in ("reached", "member_of")]
+    reacher, member = (groups.value_parent_indices().to_numpy() for groups in lists)
+    groups, numbers = np.unique(np.concatenate([groups.flatten() for groups in lists]), return_inverse=True)
+    reached, member_of = np.split(numbers, [len(reacher)])
+
+    def effect_of(values: np.ndarray) -> np.ndarray:
+        totals = np.bincount(member_of, (weight * values)[member], len(groups))
+        return diagonal * values - np.bincount(reacher, totals[reached], len(site))
+
+    # The system is symmetric under products that are weighted.
+    correction, remainder, own = np.zeros(len(site)), residual, diagonal - weight
+    direction = remainder / own
+    size = first_size = np.sum(weight * remainder * direction)
+    for _ in range(10 * len(site)):
+        if size <= 1e-32 * first_size:
             break
-        effect = np.bincount(row, coefficient * direction[column])
-        step = size / np.sum(direction * effect)
+        effect = effect_of(direction)
+        step = size / np.sum(weight * direction * effect)
         correction, remainder = correction + step * direction, remainder - step * effect
-        size, earlier_size = np.sum(remainder * remainder / diagonal), size
-        direction = remainder / diagonal + size / earlier_size * direction
-    return pa.table({"node": nodes[is_home[first]], "correction": correction[is_home[first]]})
+        size, earlier_size = np.sum(weight * remainder * remainder / own), size
+        direction = remainder / own + size / earlier_size * direction
+    return pa.table({"site": site[is_home], "correction": correction[is_home]})

@@ -1,4 +1,4 @@
-"""Neighbourhoods, density clusters and centres of points given by ``lon`` and ``lat``.
+"""Density clusters and centres of points given by ``lon`` and ``lat``.
 
 Rows at the same point are first merged into one weighted site, so that copies never produce pairs.
 """
@@ -12,45 +12,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geometry import METRES_PER_LAT, METRES_PER_LON, squared_metres
 from tidemark.operators.components import with_component_totals
-from tidemark.operators.joins import balanced_join, lookup_join
+from tidemark.operators.joins import lookup_join
+from tidemark.operators.neighbourhoods import Neighbourhoods, sites_of
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once, materialize
 
 Point = tuple[float, float]
 
-# A grid cell with more sites than this makes enough pairs to be worth salting.
-CROWDED_CELL = 300
-
-_CELL = ["_x", "_y"]
-_STEPS = ", ".join(f"struct({x}, {y})" for x in (-1, 0, 1) for y in (-1, 0, 1))
-# Repeats a row for its own grid cell and the eight around it.
-NINE_CELLS = f"inline(array({_STEPS})) AS (step_x, step_y)"
-
-
-def sites_of(points: DataFrame, /, **measures: str) -> DataFrame:
-    """One checkpointed row per different point, with ``measures`` over its rows."""
-    return materialize(aggregate(points, ["lon", "lat"], **measures))
-
-
-def close_pairs(sites: DataFrame, metres: float) -> DataFrame:
-    """Each site with every site at most ``metres`` away, itself included, as the struct ``other``.
-
-    A crowded spot has very many pairs. They are spread over tasks, but should be aggregated and not stored.
-    """
-    reach = metres + 0.001
-    x, y = f"floor(lon / {reach / METRES_PER_LON!r}D)", f"floor(lat / {reach / METRES_PER_LAT!r}D)"
-    at_home = sites.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
-    visiting = sites.selectExpr("lon", "lat", "struct(*) AS other", NINE_CELLS).selectExpr(
-        "other", f"{x} + step_x AS _x", f"{y} + step_y AS _y"
-    )
-    is_close = f"sqrt({squared_metres('lon - other.lon', 'lat - other.lat')}) <= {metres}"
-    n_sites, fullest = aggregate(at_home, _CELL, n="count(*)").selectExpr("sum(n)", "coalesce(max(n), 0)").first()
-    if fullest > CROWDED_CELL:
-        pairs = balanced_join(at_home, visiting, _CELL, n_sites)
-    else:
-        pairs = at_home.join(visiting.hint("merge"), _CELL)
-    return pairs.where(is_close).drop(*_CELL)
-
 
 def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours: int) -> DataFrame:
     """DBSCAN (Ester et al. 1996): add ``n_neighbours``, ``kind`` (core, border or noise) and ``cluster_id``.
@@ -61,15 +29,14 @@ def density_clusters(points: DataFrame, key: str, metres: float, min_neighbours:
     # The cores in a patch this small are all neighbours, so patches stand for them in the search for clusters.
     side = 0.7 * metres
     patch = f"floor(lon * {METRES_PER_LON / side!r}D) * {2**32} + floor(lat * {METRES_PER_LAT / side!r}D) AS patch"
-    counted = aggregate(close_pairs(sites, metres), ["site", "lon", "lat"], n_neighbours="sum(other.weight)")
-    degrees, is_core = materialize(counted.selectExpr("*", patch)), f"n_neighbours >= {min_neighbours}"
+    near, is_core = Neighbourhoods.of(sites, metres), f"n_neighbours >= {min_neighbours}"
+    degrees = materialize(sites.join(near.sums(sites, n_neighbours="weight"), "site").selectExpr("*", patch))
 
-    beside_cores = close_pairs(degrees, metres).where(f"other.{is_core}")
-    beside = materialize(
-        beside_cores.selectExpr("site", "n_neighbours", "patch AS own_patch", "other.patch").distinct()
-    )
+    # The cores of a group are all neighbours too, so the lowest stands for them.
+    beside = near.around(degrees.where(is_core), patch="min_by(patch, site)").select("site", "patch")
+    beside = materialize(beside.distinct())
     patches = aggregate(degrees.where(is_core), ["patch"], lowest_core="min(site)")
-    links = beside.where(is_core).select("own_patch", "patch")
+    links = degrees.where(is_core).selectExpr("site", "patch AS own_patch").join(beside, "site").drop("site")
     clusters = with_component_totals(patches, "patch", links, cluster_id="min(lowest_core)")
     reached = aggregate(beside.join(clusters, "patch"), ["site"], cluster_id="min(cluster_id)")
     kind = f"IF(n_neighbours >= {min_neighbours}, 'core', IF(cluster_id IS NULL, 'noise', 'border'))"

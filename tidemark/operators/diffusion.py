@@ -3,21 +3,25 @@
 Each unknown score is the mean of its neighbours' scores and of one extra vote for the overall mean. That is a
 sparse linear system. Averaging neighbours until it settles would take hundreds of shuffles, so overlapping map
 tiles are solved whole, in parallel, and only what is left at their seams needs another pass (restricted additive
-Schwarz; Cai and Sarkis 1999).
+Schwarz; Cai and Sarkis 1999). Each pass takes the best combination of its correction and the step before.
+
+The system has one row per site, which names the groups in its reach. So a dense spot costs no pairs.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tidemark.functions.geometry import METRES_PER_LAT, METRES_PER_LON
 from tidemark.kernels.graphs import solve_block
-from tidemark.operators.clustering import close_pairs, sites_of
+from tidemark.operators.columns import with_columns
 from tidemark.operators.joins import lookup_join
+from tidemark.operators.neighbourhoods import Neighbourhoods, sites_of
 from tidemark.operators.rollup import aggregate
-from tidemark.runtime import materialize, tasks_for
+from tidemark.runtime import materialize, materialize_as_table, tasks_for
 
 # About how many matrix entries one task solves at a time.
 ENTRIES_PER_BLOCK = 1_000_000
@@ -36,73 +40,77 @@ def spread_scores(points: DataFrame, key: str, score: str, metres: float, tolera
     prior = points.selectExpr(f"coalesce(avg({score}), 0)").first()[0]
     sites = sites_of(
         points,
-        node=f"CAST(min({key}) AS BIGINT)",
+        site=f"CAST(min({key}) AS BIGINT)",
         n_rows="count(*)",
-        n_unknown=f"CAST(count_if({score} IS NULL) AS DOUBLE)",
+        weight=f"CAST(count_if({score} IS NULL) AS DOUBLE)",
         known_sum=f"coalesce(sum({score}), 0)",
     )
-    neighbourhoods = aggregate(
-        close_pairs(sites, metres),
-        ["node", "lon", "lat", "n_unknown"],
-        n_neighbours="sum(other.n_rows) - 1",
-        target=f"n_unknown * ({prior!r}D + sum(other.known_sum))",
-    )
-    nodes = materialize(neighbourhoods)
-    # The unknown rows of a site share one score. Adding up their equations keeps the matrix symmetric.
-    coefficient = "n_unknown * IF(node = other.node, n_neighbours + 2 - n_unknown, -other.n_unknown)"
-    entries = close_pairs(nodes.where("n_unknown > 0"), metres).selectExpr(
-        "node", "other.node AS other", f"{coefficient} AS coefficient", "target", "n_unknown", "lon", "lat"
+    near = Neighbourhoods.of(sites, metres)
+    # The unknown rows of a site, as many as its weight, share one value. With the sum over all sites in reach:
+    # diagonal * value - sum(weight * value) = target.
+    equations = materialize(
+        sites.join(near.sums(sites, n_in_reach="n_rows", known_in_reach="known_sum"), "site").selectExpr(
+            "site", "lon", "lat", "weight", "n_in_reach + 1 AS diagonal", f"{prior!r}D + known_in_reach AS target"
+        )
     )
-    solved = nodes.join(_solve(materialize(entries), metres, tolerance), "node", "left")
-    filled = lookup_join(points, solved.select("lon", "lat", "n_neighbours", "value"), ["lon", "lat"])
+    solved = equations.join(_solve(equations.where("weight > 0"), near, metres, tolerance), "site", "left")
+    filled = lookup_join(points, solved.select("lon", "lat", "diagonal", "value"), ["lon", "lat"])
     columns = (f"coalesce({score}, value) AS {score}" if name == score else name for name in points.columns)
-    return filled.selectExpr(*columns, "CAST(n_neighbours AS INT) AS n_neighbours")
+    return filled.selectExpr(*columns, "CAST(diagonal - 2 AS INT) AS n_neighbours")
 
 
-def _solve(entries: DataFrame, metres: float, tolerance: float) -> DataFrame:
-    """The ``value`` of each ``node``. The matrix dominates by 1 per row, so the residual bounds the error."""
-    placed = _in_blocks(entries, metres)
-    pending = placed.selectExpr("*", "target AS residual")
-    values = None
+def _solve(equations: DataFrame, near: Neighbourhoods, metres: float, tolerance: float) -> DataFrame:
+    """The ``value`` of each ``site``. The matrix dominates by 1 per row, so the residual bounds the error."""
+    reached = aggregate(near.reach, ["site"], reached="collect_list(xxhash64(group))")
+    member_of = aggregate(near.members(equations), ["site"], member_of="collect_list(xxhash64(group))")
+    placed = _in_blocks(materialize(equations.join(reached, "site").join(member_of, "site")), metres)
+    state = equations.selectExpr("site", "weight", "diagonal", "target AS residual", "0D value", "0D step", "0D by_step")
     for _ in range(MAX_PASSES):
-        corrections = pending.groupBy("block").applyInArrow(solve_block, "node bigint, correction double")
-        terms = corrections.toDF("node", "value")
-        values = materialize(aggregate(values.union(terms), ["node"], value="sum(value)") if values else terms)
-        residuals = materialize(
-            aggregate(
-                entries.join(values.toDF("other", "value"), "other"),
-                ["node", "n_unknown"],
-                residual="first(target) - sum(coefficient * value)",
-            )
-        )
-        if residuals.where(f"abs(residual) > n_unknown * {tolerance!r}D").isEmpty():
-            return values
-        pending = placed.join(residuals.drop("n_unknown"), "node")
+        blocks = placed.join(state.select("site", "residual"), "site").groupBy("block")
+        corrected = materialize(state.join(blocks.applyInArrow(solve_block, "site bigint, correction double"), "site"))
+        pulled = corrected.join(near.sums(corrected, pull="weight * correction"), "site")
+        state = _stepped(materialize_as_table(pulled.selectExpr("*", "diagonal * correction - pull AS by_correction")))
+        if state.where(f"abs(residual) > {tolerance!r}D").isEmpty():
+            return state.select("site", "value")
     raise RuntimeError(f"The scores did not settle in {MAX_PASSES} passes.")
 
 
-def _in_blocks(entries: DataFrame, metres: float) -> DataFrame:
-    """Copy each entry to the ``block`` of every tile that overlaps its node.
+def _stepped(state: DataFrame) -> DataFrame:
+    """Go as far along the ``correction`` and along the last ``step`` as leaves the least error.
+
+    ``by_correction`` and ``by_step`` are what either takes off the residual.
+    """
+    effects = ("by_correction", "by_step", "residual")
+    products = (f"coalesce(sum(weight * {way} * {effect}), 0)" for way in ("correction", "step") for effect in effects)
+    system = np.reshape(state.selectExpr(*products).first(), (2, 3))
+    new, old = (f"double({float(length)!r})" for length in np.linalg.lstsq(system[:, :2], system[:, 2])[0])
+    moving = with_columns(state, step=f"{new} * correction + {old} * step", by_step=f"{new} * by_correction + {old} * by_step")
+    moved = with_columns(moving, value="value + step", residual="residual - by_step")
+    return moved.drop("correction", "pull", "by_correction")
+
+
+def _in_blocks(equations: DataFrame, metres: float) -> DataFrame:
+    """Copy each equation to the ``block`` of every tile that overlaps its site.
 
-    Small tiles share a block, and a tile with too many entries is split by node. Any split converges.
+    Small tiles share a block, and a tile with too many entries is split by site. Any split converges.
     """
 
     def tile(east: int = 0, north: int = 0) -> str:
         x = f"floor((lon * {METRES_PER_LON / metres!r}D + {east}) / {TILE_REACHES})"
         return f"xxhash64({x}, floor((lat * {METRES_PER_LAT / metres!r}D + {north}) / {TILE_REACHES}))"
 
-    sizes = aggregate(entries, [f"{tile()} AS tile"], n="count(*)")
+    sizes = aggregate(equations, [f"{tile()} AS tile"], n="sum(size(reached))")
     total, crowded = sizes.selectExpr(
         "coalesce(sum(n), 0)", f"collect_list(struct(tile, n)) FILTER (WHERE n > {ENTRIES_PER_BLOCK})"
     ).first()
-    n_blocks = tasks_for(entries.sparkSession, total)
+    n_blocks = tasks_for(equations.sparkSession, total)
     shares = ", ".join(f"{row.tile}L, {math.ceil(row.n / ENTRIES_PER_BLOCK)}" for row in crowded)
 
     def block(east: int = 0, north: int = 0) -> str:
-        share = f"pmod(xxhash64(node), try_element_at(map({shares}), {tile(east, north)}))" if crowded else "0"
+        share = f"pmod(xxhash64(site), try_element_at(map({shares}), {tile(east, north)}))" if crowded else "0"
         return f"pmod(xxhash64({tile(east, north)}, {share}), {n_blocks})"
 
     steps = (-OVERLAP_REACHES, OVERLAP_REACHES)
     around = ", ".join(block(east, north) for east in steps for north in steps)
-    placed = entries.selectExpr("*", f"explode(array_distinct(array({around}))) AS block")
-    return placed.selectExpr("block", "node", "other", "coefficient", "target", f"block = {block()} AS is_home")
+    placed = equations.selectExpr("*", f"explode(array_distinct(array({around}))) AS block")
+    return placed.selectExpr("* EXCEPT (lon, lat, target)", f"block = {block()} AS is_home")

@@ -3,7 +3,7 @@
 One pass measures both sides, and the cell size follows from the sizes of their shapes. Unusually large shapes
 go to coarser tiers of the grid, so that no row is copied to more than a bounded number of cells. A pair is kept
 only in the cell that holds the south-west corner of what its boxes share, so it never has to be deduplicated.
-A cell that is crowded on either side is salted.
+A cell with very many pairs is spread over several tasks.
 
 A right-hand shape brings to each cell only the edges at that cell's latitudes. A building next to a border of
 thousands of positions is thus compared with a few dozen of them.
@@ -12,6 +12,7 @@ thousands of positions is thus compared with a few dozen of them.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from typing import NamedTuple
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import geometry as geo
-from tidemark.operators.joins import UNDERSPLIT_ROWS, balanced_join
+from tidemark.functions.text import identifier
+from tidemark.operators.joins import balanced_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import evaluate_once
 
@@ -41,6 +43,8 @@ _MAX_ROW_HALVINGS = 6
 _EDGE_BYTES = 64
 _ROW_BYTES = 256
 _EDGES_WORTH_SPREADING = 30_000
+# Going by size, Spark may put fewer rows than these into a single partition.
+_UNDERSPLIT_ROWS = 2_000_000
 
 _SIZE_OF_BOX = f"""CAST(greatest(floor(log2(greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat)) + 1.0001D),
     {_SMALLEST_SIZE}) AS INT)"""
@@ -66,8 +70,8 @@ def box_pairs(left: DataFrame, right: DataFrame, contained: bool = False) -> Dat
     left_cells, right_cells = grid.left_cells(corner_only=contained), grid.right_cells()
     if grid.right.n_bytes <= MAX_BROADCAST_BYTES and grid.most_right_bytes() <= MAX_BROADCAST_CELL_BYTES:
         pairs = left_cells.join(F.broadcast(right_cells), _CELL)
-    elif (n_rows := grid.left.n_rows + grid.right.n_rows) > FEW_SHAPES:
-        pairs = balanced_join(left_cells, right_cells, _CELL, n_rows)
+    elif grid.left.n_rows + grid.right.n_rows > FEW_SHAPES:
+        pairs = balanced_join(left_cells, right_cells, _CELL)
     else:
         pairs = left_cells.join(right_cells.hint("merge"), _CELL)
 
@@ -86,10 +90,11 @@ class _SizeClass(NamedTuple):
     size: int
     n_rows: int
     n_edges: int
+    carried_bytes: int
 
     @property
     def n_bytes(self) -> int:
-        return self.n_rows * _ROW_BYTES + self.n_edges * _EDGE_BYTES
+        return self.n_rows * _ROW_BYTES + self.n_edges * _EDGE_BYTES + self.carried_bytes
 
 
 @dataclass(frozen=True)
@@ -124,7 +129,7 @@ class _Side:
 
     def spread(self, edges_per_row: float) -> DataFrame:
         """Share the rows out over the cores if they are work enough for that, but may be a single split."""
-        if self.n_rows * max(edges_per_row, 1) >= _EDGES_WORTH_SPREADING and self.n_rows < UNDERSPLIT_ROWS:
+        if self.n_rows * max(edges_per_row, 1) >= _EDGES_WORTH_SPREADING and self.n_rows < _UNDERSPLIT_ROWS:
             return self.rows.repartition(self.rows.sparkSession.sparkContext.defaultParallelism)
         return self.rows
 
@@ -132,11 +137,17 @@ class _Side:
 def _measure(left: DataFrame, right: DataFrame) -> list[_Side]:
     """Count both sides by size class in one job. There are a few dozen classes at most."""
     right_edges = geo.position_count() if "geom" in right.columns else "0"
-    shapes = left.selectExpr("0 AS side", f"{_SIZE_OF_BOX} AS size", "0 AS edges").union(
-        right.selectExpr("1", _SIZE_OF_BOX, right_edges)
+    # Any value takes a slot of 16 bytes at most, and one that can be long also takes about what its text does.
+    carried = " + ".join(
+        f"16 + nvl(octet_length(string({identifier(name)})), 0)" if re.search("string|binary|variant|<", kind) else "16"
+        for name, kind in right.drop("geom", "box").dtypes
     )
-    counts = sorted(aggregate(shapes, ["side", "size"], n_rows="count(*)", n_edges="sum(edges)").collect())
-    nothing = [_SizeClass(_SMALLEST_SIZE, 0, 0)]
+    shapes = left.selectExpr("0 AS side", f"{_SIZE_OF_BOX} AS size", "0 AS edges", "0 AS carried").union(
+        right.selectExpr("1", _SIZE_OF_BOX, right_edges, carried or "0")
+    )
+    totals = {"n_rows": "count(*)", "n_edges": "sum(edges)", "carried_bytes": "sum(carried)"}
+    counts = sorted(aggregate(shapes, ["side", "size"], **totals).collect())
+    nothing = [_SizeClass(_SMALLEST_SIZE, 0, 0, 0)]
     return [
         _Side(rows, [_SizeClass(*entry) for side, *entry in counts if side == number] or nothing)
         for number, rows in enumerate((left, right))

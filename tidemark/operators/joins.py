@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import identifier
 from tidemark.operators.columns import free_name
-from tidemark.runtime import concurrently, estimated_bytes, shuffle_partitions, tasks_for
+from tidemark.operators.rollup import aggregate
+from tidemark.runtime import estimated_bytes, materialize_as_table, shuffle_partitions
 
-# At most this many keys of a side are salted. Any others hold too small a share to stand out.
-MAX_HOT_KEYS = 500
 # A table below this size fits one task whole, whatever its keys are.
 SMALL_TABLE_BYTES = 32 << 20
-# Going by size, Spark may put fewer rows than these into a single partition.
-UNDERSPLIT_ROWS = 2_000_000
+# A key with more pairs than these is cut into tiles of about so many.
+PAIRS_PER_TILE = 1_000_000
+
+# Spark's frequent-items sketch follows no more keys than these, which is enough for 250,000 partitions.
+_LARGEST_SKETCH = 1_000_000
 
 
 def lookup_join(
@@ -31,7 +34,7 @@ def lookup_join(
         raise ValueError("Lookup rows may be copied, so the join cannot preserve them.")
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(facts) > SMALL_TABLE_BYTES and estimated_bytes(lookup) > threshold:
-        facts, lookup, keys = _salted(facts, lookup, keys, _hot_keys(facts, keys), {})
+        facts, lookup, keys = _salted(facts, lookup, keys, _hot_keys(facts, keys))
     if condition is None:
         return facts.join(lookup, keys, how).drop("_salt")
     twins = {key: f"_lookup_{key}" for key in keys}
@@ -39,18 +42,39 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(twins), F.expr(matching), how).drop("_salt", *twins.values())
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
-    """A shuffled inner join of two tables of about ``n_rows`` together, either of which may have hot keys."""
-    spark = left.sparkSession
-    hot = concurrently(spark, lambda: _hot_keys(left, keys), lambda: _hot_keys(right, keys))
-    if any(hot) and n_rows < UNDERSPLIT_ROWS:
-        # Few rows can still make very many pairs. They need partitions to be salted by, and must stay apart afterwards.
-        n_tasks = tasks_for(spark, n_rows)
-        left, right, keys = _salted(left.repartition(n_tasks), right.repartition(n_tasks), keys, *hot)
-        left, right = left.repartition(n_tasks, *keys), right.repartition(n_tasks, *keys)
-    else:
-        left, right, keys = _salted(left, right, keys, *hot)
-    return left.join(right.hint("merge"), keys).drop("_salt")
+def balanced_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """A shuffled inner join in which a key may have many rows on both sides, however small its share of all rows.
+
+    The pairs of each key are counted first. The rows of a crowded key are then dealt into bands on either side, by a
+    hash of the row, and each band meets each band of the other side in a task of its own.
+    """
+    sides = left.selectExpr(*keys, "1 AS _in_left").union(right.selectExpr(*keys, "0"))
+    sizes = aggregate(sides, keys, n_left="double(sum(_in_left))", n_right="double(sum(1 - _in_left))")
+    # Tiles are square, unless one side is too short for that.
+    left_rows = f"greatest({math.isqrt(PAIRS_PER_TILE)}, {PAIRS_PER_TILE} / n_right)"
+    crowded = materialize_as_table(
+        sizes.where(f"n_left * n_right > {PAIRS_PER_TILE}").selectExpr(
+            *keys,
+            f"ceil(n_left / {left_rows}) AS _left_bands",
+            f"ceil(n_left * n_right / _left_bands / {PAIRS_PER_TILE}) AS _right_bands",
+        )
+    )
+    if not (n_tiles := crowded.selectExpr("sum(_left_bands * _right_bands)").first()[0]):
+        return left.join(right.hint("merge"), keys)
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        flat = [identifier(name) for name, kind in rows.dtypes if not re.search("array|map|variant", kind)]
+        dealt = rows.join(crowded, keys, "left").selectExpr(
+            *map(identifier, rows.columns),
+            f"pmod(xxhash64({', '.join(flat)}), nvl(_{own}_bands, 1)) AS _{own}_salt",
+            f"explode(sequence(0L, nvl(_{other}_bands, 1) - 1)) AS _{other}_salt",
+        )
+        # A tile is few bytes and much work, so adaptive execution must not merge the partitions.
+        return dealt.repartition(partitions + min(n_tiles, 3 * partitions), *salted_keys)
+
+    partitions, salted_keys = shuffle_partitions(left.sparkSession), [*keys, "_left_salt", "_right_salt"]
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), salted_keys)
+    return joined.drop("_left_salt", "_right_salt")
 
 
 def attach_geometry(facts: DataFrame, layer: DataFrame, key: str) -> DataFrame:
@@ -85,29 +109,26 @@ def _hot_keys(df: DataFrame, keys: list[str]) -> dict[int, int]:
     It takes one pass and a frequent-items sketch of fixed size, but no shuffle.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    sketch = f"approx_top_k({_key_hash(keys)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
+    # Fewer keys than there are partitions can be that large.
+    followed = min(4 * partitions + 1_000, _LARGEST_SKETCH)
+    sketch = f"approx_top_k({_key_hash(keys)}, {min(partitions, followed)}, {followed})"
     total, frequent = df.selectExpr("count(*)", sketch).first()
     return {key: math.ceil(4 * partitions * rows / total) for key, rows in frequent if rows * partitions > total}
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, keys: list[str], left_hot: dict[int, int], right_hot: dict[int, int]
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: dict[int, int]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their keys, with each side's hot keys dealt over salts and their partners copied to all of these.
+    """Both sides and their keys, with the facts' hot keys dealt over salts and their lookups copied to all of these.
 
     The salt is the number of the input partition, so a task that is run again deals its rows the same way.
     """
-    if not left_hot and not right_hot:
-        return left, right, keys
-    right_hot = {key: salts for key, salts in right_hot.items() if key not in left_hot}
-
-    def salts_of(hot: dict[int, int]) -> str:
-        hashes, entries = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
-        return f"IF({_key_hash(keys)} IN ({hashes}), map({entries})[{_key_hash(keys)}], 1)" if hot else "1"
-
-    def with_salt(side: DataFrame, dealt: dict[int, int], copied: dict[int, int]) -> DataFrame:
-        each_copy = f"explode(sequence(0, {salts_of(copied)} - 1))" if copied else "0"
-        copies = side.selectExpr("*", f"{each_copy} AS _salt")
-        return copies.withColumn("_salt", F.expr(f"_salt + spark_partition_id() % {salts_of(dealt)}"))
-
-    return with_salt(left, left_hot, right_hot), with_salt(right, right_hot, left_hot), [*keys, "_salt"]
+    if not hot:
+        return facts, lookup, keys
+    hashes, entries = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}" for key, n in hot.items())
+    n_salts = f"IF({_key_hash(keys)} IN ({hashes}), map({entries})[{_key_hash(keys)}], 1)"
+    return (
+        facts.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt"),
+        lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt"),
+        [*keys, "_salt"],
+    )

@@ -12,7 +12,7 @@ from tidemark.kernels.slabs import common_area, dissolve
 from tidemark.operators.grid import box_pairs, with_box
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.spatial import look_through, shapes_of
-from tidemark.runtime import evaluate_once, materialize, spread, tasks_for, with_kernel
+from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, spread, tasks_for, with_kernel
 
 # About the most covering shapes that are ever gathered in one row.
 MAX_GATHERED = 32
@@ -79,21 +79,31 @@ def covered_area(subjects: DataFrame, covers: DataFrame, subject_key: str, cover
 def covered_area_by_tiles(
     regions: DataFrame, covers: DataFrame, region_key: str, cover_group: str, tile_degrees: float = 2**-8
 ) -> DataFrame:
-    """``covered_m2`` for regions so large that their covers cannot be gathered: it is added up tile by tile."""
+    """``covered_m2`` for regions so large that their covers cannot be gathered: it is added up tile by tile.
+
+    Only the tiles within the bounds of all regions are made, however far a stray corner of a cover lies.
+    """
     side = f"{tile_degrees!r}D"
     west, south, east, north = (f"({step}) * {side}" for step in ("tile_x", "tile_y", "tile_x + 1", "tile_y + 1"))
     tile_box = geo.make_box(west, south, east, north)
     corners = f"array({west}, {south}), array({east}, {south}), array({east}, {north}), array({west}, {north})"
     tile_geom = f"named_struct('type', 'Polygon', 'coordinates', array(array(array({corners}))))"
 
-    shapes = evaluate_once(with_box(spread(shapes_of(covers, cover_group))), "edges", geo.edges_of())
+    regions = with_box(shapes_of(regions, region_key))
+    ends = regions.selectExpr("min(box.min_lon)", "min(box.min_lat)", "max(box.max_lon)", "max(box.max_lat)").first()
+    bounds = geo.make_box(*(f"{end or 0.0!r}D" for end in ends))
+    nearby = with_box(spread(shapes_of(covers, cover_group))).where(geo.boxes_meet("box", bounds))
+    shapes = evaluate_once(nearby, "edges", geo.edges_of()).selectExpr(
+        cover_group, "edges", f"{geo.common_box('box', bounds)} AS box"
+    )
     bands = shapes.selectExpr("*", f"{geo.each_cell('box', 'lat', side)} AS tile_y")
     bands = evaluate_once(bands, "edges", f"filter(edges, e -> {geo.edge_reaches(south, north)})")
+    bands = bands.repartition(shuffle_partitions(covers.sparkSession), "tile_y", "box")
     tiled = bands.selectExpr("*", f"{geo.each_cell('box', 'lon', side)} AS tile_x")
     pieces = evaluate_once(tiled, "piece", geo.edges_beside("edges", tile_box)).where("size(piece) > 0")
     tiles = gather_pieces(pieces, [cover_group, "tile_x", "tile_y"]).selectExpr(
         cover_group, "pieces", f"{tile_geom} AS geom", f"{tile_box} AS box"
     )
-    parts = pieces_over(tiles, regions.select(region_key, "geom"))
+    parts = pieces_over(tiles, regions)
     measured = with_area(parts, "part_m2", "left_edges", "piece", "pieces")
     return aggregate(measured, [region_key, cover_group], covered_m2="sum(part_m2)")

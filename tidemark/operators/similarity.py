@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import balanced_join, lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, sum_after
 from tidemark.runtime import materialize
@@ -58,10 +58,9 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     repeated = aggregate(members, ["element"], n_sets="count(*)").where("n_sets > 1")
     shared = materialize(lookup_join(lookup_join(members, repeated, ["element"]), originals, ["id"]))
     ranked = Sequences.of(shared, ["id"], ["n_sets", "element"]).scan(n_commoner=sum_after())
-    rarest = ranked.where(f"n_commoner + 1 >= {threshold} * size").rows.select("element", "id", "size")
+    rarest = materialize(ranked.where(f"n_commoner + 1 >= {threshold} * size").rows.select("element", "id", "size"))
     candidates = (
-        rarest.toDF("element", "a", "size_a")
-        .join(rarest.toDF("element", "b", "size_b"), "element")
+        balanced_join(rarest.toDF("element", "a", "size_a"), rarest.toDF("element", "b", "size_b"), ["element"])
         .where(f"a < b AND least(size_a, size_b) >= {threshold} * greatest(size_a, size_b)")
         .drop("element")
         .distinct()
@@ -72,7 +71,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
     kinds = measured.where(f"similarity >= {threshold}").union(originals.selectExpr("id", "id", "1D"))
     copies = sets.select("original", "id")
-    pairs = kinds.join(copies.toDF("a", "copy_a"), "a").join(copies.toDF("b", "copy_b"), "b")
+    pairs = balanced_join(materialize(kinds.join(copies.toDF("a", "copy_a"), "a")), copies.toDF("b", "copy_b"), ["b"])
     return pairs.where("a <> b OR copy_a < copy_b").selectExpr(
         "least(copy_a, copy_b) AS set_a", "greatest(copy_a, copy_b) AS set_b", "similarity"
     )
