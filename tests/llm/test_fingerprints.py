@@ -36,8 +36,9 @@ def test_signatures_are_those_of_a_rolling_hash(spark, monkeypatch):
     expected = []
     for doc_id, text, _ in rows:
         data = (text or "").encode()
-        size = int(fingerprint_of(data).partition(":")[0])
-        expected.append((doc_id, f"{size}:{signature_by_rolling(data, size)}:{signature_by_rolling(data, 2 * size)}"))
+        size, *signatures = fingerprint_of(data).split(":")
+        rolled = [signature_by_rolling(data, int(size) << doublings) for doublings in range(max(2, len(signatures)))]
+        expected.append((doc_id, ":".join([size, *rolled])))
     assert_rows(fingerprint_documents(documents(spark, rows)), expected)
     assert (9001, "3::") in expected and max(len(found) for _, found in expected) < 530
 
@@ -64,6 +65,12 @@ def test_likeness_follows_the_share_of_unchanged_text(n_words):
     assert alike(text, other) < 0.15
 
 
+def test_a_repetitive_text_still_compares_with_a_varied_one_of_its_length():
+    stuttering = " ".join(word for word in prose(1, 40).split() for _ in range(30))
+    assert fingerprint_of(stuttering.encode()).count(":") > 2
+    assert alike(stuttering, stuttering[:-2000] + prose(2, 500)[:2000]) > 0.1
+
+
 def test_likeness_of_empty_incompatible_and_missing_fingerprints(spark):
     cases = [("3::", "3::", 1.0), ("3::", "3:AA:AA", 0.0), ("3:AA:AA", "12:AA:AA", 0.0), ("3::", None, None)]
     cases.append(("3:AABBCC:DDCC", "6:DDEE:FF", 0.5))

@@ -4,6 +4,7 @@ A hash rolls over the last eight bytes of the text, and a piece ends wherever it
 on average. The boundaries depend on nothing but their surroundings, so an edit changes only the pieces that it
 touches. A signature has two letters for each piece. The fingerprint ``block size:signature:signature`` holds those for
 a block size that suits the text's length and for twice that, so that texts of somewhat different lengths compare.
+A text too repetitive to have many pieces there starts from a smaller size, with one signature for each doubling.
 """
 
 from __future__ import annotations
@@ -36,12 +37,12 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def fingerprint(text: str | Column) -> Column:
-    """The fingerprint of the whole text, at most about 500 characters however long that is. Null and empty: ``3::``."""
+    """The fingerprint of the whole text, a few hundred characters however long that is. Null and empty: ``3::``."""
     return per_row(fingerprint_of, "string", bytes_of(text))
 
 
 def likeness(first: str | Column, second: str | Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: the share of pieces that need no edit, at a common block size.
+    """How alike two fingerprints are, 0 to 1: the share of pieces that need no edit, at the finest common size.
 
     Equal fingerprints give 1, those without a common block size 0, and a null gives null.
     """
@@ -49,18 +50,22 @@ def likeness(first: str | Column, second: str | Column) -> Column:
 
 
 def fingerprint_of(text: bytes) -> str:
-    block_size = MIN_BLOCK_SIZE
-    while block_size * USUAL_PIECES < len(text):
-        block_size *= 2
-    ends, hashes = _triggers(text, block_size)
+    suited = MIN_BLOCK_SIZE
+    while suited * USUAL_PIECES < len(text):
+        suited *= 2
+    block_size, (ends, hashes) = suited, _triggers(text, suited)
     while len(ends) < MIN_PIECES and block_size > MIN_BLOCK_SIZE:
         block_size //= 2
         ends, hashes = _triggers(text, block_size)
     while len(ends) >= MAX_PIECES:
         block_size *= 2
         ends, hashes = _thinned(ends, hashes, block_size)
-    coarser_ends, _ = _thinned(ends, hashes, 2 * block_size)
-    return f"{block_size}:{_signature(text, ends)}:{_signature(text, coarser_ends)}"
+    parts = [str(block_size), _signature(text, ends)]
+    while len(parts) < 3 or block_size <= suited:
+        block_size *= 2
+        ends, hashes = _thinned(ends, hashes, block_size)
+        parts.append(_signature(text, ends))
+    return ":".join(parts)
 
 
 def likeness_of(first: str | None, second: str | None) -> float | None:
@@ -69,8 +74,10 @@ def likeness_of(first: str | None, second: str | None) -> float | None:
     if first == second:
         return 1.0
     ours, theirs = _signatures(first), _signatures(second)
-    pairs = [(_pieces(ours[size]), _pieces(theirs[size])) for size in ours.keys() & theirs.keys()]
-    return max((1 - edit_distance(a, b) / max(len(a), len(b)) for a, b in pairs if set(a) & set(b)), default=0.0)
+    if not (common := ours.keys() & theirs.keys()):
+        return 0.0
+    a, b = _pieces(ours[min(common)]), _pieces(theirs[min(common)])
+    return 1 - edit_distance(a, b) / max(len(a), len(b)) if set(a) & set(b) else 0.0
 
 
 def edit_distance(first: Sequence[Hashable], second: Sequence[Hashable]) -> int:
@@ -116,8 +123,8 @@ def _signature(text: bytes, ends: np.ndarray) -> str:
 
 
 def _signatures(fingerprint: str) -> dict[int, str]:
-    block_size, fine, coarse = fingerprint.split(":")
-    return {int(block_size): fine, 2 * int(block_size): coarse}
+    block_size, *signatures = fingerprint.split(":")
+    return {int(block_size) << doublings: signature for doublings, signature in enumerate(signatures)}
 
 
 def _pieces(signature: str) -> list[int]:
