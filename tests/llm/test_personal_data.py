@@ -27,7 +27,10 @@ CERTAIN = [
     ("card", r"[0-9]([ -]?[0-9])+", is_card),
     ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 ]
-FRAGMENTS = [*"a.@- +(😀\n", "b.c", "x@y.z", "1.2", ".255", ".256", ".0001", "4242 4242", "4242424242424242", "+1 (555) 01"]
+FRAGMENTS = [
+    *("a", ".", "@", "-", " ", "+", "(", "😀", "\n", "b.c", "x@y.z"),
+    *("1.2", ".255", ".256", ".0001", "4242 4242", "4242424242424242", "+1 (555) 01"),
+]
 # A text, and the kind and text of each span in it.
 PLANTED = [
     ("Dear Maria Vogelsang, welcome.", [("name", "Maria Vogelsang")]),
@@ -38,6 +41,7 @@ PLANTED = [
     ("She lives at 12 Quince Hill Road.", [("address", "12 Quince Hill Road")]),
     ("Amex card 3782 822463 10005", [("card", "3782 822463 10005")]),
     ("version 1.2.3.4 from noreply@example.com", [("email", "noreply@example.com"), ("ip", "1.2.3.4")]),
+    ("4242424242424242 but not 4242424242424241 or 9242424242424242", [("card", "4242424242424242")]),
     ("Invoice 1234567890123456 of build 300.1.2.999, serial 000-12-3456", []),
     ("The General Public License of New York, Quiet Meadow and Mark Mark Mark", []),
 ]

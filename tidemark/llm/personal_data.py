@@ -22,7 +22,9 @@ from tidemark.llm.weak_labels import estimate_reliabilities, fit_logistic, poste
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import collect_bounded, materialize
 
-LABELERS = ("usual_form", "check", "listed", "impersonal", "cue", "counter_cue")
+# Each labeler, and how often it is known to be right at least. Two weak labelers that look at the same digits tend to
+# agree, and agreement alone would rank them above a checksum.
+LABELERS = {"usual_form": 0.5, "check": 0.99, "listed": 0.5, "impersonal": 0.5, "cue": 0.5, "counter_cue": 0.5}
 
 # How far the labelers look to either side of a candidate, unless another of its kind is nearer.
 _CONTEXT = 32
@@ -45,12 +47,13 @@ class SpanClassifier:
     @classmethod
     def fit(cls, candidates: DataFrame, kinds: Sequence[Kind] = KINDS) -> SpanClassifier:
         """Learn from the votes on all candidates of :func:`propose_spans`."""
-        patterns = aggregate(candidates.selectExpr("explode(candidates.features) AS features"), ["features"], n="count(*)")
-        most = 3 ** len(LABELERS) * 2 ** len(_TRAITS) * len(kinds)
-        rows = sorted(collect_bounded(patterns, most, "patterns of votes"))
-        features = np.array([row.features for row in rows], float).reshape(-1, len(LABELERS) + len(_TRAITS) + len(kinds))
+        each = candidates.selectExpr("explode(candidates.features) AS features")
+        n_possible = 3 ** len(LABELERS) * 2 ** len(_TRAITS) * len(kinds)
+        rows = sorted(collect_bounded(aggregate(each, ["features"], n="count(*)"), n_possible, "patterns of votes"))
+        n_features = len(LABELERS) + len(_TRAITS) + len(kinds)
+        features = np.array([row.features for row in rows], float).reshape(-1, n_features)
         votes, counts = features[:, : len(LABELERS)], np.array([row.n for row in rows], float)
-        accuracies = estimate_reliabilities(votes, counts)
+        accuracies = estimate_reliabilities(votes, counts, np.array(list(LABELERS.values())))
         weights = fit_logistic(features, posteriors(votes, accuracies), counts)
         return cls(dict(zip(LABELERS, accuracies.tolist())), tuple(weights.tolist()))
 
@@ -73,7 +76,8 @@ def find_personal_data(docs: DataFrame, kinds: Sequence[Kind] = KINDS, min_proba
     candidates = materialize(propose_spans(docs, kinds))
     probability = SpanClassifier.fit(candidates, kinds).probability("c.features")
     judged = f"transform(candidates, c -> struct(c.kind, c.start, c.end, {probability} AS probability, c.certain))"
-    return candidates.selectExpr("doc_id", f"filter({judged}, s -> s.certain OR s.probability >= {min_probability}) AS spans")
+    is_reported = f"s.certain OR s.probability >= {min_probability}"
+    return candidates.selectExpr("doc_id", f"filter({judged}, s -> {is_reported}) AS spans")
 
 
 def propose_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -84,11 +88,12 @@ def propose_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     )
 
     def of_kind(kind: Kind) -> str:
-        hits = f"filter({_hits(kind.pattern, f'hint_{hints.index(kind.hint)}')}, h -> h.end - h.start >= {kind.min_length})"
+        hits = _hits(kind.pattern, f"hint_{hints.index(kind.hint)}")
         features = [*_votes(kind), *(f"int({trait})" for trait in _TRAITS), *(str(int(kind is one)) for one in kinds)]
         certain = f"coalesce({kind.check}, false)" if kind.check_decides else "false"
-        return f"""transform({hits}, hit -> struct(
-            {literal(kind.name)} AS kind, hit.start, hit.end, {certain} AS certain, array({", ".join(features)}) AS features
+        return f"""transform(filter({hits}, hit -> hit.end - hit.start >= {kind.min_length}), hit -> struct(
+            {literal(kind.name)} AS kind, hit.start, hit.end, {certain} AS certain,
+            array({", ".join(features)}) AS features
         ))"""
 
     return texts.selectExpr("doc_id", f"concat({', '.join(map(of_kind, kinds))}) AS candidates")

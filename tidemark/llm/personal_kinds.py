@@ -41,7 +41,8 @@ def any_word(words: str) -> str:
 GIVEN_NAMES = """Alice Andrew Antonio Barbara Camille Carlos Carmen Charles Claire Daniel David Elizabeth Emily Emma
     Francisco Hans Isabel Jacques James Jane Javier Jennifer Jessica John José Joseph Juan Julia Jürgen Karen Klaus
     Laura Linda Lucía Lukas Manuel Margaret Maria María Marie Mark Mary Matthew Michael Monika Nathalie Nicolas Olivia
-    Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang"""
+    Patricia Paul Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
+    Wolfgang"""
 # Words that come before a name and are no part of it.
 SALUTATIONS = "Contact Dear Dr Frau Hello Herr Hi Madame Miss Monsieur Mr Mrs Ms Prof Señor Señora"
 # Capitalised words that show a phrase to be no person's name.

@@ -14,14 +14,14 @@ _L2 = 0.01
 _MAX_STEPS, _TOLERANCE = 500, 1e-10
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, by expectation-maximisation. None is worse than a coin."""
-    accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, at_least: np.ndarray | float = 0.5) -> np.ndarray:
+    """How often each labeler is right when it votes, by expectation-maximisation, given what it is ``at_least``."""
+    accuracies = np.maximum(at_least, np.full(votes.shape[1], _PRIOR_ACCURACY))
     for _ in range(_MAX_STEPS):
         is_true = posteriors(votes, accuracies)[:, None]
         n_right = counts @ ((votes > 0) * is_true + (votes < 0) * (1 - is_true))
         improved = (n_right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (counts @ np.abs(votes) + _PRIOR_VOTES)
-        accuracies, earlier = np.clip(improved, 0.5, 0.999), accuracies
+        accuracies, earlier = np.clip(improved, at_least, 0.999), accuracies
         if np.abs(accuracies - earlier).max() < _TOLERANCE:
             break
     return accuracies
