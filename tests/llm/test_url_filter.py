@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, runs_python
 from tests.support.compare import assert_rows, frame, rows_of
 from tidemark.llm.boosting import BoostedTrees
 from tidemark.llm.queries import URL_RULES
-from tidemark.llm.url_filter import FEATURES, Rule, UrlModel, judge_urls, label_by_rules
+from tidemark.llm.url_filter import FEATURES, Rule, UrlModel, judge_urls, label_urls
 
 PAGES = "page_id bigint, url string"
 LONG_PATH = "/en/" + "x" * 200_000
@@ -49,7 +49,7 @@ def labelled_url(number):
 def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark):
     rows = [(number, case[0]) for number, case in enumerate(CASES)] + [(0, CASES[0][0]), (None, CASES[0][0])]
     pages = documents(spark, rows, PAGES)
-    judged = judge_urls(pages, URL_RULES, UrlModel.fit(label_by_rules(pages, URL_RULES), n_trees=2))
+    judged = judge_urls(pages, URL_RULES, UrlModel.fit(label_urls(pages, URL_RULES), n_trees=2))
     assert not runs_python(judged)
     verdicts, ruled = rows_of(judged), {rule.name: rule.verdict for rule in URL_RULES}
     assert_rows([row[:4] for row in verdicts], [(number, *CASES[number or 0][1:]) for number, _ in rows])
@@ -57,6 +57,12 @@ def test_the_longest_rule_decides_and_the_model_takes_the_rest(spark):
         assert verdict == ruled.get(rule, "block" if score > 0.5 else "allow")
 
 
+def test_labels_come_from_the_rules_and_then_from_whole_words_of_the_host(spark):
+    labels = {"a.net/": True, "casino.org/fr/": False, "big-casino.org/": True, "better.org/casino": False}
+    pages = frame(spark, [(0, f"http://{rest}") for rest in labels], PAGES)
+    assert_rows(label_urls(pages, URL_RULES), [(f"http://{rest}", blocked) for rest, blocked in labels.items()])
+
+
 def test_trees_learn_digits_parameters_and_suffixes(spark):
     examples = frame(spark, [*map(labelled_url, range(600)), (None, None)], "url string, blocked boolean")
     held_out = {number: labelled_url(number) for number in range(600, 900)}
@@ -70,20 +76,24 @@ def test_a_stump_takes_the_best_split_and_its_newton_steps(spark):
     examples = frame(spark, rows, "x int, noise int, label boolean")
     model = BoostedTrees.fit(examples, ["noise", "x"], "label", n_trees=1, depth=1, learning_rate=1)
     prior = 11 / 42
-    steps = {False: -30 * prior / (30 * prior * (1 - prior) + 1), True: 10 * (1 - prior) / (10 * prior * (1 - prior) + 1)}
+    curvature = prior * (1 - prior)
+    steps = {False: -30 * prior / (30 * curvature + 1), True: 10 * (1 - prior) / (10 * curvature + 1)}
     expected = [(x, 1 / (1 + (1 - prior) / prior * math.exp(-steps[bool(label)]))) for x, _, label in rows]
     assert_rows(examples.selectExpr("x", model.probability()), expected, tolerance=1e-4)
 
 
 def test_entropy_is_that_of_the_characters(spark):
+    def entropy(url):
+        return math.fsum(-n / len(url) * math.log2(n / len(url)) for n in Counter(url).values())
+
     urls = ["", "aaaa", "abcd", "http://é.org/😀😀"]
-    expected = [(url, float(sum(-n / len(url) * math.log2(n / len(url)) for n in Counter(url).values()))) for url in urls]
+    expected = [(url, entropy(url)) for url in urls]
     assert_rows(frame(spark, zip(urls), "url string").selectExpr("url", FEATURES["entropy"]), expected)
 
 
 def test_without_examples_all_is_allowed_and_no_rows_give_no_rows(spark):
     nothing = documents(spark, [], PAGES)
-    model = UrlModel.fit(label_by_rules(nothing, URL_RULES))
+    model = UrlModel.fit(label_urls(nothing, URL_RULES))
     assert not rows_of(judge_urls(nothing, URL_RULES, model))
     assert_rows(judge_urls(frame(spark, [(1, None)], PAGES), [], model), [(1, "", "", None, "allow", 0.5)])
 

@@ -60,8 +60,8 @@ class BoostedTrees:
         learning_rate: float = 0.5,
     ) -> BoostedTrees:
         """Learn the boolean ``label`` from all rows where it is not null. Without any, each probability is 1/2."""
-        labelled = examples.where(f"({label}) IS NOT NULL")
-        cells = materialize(aggregate(labelled, [f"{_bins(features)} AS bins"], n="count(*)", n_yes=f"count_if({label})"))
+        labelled = examples.selectExpr(f"{_bins(features)} AS bins", f"{label} AS label").where("label IS NOT NULL")
+        cells = materialize(aggregate(labelled, ["bins"], n="count(*)", n_yes="count_if(label)"))
         n_cells, n, n_yes = (value or 0 for value in cells.selectExpr("count(*)", "sum(n)", "sum(n_yes)").first())
         cells = cells.coalesce(1 + n_cells // _CELLS_PER_TASK)
         model = cls(features, math.log((n_yes + 1) / (n - n_yes + 1)), [])

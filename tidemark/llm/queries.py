@@ -72,7 +72,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per piece of a document: where it was cut, the checksum of its token ids, and the sequence that it fills."""
     pieces = packing.cut_into_pieces(_documents(spark, data_dir), tokenizer_file(tokenizer_dir), END_ID, MAX_TOKENS)
-    return packing.bucket_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    digested = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return packing.bucket_pieces(digested)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page: whether to allow or block its URL. The URLs that ``URL_RULES`` decide teach the model for the rest."""
+    """Per page: whether to allow or block its URL. Where none of ``URL_RULES`` fits, boosted trees decide."""
     pages = read_table(spark, data_dir, "pages")
-    model = url_filter.UrlModel.fit(url_filter.label_by_rules(pages, URL_RULES))
+    model = url_filter.UrlModel.fit(url_filter.label_urls(pages, URL_RULES))
     return url_filter.judge_urls(pages, URL_RULES, model)
 
 

@@ -18,6 +18,9 @@ from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import materialize_as_table
 
+# Words in the names of gambling, adult, drug-selling and pirating sites.
+ABUSE_WORDS = tuple("adult bet bets casino escort lottery pills poker porn slots torrent viagra warez xxx".split())
+
 # A suffix's share of blocked URLs starts from this many imagined ones, half of them blocked.
 _PRIOR_URLS = 4
 # The suffixes of a host that statistics are kept for: its last label, and its last two.
@@ -76,7 +79,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the table of suffix statistics that two of their features are looked up in."""
+    """The trees, and the table of suffix statistics that some of their features are looked up in."""
 
     trees: BoostedTrees
     suffixes: DataFrame
@@ -93,14 +96,17 @@ class UrlModel:
             n_blocked="count_if(blocked)",
         )
         statistics = materialize_as_table(counted)
-        trees = BoostedTrees.fit(_with_suffixes(examples, statistics), list(FEATURES.values()), "blocked", n_trees, depth)
-        return cls(trees, statistics)
+        described = _with_suffixes(examples, statistics)
+        return cls(BoostedTrees.fit(described, list(FEATURES.values()), "blocked", n_trees, depth), statistics)
+
 
+def label_urls(pages: DataFrame, rules: Sequence[Rule], abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
+    """Examples for :meth:`UrlModel.fit` where nobody has labelled any: each ``url`` and whether it is ``blocked``.
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ``url`` of each page that a rule fits, and whether it is ``blocked``: examples for :meth:`UrlModel.fit`."""
-    ruled = _parsed(pages).selectExpr("url", f"{_longest_rule(rules)}.verdict = 'block' AS blocked")
-    return ruled.where("blocked IS NOT NULL")
+    A rule gives the label if one fits. Any other URL is presumed harmless, unless its host has one of the words.
+    """
+    is_abusive = f"arrays_overlap(split(host, '[^a-z]+'), array({', '.join(map(literal, abuse_words))}))"
+    return _parsed(pages).selectExpr("url", f"nvl({_longest_rule(rules)}.verdict = 'block', {is_abusive}) AS blocked")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, max_score: float = 0.5) -> DataFrame:
