@@ -11,8 +11,9 @@ from tests.support.compare import frame
 SCHEMA = "doc_id bigint, text string, source string"
 
 # Names that the operators use for their results and on the way to them.
-CLASHING = """key row size rank slice run content kept keep_id fingerprint first taken target origin draw due block spans
-    score label example length start ids piece candidates found hit rule host path fold _input_0 _slice _salt a.b""".split()
+CLASHING = """key row size rank slice run content kept keep_id fingerprint first taken target origin draw due block
+    spans score label example length start ids piece candidates found hit rule host path fold
+    _input_0 _slice _salt a.b""".split()
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ür é ñ".split()
 

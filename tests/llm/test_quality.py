@@ -26,7 +26,8 @@ LABELS = "doc_id bigint, label int"
 def spoilt(seed):
     # Prose that is deliberately corrupted for the test.
     words = prose(seed, 80).split()
-    return [" | ".join(words), "!! ".join(words).upper(), " ".join(word for word in words[:5] for _ in range(30))][seed % 3]
+    stuttering = " ".join(word for word in words[:5] for _ in range(30))
+    return [" | ".join(words), "!! ".join(words).upper(), stuttering][seed % 3]
 
 
 ROWS = [(number, spoilt(number) if number % 4 == 0 else prose(number, 20 + number), "a") for number in range(400)]

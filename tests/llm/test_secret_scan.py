@@ -39,7 +39,8 @@ CASES = [
 def found_in(spark, texts, **options):
     found = dict(rows_of(find_secrets(documents(spark, [(*row, "a") for row in enumerate(texts)]), **options)))
     return [
-        [(span["kind"], text[span["start"] : span["end"]]) for span in found[number]] for number, text in enumerate(texts)
+        [(span["kind"], text[span["start"] : span["end"]]) for span in found[number]]
+        for number, text in enumerate(texts)
     ]
 
 

@@ -27,7 +27,7 @@ _KEY = row_key("text")
 
 
 def find_exact_copies(docs: DataFrame, normalised: str = WITHOUT_WHITE_SPACE, preference: str = "0") -> DataFrame:
-    """Group the documents whose ``normalised`` texts are identical. Both arguments are SQL over the columns of ``docs``.
+    """Group the documents whose ``normalised`` texts are identical. That and ``preference`` are SQL over ``docs``.
 
     In each group the row with the lowest ``preference``, and then the smallest id, stays. Each input row gives
     ``doc_id``, the ``keep_id`` of that row, ``group_size``, ``kept`` and the ``text_sha256`` of its normalised text.

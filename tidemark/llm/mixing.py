@@ -99,10 +99,11 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         "source_size",
         f"greatest(0, CAST({recipe.weight} AS DOUBLE)) AS weight",
         f"{recipe.max_epochs} * source_size AS cap",
+        "try_divide(cap, weight) AS full_at",
     )
     # As the words per unit of weight rise, the sources reach their caps in this order. Suppose that all before some
     # source are full and that the rest have no caps: that gives a level which is too low, unless it is the true one.
-    by_fullness = Sequences.sliced(weighed.selectExpr("*", "try_divide(cap, weight) AS full_at"), [], ["full_at", "origin"])
+    by_fullness = Sequences.sliced(weighed, [], ["full_at", "origin"])
     filled = by_fullness.scan(words_in_full=sum_before("IF(weight > 0, cap, 0)"), weight_after=sum_after("weight")).rows
     budget = recipe.share * (by_fullness.rows.selectExpr("sum(source_size)").first()[0] or 0)
     levels = filled.where("weight > 0").selectExpr(f"max((double({budget}) - words_in_full) / (weight + weight_after))")

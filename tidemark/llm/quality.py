@@ -30,9 +30,10 @@ def fit_quality_model(
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi").distinct()
     chosen = F.broadcast(lowest_draws(materialize(present), "doc_id", max_examples, seed))
     texts = docs.select("doc_id", bytes_of("text").alias("text")).where(f"octet_length(text) <= {max_bytes}")
-    examples = materialize(texts.join(chosen, "doc_id").selectExpr("xxhash64(*) AS example", "text", "label").distinct())
+    labelled = texts.join(chosen, "doc_id").selectExpr("xxhash64(*) AS example", "text", "label")
+    examples = materialize(labelled.distinct())
 
-    sizes = examples.selectExpr("example", "octet_length(text) AS size").orderBy("example").limit(max_examples).collect()
+    sizes = examples.selectExpr("example", "octet_length(text) AS size").orderBy("example").take(max_examples)
     fitting = sizes[: np.cumsum([row.size for row in sizes]).searchsorted(max_bytes, "right")]
     sample = examples.where(f"example <= {fitting[-1].example}L" if fitting else "false").toArrow().sort_by("example")
     return ByteNetwork.fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), n_steps, seed)
