@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.functions import geometry as geo
 from tidemark.kernels.slabs import common_area, dissolve
 from tidemark.operators.grid import box_pairs, with_box
+from tidemark.operators.joins import balanced_join
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.spatial import look_through, shapes_of
+from tidemark.operators.spatial import distinct_shapes, look_through, shapes_of
 from tidemark.runtime import evaluate_once, materialize, shuffle_partitions, spread, tasks_for, with_kernel
 
 # About the most covering shapes that are ever gathered in one row.
@@ -32,6 +33,21 @@ def overlap_join(left: DataFrame, right: DataFrame, condition: str = "true", wit
     return measured.drop("left_edges", "piece")
 
 
+def overlapping_pairs(layer: DataFrame, key: str, min_m2: float) -> DataFrame:
+    """The pairs of rows of one layer that share ``min_m2``: ``overlap_m2`` and the rows as structs, ``a`` the lower.
+
+    Copies of a shape are searched and measured once.
+    """
+    shapes = materialize(distinct_shapes(layer, n_copies="count(*)"))
+    first = shapes.selectExpr("shape_key AS first", "n_copies", "geom", "box")
+    second = shapes.selectExpr("shape_key AS second", "geom", "box")
+    overlaps = overlap_join(first, second, "first < second OR first = second AND n_copies > 1")
+    rows = materialize(layer.select(F.expr(geo.shape_key()), F.struct(*layer.drop("geom", "box").columns)))
+    halves = materialize(overlaps.where(f"overlap_m2 >= {min_m2}").join(rows.toDF("first", "x"), "first"))
+    pairs = balanced_join(halves, rows.toDF("second", "y"), ["second"]).where(f"first < second OR x.{key} < y.{key}")
+    return pairs.selectExpr("overlap_m2", f"IF(x.{key} < y.{key}, x, y) AS a", f"IF(x.{key} < y.{key}, y, x) AS b")
+
+
 def pieces_over(left: DataFrame, right: DataFrame, condition: str = "true") -> DataFrame:
     """The pairs whose boxes share some area, with ``left_edges`` and the ``piece`` of the right shape around them."""
     pairs = box_pairs(with_box(left), with_box(right)).where(

@@ -11,7 +11,7 @@ from tidemark.functions.projection import LONG_ISLAND_FEET
 from tidemark.jobs import layers
 from tidemark.operators.columns import with_columns
 from tidemark.operators.grid import with_box
-from tidemark.operators.overlay import overlap_join
+from tidemark.operators.overlay import overlapping_pairs
 from tidemark.operators.shapes import audit_shapes, repair_shapes, thin_shapes
 from tidemark.operators.validation import RuleSet
 from tidemark.plans.inputs import Inputs
@@ -124,11 +124,12 @@ def repair_footprint_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_footprints(spark: SparkSession, data_dir: str, min_m2: float = 1) -> DataFrame:
     """The pairs of footprints that share at least ``min_m2`` of ground, and whether they also share their bin."""
-    footprints = Inputs(spark, data_dir).footprints()
-    a, b = (footprints.selectExpr(f"footprint_id AS footprint_{side}", f"bin AS bin_{side}", "geom") for side in "ab")
-    overlaps = overlap_join(a, b, "footprint_a < footprint_b")
-    return overlaps.where(f"overlap_m2 >= {min_m2}").selectExpr(
-        "footprint_a", "footprint_b", "overlap_m2", "(bin_a = bin_b) IS TRUE AS same_bin"
+    footprints = Inputs(spark, data_dir).footprints().select("footprint_id", "bin", "geom")
+    return overlapping_pairs(footprints, "footprint_id", min_m2).selectExpr(
+        "a.footprint_id AS footprint_a",
+        "b.footprint_id AS footprint_b",
+        "overlap_m2",
+        "(a.bin = b.bin) IS TRUE AS same_bin",
     )
 
 
