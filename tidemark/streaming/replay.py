@@ -19,42 +19,57 @@ _FILE_BYTES = 8 << 20
 
 
 class Replay:
-    """Files held back in a scratch folder, and a ``stream`` that sees each wave of them once it is released."""
+    """Files held back in a folder for each wave, and a ``stream`` that sees a wave once it is released."""
 
-    def __init__(self, spark: SparkSession, hold: Callable[[str], object], watch: Callable[[str], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, n_splits: int, hold: Callable[[str], object], watch: Callable[[str], DataFrame]
+    ):
         folder = scratch_folder(spark, "replay")
         self._held, self._released = f"{folder}/held", f"{folder}/released"
         self._files = FileSystem(spark, folder)
         self._files.make_folder(self._released)
         hold(self._held)
-        self._names = sorted(self._files.names_in(self._held), key=lambda name: (len(name), name))
-        self.n_files = len(self._names)
+        self.n_splits = n_splits
         self.stream = watch(self._released)
 
     @classmethod
     def of_table(cls, table: DataFrame, *order: str) -> Replay:
         """A table's rows in equal waves that follow each other by ``order``."""
-        in_order = table.repartitionByRange(WAVES * (1 + estimated_bytes(table) // (WAVES * _FILE_BYTES)), *order)
-        return cls(
-            table.sparkSession, in_order.write.parquet, table.sparkSession.readStream.schema(table.schema).parquet
-        )
+        spark, files_per_wave = table.sparkSession, 1 + estimated_bytes(table) // (WAVES * _FILE_BYTES)
+        in_order = table.repartitionByRange(WAVES * files_per_wave, *order)
+        in_waves = in_order.selectExpr("*", f"spark_partition_id() DIV {files_per_wave} AS wave")
+
+        def hold(folder: str) -> None:
+            in_waves.write.parquet(folder, partitionBy="wave")
+            # A table without rows still gets a micro-batch, which creates the job's tables.
+            table.limit(0).write.parquet(f"{folder}/wave=0", mode="ignore")
+
+        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        return cls(spark, WAVES * files_per_wave, hold, reader.parquet)
 
     @classmethod
     def of_files(cls, archive: DataFrame, extension: str) -> Replay:
-        """Archived deliveries as files, in the order of their ids."""
-        spark = archive.sparkSession
-        return cls(spark, lambda folder: land_texts(archive, folder, extension), partial(stream_files, spark))
+        """Archived deliveries as files, in waves that follow each other by id."""
+        spark, ids = archive.sparkSession, archive.columns[0]
+        limits = archive.approxQuantile(ids, [wave / WAVES for wave in range(1, WAVES)], 0.01)
+        wave_of_row = " + ".join(["0", *(f"int({ids} > {limit!r}D)" for limit in limits)])
+
+        def hold(folder: str) -> None:
+            for wave in range(WAVES):
+                land_texts(archive.where(f"{wave_of_row} = {wave}"), f"{folder}/wave={wave}", extension)
+
+        return cls(spark, shuffle_partitions(spark), hold, partial(stream_files, spark))
 
     def release(self, wave: int) -> None:
-        for name in self._names[wave * self.n_files // WAVES : (wave + 1) * self.n_files // WAVES]:
-            self._files.move(f"{self._held}/{name}", f"{self._released}/{name}")
+        if self._files.exists(held := f"{self._held}/wave={wave}"):
+            self._files.move(held, f"{self._released}/{wave}")
 
 
 def play(replays: Sequence[Replay], *writers: DataStreamWriter) -> None:
     """Release the waves one by one. The streams are restarted from their saved progress for each."""
     spark = replays[0].stream.sparkSession
     # Adaptive execution cannot resize a stream that has state, so it gets no more partitions than there are files.
-    partitions = min(shuffle_partitions(spark), max(replay.n_files for replay in replays) or 1)
+    partitions = min(shuffle_partitions(spark), max(replay.n_splits for replay in replays))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         for wave in range(WAVES):
             for replay in replays:
