@@ -79,12 +79,11 @@ def insurance_status(valid: DataFrame, footprints: DataFrame) -> Predictions:
     )
     reports = materialize(reports)
 
-    rows, features = lookup_join(
-        reports, _traits(footprints.where(HAS_REAL_BIN)), ["bin"], "left"
-    ), list(_TRAIT_FEATURES)
+    rows = lookup_join(reports, _traits(footprints.where(HAS_REAL_BIN)), ["bin"], "left")
+    features = list(_TRAIT_FEATURES)
     for circle in circles:
         tallies = aggregate(reports, [circle], **{f"{circle}_yes": "count_if(answer)", f"{circle}_n": "count(answer)"})
-        rows = lookup_join(rows, tallies, [circle], "left")
+        rows = lookup_join(rows, tallies, [circle], "left", keys_as_in=reports)
         features += _tally_features(f"({circle}_yes - int(answer IS TRUE))", f"({circle}_n - int(answer IS NOT NULL))")
     scored = with_probability(materialize(rows.drop("bin", *circles)), "insurance", features, "p_insured")
 

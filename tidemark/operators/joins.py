@@ -23,18 +23,25 @@ _LARGEST_SKETCH = 1_000_000
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", condition: str | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    condition: str | None = None,
+    keys_as_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on equally named keys and a further ``condition``, where ``facts`` may have hot keys.
 
     Spark broadcasts a lookup whose size is under its threshold. Beyond that the hot keys are salted: adaptive
     execution cannot be relied on to split them, as it does not when the lookup comes from an aggregation.
+    Finding them takes a pass over ``facts``, or over ``keys_as_in``, a cheaper table that has the same keys.
     """
     if how not in ("inner", "left"):
         raise ValueError("Lookup rows may be copied, so the join cannot preserve them.")
     threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(facts) > SMALL_TABLE_BYTES and estimated_bytes(lookup) > threshold:
-        facts, lookup, keys = _salted(facts, lookup, keys, _hot_keys(facts, keys))
+    measured = facts if keys_as_in is None else keys_as_in
+    if estimated_bytes(measured) > SMALL_TABLE_BYTES and estimated_bytes(lookup) > threshold:
+        facts, lookup, keys = _salted(facts, lookup, keys, _hot_keys(measured, keys))
     if condition is None:
         return facts.join(lookup, keys, how).drop("_salt")
     twins = {key: f"_lookup_{key}" for key in keys}
