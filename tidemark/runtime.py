@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -60,13 +62,14 @@ def session_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterato
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that outlives any executor: ``spark.checkpoint.dir``, or a temporary one in local mode."""
+    """The folder that outlives any executor: ``spark.checkpoint.dir``, or in local mode one for this process."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="tidemark-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if urlsplit(folder).path.rstrip("/") not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

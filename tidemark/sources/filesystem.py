@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import uuid
 from collections.abc import Iterator
@@ -42,6 +43,19 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def require_shared(self, folder: str) -> None:
+        """Fail if this is a local folder that the executors of a cluster do not have mounted too."""
+        context = self._spark.sparkContext
+        if not self._mounted or context.master.partition("[")[0] == "local":
+            return
+        path, n_tasks = self.qualified(folder).removeprefix("file:"), context.defaultParallelism
+
+        def look(_: int) -> None:
+            if not os.path.isdir(path):
+                raise FileNotFoundError(f"{path} is not mounted on every executor.")
+
+        for_each_row(self._spark.range(n_tasks, numPartitions=n_tasks), look)
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without the hidden ones. A missing folder has none."""
         if not self.exists(folder):
@@ -89,6 +103,7 @@ class FileSystem:
         On a mounted file system the executors copy each piece to its offset, and HDFS relinks the blocks without
         moving a byte. Only a small whole is ever streamed; a large one is an error if the store can do neither.
         """
+        self.require_shared(folder)
         statuses = (self._fs.getFileStatus(self._path(folder, name)) for name in self.names_in(folder))
         pieces = [status for status in statuses if status.getLen()]
         endings = [separator] * (len(pieces) - 1) + [end]

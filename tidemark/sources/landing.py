@@ -34,7 +34,7 @@ FILES_PER_SCAN = 10_000
 _BYTES_PER_TASK = 64 << 20
 _FILE_NAME = r"/(-?[0-9]+)_([0-9]{8}T[0-9]{12})(?:\.[a-z0-9]+)+\z"
 _TIME_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
-_DECOMPRESSION_ERROR = r"(?s)error while reading file (\S+)\.\s.*?Exception[^\n]*\s+at org\.apache\.hadoop\.io\.compress\."
+_DECOMPRESSION_ERROR = r"(?s)error while reading file (\S+)\.\s.*?Exception[^\n]*\s+at \S*\.hadoop\.io\.compress\."
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -133,6 +133,7 @@ def land_texts(archive: DataFrame, folder: str, extension: str) -> str:
     """
     files = FileSystem(archive.sparkSession, folder)
     files.make_folder(folder)
+    files.require_shared(folder)
     location = files.qualified(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write(name: str, text: str) -> None:
