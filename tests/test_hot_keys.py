@@ -199,7 +199,8 @@ def test_scores_spread_through_dense_spots_with_hardly_a_report(spark, dense_spo
     places, is_near = dense_spots
     known = {800: 1.0, 1450: 0.0, 1500: 0.0, 1550: 0.0}
     rows = [(number, *place, known.get(number)) for number, place in enumerate(places)]
-    result = diffusion.spread_scores(frame(spark, rows, "id int, lon double, lat double, s double"), "id", "s", 30, 1e-3)
+    points = frame(spark, rows, "id int, lon double, lat double, s double")
+    result = diffusion.spread_scores(points, "id", "s", 30, tolerance=1e-3)
 
     matrix, targets = np.diag(is_near.sum(axis=1) + 1.0) - is_near, np.full(len(rows), 0.25)
     matrix[list(known)], targets[list(known)] = np.eye(len(rows))[list(known)], list(known.values())

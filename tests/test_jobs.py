@@ -254,7 +254,8 @@ def test_a_second_export_by_district_leaves_nothing_of_the_first(data, storm, tm
     second = export(data.valid_as_stored().where(f"report_id = {report_id}"))
     assert 0 < len(second) < len(first)
     assert {folder.name for folder in root.glob("**/*=*")} == {f"district_id={row.district_id}" for row in second}
-    assert [f["properties"]["report_id"] for f in written("**/*.txt")] == [report_id] * sum(r.n_features for r in second)
+    found = [feature["properties"]["report_id"] for feature in written("**/*.txt")]
+    assert found == [report_id] * sum(row.n_features for row in second)
     assert_rows([entry.values() for entry in written(f"{publish.MANIFEST}/*.json")], second)
 
 

@@ -79,9 +79,9 @@ def test_one_id_stands_for_all_earlier_changes_of_a_stream(spark, store):
 def test_partitions_are_replaced_on_their_own(spark, store):
     table = store["t"]
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")), partition_by=["key"])
-    table.replace(pairs(spark, (2, "new")), partition_by=["key"], partitions={"key=2", "key=3"})
+    table.replace(pairs(spark, (2, "new")), partition_by=["key"], only={"key=2", "key=3"})
     assert_rows(table.read(), [(1, "a"), (2, "new")])
     assert_rows(table.read({"key=1", "key=3"}), [(1, "a")])
     assert sorted(folder.rpartition("/")[2] for folder in table.unused_folders()) == ["key=2", "key=3"]
     with pytest.raises(ValueError, match="partitioned by"):
-        table.replace(pairs(spark), partition_by=["value"], partitions={"value=a"})
+        table.replace(pairs(spark), partition_by=["value"], only={"value=a"})

@@ -109,13 +109,13 @@ def _failing_after_refusals(store: Store) -> Iterator[None]:
     before = n_listed()
     yield
     if n_refused := n_listed() - before:
-        raise SystemExit(f"{n_refused} files were refused and listed in {ingest.REFUSED_FILES}; the others were loaded.")
+        raise SystemExit(f"{n_refused} files were refused (see {ingest.REFUSED_FILES}); the others were loaded.")
 
 
 _OPTIONS = {
     "footprints": {"nargs": "+", "required": True, "metavar": "PATH", "help": "GeoJSON files, folders or globs"},
     "districts": {"nargs": "+", "required": True, "metavar": "PATH", "help": "GeoJSON files, folders or globs"},
-    "reports": {"nargs": "+", "required": True, "metavar": "PATH", "help": "plain or gzipped CSV: files, folders, globs"},
+    "reports": {"nargs": "+", "required": True, "metavar": "PATH", "help": "CSV or .csv.gz files, folders or globs"},
     "folder": {"required": True, "help": "the folder in which CSV files land"},
     "output": {"required": True, "metavar": "FOLDER", "help": "where the two GeoJSON files go"},
     "name": {"required": True, "help": "a function of tidemark.plans, e.g. floods.flood_zones"},

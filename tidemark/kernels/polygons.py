@@ -53,7 +53,8 @@ def repair(column: pa.Array) -> pa.Array:
 
     direction = directions(edges._replace(row=edges.ring), len(is_hole))
     # An edge of a valid shape touches itself and its two neighbours, and nothing else.
-    n_contacts, n_edges = (np.bincount(rows, minlength=len(column)) for rows in (contacts(edges, edges)[0].row, edges.row))
+    n_edges = np.bincount(edges.row, minlength=len(column))
+    n_contacts = np.bincount(contacts(edges, edges)[0].row, minlength=len(column))
     is_faulty = (direction == 0) | _is_misplaced(edges, part_of_ring, is_hole)
     is_invalid = (n_contacts != 3 * n_edges) | any_in_row(row_of_ring[is_faulty], len(column))
     is_invalid |= any_in_row(_owners(shapes.n_parts)[shapes.n_rings == 0], len(column))
@@ -102,7 +103,7 @@ def _can_bridge(points: np.ndarray, first: np.ndarray, last: np.ndarray, toleran
 
 
 def _is_misplaced(edges: Edges, part_of_ring: np.ndarray, is_hole: np.ndarray) -> np.ndarray:
-    """For rings that do not touch: a hole that is not in just its own outline, or an outline on another part's ground."""
+    """Among rings that do not touch: a hole not in just its own outline, or a ring on another part's ground."""
     n_rings = len(is_hole)
     probes = edges.take(np.flatnonzero(run_starts(edges.ring))).corners()
     probe, edge = level_pairs(probes, edges)

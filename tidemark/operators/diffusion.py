@@ -64,7 +64,7 @@ def _solve(equations: DataFrame, near: Neighbourhoods, metres: float, tolerance:
     reached = aggregate(near.reach, ["site"], reached="collect_list(xxhash64(group))")
     member_of = aggregate(near.members(equations), ["site"], member_of="collect_list(xxhash64(group))")
     placed = _in_blocks(materialize(equations.join(reached, "site").join(member_of, "site")), metres)
-    state = equations.selectExpr("site", "weight", "diagonal", "target AS residual", "0D value", "0D step", "0D by_step")
+    state = with_columns(equations, residual="target", value="0D", step="0D", by_step="0D").drop("lon", "lat", "target")
     for _ in range(MAX_PASSES):
         blocks = placed.join(state.select("site", "residual"), "site").groupBy("block")
         corrected = materialize(state.join(blocks.applyInArrow(solve_block, "site bigint, correction double"), "site"))
@@ -84,8 +84,8 @@ def _stepped(state: DataFrame) -> DataFrame:
     products = (f"coalesce(sum(weight * {way} * {effect}), 0)" for way in ("correction", "step") for effect in effects)
     system = np.reshape(state.selectExpr(*products).first(), (2, 3))
     new, old = (f"double({float(length)!r})" for length in np.linalg.lstsq(system[:, :2], system[:, 2])[0])
-    moving = with_columns(state, step=f"{new} * correction + {old} * step", by_step=f"{new} * by_correction + {old} * by_step")
-    moved = with_columns(moving, value="value + step", residual="residual - by_step")
+    combined = {"step": f"{new} * correction + {old} * step", "by_step": f"{new} * by_correction + {old} * by_step"}
+    moved = with_columns(with_columns(state, **combined), value="value + step", residual="residual - by_step")
     return moved.drop("correction", "pull", "by_correction")
 
 

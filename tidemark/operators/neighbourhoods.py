@@ -38,7 +38,7 @@ def sites_of(points: DataFrame, /, **measures: str) -> DataFrame:
 class Neighbourhoods:
     """``reach`` has each ``site`` with groups that hold each of its neighbours, and itself, exactly once.
 
-    A ``group`` is a single site, or one of the ``crowds``, which lists its sites. They are all neighbours of each other.
+    A ``group`` is a single site, or several that are all neighbours of each other and are listed in ``crowds``.
     """
 
     reach: DataFrame
@@ -68,10 +68,12 @@ class Neighbourhoods:
             if grouped is None:
                 reach = reduce(DataFrame.union, reached, pairs.where(is_whole).select("site", "group"))
                 return cls(materialize(reach), reduce(DataFrame.union, crowds) if crowds else None)
-            pairs = materialize_as_table(pairs.where(is_touched).selectExpr(*sites.columns, "group", f"{is_whole} AS whole"))
-            reached.append(pairs.where("whole").select("site", "group"))
+            touched = pairs.where(is_touched).selectExpr(*sites.columns, "group", f"{is_whole} AS is_whole")
+            touched = materialize_as_table(touched)
+            reached.append(touched.where("is_whole").select("site", "group"))
             crowds.append(grouped.select("site", "group"))
-            looking, inside = (rows.selectExpr(*sites.columns, "group AS parent") for rows in (pairs.where("NOT whole"), grouped))
+            looking = touched.where("NOT is_whole").selectExpr(*sites.columns, "group AS parent")
+            inside = grouped.withColumnRenamed("group", "parent")
 
     def members(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` once for each ``group`` that its ``site`` belongs to."""
@@ -103,7 +105,8 @@ def _divided(inside: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None
 
     placed = lookup_join(inside, materialize_as_table(parents), ["parent"], "left")
     parted = placed.where("n IS NOT NULL").selectExpr(*inside.columns, f"{_pair(part('lon'), part('lat'))} AS part")
-    groups = materialize_as_table(aggregate(parted, ["parent", "part"], group=_pair(str(level), "min(site)"), box=_BOUNDS))
+    name = _pair(str(level), "min(site)")
+    groups = materialize_as_table(aggregate(parted, ["parent", "part"], group=name, box=_BOUNDS))
     grouped = lookup_join(parted, groups, ["parent", "part"]).select("site", "lon", "lat", "group")
     children = placed.where("n IS NULL").selectExpr(*alone).union(groups.drop("part"))
     return children, materialize_as_table(grouped)

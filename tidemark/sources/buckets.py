@@ -1,4 +1,4 @@
-"""State that is stored in buckets by a hash of its key, so that a batch reads and rewrites only those that it touches."""
+"""State stored in buckets by a hash of its key, so that a batch reads and rewrites only those that it touches."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ class Buckets:
         return table.read_or_empty(schema, self._partitions).drop(self._column)
 
     def append(self, table: Table, rows: DataFrame, change_id: str | None = None) -> None:
-        table.replace(self._placed(rows), change_id, [self._column], partitions=())
+        table.replace(self._placed(rows), change_id, [self._column], only=())
 
     def replace(self, table: Table, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows``, which must all belong to these buckets, their contents. The other buckets' files stay."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from tidemark.functions.text import matches
 from tidemark.kernels.nesting import BLOCK_TYPE, CUTS_TYPE, SUMMARY_TYPE, find_cuts, gather_blocks, summarise
+from tidemark.operators.columns import with_columns
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, previous, sum_after, sum_before
@@ -39,7 +40,7 @@ def split_collections(files: DataFrame, parse: Callable[[DataFrame], DataFrame])
 
     # In the frame, each array holds just its own number. So the parser tells which of them has the features.
     in_frame = "concat(IF(opener IS NULL, text, ''), replace(ends, ','), IF(ends = '[', string(container + 1), ''))"
-    framing = stretches.where("opener IS NULL OR ends IN (']', '}')").selectExpr("* EXCEPT (text)", f"{in_frame} AS text")
+    framing = with_columns(stretches.where("opener IS NULL OR ends IN (']', '}')"), text=in_frame)
     frames = parse(aggregate(framing, ["path"], text=_IN_ORDER))
 
     members = aggregate(stretches.where("opener IS NOT NULL"), ["path", "container", "page", "opener"], text=_IN_ORDER)

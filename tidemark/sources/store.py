@@ -38,10 +38,14 @@ class _Version:
     change_ids: list[str] = field(default_factory=list)
     n_resets: int = 0
 
+    def last_of_writer(self, change_id: str | None) -> str | None:
+        writer, mark, _ = (change_id or "").rpartition("#")
+        return next((seen for seen in self.change_ids if mark and seen.startswith(writer + mark)), None)
+
     def has_seen(self, change_id: str | None) -> bool:
-        writer, mark, number = (change_id or "").rpartition("#")
-        latest = [seen.removeprefix(writer + mark) for seen in self.change_ids if mark and seen.startswith(writer + mark)]
-        return int(number) <= int(latest[0]) if latest else change_id in self.change_ids
+        if last := self.last_of_writer(change_id):
+            return int(change_id.rpartition("#")[2]) <= int(last.rpartition("#")[2])
+        return change_id in self.change_ids
 
 
 class Table:
@@ -70,7 +74,8 @@ class Table:
         version = self._current()
         if not version.number:
             raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self._scan([name for name in version.folders if _lies_in(name, partitions)], version.schema).drop("_folder")
+        folders = [name for name in version.folders if _lies_in(name, partitions)]
+        return self._scan(folders, version.schema).drop("_folder")
 
     def read_or_empty(self, schema: StructType | str, partitions: Partitions = None) -> DataFrame:
         return self.read(partitions) if self.exists() else empty_frame(self.spark, schema)
@@ -81,11 +86,11 @@ class Table:
         self._commit(_Version(version.number, StructType.fromDDL(schema), n_resets=version.n_resets + 1), None)
 
     def replace(
-        self, rows: DataFrame, change_id: str | None = None, partition_by: Sequence[str] = (), partitions: Partitions = None
+        self, rows: DataFrame, change_id: str | None = None, partition_by: Sequence[str] = (), only: Partitions = None
     ) -> None:
-        """Swap the contents, or just those of some ``partitions``, for ``rows``, which may be derived from them."""
+        """Swap the contents, or ``only`` those of some partitions, for ``rows``, which may be derived from them."""
         version = self._current()
-        kept = [name for name in version.folders if not _lies_in(name, partitions)]
+        kept = [name for name in version.folders if not _lies_in(name, only)]
         if kept and version.partition_by != list(partition_by):
             raise ValueError(f"The table at {self.path} is partitioned by {version.partition_by}.")
         if not version.has_seen(change_id):
@@ -133,8 +138,9 @@ class Table:
         """Folders of earlier versions and of changes that never finished."""
         in_use = set(self._current().folders)
         shared = {name.partition("/")[0] for name in in_use} - in_use
-        parts = {f"{name}/{part}" for name in shared for part in self._files.names_in(f"{self._data}/{name}")}
-        return [f"{self._data}/{name}" for name in sorted({*self._files.names_in(self._data), *parts} - shared - in_use)]
+        parts = [f"{name}/{part}" for name in shared for part in self._files.names_in(f"{self._data}/{name}")]
+        unused = {*self._files.names_in(self._data), *parts} - shared - in_use
+        return [f"{self._data}/{name}" for name in sorted(unused)]
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         """The rows of some folders. Spark reads the folder names as one more partition column, ``_folder``."""
@@ -176,12 +182,11 @@ class Table:
         return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
 
     def _commit(self, changed: _Version, change_id: str | None) -> None:
-        writer, mark, _ = (change_id or "").rpartition("#")
-        earlier = [seen for seen in changed.change_ids if not (mark and seen.startswith(writer + mark))]
+        superseded = changed.last_of_writer(change_id)
         stored = vars(changed) | {
             "number": changed.number + 1,
             "schema": changed.schema.toNullable().jsonValue(),
-            "change_ids": earlier + ([change_id] if change_id else []),
+            "change_ids": [seen for seen in (*changed.change_ids, change_id) if seen not in (superseded, None)],
         }
         self._files.write_text(self._version_file(stored["number"]), json.dumps(stored))
 
