@@ -7,7 +7,11 @@ import pyarrow as pa
 
 
 def roots(links: pa.Table) -> pa.Table:
-    """For links between ``a`` and ``b``: each ``node`` with a ``root`` that all nodes connected to it share."""
+    """For links between ``a`` and ``b``: each ``node`` with a ``root`` that all nodes connected to it share.
+
+    The order of the links does not matter, so a task that is run again picks the same roots.
+    """
+    links = links.sort_by([("a", "ascending"), ("b", "ascending")])
     nodes = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
     a, b = np.split(nodes.indices.to_numpy(), 2)
     parent = np.arange(len(nodes.dictionary))
