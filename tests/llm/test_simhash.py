@@ -3,11 +3,13 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, documents, id_order, lower_words, prose, with_clashing
 from tests.support.compare import assert_rows, frame, rows_of
+from tidemark.kernels.graphs import roots
 from tidemark.llm import simhash
 from tidemark.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
 
@@ -89,5 +91,14 @@ def test_no_link_is_lost_at_the_limit_or_in_a_crowded_bucket(spark, monkeypatch,
     assert components(values, links) == by_all_pairs(values, max_distance)
 
 
+def test_a_bucket_gives_the_same_links_in_any_order_of_arrival():
+    def links(values):
+        bucket = pa.table({"fingerprint": values, "stem": values, "depth": [40] * len(values)})
+        return roots(simhash._colliding_pairs(bucket, 2, 4))
+
+    values = random.Random(0).sample(range(1 << 20), 200)
+    assert len(links(values)) > 100 and links(values) == links(values[::-1])
+
+
 def test_no_rows_give_no_rows(spark):
     assert not rows_of(find_near_copies(documents(spark, [])))

@@ -79,9 +79,8 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
         f"{sum_before('n').over([], ['length', 'slice'])} AS first_id",
         f"{sum_before('n').over(['length'], ['slice'])} AS first_place",
     )
-    numbered = sliced.repartitionById(n_slices, "slice").selectExpr(
-        "*", "row_number() OVER (PARTITION BY slice, length ORDER BY draw, piece.doc_id, piece.start) - 1 AS number"
-    )
+    in_order = "PARTITION BY slice, length ORDER BY draw, piece.doc_id, piece.start, piece.doc_tokens"
+    numbered = sliced.repartitionById(n_slices, "slice").selectExpr("*", f"row_number() OVER ({in_order}) - 1 number")
     return numbered.join(F.broadcast(firsts), ["length", "slice"]).selectExpr(
         *(f"piece.{identifier(name)}" for name in stored.columns),
         "first_id + number AS sequence_id",

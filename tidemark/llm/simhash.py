@@ -146,6 +146,8 @@ def _colliding_pairs(bucket: pa.Table, radius: int, max_distance: int) -> pa.Tab
     Those that share a variant are paired only with the one closest to it. No connection is lost: whoever is near
     enough to another by way of this variant is at least as near to that one.
     """
+    # A task that is run again must choose the same pairs, in whatever order its rows arrive.
+    bucket = bucket.sort_by("fingerprint")
     fingerprints, stems = bucket["fingerprint"].to_numpy(), bucket["stem"].to_numpy()
     open_bits = _BITS - bucket["depth"][0].as_py()
     sizes = np.array([_ball_size(open_bits, radius - spent) for spent in range(radius + 1)])
