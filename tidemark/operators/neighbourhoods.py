@@ -60,8 +60,7 @@ class Neighbourhoods:
         reached, crowds = [], []
         for level in count(1):
             children, grouped = _divided(inside, level)
-            if level == 1:
-                # A cell has few children, so it is only ever one side of this join that can be crowded.
+            if level == 1 and grouped is None:
                 pairs = looking.join(children.hint("merge"), "parent")
             else:
                 pairs = balanced_join(looking, children, ["parent"])
