@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, grown by DataFrame aggregations and applied as a SQL expression.
 
 Features are rounded to logarithmic bins, and examples with equal bins are merged. One aggregation over all of them
-gives the gradient histograms for a whole level of a tree. The driver sees only those, and picks the splits with the
+gives the gradient histograms for a whole level of a tree. Only those are collected, to pick the splits with the
 best second-order gain (Chen and Guestrin, KDD 2016).
 """
 

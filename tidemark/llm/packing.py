@@ -36,7 +36,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_token
     """Tokenise each whole text, add ``end_id``, and cut the ids into pieces whose lengths are powers of two.
 
     A piece has its ``doc_id``, the ``start`` and ``length`` of its ids among the ``doc_tokens`` of its document, and
-    the ``ids`` as little-endian unsigned 32-bit integers. Only the driver needs to be able to read ``tokenizer_file``.
+    the ``ids`` as little-endian unsigned 32-bit integers. The executors need no access to ``tokenizer_file``.
 
     A null or empty text is one piece that holds ``end_id``. A repeated row, such as a second epoch, is cut each time,
     and a null id is passed on. No rows give no rows.

@@ -22,7 +22,7 @@ def fit_quality_model(
 ) -> ByteNetwork:
     """Learn ``labels`` (``doc_id`` and a ``label`` of 0 or 1) from the bytes of the texts, and from nothing else.
 
-    The model is fitted on the driver, to a repeatable sample of whole texts: at most ``max_examples`` of them with at
+    The model is fitted in one place, to a repeatable sample of whole texts: at most ``max_examples`` of them with at
     most ``max_bytes`` together. Rows with a null id or label, and labels without a document, are not examples.
     Without any example the model accepts every text, and with examples of one class it gives that class to all.
     """

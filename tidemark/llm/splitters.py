@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from tidemark.functions.text import literal
 
 SAMPLED_PER_SLICE = 64
-# No more keys than about these reach the driver. They decide how even the slices are, but never a result.
+# No more keys than about these are collected. They decide how even the slices are, but never a result.
 MAX_SAMPLED = 1_000_000
 
 
