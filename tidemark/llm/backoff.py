@@ -33,7 +33,7 @@ N_PASSES = 3
 _ROW_BYTES = 32
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_ADDRESS = "block long, n long, shard long"
+_ADDRESS = "block int, n int, shard int"
 _PASS_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -60,9 +60,9 @@ def score_documents(
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, scored=False, counted=True))
     n_parts = 1 + (rows.selectExpr(f"sum(octet_length(text) + {_ROW_BYTES})").first()[0] or 0) // BLOCK_BYTES
-    n_blocks = max(n_parts, shuffle_partitions(spark))
+    n_blocks = n_parts + -n_parts % shuffle_partitions(spark)
     n_shards = max(n_parts, N_PASSES * spark.sparkContext.defaultParallelism)
-    blocks = rows.selectExpr("*", f"pmod(xxhash64(doc_id, text), {n_blocks}) AS block").groupBy("block")
+    blocks = _grouped_evenly(rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block"), "block")
 
     with session_settings(spark, _PASS_SETTINGS):
         passes = [materialize_as_table(_looked_up(blocks, order, n_shards, number)) for number in range(N_PASSES)]
@@ -71,7 +71,7 @@ def score_documents(
         return _scores(block, counts, order, penalty)
 
     schema = f"doc_id {rows.dtypes[0][1]}, n_words long, n_unknown long, n_backed_off long, log10_score double"
-    scores = blocks.cogroup(reduce(DataFrame.union, passes).groupBy("block")).applyInArrow(score, schema)
+    scores = blocks.cogroup(_grouped_evenly(reduce(DataFrame.union, passes), "block")).applyInArrow(score, schema)
     return scores.selectExpr("*", "pow(10, try_divide(-log10_score, n_words)) AS perplexity")
 
 
@@ -79,6 +79,11 @@ def _with_roles(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
     return docs.selectExpr("doc_id", f"{TEXT} AS text", f"{scored} AS scored", f"{counted} AS counted")
 
 
+def _grouped_evenly(rows: DataFrame, number: str, *others: str) -> GroupedData:
+    """Group by a ``number`` that is dealt to the tasks in turn. Hashing so few and large groups would be uneven."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number, *others)
+
+
 def _looked_up(blocks: GroupedData, order: int, n_shards: int, pass_number: int) -> DataFrame:
     """For each block, length ``n`` and shard of this pass, the corpus counts of the block's n-grams by rising hash."""
 
@@ -86,7 +91,8 @@ def _looked_up(blocks: GroupedData, order: int, n_shards: int, pass_number: int)
         return pa.concat_tables(_tallies(block, order, n_shards, pass_number))
 
     tallies = blocks.applyInArrow(tally, f"{_ADDRESS}, ngrams array<long>, counts array<int>")
-    return tallies.groupBy("n", "shard").applyInArrow(_join_with_count_table, f"{_ADDRESS}, counts array<long>")
+    shards = _grouped_evenly(tallies, "shard", "n")
+    return shards.applyInArrow(_join_with_count_table, f"{_ADDRESS}, counts array<long>")
 
 
 @dataclass(frozen=True)
@@ -137,9 +143,9 @@ def _tallies(block: pa.Table, order: int, n_shards: int, pass_number: int) -> It
         limits = np.append(starts, len(ngrams)).astype(np.int32)
         yield pa.table(
             {
-                "block": np.full(len(shards), block["block"][0].as_py()),
-                "n": np.full(len(shards), n),
-                "shard": shards,
+                "block": np.full(len(shards), block["block"][0].as_py(), np.int32),
+                "n": np.full(len(shards), n, np.int32),
+                "shard": shards.astype(np.int32),
                 "ngrams": pa.ListArray.from_arrays(limits, ngrams.view(np.int64)),
                 "counts": pa.ListArray.from_arrays(limits, counts.astype(np.int32)),
             }
