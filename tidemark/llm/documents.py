@@ -71,7 +71,9 @@ def with_decisions(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame
 
     A document comes as the struct ``row``, so that none of its columns can clash, and once however often it repeats.
     """
-    return docs.selectExpr(f"{key} AS key", "struct(*) AS row").dropDuplicates(["key"]).join(decisions, "key")
+    # If the join had to reconcile the nullability of the two keys, it would shuffle the documents a second time.
+    keyed = docs.select(F.expr(key).cast(decisions.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).join(decisions, "key")
 
 
 def keep_rows(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
