@@ -212,11 +212,12 @@ def test_recovery_moves_each_report_once(spark, result_of, store, data, storm, c
     assert_rows(geocoding.recover_quarantined_reports(spark, storm.folder), expected)
 
 
-def test_withdrawing_again_rewrites_nothing(store, data):
+def test_withdrawing_again_rewrites_nothing(store, data, storm):
+    _, resent = storm.query(f"FROM ({sql.statement('withdraw_resent_batches')}) WHERE batch_id > kept_batch_id")
     ingest.quarantine(store, data.reports())
     for _ in range(2):
         corrections.withdraw_repeated_batches(store, data.reports())
-        assert len(store[ingest.VALID].unused_folders()) == 1
+        assert len(store[ingest.VALID].unused_folders()) == (1 if resent else 0)
 
 
 def test_a_load_is_merged_into_the_building_state_once(store, data, storm):

@@ -92,7 +92,7 @@ class Neighbourhoods:
 
 
 def _divided(inside: DataFrame, level: int) -> tuple[DataFrame, DataFrame | None]:
-    """The ``group`` and ``box`` of each child of a ``parent``, and the sites of crowded parents with their new group."""
+    """The ``group`` and ``box`` of each child of a ``parent``, and crowded parents' sites with their new group."""
     parents = aggregate(inside, ["parent"], n="count(*)", box=_BOUNDS).where(f"n > {CROWDED}")
     alone = ["parent", f"{_pair('0', 'site')} AS group", f"{point_box('lon', 'lat')} AS box"]
     if not parents.count():
