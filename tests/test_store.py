@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_rows, frame, plan_of
+from tidemark.sources.buckets import BUCKETS_SETTING, Buckets
 
 
 def pairs(spark, *rows):
@@ -85,3 +86,12 @@ def test_partitions_are_replaced_on_their_own(spark, store):
     assert sorted(folder.rpartition("/")[2] for folder in table.unused_folders()) == ["key=2", "key=3"]
     with pytest.raises(ValueError, match="partitioned by"):
         table.replace(pairs(spark), partition_by=["value"], only={"value=a"})
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, store):
+    spark.conf.set(BUCKETS_SETTING, "5")
+    try:
+        Buckets.of("key", store["t"]).append(store["t"], pairs(spark, (1, "a")))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    assert Buckets.of("key", store["t"]).n_buckets == 5 != Buckets.of("key", store["new"]).n_buckets

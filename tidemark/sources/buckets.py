@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from tidemark.runtime import shuffle_partitions
 from tidemark.sources.store import Table
 
+BUCKETS_SETTING = "spark.tidemark.stateBuckets"
+
 # The partition column is named after the number of buckets, which thus stays the same for the life of a table.
 _PREFIX = "bucket_of_"
 
@@ -24,9 +26,11 @@ class Buckets:
 
     @classmethod
     def of(cls, key: str, *tables: Table) -> Buckets:
-        """The buckets that the tables have. New tables get as many as the session has shuffle partitions."""
-        stored = (int(name.removeprefix(_PREFIX)) for table in tables for name in table.partition_columns())
-        return cls(key, next(stored, shuffle_partitions(tables[0].spark)))
+        """The buckets that the tables have. New ones get as many as ``BUCKETS_SETTING`` says, or two for each core."""
+        spark = tables[0].spark
+        usual = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+        stored = (name.removeprefix(_PREFIX) for table in tables for name in table.partition_columns())
+        return cls(key, int(next(stored, spark.conf.get(BUCKETS_SETTING, str(usual)))))
 
     def touched_by(self, batch: DataFrame) -> Buckets:
         return replace(self, chosen=tuple(number for (number,) in batch.selectExpr(self._number).distinct().collect()))
