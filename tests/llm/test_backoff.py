@@ -49,6 +49,24 @@ def test_another_corpus_and_order_in_many_blocks(spark, monkeypatch):
     assert_rows(scores, scored_plainly(ROWS[:40], ROWS[30:], 5, False), tolerance=1e-6)
 
 
+@pytest.mark.parametrize("by_themselves", [True, False])
+def test_a_flood_of_one_row_counts_each_time_but_fills_no_block(spark, monkeypatch, by_themselves):
+    tallies = backoff._tallies
+
+    def of_small_block(block, *arguments):
+        if block.nbytes > 20_000:
+            raise MemoryError(f"A block has {block.nbytes} bytes.")
+        return tallies(block, *arguments)
+
+    monkeypatch.setattr(backoff, "_tallies", of_small_block)
+    monkeypatch.setattr(backoff, "BLOCK_BYTES", 10_000)
+    monkeypatch.setattr(backoff, "_REPEATS_AT_ONCE", 100)
+    rows = ROWS[len(ODD_ROWS) :] + [(7, f"of the {prose(500, 30)}", "a")] * 750 + [(None, None, None)] * 2000
+    corpus = rows if by_themselves else rows[40:500]
+    scores = score_documents(documents(spark, rows), None if by_themselves else documents(spark, corpus))
+    assert_rows(scores, scored_plainly(rows, corpus, 3, by_themselves), tolerance=1e-6)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "all alone all alone", "a"), (2, None, "a")]])
 def test_tables_with_nothing_to_compare_with(spark, rows):
     assert_rows(score_documents(documents(spark, rows)), scored_plainly(rows, rows, 3, True))

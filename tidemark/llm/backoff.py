@@ -6,8 +6,9 @@
 3. The counts return to their blocks, where each word backs off as far as it must and the logarithms are summed.
 
 As a block names each n-gram once, the most frequent word weighs no more in a shard than a word that is in every block.
-Nothing is pruned, broadcast or collected. An n-gram is a 64-bit hash; all that go from one block to one shard travel
-as arrays in one row, and the counts come back in the same order without them.
+A row that repeats often enough to flood its block enters it once, with a weight. No n-gram is pruned, broadcast or
+collected. Each is a 64-bit hash; all that go from one block to one shard travel as arrays in one row, and the counts
+come back in the same order without them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from xxhash import xxh64_intdigest
 
+from tidemark.functions.values import row_hash
 from tidemark.llm.documents import TEXT, places_within, split_words
+from tidemark.operators.rollup import aggregate
 from tidemark.runtime import materialize_as_table, session_settings, shuffle_partitions
 
 # A block holds about this much text, and a shard the n-grams of as much. That bounds the memory of a task.
@@ -31,6 +34,9 @@ BLOCK_BYTES = 8 << 20
 N_PASSES = 3
 
 _ROW_BYTES = 32
+# The repeats of a row are merged if they would fill more than this share of a block.
+_FLOOD_SHARE = 1 / 8
+_REPEATS_AT_ONCE = 100_000
 # 2 ** 64 divided by the golden ratio, the usual multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ADDRESS = "block int, n int, shard int"
@@ -59,10 +65,11 @@ def score_documents(
     rows = _with_roles(docs, scored=True, counted=corpus is None)
     if corpus is not None:
         rows = rows.unionByName(_with_roles(corpus, scored=False, counted=True))
-    n_parts = 1 + (rows.selectExpr(f"sum(octet_length(text) + {_ROW_BYTES})").first()[0] or 0) // BLOCK_BYTES
+    rows, n_bytes = _with_floods_merged(rows)
+    n_parts = 1 + n_bytes // BLOCK_BYTES
     n_blocks = n_parts + -n_parts % shuffle_partitions(spark)
     n_shards = max(n_parts, N_PASSES * spark.sparkContext.defaultParallelism)
-    blocks = _grouped_evenly(rows.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {n_blocks})) AS block"), "block")
+    blocks = _grouped_evenly(rows.selectExpr("* EXCEPT (draw)", f"int(pmod(draw, {n_blocks})) AS block"), "block")
 
     with session_settings(spark, _PASS_SETTINGS):
         passes = [materialize_as_table(_looked_up(blocks, order, n_shards, number)) for number in range(N_PASSES)]
@@ -70,15 +77,37 @@ def score_documents(
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _scores(block, counts, order, penalty)
 
-    schema = f"doc_id {rows.dtypes[0][1]}, n_words long, n_unknown long, n_backed_off long, log10_score double"
+    id_type = docs.select("doc_id").dtypes[0][1]
+    schema = f"doc_id {id_type}, n_words long, n_unknown long, n_backed_off long, log10_score double, n_repeats long"
     scores = blocks.cogroup(_grouped_evenly(reduce(DataFrame.union, passes), "block")).applyInArrow(score, schema)
-    return scores.selectExpr("*", "pow(10, try_divide(-log10_score, n_words)) AS perplexity")
+    return _repeated(scores).selectExpr("*", "pow(10, try_divide(-log10_score, n_words)) AS perplexity")
 
 
 def _with_roles(docs: DataFrame, scored: bool, counted: bool) -> DataFrame:
     return docs.selectExpr("doc_id", f"{TEXT} AS text", f"{scored} AS scored", f"{counted} AS counted")
 
 
+def _with_floods_merged(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, each with its hash as ``draw`` and the ``n_repeats`` that it stands for, and their size in bytes."""
+    drawn = rows.selectExpr("*", f"{row_hash(rows.columns)} AS draw")
+    sizes = aggregate(drawn, ["draw"], n_repeats="count(*)", size=f"bigint(max(octet_length(text))) + {_ROW_BYTES}")
+    is_flood = f"(n_repeats - 1) * size > {int(_FLOOD_SHARE * BLOCK_BYTES)}"
+    n_floods, n_bytes = sizes.selectExpr(f"count_if({is_flood})", f"sum(size * IF({is_flood}, 1, n_repeats))").first()
+    single = drawn.selectExpr("*", "1L AS n_repeats")
+    if not n_floods:
+        return single, n_bytes or 0
+    floods = materialize_as_table(sizes.where(is_flood).drop("size"))
+    merged = materialize_as_table(drawn.join(floods, "draw").distinct())
+    return single.join(floods, "draw", "left_anti").unionByName(merged), n_bytes
+
+
+def _repeated(scores: DataFrame) -> DataFrame:
+    """Each row ``n_repeats`` times. Many repeats are dealt to the tasks in runs before they are spelt out."""
+    runs = scores.selectExpr("* EXCEPT (n_repeats)", f"explode(sequence(n_repeats, 1, -{_REPEATS_AT_ONCE})) AS due")
+    dealt = runs.repartition(shuffle_partitions(scores.sparkSession), *runs.columns)
+    return dealt.selectExpr("* EXCEPT (due)", f"explode(sequence(1, least(due, {_REPEATS_AT_ONCE}))) AS n").drop("n")
+
+
 def _grouped_evenly(rows: DataFrame, number: str, *others: str) -> GroupedData:
     """Group by a ``number`` that is dealt to the tasks in turn. Hashing so few and large groups would be uneven."""
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), number).groupBy(number, *others)
@@ -90,7 +119,7 @@ def _looked_up(blocks: GroupedData, order: int, n_shards: int, pass_number: int)
     def tally(block: pa.Table) -> pa.Table:
         return pa.concat_tables(_tallies(block, order, n_shards, pass_number))
 
-    tallies = blocks.applyInArrow(tally, f"{_ADDRESS}, ngrams array<long>, counts array<int>")
+    tallies = blocks.applyInArrow(tally, f"{_ADDRESS}, ngrams array<long>, counts array<long>")
     shards = _grouped_evenly(tallies, "shard", "n")
     return shards.applyInArrow(_join_with_count_table, f"{_ADDRESS}, counts array<long>")
 
@@ -132,13 +161,15 @@ def _shard_of(ngrams: np.ndarray, n_shards: int) -> np.ndarray:
 def _tallies(block: pa.Table, order: int, n_shards: int, pass_number: int) -> Iterator[pa.Table]:
     """The block's distinct n-grams of each length, with how often they occur in the rows that are counted."""
     words = _Words.of(block)
-    is_counted = block["counted"].to_numpy()[words.row]
+    weights = block["counted"].to_numpy() * block["n_repeats"].to_numpy()
+    is_weighted = (weights != 1)[words.row]
     first_shard, end_shard = (n_shards * number // N_PASSES for number in (pass_number, pass_number + 1))
     for n, ends_one, hashes in words.ngrams(order):
         shard = _shard_of(hashes, n_shards)
         is_due = (first_shard <= shard) & (shard < end_shard)
         ngrams, counts = np.unique(hashes[is_due], return_counts=True)
-        np.subtract.at(counts, ngrams.searchsorted(np.sort(hashes[is_due & ~is_counted[ends_one]])), 1)
+        weighted = np.flatnonzero(is_due & is_weighted[ends_one])
+        np.add.at(counts, ngrams.searchsorted(hashes[weighted]), weights[words.row[ends_one][weighted]] - 1)
         shards, starts = np.unique(_shard_of(ngrams, n_shards), return_index=True)
         limits = np.append(starts, len(ngrams)).astype(np.int32)
         yield pa.table(
@@ -147,7 +178,7 @@ def _tallies(block: pa.Table, order: int, n_shards: int, pass_number: int) -> It
                 "n": np.full(len(shards), n, np.int32),
                 "shard": shards.astype(np.int32),
                 "ngrams": pa.ListArray.from_arrays(limits, ngrams.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(limits, counts.astype(np.int32)),
+                "counts": pa.ListArray.from_arrays(limits, counts),
             }
         )
 
@@ -188,6 +219,7 @@ def _scores(block: pa.Table, looked_up: pa.Table, order: int, penalty: float) ->
         "n_unknown": np.bincount(words.row[is_unknown], minlength=len(block)),
         "n_backed_off": np.bincount(words.row[has_backed_off], minlength=len(block)),
         "log10_score": np.bincount(words.row, np.log10(scores), len(block)).astype(np.float64),
+        "n_repeats": block["n_repeats"],
     }
     return pa.table(summed).filter(block["scored"])
 
