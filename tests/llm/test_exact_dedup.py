@@ -1,7 +1,7 @@
 """Exact deduplication against a dictionary of whole texts."""
 
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from hashlib import sha256
 
 import pytest
@@ -60,3 +60,10 @@ def test_a_slice_is_the_number_of_splitters_below(spark, keys):
 
 def test_no_rows_give_no_rows(spark):
     assert not rows_of(find_exact_copies(documents(spark, [])))
+
+
+def test_a_flood_of_one_row_is_sorted_by_several_tasks_and_kept_once(spark):
+    docs = documents(spark, [(None, "the same", "a")] * 1200).repartition(24)
+    judged = rows_of(find_exact_copies(docs).selectExpr("group_size", "kept", "spark_partition_id()"))
+    assert Counter(row[:2] for row in judged) == {(1200, True): 1, (1200, False): 1199}
+    assert max(Counter(task for *_, task in judged).values()) <= 400

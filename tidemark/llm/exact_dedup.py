@@ -3,9 +3,9 @@
 Sampled splitters cut the normalised texts into ranges, Spark's external sort makes equal texts neighbours, and each
 is compared in full with the one before it. No hash ever decides that two texts are equal.
 
-A splitter is short: the leading bytes of a text, then its digest, then a hash of its id. So texts that start alike,
-and even the copies of one text, spread over as many ranges as they need. Where a run of copies is cut in that way,
-only the first row of each part is compared with those of the other parts.
+A splitter is short: the leading bytes of a text, then its digest, then a hash of its id and input partition. So texts
+that start alike, the copies of one text and even the repeats of one row spread over as many ranges as they need. Where
+a run of copies is cut in that way, only the first row of each part is compared with those of the other parts.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def _sortable(docs: DataFrame, normalised: str, preference: str) -> DataFrame:
     """Each row's ``content``, its ``rank`` among copies, and the short ``address`` that is compared with splitters."""
     contents = docs.selectExpr(
         f"CAST(coalesce({normalised}, '') AS BINARY) AS content",
-        f"struct({preference} AS preference, {_KEY} AS key) AS rank",
+        f"struct({preference} AS preference, {_KEY} AS key, spark_partition_id() AS part) AS rank",
     )
     digested = contents.selectExpr("*", "sha2(content, 256) AS text_sha256")
     return digested.selectExpr("*", f"{_address('hex(xxhash64(rank))')} AS address")
