@@ -15,6 +15,9 @@ CLASHING = """key row size rank slice run content kept keep_id fingerprint first
     spans score label example length start ids piece candidates found hit rule host path fold
     _input_0 _slice _salt a.b""".split()
 
+# Settings under which small tables are shuffled and joined as large ones are.
+AS_AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ür é ñ".split()
 
 

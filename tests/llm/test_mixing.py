@@ -6,9 +6,10 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, runs_python, words_of
+from tests.llm.corpus import AS_AT_SCALE, CLASHING, ODD_ROWS, documents, prose, runs_python, words_of
 from tests.support.compare import assert_rows, rows_of
 from tidemark.llm.mixing import Recipe, mix_sources, named_weights, plan_mix, repeating_weights
+from tidemark.operators import joins
 from tidemark.runtime import session_settings
 
 SOURCES = ["hot"] * 8 + ["a", "a", "B", "é", "￿", "😀", None]
@@ -63,6 +64,17 @@ def test_the_mix_holds_just_the_words_of_the_budgets(spark):
         assert any(row[::2] == (doc_id, source) and (row[1] or "").startswith(text) for row in rows)
 
 
+def test_a_flood_of_one_row_is_cut_at_its_budget_and_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    rows = PLAIN_ROWS + [(None, prose(1, 7), "hot")] * 900
+    with session_settings(spark, AS_AT_SCALE):
+        docs = documents(spark, rows).repartition(6)
+        mixed = rows_of(mix_sources(docs, RECIPE).selectExpr("doc_id", "text", "source", "spark_partition_id()"))
+    taken = words_by_source(mixed)
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets(rows).items())
+    assert len({task for doc_id, *_, task in mixed if doc_id is None}) > 1
+
+
 def test_sources_without_weight_give_nothing_and_none_exceeds_its_epochs(spark):
     recipe = Recipe(named_weights({"a": 1, "hot": 0.5, "B": -1}), share=10, max_epochs=3)
     sizes = words_by_source(PLAIN_ROWS)

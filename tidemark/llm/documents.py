@@ -66,19 +66,19 @@ def row_key(*content: str) -> str:
     return f"struct(doc_id IS NULL AS no_id, doc_id, {row_hash(content)} AS content)"
 
 
-def with_decisions(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
-    """Join ``decisions``, one for each value of the :func:`row_key` in their column ``key``, back to the documents.
+def rows_by_key(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
+    """The documents by their :func:`row_key`, ready to be joined to ``decisions`` on the column ``key``.
 
     A document comes as the struct ``row``, so that none of its columns can clash, and once however often it repeats.
     """
     # If the join had to reconcile the nullability of the two keys, it would shuffle the documents a second time.
     keyed = docs.select(F.expr(key).cast(decisions.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(decisions, "key")
+    return keyed.dropDuplicates(["key"])
 
 
 def keep_rows(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
     """The documents whose :func:`row_key` is in the column ``key`` of ``kept``, with all their columns."""
-    return with_decisions(docs, key, kept.select("key")).select("row.*")
+    return rows_by_key(docs, key, kept).join(kept.select("key"), "key").select("row.*")
 
 
 def lowest_draws(rows: DataFrame, identity: str, limit: int, seed: int) -> DataFrame:

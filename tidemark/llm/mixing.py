@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import literal
-from tidemark.llm.documents import NON_SPACE, SPACE, TEXT, row_key, with_decisions
+from tidemark.llm.documents import NON_SPACE, SPACE, TEXT, row_key, rows_by_key
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, sum_after, sum_before
@@ -68,8 +68,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Where a budget ends within a document, that copy's ``text`` ends with the last word taken.
     """
-    taken = aggregate(_planned(docs, recipe).where("taken > 0"), ["key"], size="max(size)", taken="sum(taken)")
-    copies = with_decisions(docs, _KEY, taken).selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS due")
+    taken = materialize_as_table(_planned(docs, recipe).where("taken > 0").select("key", "size", "taken"))
+    joined = lookup_join(taken, rows_by_key(docs, _KEY, taken), ["key"])
+    copies = joined.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS due")
     first_words = f"concat({literal(f'^(?:{SPACE}*+{NON_SPACE}++){{')}, due, '}}+')"
     text = F.expr(f"IF(due < size, regexp_extract(row.text, {first_words}, 0), row.text)")
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
@@ -82,11 +83,13 @@ def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
             f"{_KEY} AS key",
             "struct(source IS NULL AS is_null, source) AS origin",
             f"CAST(regexp_count({TEXT}, {literal(NON_SPACE + '++')}) AS BIGINT) AS size",
+            "monotonically_increasing_id() AS serial",
         )
     )
     targets = _targets(aggregate(sized, ["origin"], source_size="sum(size)"), recipe)
     drawn = sized.selectExpr("*", f"xxhash64({recipe.seed}, key) AS draw")
-    summed = Sequences.sliced(drawn, ["origin"], ["draw", "key"]).scan(words_before=sum_before("size")).rows
+    # The serial number orders only the repeats of one row, which lets them span ranges too.
+    summed = Sequences.sliced(drawn, ["origin"], ["draw", "key", "serial"]).scan(words_before=sum_before("size")).rows
     taken = "whole_epochs * size + least(size, greatest(0, remainder - words_before))"
     return lookup_join(summed, targets, ["origin"]).selectExpr("*", f"{taken} AS taken")
 
