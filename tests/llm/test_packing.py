@@ -3,6 +3,7 @@
 import json
 import os
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import AS_AT_SCALE, ODD_ROWS, documents, prose
 from tests.support.compare import assert_rows, rows_of
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.tokens import Encoder
+from tidemark.operators import sequences
 from tidemark.runtime import session_settings
 
 ROWS = [*ODD_ROWS, *((number, prose(number, 3 * number), "a") for number in range(60))]
@@ -52,10 +54,24 @@ def test_pieces_are_the_binary_decomposition_of_the_ids(spark, vocabulary, token
 
 
 def test_sequences_do_not_depend_on_partitions(spark, vocabulary):
-    rows = ROWS[len(ODD_ROWS) :]
-    packed = rows_of(pack_documents(documents(spark, rows), vocabulary, 2))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert_rows(pack_documents(documents(spark, rows[::-1]).repartition(2), vocabulary, 2), packed)
+    packed = rows_of(pack_documents(documents(spark, ROWS), vocabulary, 2))
+    with session_settings(spark, AS_AT_SCALE | {"spark.sql.shuffle.partitions": "3"}):
+        assert_rows(pack_documents(documents(spark, ROWS[::-1]).repartition(2), vocabulary, 2), packed)
+
+
+def test_the_epochs_of_a_document_are_not_neighbours(spark, vocabulary):
+    packed = pack_documents(documents(spark, ROWS[len(ODD_ROWS) :] * 2), vocabulary, 2, max_tokens=16)
+    in_order = [row[1:] for row in sorted(rows_of(packed.select("sequence_id", "doc_id", "start")))]
+    assert sum(a == b for a, b in pairwise(in_order)) < len(in_order) / 20
+
+
+def test_a_flood_of_one_row_is_numbered_by_all_tasks(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(sequences, "FEW_ROWS", 100)
+    docs = documents(spark, ROWS[-20:] + [(None, None, None)] * 2000)
+    with session_settings(spark, AS_AT_SCALE):
+        packed = rows_of(pack_documents(docs, vocabulary, 2).selectExpr("sequence_id", "spark_partition_id()"))
+    assert len(packed) > 2000 and sorted(number for number, _ in packed) == list(range(len(packed)))
+    assert max(Counter(task for _, task in packed).values()) < len(packed) / 4
 
 
 @settings(deadline=None, max_examples=300)

@@ -7,6 +7,7 @@ and any run of a bucket stacks into a batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.functions.text import identifier
+from tidemark.functions.values import row_hash
 from tidemark.llm.documents import text_of
 from tidemark.llm.tokens import Encoder
 from tidemark.operators.rollup import aggregate
-from tidemark.operators.sequences import sum_before
-from tidemark.runtime import materialize_as_table, session_settings, shuffle_partitions
+from tidemark.operators.sequences import Sequences, sum_before
+from tidemark.runtime import materialize_as_table, session_settings
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _PLACEMENT = ("sequence_id", "offset", "place_in_bucket")
@@ -61,32 +62,34 @@ def bucket_pieces(pieces: DataFrame, seed: int = 0) -> DataFrame:
     """Make each piece a sequence in the bucket of its ``length``. Other columns are carried along.
 
     ``sequence_id`` counts all sequences from 0, bucket by bucket from the shortest, and ``place_in_bucket`` those of
-    one bucket. Within a bucket the order is a repeatable shuffle. ``offset``, the place of a piece in its sequence, is
-    always 0. Columns that already have one of these three names are replaced.
+    one bucket. Within a bucket the order is a repeatable shuffle, which also parts the repeats of a piece, such as its
+    epochs. ``offset``, the place of a piece in its sequence, is always 0. Columns that already have one of these three
+    names are replaced.
 
-    A bucket is numbered in many ranges of the shuffled order at once, so it may hold any share of the pieces.
+    Narrow tags are numbered, in many ranges at once, and then joined to their pieces. So the pieces are shuffled once
+    at most, and a bucket, an id or the repeats of one piece may hold any share of them.
     """
-    spark, n_slices = pieces.sparkSession, shuffle_partitions(pieces.sparkSession)
-    with session_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"}):
-        stored = materialize_as_table(pieces.drop(*_PLACEMENT))
-    drawn = stored.selectExpr("struct(*) AS piece", "length", f"xxhash64({seed}, doc_id, start) >>> 1 AS draw")
-    sliced = drawn.selectExpr("*", f"CAST((draw >> 32) * {n_slices} >> 31 AS INT) AS slice")
-
-    # One row for each power of two and slice.
-    firsts = aggregate(sliced, ["length", "slice"], n="count(*)").selectExpr(
-        "length",
-        "slice",
-        f"{sum_before('n').over([], ['length', 'slice'])} AS first_id",
-        f"{sum_before('n').over(['length'], ['slice'])} AS first_place",
-    )
-    in_order = "PARTITION BY slice, length ORDER BY draw, piece.doc_id, piece.start, piece.doc_tokens"
-    numbered = sliced.repartitionById(n_slices, "slice").selectExpr("*", f"row_number() OVER ({in_order}) - 1 number")
-    return numbered.join(F.broadcast(firsts), ["length", "slice"]).selectExpr(
-        *(f"piece.{identifier(name)}" for name in stored.columns),
-        "first_id + number AS sequence_id",
-        "0L AS offset",
-        "first_place + number AS place_in_bucket",
+    pieces = pieces.drop(*_PLACEMENT)
+    content = row_hash(identifier(name) for name, kind in pieces.dtypes if not re.search("map<|variant", kind))
+    tagged = pieces.selectExpr(
+        "length", f"{content} AS content", "monotonically_increasing_id() AS serial", "struct(*) AS piece"
     )
+    with session_settings(pieces.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        stored = materialize_as_table(tagged)
+    tags = stored.drop("piece")
+    return stored.join(_placed(tags, seed).hint("merge"), tags.columns).select("piece.*", *_PLACEMENT)
+
+
+def _placed(tags: DataFrame, seed: int) -> DataFrame:
+    """Number the tags. Pieces of equal ``content`` are interchangeable, so no result depends on ``serial``."""
+    repeats = Sequences.of(tags, ["content"], ["serial"]).scan(n_earlier=sum_before()).rows
+    drawn = repeats.selectExpr(*tags.columns, f"xxhash64({seed}, content, n_earlier) AS draw")
+    numbered = Sequences.sliced(drawn, ["length"], ["draw", "content", "serial"]).scan(place_in_bucket=sum_before())
+    sizes = aggregate(tags, ["length"], n="count(*)")
+    firsts = sizes.selectExpr("length", f"{sum_before('n').over([], ['length'])} AS first_id")
+    # There is one such row for each power of two.
+    placed = numbered.rows.join(firsts.hint("broadcast"), "length")
+    return placed.selectExpr("*", "first_id + place_in_bucket AS sequence_id", "0L AS offset")
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
