@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Where a budget ends within a document, that copy's ``text`` ends with the last word taken.
     """
     taken = materialize_as_table(_planned(docs, recipe).where("taken > 0").select("key", "size", "taken"))
-    joined = lookup_join(taken, rows_by_key(docs, _KEY, taken), ["key"])
+    joined = lookup_join(taken.hint("merge"), rows_by_key(docs, _KEY, taken), ["key"])
     copies = joined.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS due")
     first_words = f"concat({literal(f'^(?:{SPACE}*+{NON_SPACE}++){{')}, due, '}}+')"
     text = F.expr(f"IF(due < size, regexp_extract(row.text, {first_words}, 0), row.text)")
