@@ -13,12 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tidemark.functions.values import row_hash
+from tidemark.operators.rollup import aggregate
 
 # Words are the runs of anything but these: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE, NON_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 
 TEXT = "coalesce(text, '')"
+# A hash of all that a row holds besides its text. It goes by way of a string, as Spark hashes no maps.
+OTHER_COLUMNS = "xxhash64(string(struct(* EXCEPT (text))))"
 
 
 def text_of(text: str | Column) -> Column:
@@ -70,10 +73,12 @@ def rows_by_key(docs: DataFrame, key: str, decisions: DataFrame) -> DataFrame:
     """The documents by their :func:`row_key`, ready to be joined to ``decisions`` on the column ``key``.
 
     A document comes as the struct ``row``, so that none of its columns can clash, and once however often it repeats.
+    Of different rows with one key, that with the lowest ``OTHER_COLUMNS`` comes, in whatever order they arrive.
     """
     # If the join had to reconcile the nullability of the two keys, it would shuffle the documents a second time.
-    keyed = docs.select(F.expr(key).cast(decisions.schema["key"].dataType).alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"])
+    typed_key = F.expr(key).cast(decisions.schema["key"].dataType)
+    keyed = docs.select(typed_key.alias("key"), F.struct("*").alias("row"), F.expr(OTHER_COLUMNS).alias("others"))
+    return aggregate(keyed, ["key"], row="min_by(row, others)")
 
 
 def keep_rows(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:

@@ -40,7 +40,10 @@ def find_exact_copies(docs: DataFrame, normalised: str = WITHOUT_WHITE_SPACE, pr
 
 
 def drop_exact_copies(docs: DataFrame, normalised: str = WITHOUT_WHITE_SPACE, preference: str = "0") -> DataFrame:
-    """The rows that :func:`find_exact_copies` keeps, with all their columns."""
+    """The rows that :func:`find_exact_copies` keeps, with all their columns.
+
+    Among rows with the same id and text, a hash of the other columns picks the one that stays.
+    """
     return keep_rows(docs, _KEY, _judged(docs, normalised, preference).where("kept"))
 
 

@@ -14,14 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import literal
-from tidemark.llm.documents import NON_SPACE, SPACE, TEXT, row_key, rows_by_key
+from tidemark.llm.documents import NON_SPACE, OTHER_COLUMNS, SPACE, TEXT, row_key, rows_by_key
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.rollup import aggregate
 from tidemark.operators.sequences import Sequences, sum_after, sum_before
 from tidemark.runtime import materialize_as_table
 
-_KEY = row_key("text", "source")
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -60,34 +58,41 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size 0 and nothing is taken from them, nor from a source whose weight is null or not positive. A repeated row counts
     each time, and a null id like any other. No rows give no rows.
     """
-    return _planned(docs, recipe).select("key.doc_id", "size", "source_size", "target", "taken")
+    return _planned(docs, recipe, _key()).select("key.document.doc_id", "size", "source_size", "target", "taken")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix of :func:`plan_mix` itself: the rows of ``docs`` with all their columns, once for each epoch.
 
-    Where a budget ends within a document, that copy's ``text`` ends with the last word taken.
+    Where a budget ends within a document, that copy's ``text`` ends with the last word taken. Rows that differ only in
+    further columns are each taken as themselves.
     """
-    taken = materialize_as_table(_planned(docs, recipe).where("taken > 0").select("key", "size", "taken"))
-    joined = lookup_join(taken.hint("merge"), rows_by_key(docs, _KEY, taken), ["key"])
+    key = _key(OTHER_COLUMNS)
+    taken = materialize_as_table(_planned(docs, recipe, key).where("taken > 0").select("key", "size", "taken"))
+    joined = lookup_join(taken.hint("merge"), rows_by_key(docs, key, taken), ["key"])
     copies = joined.selectExpr("row", "size", "explode(sequence(taken, 1, -size)) AS due")
     first_words = f"concat({literal(f'^(?:{SPACE}*+{NON_SPACE}++){{')}, due, '}}+')"
     text = F.expr(f"IF(due < size, regexp_extract(row.text, {first_words}, 0), row.text)")
     return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _planned(docs: DataFrame, recipe: Recipe) -> DataFrame:
+def _key(others: str = "0L") -> str:
+    """The ``document`` decides a row's place in the random order, and ``others`` only breaks ties."""
+    return f"struct({row_key('text', 'source')} AS document, {others} AS others)"
+
+
+def _planned(docs: DataFrame, recipe: Recipe, key: str) -> DataFrame:
     # Inside a struct, the null source is equal to itself and sorts last.
     sized = materialize_as_table(
         docs.selectExpr(
-            f"{_KEY} AS key",
+            f"{key} AS key",
             "struct(source IS NULL AS is_null, source) AS origin",
             f"CAST(regexp_count({TEXT}, {literal(NON_SPACE + '++')}) AS BIGINT) AS size",
             "monotonically_increasing_id() AS serial",
         )
     )
     targets = _targets(aggregate(sized, ["origin"], source_size="sum(size)"), recipe)
-    drawn = sized.selectExpr("*", f"xxhash64({recipe.seed}, key) AS draw")
+    drawn = sized.selectExpr("*", f"xxhash64({recipe.seed}, key.document) AS draw")
     # The serial number orders only the repeats of one row, which lets them span ranges too.
     summed = Sequences.sliced(drawn, ["origin"], ["draw", "key", "serial"]).scan(words_before=sum_before("size")).rows
     taken = "whole_epochs * size + least(size, greatest(0, remainder - words_before))"

@@ -58,7 +58,10 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """One row, that with the smallest id, of each component of :func:`find_near_copies`, with all its columns."""
+    """One row, that with the smallest id, of each component of :func:`find_near_copies`, with all its columns.
+
+    Among rows with the same id and text, a hash of the other columns picks the one that stays.
+    """
     firsts = _grouped(docs, shingle_words, max_distance).where("key = first")
     return keep_rows(docs, _KEY, firsts.select("key").distinct())
 
