@@ -8,11 +8,11 @@ from datetime import datetime
 
 import pytest
 
-from tests.support.compare import assert_rows, frame, rows_of
+from tests.support.compare import assert_rows, frame, plan_of, rows_of
 from tests.support.plane import multi, polygon, rectangle
 from tests.support.town import AWKWARD_DISTRICT, on_map
 from tidemark.functions.geometry import GEOM_TYPE
-from tidemark.runtime import session_settings
+from tidemark.runtime import materialize_as_table, session_settings
 from tidemark.sources import filesystem, geojson, landing, large_geojson
 from tidemark.sources.csv import CsvFormat, faulty_files, records_of_sound_files
 from tidemark.sources.landing import land_texts, list_files, read_files
@@ -122,6 +122,19 @@ def test_a_large_file_read_in_splits_gives_the_same_records(spark, tmp_path, mon
         assert_rows(csv.read(spark, str(tmp_path), moment), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_wanted_files_are_picked_once_per_task_and_not_once_per_split(spark, tmp_path, broadcast_bytes):
+    for number in range(40):
+        (tmp_path / f"{number}_20240916T080000000000.csv").write_text(f"text {number}")
+    wanted = materialize_as_table(list_files(spark, str(tmp_path)).where("file_id % 3 = 0"))
+    with session_settings(spark, in_splits_of(10) | {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        files = read_files(spark, str(tmp_path), only=wanted).select("file_id", "text")
+        after_merging, _, per_split = plan_of(files).partition("Coalesce")
+        assert "Join" in after_merging
+        assert "binaryFile" in per_split and "Join" not in per_split
+        assert_rows(files, [(number, f"text {number}") for number in range(0, 40, 3)])
+
+
 def test_landed_files_keep_their_id_time_and_text(spark, tmp_path):
     rows = [(-3, datetime(2024, 9, 29, 2, 30, 0, 1), "ß\r\n"), (4, datetime(2024, 1, 1), "")]
     folder = land_texts(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import timestamp_literal
-from tidemark.runtime import collect_bounded, estimated_bytes, for_each_row, materialize_as_table
+from tidemark.runtime import collect_bounded, estimated_bytes, evaluate_once, for_each_row, materialize_as_table
 from tidemark.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
@@ -55,7 +55,10 @@ def read_files(
     # Spark would start a task for every few dozen files, however tiny they are.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(files) // _BYTES_PER_TASK)
     texts = _decode(files, _time_of_run(load_time)).coalesce(tasks)
-    return texts if only is None else texts.join(only, "path", "left_semi").select(texts.columns)
+    if only is None:
+        return texts
+    # Catalyst would push the join below the coalesce, where a task sets it up anew for each of its many splits.
+    return evaluate_once(texts, "path", "path").join(only, "path", "left_semi").select(texts.columns)
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
