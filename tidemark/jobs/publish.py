@@ -58,11 +58,15 @@ def publish_outputs(store: Store, folder: str, as_lines: bool = False) -> tuple[
     return reports, counts
 
 
-def write_reports_by_district(valid: DataFrame, footprints: DataFrame, districts: DataFrame, root: str) -> DataFrame:
+def write_reports_by_district(
+    valid: DataFrame, footprints: DataFrame, districts: DataFrame, root: str, compress: bool = False
+) -> DataFrame:
     """Write :func:`report_features` one per line, in a folder for the lowest district that contains the footprint.
 
     A run writes a draft, reads it back for the manifest, and only then puts both in the place of all that was under
     ``root``. It thus leaves no stale feature or folder there. Returns the manifest.
+
+    With ``compress`` the files of features are gzipped. The manifest is always plain.
     """
     homes = aggregate(
         by_district.footprints_in_districts(footprints, districts), ["footprint_id"], district_id="min(district_id)"
@@ -70,7 +74,7 @@ def write_reports_by_district(valid: DataFrame, footprints: DataFrame, districts
     features = report_features(valid, footprints.join(homes, "footprint_id", "left"))
     in_folders = with_columns(features, district_id=f"coalesce(district_id, {by_district.NO_DISTRICT})")
     with FileSystem(valid.sparkSession, root).new_edition(root) as draft:
-        geojson.write_feature_lines(in_folders, draft, "district_id")
+        geojson.write_feature_lines(in_folders, draft, "district_id", compress=compress)
         manifest = materialize(_manifest(geojson.read_written(valid.sparkSession, draft, "report_id bigint")))
         manifest.write.json(f"{draft}/{MANIFEST}", ignoreNullFields=False)
     return manifest

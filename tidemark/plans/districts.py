@@ -27,9 +27,11 @@ def export_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the report features in one folder per district, and return the manifest."""
+    """Publish the report features in one folder of gzipped lines per district, and return the manifest."""
     data, root = Inputs(spark, data_dir), f"{scratch_folder(spark, 'exports')}/reports_by_district"
-    return publish.write_reports_by_district(data.valid_as_stored(), data.footprints(), data.districts(), root)
+    return publish.write_reports_by_district(
+        data.valid_as_stored(), data.footprints(), data.districts(), root, compress=True
+    )
 
 
 def refresh_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:

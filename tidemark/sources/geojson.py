@@ -22,6 +22,8 @@ from tidemark.sources.landing import Paths
 from tidemark.sources.large_geojson import split_collections
 
 MAX_PROPERTIES = 5_000
+# Spark reads a gzipped file in one task, so a new one is begun after so many features.
+FEATURES_PER_GZIP_FILE = 100_000
 
 # How deeply each geometry type nests its numbers. A geom always has four levels, so the shallower ones are wrapped.
 DEPTHS = {"MultiPolygon": 4, "Polygon": 3, "MultiLineString": 3, "LineString": 2, "MultiPoint": 2, "Point": 1}
@@ -31,6 +33,8 @@ AREA_TYPES = ("MultiPolygon", "Polygon")
 _ROWS_PER_TASK = 2**33
 _COLLECTION_START = '{"type":"FeatureCollection","features":[\n'
 _COLLECTION_END = "]}\n"
+# Features repeat so much that a quick level already saves most of the bytes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 _WRITE_OPTIONS = """map('ignoreNullFields', 'false', 'timestampNTZFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")"""
 
 
@@ -158,12 +162,16 @@ def feature_json(table: DataFrame, *left_out: str) -> str:
         ',"geometry":', coalesce({geometry}, 'null'), '}}')"""
 
 
-def write_feature_lines(table: DataFrame, folder: str, *partition_by: str) -> None:
-    """Write one feature per line into a new folder, with a subfolder per value of the ``partition_by`` columns."""
+def write_feature_lines(table: DataFrame, folder: str, *partition_by: str, compress: bool = False) -> None:
+    """Write one feature per line into a new folder, with a subfolder per value of the ``partition_by`` columns.
+
+    With ``compress`` the files are gzipped.
+    """
     if partition_by:
         table = table.hint("rebalance", *partition_by)
     lines = table.selectExpr(*partition_by, f"{feature_json(table, *partition_by)} AS value")
-    lines.write.partitionBy(*partition_by).text(folder)
+    options = _GZIP | {"maxRecordsPerFile": FEATURES_PER_GZIP_FILE} if compress else {}
+    lines.write.options(**options).partitionBy(*partition_by).text(folder)
 
 
 def write_features(table: DataFrame, path: str, as_lines: bool = False) -> None:
