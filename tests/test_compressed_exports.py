@@ -11,7 +11,7 @@ from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.jobs import publish
 from tidemark.plans import districts
 from tidemark.plans.inputs import Inputs
-from tidemark.sources import geojson
+from tidemark.sources import filesystem, geojson, gzip_parts
 
 
 @pytest.fixture
@@ -59,3 +59,65 @@ def test_gzipped_lines_are_cut_into_files_for_many_readers(spark, features, tmp_
     geojson.write_feature_lines(features.coalesce(1), str(folder), compress=True)
     assert sorted(gzip.decompress(part.read_bytes()).count(b"\n") for part in folder.glob("part-*")) == [10, 30, 30]
     assert_rows(geojson.read_written(spark, str(folder), "id bigint, note string"), rows_of(features))
+
+
+def test_the_report_export_is_one_gzipped_collection_and_loses_nothing(spark, data, exports, tmp_path):
+    plain, packed = tmp_path / "plain.geojson", exports / "damage_reports.geojson.gz"
+    expected = rows_of(publish.write_reports(data.valid_as_stored(), data.footprints(), str(plain)))
+    assert districts.export_damage_reports(spark, data.data_dir).count() == len(expected)
+    assert list(exports.iterdir()) == [packed]
+    assert packed.stat().st_size < plain.stat().st_size / 3
+    found, wanted = json.loads(gzip.decompress(packed.read_bytes())), json.loads(plain.read_bytes())
+    assert found["type"] == "FeatureCollection"
+    assert sorted(map(json.dumps, found["features"])) == sorted(map(json.dumps, wanted["features"]))
+
+
+@pytest.mark.parametrize("kind", ["mounted", "relinking", "streaming"])
+def test_a_gzipped_collection_is_well_formed_whichever_pieces_are_empty(spark, features, tmp_path, monkeypatch, kind):
+    class MadeUpFileSystem(filesystem.FileSystem):
+        def join_pieces(self, *arguments):
+            other = filesystem.FileSystem(spark, str(tmp_path))
+            other._mounted, other._can_relink = kind == "mounted", lambda folder: kind == "relinking"
+            return other.join_pieces(*arguments)
+
+    monkeypatch.setattr(geojson, "FileSystem", MadeUpFileSystem)
+    monkeypatch.setattr(filesystem, "_BUFFER_BYTES", 100)
+    path = tmp_path / "out.geojson.gz"
+    for table in (features, features.where("id IN (15, 16, 45)"), features.where("id < 0")):
+        geojson.write_collection(table, str(path), compress=True)
+        expected, written = rows_of(table), json.loads(gzip.decompress(path.read_bytes()))["features"]
+        assert_rows([(*feature["properties"].values(), feature["geometry"]) for feature in written], expected)
+        assert_rows(geojson.read_written(spark, str(path), "id bigint, note string"), expected)
+        assert geojson.read_feature_lines(spark, str(path)).count() == len(expected)
+        assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_gzipped_collection_is_read_by_many_tasks_wherever_it_is_split(spark, features, tmp_path, monkeypatch):
+    path, table = str(tmp_path / "out.geojson.gz"), features.where("id IN (5, 6, 15, 25)")
+    geojson.write_collection(table, path, compress=True)
+    monkeypatch.setattr(gzip_parts, "_BYTES_PER_TASK", len(gzip_parts.MARK) - 1)
+    monkeypatch.setattr(gzip_parts, "_BYTES_PER_BATCH", 7)
+    read = geojson.read_written(spark, path, "id bigint, note string").selectExpr("spark_partition_id()", "*").collect()
+    assert_rows([row[1:] for row in read], rows_of(table))
+    assert len({row[0] for row in read}) == 3
+
+
+def test_a_collection_gzipped_by_another_tool_is_read_whole(spark, features, tmp_path):
+    plain, packed = tmp_path / "out.geojson", tmp_path / "out.geojson.gz"
+    geojson.write_collection(features, str(plain))
+    packed.write_bytes(gzip.compress(plain.read_bytes()))
+    assert_rows(geojson.read_written(spark, str(packed), "id bigint, note string"), rows_of(features))
+
+
+def test_a_gzipped_collection_that_is_cut_off_is_an_error(spark, features, tmp_path):
+    path = tmp_path / "out.geojson.gz"
+    geojson.write_collection(features.coalesce(1), str(path), compress=True)
+    # The damage is made up for this test.
+    path.write_bytes(path.read_bytes()[:-500])
+    with pytest.raises(Exception, match="is cut off"):
+        geojson.read_written(spark, str(path), "id bigint").count()
+
+
+def test_a_gzipped_collection_must_be_named_as_one(features, tmp_path):
+    with pytest.raises(ValueError, match="must end with .gz"):
+        geojson.write_collection(features, str(tmp_path / "out.geojson"), compress=True)

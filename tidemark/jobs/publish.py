@@ -17,6 +17,7 @@ from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.store import Store
 
 REPORTS_FILE = "damage_reports.geojson"
+GZIPPED_REPORTS_FILE = f"{REPORTS_FILE}.gz"
 DISTRICT_COUNTS_FILE = "district_damage_counts.geojson"
 MANIFEST = "_manifest"
 
@@ -37,10 +38,12 @@ def report_features(valid: DataFrame, footprints: DataFrame) -> DataFrame:
     return enrich_left(valid, rendered, "bin")
 
 
-def write_reports(valid: DataFrame, footprints: DataFrame, path: str, as_lines: bool = False) -> DataFrame:
+def write_reports(
+    valid: DataFrame, footprints: DataFrame, path: str, as_lines: bool = False, compress: bool = False
+) -> DataFrame:
     """Publish :func:`report_features`. Returns a scan of what was written, which costs nothing unless used."""
     features = report_features(valid, footprints)
-    geojson.write_features(features, path, as_lines)
+    geojson.write_features(features, path, as_lines, compress)
     return geojson.read_written(valid.sparkSession, path, features.drop("geom").schema)
 
 

@@ -20,9 +20,9 @@ def district_damage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_damage_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every valid report with its building as GeoJSON, and read the features back."""
-    data, path = Inputs(spark, data_dir), f"{scratch_folder(spark, 'exports')}/{publish.REPORTS_FILE}"
-    written = publish.write_reports(data.valid_as_stored(), data.footprints(), path)
+    """Publish every valid report with its building as one gzipped GeoJSON collection, and read the features back."""
+    data, path = Inputs(spark, data_dir), f"{scratch_folder(spark, 'exports')}/{publish.GZIPPED_REPORTS_FILE}"
+    written = publish.write_reports(data.valid_as_stored(), data.footprints(), path, compress=True)
     return written.selectExpr("* EXCEPT (geom)", *GEOM_SUMMARY)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import shutil
 import uuid
@@ -12,12 +13,15 @@ from itertools import accumulate
 from pyspark.sql import SparkSession
 
 from tidemark.runtime import for_each_row
+from tidemark.sources import gzip_parts
 
 # Where files cannot be joined in place, no more than this is joined by reading it.
 MAX_STREAMED_BYTES = 64 << 20
 
 _BUFFER_BYTES = 4 << 20
 _EDITION_MARK = "_EDITION"
+# A gzip file without any text is smaller than this.
+_EMPTY_GZIP_BYTES = 64
 
 
 class FileSystem:
@@ -37,9 +41,23 @@ class FileSystem:
         """The path with its scheme and host."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The path as PyArrow opens it on an executor."""
+        return self.qualified(path).removeprefix("file:").replace("s3a://", "s3://", 1)
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getLen()
+
+    def starts_with(self, path: str, prefix: bytes) -> bool:
+        """Whether this is a file that begins with the given bytes."""
+        if not self._fs.isFile(self._path(path)):
+            return False
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -68,10 +86,13 @@ class FileSystem:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and fail if it exists."""
         draft = hidden_sibling(path)
         with closing(self._fs.create(self._path(draft), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
@@ -97,35 +118,43 @@ class FileSystem:
         """Whether :meth:`join_pieces` takes any amount here."""
         return self._mounted or self._can_relink(path)
 
-    def join_pieces(self, folder: str, start: str, separator: str, end: str) -> str:
+    def join_pieces(self, folder: str, start: str, separator: str, end: str, gzipped: bool = False) -> str:
         """Join a folder's non-empty files into a new one in that folder, framed by the given texts.
 
         On a mounted file system the executors copy each piece to its offset, and HDFS relinks the blocks without
         moving a byte. Only a small whole is ever streamed; a large one is an error if the store can do neither.
+        Pieces that are ``gzipped`` stay so, and become the parts of one gzip file.
         """
         self.require_shared(folder)
         statuses = (self._fs.getFileStatus(self._path(folder, name)) for name in self.names_in(folder))
-        pieces = [status for status in statuses if status.getLen()]
-        endings = [separator] * (len(pieces) - 1) + [end]
+        pieces = [status for status in statuses if self._holds_text(status, gzipped)]
+        head, joint, tail = map(gzip_parts.between_parts if gzipped else str.encode, (start, separator, end))
+        endings = [joint] * (len(pieces) - 1) + [tail]
         whole, n_bytes = f"{folder}/whole", sum(piece.getLen() for piece in pieces)
         if not pieces:
-            self.write_text(whole, start + end)
+            self.write_bytes(whole, head + tail)
         elif n_bytes <= (_BUFFER_BYTES if self.can_join(folder) else MAX_STREAMED_BYTES):
-            self._stream(whole, start, pieces, endings)
+            self._stream(whole, head, pieces, endings)
         elif self._mounted:
-            self._copy_in_parallel(whole, start, pieces, endings)
+            self._copy_in_parallel(whole, head, pieces, endings)
         elif self._can_relink(folder):
-            self._relink(whole, start, pieces, endings)
+            self._relink(whole, head, pieces, endings)
         else:
             raise OSError(f"{n_bytes} bytes cannot be joined into one file at {folder}. Write feature lines instead.")
         return whole
 
-    def _copy_in_parallel(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:
-        self.write_text(whole, start)
+    def _holds_text(self, piece, gzipped: bool) -> bool:
+        if not gzipped or piece.getLen() >= _EMPTY_GZIP_BYTES:
+            return piece.getLen() > 0
+        with closing(self._fs.open(piece.getPath())) as stream:
+            return bool(gzip.decompress(stream.readAllBytes()))
+
+    def _copy_in_parallel(self, whole: str, start: bytes, pieces: list, endings: list[bytes]) -> None:
+        self.write_bytes(whole, start)
         target = self.qualified(whole).removeprefix("file:")
         sources = [piece.getPath().toUri().getPath() for piece in pieces]
-        sizes = (piece.getLen() + len(ending.encode()) for piece, ending in zip(pieces, endings))
-        offsets = accumulate(sizes, initial=len(start.encode()))
+        sizes = (piece.getLen() + len(ending) for piece, ending in zip(pieces, endings))
+        offsets = accumulate(sizes, initial=len(start))
         placements = list(zip(sources, endings, offsets))
 
         def copy(number: int) -> None:
@@ -133,30 +162,30 @@ class FileSystem:
             with open(source, "rb") as reader, open(target, "r+b") as writer:
                 writer.seek(offset)
                 shutil.copyfileobj(reader, writer, _BUFFER_BYTES)
-                writer.write(ending.encode())
+                writer.write(ending)
 
         for_each_row(self._spark.range(len(pieces), numPartitions=len(pieces)), copy)
 
     def _can_relink(self, folder: str) -> bool:
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
-    def _relink(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:
+    def _relink(self, whole: str, start: bytes, pieces: list, endings: list[bytes]) -> None:
         sequence = self._spark.sparkContext._gateway.new_array(self._path, 2 * len(pieces) + 1)
-        for index, text in enumerate([start, *endings]):
-            self.write_text(f"{whole}-{index}", text)
+        for index, content in enumerate([start, *endings]):
+            self.write_bytes(f"{whole}-{index}", content)
             sequence[2 * index] = self._path(f"{whole}-{index}")
         for index, piece in enumerate(pieces):
             sequence[2 * index + 1] = piece.getPath()
         self.write_text(whole, "")
         self._fs.concat(self._path(whole), sequence)
 
-    def _stream(self, whole: str, start: str, pieces: list, endings: list[str]) -> None:
+    def _stream(self, whole: str, start: bytes, pieces: list, endings: list[bytes]) -> None:
         with closing(self._fs.create(self._path(whole), False)) as writer:
-            writer.write(start.encode())
+            writer.write(start)
             for piece, ending in zip(pieces, endings):
                 with closing(self._fs.open(piece.getPath())) as reader:
                     self._hadoop.io.IOUtils.copyBytes(reader, writer, _BUFFER_BYTES, False)
-                writer.write(ending.encode())
+                writer.write(ending)
 
     @contextmanager
     def new_edition(self, folder: str) -> Iterator[str]:

@@ -16,7 +16,7 @@ from tidemark.functions.values import is_finite, is_json_kind, json_as, json_typ
 from tidemark.operators.columns import free_name
 from tidemark.operators.rollup import aggregate
 from tidemark.runtime import collect_bounded, evaluate_once, materialize
-from tidemark.sources import landing
+from tidemark.sources import gzip_parts, landing
 from tidemark.sources.filesystem import FileSystem
 from tidemark.sources.landing import Paths
 from tidemark.sources.large_geojson import split_collections
@@ -79,7 +79,7 @@ def read_feature_lines(spark: SparkSession, paths: Paths, types: Iterable[str] =
     Spark splits such files, so they can have any size. ``feature_no`` rises through a file, but with gaps. A line
     that is cut off, or that holds a whole collection, is an error.
     """
-    features = _feature_texts(spark, paths).selectExpr(
+    features = _feature_texts(_lines(spark, paths)).selectExpr(
         f"{landing.file_id('_metadata.file_path')} AS document_id",
         f"_metadata.file_block_start + monotonically_increasing_id() % {_ROWS_PER_TASK} AS feature_no",
         "value",
@@ -174,36 +174,41 @@ def write_feature_lines(table: DataFrame, folder: str, *partition_by: str, compr
     lines.write.options(**options).partitionBy(*partition_by).text(folder)
 
 
-def write_features(table: DataFrame, path: str, as_lines: bool = False) -> None:
+def write_features(table: DataFrame, path: str, as_lines: bool = False, compress: bool = False) -> None:
     """Publish a table of any size in place of an earlier edition: as one collection, or as a folder of feature lines.
 
-    A file system that cannot join files, such as an object store, always gets the folder.
+    A file system that cannot join files, such as an object store, always gets the folder. With ``compress`` either
+    form is gzipped.
     """
     files = FileSystem(table.sparkSession, path)
     if as_lines or not files.can_join(path):
         with files.new_edition(path) as draft:
-            write_feature_lines(table, draft)
+            write_feature_lines(table, draft, compress=compress)
     else:
-        write_collection(table, path)
+        write_collection(table, path, compress)
 
 
-def write_collection(table: DataFrame, path: str) -> None:
+def write_collection(table: DataFrame, path: str, compress: bool = False) -> None:
     """Write one FeatureCollection file, which takes the place of an earlier one only when it is complete.
 
     The executors render the features into pieces, and the pieces are joined without being parsed again. Each
     feature has a line of its own, so the readers here can split the file.
+
+    With ``compress`` the file is gzipped, and its name has to say so. :func:`read_written` can still split it.
     """
+    if compress and not path.endswith(gzip_parts.SUFFIX):
+        raise ValueError(f"The name of a compressed collection must end with {gzip_parts.SUFFIX}.")
     files = FileSystem(table.sparkSession, path)
     first_of_task = f"monotonically_increasing_id() % {_ROWS_PER_TASK} = 0"
     lines = table.selectExpr(f"concat(IF({first_of_task}, '', ','), {feature_json(table)}) AS value")
     with files.workshop(beside=path) as folder:
-        lines.write.options(compression="none", maxRecordsPerFile=0).text(folder)
-        files.publish(files.join_pieces(folder, _COLLECTION_START, ",", _COLLECTION_END), path)
+        lines.write.options(**(_GZIP if compress else {"compression": "none"}), maxRecordsPerFile=0).text(folder)
+        files.publish(files.join_pieces(folder, _COLLECTION_START, ",", _COLLECTION_END, compress), path)
 
 
 def read_written(spark: SparkSession, paths: Paths, properties: StructType | str) -> DataFrame:
     """Read what either writer wrote: any columns that folder names give, the declared ``properties``, and ``geom``."""
-    lines = _feature_texts(spark, paths)
+    lines = _feature_texts(_written_lines(spark, paths))
     declared = StructType.fromDDL(properties) if isinstance(properties, str) else properties
     schema = StructType.fromDDL(f"geometry {GEOM_TYPE}").add("properties", declared)
     feature = F.from_json(F.expr(_with_four_levels("value")), schema)
@@ -223,10 +228,23 @@ def _with_four_levels(line: str) -> str:
     return f"CASE {' '.join(cases)} ELSE {line} END"
 
 
-def _feature_texts(spark: SparkSession, paths: Paths) -> DataFrame:
+def _lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(paths if isinstance(paths, str) else list(paths))
+
+
+def _written_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """:func:`_lines`, but a gzipped collection, which Spark would give to one task, is read part by part."""
+    if isinstance(paths, str) and paths.endswith(gzip_parts.SUFFIX):
+        files = FileSystem(spark, paths)
+        if files.starts_with(paths, gzip_parts.MARK):
+            return gzip_parts.read_lines(spark, files.arrow_uri(paths), files.size(paths))
+    return _lines(spark, paths)
+
+
+def _feature_texts(lines: DataFrame) -> DataFrame:
     """The lines that hold a feature, without the commas between them. The other lines only frame a collection."""
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths)).where("""contains(value, '"Feature"')""")
-    return lines.withColumn("value", F.expr("IF(startswith(value, '{'), value, substring(value, instr(value, '{')))"))
+    texts = lines.where("""contains(value, '"Feature"')""")
+    return texts.withColumn("value", F.expr("IF(startswith(value, '{'), value, substring(value, instr(value, '{')))"))
 
 
 def _by_type(type_name: str, values: Mapping[str, str]) -> str:

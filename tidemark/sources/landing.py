@@ -137,7 +137,7 @@ def land_texts(archive: DataFrame, folder: str, extension: str) -> str:
     files = FileSystem(archive.sparkSession, folder)
     files.make_folder(folder)
     files.require_shared(folder)
-    location = files.qualified(folder).removeprefix("file:").replace("s3a://", "s3://", 1)
+    location = files.arrow_uri(folder)
 
     def write(name: str, text: str) -> None:
         target, base = arrow_fs.FileSystem.from_uri(location)
