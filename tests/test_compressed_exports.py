@@ -9,7 +9,7 @@ import pytest
 from tests.support.compare import assert_rows, rows_of
 from tidemark.functions.geometry import GEOM_TYPE
 from tidemark.jobs import publish
-from tidemark.plans import districts
+from tidemark.plans import districts, steps
 from tidemark.plans.inputs import Inputs
 from tidemark.sources import filesystem, geojson, gzip_parts
 
@@ -23,7 +23,8 @@ def data(spark, storm) -> Inputs:
 def exports(tmp_path, monkeypatch) -> Path:
     """The folder that the plans publish to."""
     folder = tmp_path / "exports"
-    monkeypatch.setattr(districts, "scratch_folder", lambda spark, label: str(folder))
+    for plans in (districts, steps):
+        monkeypatch.setattr(plans, "scratch_folder", lambda spark, label: str(folder))
     return folder
 
 
@@ -121,3 +122,11 @@ def test_a_gzipped_collection_that_is_cut_off_is_an_error(spark, features, tmp_p
 def test_a_gzipped_collection_must_be_named_as_one(features, tmp_path):
     with pytest.raises(ValueError, match="must end with .gz"):
         geojson.write_collection(features, str(tmp_path / "out.geojson"), compress=True)
+
+
+def test_the_report_lines_are_gzipped_and_lose_nothing(spark, data, exports, tmp_path):
+    plain = tmp_path / "plain"
+    written = publish.write_reports(data.valid_as_stored(), data.footprints(), str(plain), as_lines=True)
+    assert steps.export_reports(spark, data.data_dir).count() == written.count()
+    assert 0 < bytes_in(exports) < bytes_in(plain) / 3
+    assert lines_in(exports, "*.txt.gz", gzip.decompress) == lines_in(plain, "*.txt")

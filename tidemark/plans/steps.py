@@ -218,10 +218,10 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report export written as feature lines, the form that any number of tasks can write, and read back."""
+    """The report export written as gzipped feature lines, which any number of tasks can write, and read back."""
     data, folder = Inputs(spark, data_dir), scratch_folder(spark, "report-lines")
     features = publish.report_features(data.valid_as_stored(), data.footprints())
-    geojson.write_features(features, folder, as_lines=True)
+    geojson.write_features(features, folder, as_lines=True, compress=True)
     return _with_geom_summary(geojson.read_written(spark, folder, features.drop("geom").schema))
 
 
